@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,16 +20,21 @@ Query = Callable[..., DataFrame]
 SHARED_SQL = Path(__file__).parent / "sql"
 
 
-def all_queries() -> dict[str, Query]:
-    """Every query by name. Each takes a session and the folder; some also take a ``run_time``."""
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
-        for module in (loads, history, quality, reports, learning, steps)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def all_queries() -> dict[str, Query]:
+    """Every query by name. Each takes a session and the folder; some also take a ``run_time``."""
+    return queries_in(loads, history, quality, reports, learning, steps)
+
+
 def sql_statement(query: Query) -> str | None:
     """DuckDB SQL over the same tables that gives the rows of ``query``, if SQL can state them.
 

@@ -3,11 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirehouse.errors import SchemaMismatchError
-from hirehouse.functions.columns import all_of
+from hirehouse.functions.columns import all_of, named
+from hirehouse.session import checkpoint
+
+MAX_BROADCAST_BYTES = 256 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,6 +26,20 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> None:
         raise SchemaMismatchError(f"Table {table} lacks the columns {', '.join(absent)}")
 
 
+def total_bytes(df: DataFrame) -> Column:
+    """An aggregate: about how much memory the rows of ``df`` take, erring on the large side."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*map(named, df.columns)))) + 16 * len(df.columns)), F.lit(0))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute ``df``, measure it, and mark it for broadcast if it is small enough.
+
+    Adaptive execution would find that out too, but only after starting to shuffle the other side.
+    """
+    computed = checkpoint(df)
+    return F.broadcast(computed) if computed.agg(total_bytes(computed)).first()[0] <= max_bytes else computed
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:

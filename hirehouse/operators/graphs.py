@@ -7,26 +7,32 @@ pass in the shared folder, so a lost executor costs one pass at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirehouse.operators.frames import lookup, union_all
+from hirehouse.operators.frames import lookup
 from hirehouse.session import write_through
 
 
 def ancestors(links: DataFrame) -> DataFrame:
-    """Every other ``ancestor`` that a ``node`` reaches, with the fewest links as ``distance``.
+    """Every other ``ancestor`` that a ``node`` reaches, with the shortest ``distance`` to it.
 
-    ``links`` holds ``node`` and ``parent``; loops and several parents are allowed. Each pass extends
-    the longest known paths by all known paths, which doubles the distance covered.
+    ``links`` holds ``node``, ``parent`` and a positive ``distance``; loops and several parents are
+    allowed. Each pass extends the paths with the most links by all known paths, which doubles the
+    number of links covered.
     """
-    direct = links.where("node <> parent").selectExpr("node", "parent AS ancestor", "1 AS distance")
-    paths, covered = write_through(direct.distinct()), 1
+
+    def shortest(paths: DataFrame) -> DataFrame:
+        best = F.min(F.struct("distance", "links")).alias("best")
+        pairs = paths.where("node <> ancestor").groupBy("node", "ancestor").agg(best)
+        return write_through(pairs.select("node", "ancestor", "best.*"))
+
+    known, covered = shortest(links.selectExpr("node", "parent AS ancestor", "distance", "1 AS links")), 1
     while True:
-        longest = paths.where(F.col("distance") == covered).selectExpr("node", "ancestor AS via")
+        longest = known.where(F.col("links") == covered).selectExpr("node", "ancestor AS via", "distance AS so_far")
         if longest.isEmpty():
-            return paths
-        onward = paths.selectExpr("node AS via", "ancestor", f"distance + {covered} AS distance")
-        extended = longest.join(onward, "via").where("node <> ancestor").drop("via")
-        shortest = union_all([paths, extended]).groupBy("node", "ancestor").agg(F.min("distance").alias("distance"))
-        paths, covered = write_through(shortest), covered * 2
+            return known.drop("links")
+        extended = longest.join(known.withColumnRenamed("node", "via"), "via").selectExpr(
+            "node", "ancestor", "so_far + distance AS distance", f"{covered} + links AS links"
+        )
+        known, covered = shortest(known.unionByName(extended)), covered * 2
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -1,27 +1,115 @@
-"""Depths and descendant counts in a hierarchy that may have loops and several parents."""
+"""Depths and descendant counts in a hierarchy that may have loops and several parents.
+
+Listing every node with all its ancestors would be quadratic for a long chain. Nearly all nodes have
+one parent, though, so the hierarchy falls into plain trees, each hanging from an *anchor*: a node with
+no parent or several, or one chosen to break a loop. Within the trees, pointer doubling finds depths
+and sizes with one row per node. Only the anchors are listed with their ancestors.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirehouse.operators.frames import lookup
+from hirehouse.operators.frames import lookup, union_all
 from hirehouse.operators.graphs import ancestors
+from hirehouse.session import write_through
 
 
 def hierarchy_summary(rows: DataFrame) -> DataFrame:
-    """Per ``node``: its ``depth`` below the nearest ``top``, its ``children`` and its ``descendants``."""
+    """Per ``node``: its ``depth`` below the nearest ``top``, its ``children`` and its ``descendants``.
+
+    ``rows`` holds ``node`` and ``parent``. A parent that is the node itself, or is no node, is ignored,
+    and a top is a node without a parent. Depth and top are null where no top can be reached.
+    """
     nodes = rows.select("node").distinct()
-    paths = ancestors(lookup(rows, nodes.toDF("parent"), ["parent"], "left_semi"))
-    tops = nodes.join(paths.where("distance = 1").select("node").distinct(), "node", "left_anti")
-    to_top = lookup(paths, tops.toDF("ancestor"), ["ancestor"], "left_semi").unionByName(
-        tops.selectExpr("node", "node AS ancestor", "0 AS distance")
+    links = write_through(lookup(rows.where("node <> parent").distinct(), nodes.toDF("parent"), ["parent"], "inner"))
+    placed, jumps = _find_anchors(nodes, links)
+    anchors = placed.where("steps = 0").select("node", "is_top")
+
+    # An exit leads from an anchor to its parent in another tree, or round a loop into its own.
+    exits = lookup(links, anchors, ["node"], "left_semi").toDF("origin", "node")
+    exits = lookup(exits, placed, ["node"], "inner")
+    reach = union_all(
+        [
+            ancestors(exits.selectExpr("origin AS node", "anchor AS parent", "steps + 1 AS distance")),
+            anchors.selectExpr("node", "node AS ancestor", "0 AS distance"),
+        ]
     )
-    nearest = to_top.groupBy("node").agg(F.min(F.struct("distance", "ancestor")).alias("nearest"))
-    below = paths.groupBy(F.col("ancestor").alias("node")).agg(
-        F.count_if(F.col("distance") == 1).alias("children"), F.count("*").alias("descendants")
+    nearest_tops = (
+        lookup(reach, anchors.where("is_top").selectExpr("node AS ancestor"), ["ancestor"], "left_semi")
+        .groupBy(F.col("node").alias("anchor"))
+        .agg(F.min(F.struct("distance", "ancestor")).alias("nearest"))
     )
+    children = links.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("children"))
     return (
-        nodes.join(nearest, "node", "left")
-        .join(below, "node", "left")
-        .selectExpr("node", "nearest.distance AS depth", "nearest.ancestor AS top", "children", "descendants")
-        .fillna(0, ["children", "descendants"])
+        lookup(placed, nearest_tops, ["anchor"])
+        .join(children, "node", "left")
+        .join(_count_descendants(placed, jumps, exits, reach), "node")
+        .selectExpr(
+            "node",
+            "steps + nearest.distance AS depth",
+            "nearest.ancestor AS top",
+            "coalesce(children, 0) AS children",
+            "descendants",
+        )
+    )
+
+
+def _find_anchors(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Each node with its ``anchor`` and the ``steps`` to it, and tables of the nodes 1, 2, 4... steps up.
+
+    A node takes the best node on its way up: the one where the way ends or, if it runs into a loop, the
+    one with the least hash. Each pass looks twice as far, until no node finds a better one.
+    """
+    parents, best = F.count("parent"), F.col("best")
+    own = F.struct(
+        (parents == 1).alias("passable"),
+        F.xxhash64("node").alias("lot"),
+        F.col("node").alias("anchor"),
+        F.lit(0).alias("steps"),
+        (parents == 0).alias("is_top"),
+    )
+    state = write_through(
+        union_all([nodes, links]).groupBy("node").agg(F.when(parents == 1, F.min("parent")).alias("up"), own.alias("best"))
+    )
+    jumps = []
+    while True:
+        further = F.col("best_above").withField("steps", F.col("best_above.steps") + 2 ** len(jumps))
+        doubled = write_through(
+            lookup(state, state.toDF("up", "up_above", "best_above"), ["up"]).select(
+                "node", F.col("up_above").alias("up"), F.least(best, further).alias("best"), (further < best).alias("moved")
+            )
+        )
+        if doubled.where("moved").isEmpty():
+            return state.select("node", "best.anchor", "best.steps", "best.is_top"), jumps
+        jumps.append(state.select("node", "up"))
+        state = doubled.drop("moved")
+
+
+def _count_descendants(placed: DataFrame, jumps: list[DataFrame], exits: DataFrame, reach: DataFrame) -> DataFrame:
+    """A node has its own subtree below it, and the whole tree of each anchor that reaches into that.
+
+    Each node and each exit is a token that is copied up to its anchor, once for every distance, by
+    taking or skipping each jump. Tokens that meet are added up at once.
+    """
+    tokens = union_all([placed, exits]).select("origin", "node", "anchor", "steps", F.lit(1).alias("size"))
+    for level, jump in enumerate(jumps):
+        both = f"inline(array(struct(node, steps), struct(up AS node, steps - {2**level} AS steps)))"
+        tokens = (
+            lookup(tokens, jump, ["node"])
+            .selectExpr("origin", both, "anchor", "size")
+            .where("steps >= 0")
+            .groupBy("origin", "node", "anchor", "steps")
+            .agg(F.sum("size").alias("size"))
+        )
+    tokens = write_through(tokens)
+    subtrees = tokens.where("origin IS NULL").select("node", "size")
+    reaching = (
+        reach.selectExpr("node AS tree", "ancestor AS origin")
+        .join(tokens, "origin")
+        .select("tree", "node", "anchor")
+        .distinct()
     )
+    parts = union_all([lookup(reaching, subtrees.toDF("tree", "tree_size"), ["tree"]), subtrees])
+    # If the node's own tree reaches it round a loop, its subtree is counted with that tree already.
+    own = F.when(F.bool_or(F.col("tree") == F.col("anchor")), 0).otherwise(F.sum("size"))
+    return parts.groupBy("node").agg((own + F.coalesce(F.sum("tree_size"), F.lit(0)) - 1).alias("descendants"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hirehouse.functions.columns import all_of
-from hirehouse.operators.frames import lookup
+from hirehouse.operators.frames import lookup, total_bytes
 from hirehouse.session import checkpoint
 
 SLICE_ROWS_SETTING = "spark.hirehouse.sliceRows"
@@ -159,8 +159,7 @@ class OrderedGroups:
         slice_rows *= 1 + samples // (SAMPLES_PER_SLICE * MAX_CUTS)
         while True:
             rows = checkpoint(self._sample_cuts(slice_rows))
-            width = F.octet_length(F.to_json(F.struct(*self._df.columns)))
-            count, size, any_crowded = rows.agg(F.count("*"), F.sum(width), F.bool_or("_crowded")).first()
+            count, size, any_crowded = rows.agg(F.count("*"), total_bytes(rows), F.bool_or("_crowded")).first()
             if count == 0:
                 return None
             if count <= MAX_CUTS and size <= MAX_CUT_BYTES:

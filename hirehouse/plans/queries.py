@@ -59,7 +59,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str, run_time: datetime = DE
     """Run the whole refresh and count the rows of every table in each of the four layers."""
     storage = Storage.fresh(spark)
     run_full_refresh(_source(spark, data_dir), storage, run_time)
-    return receipts.layer_counts(storage)
+    return receipts.layer_counts(storage).where("layer <> 'ods' OR row_count > 0")
 
 
 def schema_snapshot_export(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

@@ -16,12 +16,12 @@ from hirehouse.plans.dimensions import TIME_COLUMNS
 from hirehouse.plans.export import export_schema
 from hirehouse.plans.models import BATCH_ID, REFRESH_BATCH, Model, refresh_models, source_tables
 from hirehouse.plans.storage import Storage
-from hirehouse.plans.store import load_store
+from hirehouse.plans.store import declare_empty_tables, load_store
 from hirehouse.plans.time_text import check_times
 from hirehouse.session import run_concurrently
 from hirehouse.sources.base import Source
 from hirehouse.sources.catalog import Database
-from hirehouse.sources.names import plain_names
+from hirehouse.sources.names import with_plain_columns
 from hirehouse.sources.snapshots import SnapshotFolder
 
 # The columns of each export that hold microseconds since 1970.
@@ -44,7 +44,7 @@ def build_models(source: Source, models: Mapping[str, Model], strict: bool = Fal
     def read_checked(table: str) -> DataFrame:
         rows = source.read(table)
         check_times(rows, table, TIME_COLUMNS.get(table, ()), strict)
-        return rows.toDF(*plain_names(rows.columns).values())
+        return with_plain_columns(rows)
 
     inputs = run_concurrently(source.spark, read_checked, source_tables(models))
 
@@ -105,9 +105,14 @@ def refresh_warehouse(source: Source, storage: Storage, run_time: datetime, stri
         run_concurrently(storage.spark, step, built)
 
 
-def run_full_refresh(source: Source, storage: Storage, run_time: datetime, strict: bool = False) -> None:
-    """Stage the source, load the operational store and rebuild the warehouse, all for one run time."""
-    run_date = as_utc(run_time).date()
+def refresh_store(source: Source, storage: Storage, run_date: date) -> None:
+    """Stage the source and bring the operational store up to date with all staged snapshots."""
     export_schema(source, storage.staging, run_date)
     load_store(storage.staging, storage.store, reload=[run_date])
+    declare_empty_tables(source, storage.store)
+
+
+def run_full_refresh(source: Source, storage: Storage, run_time: datetime, strict: bool = False) -> None:
+    """Stage the source, load the operational store and rebuild the warehouse, all for one run time."""
+    refresh_store(source, storage, as_utc(run_time).date())
     refresh_warehouse(source, storage, run_time, strict)

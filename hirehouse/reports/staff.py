@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from hirehouse.functions.text import is_filled
 from hirehouse.functions.times import date_array, month_of
 from hirehouse.operators.frames import lookup, union_all
-from hirehouse.operators.funnels import distinct_counts
 from hirehouse.operators.graphs import ancestors
 from hirehouse.operators.hierarchy import hierarchy_summary
+from hirehouse.periods import add_months
 from hirehouse.plans.dimensions import is_open
 
 
@@ -25,20 +25,33 @@ def _with_code(employees: DataFrame) -> DataFrame:
 
 
 def monthly_headcount(employees: DataFrame, months: Sequence[date]) -> DataFrame:
-    """Per department and month: the people there at its end, who joined, who left, and the turnover."""
-    onboard, quit_date, month = F.col("onboard_date"), F.col("quit_date"), F.col("month")
-    spells = _with_code(employees).where(onboard <= F.coalesce(quit_date, onboard))
-    counts = distinct_counts(
-        spells.withColumn("month", F.explode(date_array(months))),
-        ["department_id", "month"],
-        "employee_code",
-        {
-            "headcount": employed_on(F.last_day(month)),
-            "joiners": month_of(onboard) == month,
-            "leavers": month_of(quit_date) == month,
-        },
+    """Per department and month: the people there at its end, who joined, who left, and the turnover.
+
+    Spells are cut to whole months around the period, so a person has few distinct ones. They are
+    shuffled once per person and only then repeated for each month.
+    """
+    before, after = F.lit(add_months(min(months), -1)), F.lit(add_months(max(months), 1))
+
+    def clipped_month(name: str) -> Column:
+        return F.greatest(F.least(month_of(F.col(name)), after), before)
+
+    spell = F.struct(clipped_month("onboard_date").alias("joined"), clipped_month("quit_date").alias("left"))
+    month = F.col("month")
+    counted = {
+        "headcount": lambda each: (each["joined"] <= month) & (each["left"] > month),
+        "joiners": lambda each: each["joined"] == month,
+        "leavers": lambda each: each["left"] == month,
+    }
+    return (
+        _with_code(employees)
+        .where("onboard_date <= coalesce(quit_date, onboard_date)")
+        .groupBy("department_id", "employee_code")
+        .agg(F.collect_set(spell).alias("spells"))
+        .withColumn("month", F.explode(date_array(months)))
+        .groupBy("department_id", "month")
+        .agg(*(F.count_if(F.exists("spells", test)).alias(name) for name, test in counted.items()))
+        .withColumn("turnover", F.try_divide("leavers", "headcount"))
     )
-    return counts.withColumn("turnover", F.try_divide("leavers", "headcount"))
 
 
 def subtree_totals(departments: DataFrame, employees: DataFrame, jobs: DataFrame, day: date) -> DataFrame:
@@ -48,7 +61,7 @@ def subtree_totals(departments: DataFrame, employees: DataFrame, jobs: DataFrame
     sets are carried up the tree, and one in several units of a subtree still counts once.
     """
     units = departments.select(F.col("department_id").alias("node")).dropna().distinct()
-    links = departments.selectExpr("department_id AS node", "parent_department_id AS parent")
+    links = departments.selectExpr("department_id AS node", "parent_department_id AS parent", "1 AS distance")
     above = ancestors(links).join(units.toDF("ancestor"), "ancestor", "left_semi")
     within = union_all([above.select("node", "ancestor"), units.withColumn("ancestor", F.col("node"))])
 

@@ -48,6 +48,10 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._new_path(self.child(*names)))
 
+    def size(self) -> int:
+        """The bytes in all files below this folder."""
+        return self._system.getContentSummary(self._new_path(self.path)).getLength()
+
     def read_text(self, *names: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._new_path(self.child(*names)))

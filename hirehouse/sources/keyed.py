@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirehouse.errors import MissingTableError
-from hirehouse.operators.frames import lookup
+from hirehouse.operators.frames import broadcast_if_small, lookup, union_all
 from hirehouse.sources.files import SUCCESS_MARKER, Folder
 
 LABEL = r"[\w.-]+"
@@ -30,25 +30,44 @@ class KeyedTable:
     any point without harming the table. A write carries a label, such as a batch id, by which a rerun
     knows that it is done. Changes replace all rows of the keys they hold; a key may have many rows,
     and null is a key like any other. Every ``max_changes`` upserts a new full copy is written, to
-    keep reads short. One job writes at a time.
+    keep reads short. Below ``large_bytes``, joins are left to Spark's estimates. One job writes at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 24):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 24, large_bytes: int = 2**30
+    ):
         self.spark = spark
         self.keys = list(keys)
         self._folder = Folder(spark, path)
         self._max_changes = max_changes
+        self._large_bytes = large_bytes
 
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first. There are none until the table exists."""
         return [write.label for write in self._writes()]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``matching``."""
+        """The current rows, or only those whose key occurs in ``matching``.
+
+        The full copy is only scanned, not shuffled, as long as the keys involved can be broadcast.
+        """
         writes = _since_full_copy(self._writes())
         if not writes:
             raise MissingTableError(f"Nothing has been written to {self._folder.path}")
-        return self._read(writes, matching)
+        full_copy, changes = writes[0], writes[1:]
+        is_large = Folder(self.spark, full_copy.path).size() >= self._large_bytes
+
+        def join(rows: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+            return lookup(rows, broadcast_if_small(keyed) if is_large else keyed, self.keys, how, match_nulls=True)
+
+        rows = self.spark.read.parquet(full_copy.path)
+        if changes:
+            number = F.regexp_extract("_metadata.file_path", rf"/{WRITE_FOLDER}/[^/]+$", 1).cast("int")
+            changed = self.spark.read.schema(rows.schema).parquet(*(write.path for write in changes))
+            changed = changed.withColumn("_write", number)
+            newest = changed.groupBy(*self.keys).agg(F.max("_write").alias("_newest"))
+            rows = join(union_all([rows, changed]), newest, "left").where("_write <=> _newest").select(*rows.columns)
+        return rows if matching is None else join(rows, matching.select(*self.keys).distinct(), "left_semi")
 
     def overwrite(self, df: DataFrame, label: str) -> None:
         """Make ``df``, which may be computed from this table, its whole content."""
@@ -66,21 +85,6 @@ class KeyedTable:
         writes = self._writes()
         return [write.path for write in writes[: len(writes) - len(_since_full_copy(writes))]]
 
-    def _read(self, writes: Sequence[_Write], matching: DataFrame | None = None) -> DataFrame:
-        rows = self.spark.read.parquet(writes[0].path)
-        if len(writes) > 1:
-            number = F.regexp_extract("_metadata.file_path", rf"/{WRITE_FOLDER}/[^/]+$", 1).cast("int")
-            changes = self.spark.read.schema(rows.schema).parquet(*(write.path for write in writes[1:]))
-            changes = changes.withColumn("_write", number)
-            newest = changes.groupBy(*self.keys).agg(F.max("_write").alias("_newest"))
-            everything = rows.withColumn("_write", F.lit(None).cast("int")).unionByName(changes)
-            rows = lookup(everything, newest, self.keys, match_nulls=True)
-            rows = rows.where("_write <=> _newest").drop("_write", "_newest")
-        if matching is not None:
-            wanted = matching.select(*self.keys).distinct()
-            rows = lookup(rows, wanted, self.keys, "left_semi", match_nulls=True)
-        return rows
-
     def _write(self, df: DataFrame, writes: Sequence[_Write], kind: str, label: str) -> None:
         if not re.fullmatch(LABEL, label, re.ASCII):
             raise ValueError(f"A label may hold letters, digits, dots, dashes and underscores, not {label!r}")

@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+
 from hirehouse.errors import SchemaMismatchError
 
 
@@ -22,3 +24,8 @@ def plain_names(names: Iterable[str]) -> dict[str, str]:
     if clashing:
         raise SchemaMismatchError(f"These names cannot be told apart once stored: {', '.join(clashing)}")
     return plain
+
+
+def with_plain_columns(df: DataFrame) -> DataFrame:
+    """``df`` with its columns renamed by :func:`plain_names`."""
+    return df.toDF(*plain_names(df.columns).values())
