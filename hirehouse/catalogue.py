@@ -45,6 +45,11 @@ def sql_statement(query: Query) -> str | None:
     return _with_definitions(path) if path.exists() else None
 
 
+def shared_sql(name: str) -> str:
+    """One of the statements that several queries' SQL builds on, such as ``entries`` or ``moves``."""
+    return _with_definitions(SHARED_SQL / f"{name}.sql")
+
+
 def _with_definitions(path: Path) -> str:
     text = path.read_text(encoding="utf-8")
     uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
@@ -53,5 +58,5 @@ def _with_definitions(path: Path) -> str:
     definitions = []
     for name in uses[1].split(", "):
         beside = path.with_stem(name)
-        definitions.append(f"{name} AS (\n{_with_definitions(beside if beside.exists() else SHARED_SQL / beside.name)})")
+        definitions.append(f"{name} AS (\n{_with_definitions(beside) if beside.exists() else shared_sql(name)})")
     return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{text})\n"

@@ -20,9 +20,12 @@ def null_if_sentinel(text: Column, sentinels: Collection[str] = SENTINELS) -> Co
 
 
 def decode(code: Column, labels: Mapping[object, str]) -> Column:
-    """The label of a code, or null for an unknown one. Codes may be numbers or their text."""
+    """The label of a code, or null for an unknown one.
+
+    The column may hold integers or text, or floats, as exporters write whose integers cannot be null.
+    """
     table = F.create_map(*(F.lit(str(part)) for pair in labels.items() for part in pair))
-    return F.try_element_at(table, code.cast("string"))
+    return F.try_element_at(table, F.regexp_replace(code.cast("string"), r"\.0\z", ""))
 
 
 def lower_ascii(text: Column) -> Column:

@@ -1,15 +1,24 @@
 """Comparing frames with expected rows, and with SQL run by DuckDB."""
 
+import itertools
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+import tempfile
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hirehouse.operators.ordered import SLICE_ROWS_SETTING
+from hirehouse.sources.snapshots import write_avro
 
 # Makes small inputs take the paths of large ones, in a zone whose clocks skip an hour.
 HARSH_SETTINGS = {
@@ -49,6 +58,21 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A frame of the given rows. They travel as Arrow, which needs no Python worker to read them."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def write_avro_file(df: DataFrame, path: Path) -> None:
+    """Write ``df`` as one Avro file, as a single-machine exporter would."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with tempfile.TemporaryDirectory() as scratch:
+        write_avro(df.coalesce(1), f"{scratch}/parts", "record")
+        path.write_bytes(next(Path(scratch).rglob("*.avro")).read_bytes())
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows of a frame as plain tuples."""
     return [tuple(row) for row in df.collect()]
@@ -89,3 +113,30 @@ def executed_plan(df: DataFrame) -> str:
     """Run ``df`` and return the physical plan that adaptive execution ended with."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def run_selected(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run ``check`` for the ``name`` of every selected test that uses this fixture, several at a time.
+
+    Small queries mostly wait for Spark to start their stages, so together they take far less time.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in users if item.module is request.module)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+class Stop(Exception):
+    """Stands for a job that was killed."""
+
+
+def stop_at(owner: object, method: str, call: int = 1) -> AbstractContextManager:
+    """Within a block, make a method raise :class:`Stop` from its given call on."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) >= call:
+            raise Stop
+        return original(*args, **kwargs)
+
+    return mock.patch.object(owner, method, stopping)
