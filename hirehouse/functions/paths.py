@@ -3,23 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A snapshot that is one file has the stem {table}_{YYYYMMDD}.
-DATED_STEM = r"(?s)\A(.*)_(\d{8})\z"
+# A snapshot that is one file is named {table}_{YYYYMMDD}.avro.
+ENDING = ".avro"
+DATED_ENDING = "_YYYYMMDD.avro"
 
 # A snapshot that is many files lies in the folder {table}/load_date={YYYY-MM-DD}.
 DATED_FOLDER = r"([^/]+)/load_date=(\d{4}-\d\d-\d\d)/[^/]*\z"
 
 
-def compact_date(digits: Column) -> Column:
-    """The date written as YYYYMMDD, or null if there is no such day."""
-    number = digits.try_cast("int")
-    dashed = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
-    return F.when(number >= 10000, dashed.try_cast("date"))
+def _without_last(text: Column, characters: Column | int) -> Column:
+    return F.left(text, F.length(text) - characters)
 
 
 def folder_of(path: Column) -> Column:
     """The text before the last slash."""
-    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
+    return _without_last(path, F.length(F.substring_index(path, "/", -1)) + 1)
 
 
 def dated_file_parts(path: Column) -> Column:
@@ -27,9 +25,11 @@ def dated_file_parts(path: Column) -> Column:
 
     Without a real date at its end, the whole stem is the table name and the date is null.
     """
-    stem = F.regexp_replace(F.substring_index(path, "/", -1), r"\.avro\z", "")
-    day = compact_date(F.regexp_extract(stem, DATED_STEM, 2))
-    table = F.when(day.isNull(), stem).otherwise(F.regexp_extract(stem, DATED_STEM, 1))
+    ending = F.right(path, F.lit(len(DATED_ENDING)))
+    dashed = F.concat_ws("-", ending.substr(2, 4), ending.substr(6, 2), ending.substr(8, 2))
+    day = F.when(ending.rlike(r"\A_(?!0000)\d{8}\.avro"), dashed.try_cast("date"))
+    cut = F.when(day.isNull(), len(ENDING)).otherwise(len(DATED_ENDING))
+    table = _without_last(F.substring_index(path, "/", -1), cut)
     return F.struct(table.alias("table_name"), day.alias("load_date"))
 
 

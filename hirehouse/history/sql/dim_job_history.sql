@@ -1,6 +1,9 @@
 -- The versions of each opening.
 WITH runs AS (
-    SELECT load_date, row_number() OVER (ORDER BY load_date) AS run, lead(load_date) OVER (ORDER BY load_date) AS next_date
+    SELECT
+        load_date,
+        row_number() OVER (ORDER BY load_date) AS run,
+        lead(load_date) OVER (ORDER BY load_date) AS next_date
     FROM (SELECT DISTINCT load_date FROM ods_job_description)
 ),
 winners AS (

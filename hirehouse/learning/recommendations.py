@@ -75,7 +75,7 @@ def suggest(applications: DataFrame, count: int = 5) -> DataFrame:
     described = lookup(lookup(options, openings, ["opening_id"]), people, ["candidate_id"])
     still_open = 1 / (1 + F.exp(NORMAL_SLOPE * (F.col("last_seen") - F.col("mean_day")) / F.col("spread")))
     soon_open = F.exp(-F.greatest(F.col("first_day") - F.col("last_seen"), F.lit(0)) / PATIENCE)
-    # Rounded to a float, so that the order in which affinities were summed cannot decide a tie.
+    # Cut to single precision, so that the order in which affinities were summed cannot decide a tie.
     score = (F.col("affinity") * still_open * soon_open).cast("float")
     best = top_per_group(described, ["candidate_id"], [score.desc(), F.asc("popularity_rank")], count)
     return best.select("candidate_id", "place", "opening_id")
@@ -99,7 +99,8 @@ def _neighbours(applications: DataFrame) -> DataFrame:
     )
     later = applications.where("number > 1").selectExpr("candidate_id", "number", "opening_id AS neighbour")
     both_ways = "inline(array(struct(opening_id, neighbour), struct(neighbour AS opening_id, opening_id AS neighbour)))"
-    links = earlier.join(later, ["candidate_id", "number"]).selectExpr(both_ways).groupBy("opening_id", "neighbour").count()
-    strongest = top_per_group(links, ["opening_id"], [F.desc("count"), F.asc("neighbour")], NEIGHBOURS)
+    links = earlier.join(later, ["candidate_id", "number"]).selectExpr(both_ways)
+    counted = links.groupBy("opening_id", "neighbour").count()
+    strongest = top_per_group(counted, ["opening_id"], [F.desc("count"), F.asc("neighbour")], NEIGHBOURS)
     affinity = F.col("count") / F.sum("count").over(Window.partitionBy("opening_id"))
     return strongest.select("opening_id", "neighbour", affinity.alias("affinity"))

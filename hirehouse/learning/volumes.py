@@ -30,11 +30,12 @@ def forecast_entries(applyfor: DataFrame, first_day: date, days: int) -> DataFra
         .selectExpr("stage_in_name AS stage", "date(stage_in_time) AS day", "1 AS entered")
     )
     last_day = first_day + timedelta(days=days - 1)
+    days_ago = F.datediff(F.lit(first_day), "day")
     series = (
         union_all([daily, stage_days(applyfor.sparkSession, MAIN_STAGES, first_day, last_day)])
         .groupBy("stage", "day")
         .agg(F.count("entered").alias("actual"))
-        .withColumn("weeks_ago", F.when(F.col("day") < first_day, F.floor((F.datediff(F.lit(first_day), "day") - 1) / 7)))
+        .withColumn("weeks_ago", F.when(days_ago > 0, F.floor((days_ago - 1) / 7)))
     )
     stage, weekday = Window.partitionBy("stage"), Window.partitionBy("stage", F.weekday("day"))
 

@@ -12,6 +12,9 @@ from hirehouse.session import checkpoint
 
 MAX_BROADCAST_BYTES = 256 * 2**20
 
+# The bytes that a field takes in a row besides its content.
+FIELD_OVERHEAD = 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null there."""
@@ -28,7 +31,8 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> None:
 
 def total_bytes(df: DataFrame) -> Column:
     """An aggregate: about how much memory the rows of ``df`` take, erring on the large side."""
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*map(named, df.columns)))) + 16 * len(df.columns)), F.lit(0))
+    as_text = F.to_json(F.struct(*map(named, df.columns)))
+    return F.coalesce(F.sum(F.octet_length(as_text) + FIELD_OVERHEAD * len(df.columns)), F.lit(0))
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

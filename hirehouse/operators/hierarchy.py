@@ -25,7 +25,7 @@ def hierarchy_summary(rows: DataFrame) -> DataFrame:
     placed, jumps = _find_anchors(nodes, links)
     anchors = placed.where("steps = 0").select("node", "is_top")
 
-    # An exit leads from an anchor to its parent in another tree, or round a loop into its own.
+    # An exit leads from an anchor to its parent in another tree, or through a loop into its own.
     exits = lookup(links, anchors, ["node"], "left_semi").toDF("origin", "node")
     exits = lookup(exits, placed, ["node"], "inner")
     reach = union_all(
@@ -68,16 +68,15 @@ def _find_anchors(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, list[D
         F.lit(0).alias("steps"),
         (parents == 0).alias("is_top"),
     )
-    state = write_through(
-        union_all([nodes, links]).groupBy("node").agg(F.when(parents == 1, F.min("parent")).alias("up"), own.alias("best"))
-    )
+    only_parent = F.when(parents == 1, F.min("parent"))
+    state = write_through(union_all([nodes, links]).groupBy("node").agg(only_parent.alias("up"), own.alias("best")))
     jumps = []
     while True:
         further = F.col("best_above").withField("steps", F.col("best_above.steps") + 2 ** len(jumps))
         doubled = write_through(
-            lookup(state, state.toDF("up", "up_above", "best_above"), ["up"]).select(
-                "node", F.col("up_above").alias("up"), F.least(best, further).alias("best"), (further < best).alias("moved")
-            )
+            lookup(state, state.toDF("up", "up_above", "best_above"), ["up"])
+            .withColumns({"up": F.col("up_above"), "best": F.least(best, further), "moved": further < best})
+            .drop("up_above", "best_above")
         )
         if doubled.where("moved").isEmpty():
             return state.select("node", "best.anchor", "best.steps", "best.is_top"), jumps
@@ -110,6 +109,6 @@ def _count_descendants(placed: DataFrame, jumps: list[DataFrame], exits: DataFra
         .distinct()
     )
     parts = union_all([lookup(reaching, subtrees.toDF("tree", "tree_size"), ["tree"]), subtrees])
-    # If the node's own tree reaches it round a loop, its subtree is counted with that tree already.
+    # If the node's own tree reaches it through a loop, its subtree is counted with that tree already.
     own = F.when(F.bool_or(F.col("tree") == F.col("anchor")), 0).otherwise(F.sum("size"))
     return parts.groupBy("node").agg((own + F.coalesce(F.sum("tree_size"), F.lit(0)) - 1).alias("descendants"))

@@ -19,6 +19,8 @@ def _fill(target: T.StructField, source: T.StructField | None) -> Column:
 
 def match_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``df`` the schema by column name. Columns it lacks are null; one too many is an error."""
+    if df.schema.toNullable() == schema.toNullable():
+        return df
     supplied = {field.name.lower(): field for field in df.schema}
     unknown = supplied.keys() - {name.lower() for name in schema.names}
     if unknown:

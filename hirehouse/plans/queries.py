@@ -1,7 +1,8 @@
 """The loads, run from a folder of Parquet extracts into fresh storage.
 
 Each returns what it wrote, or counts taken from that, so a load can be tried and checked on real
-data without touching a deployment.
+data without touching a deployment. With ``strict``, unreadable time text fails a load instead of
+being logged.
 """
 
 from collections.abc import Sequence
@@ -34,9 +35,11 @@ def _source(spark: SparkSession, data_dir: str) -> ExtractFolder:
     return ExtractFolder(spark, data_dir, only=SOURCE_TABLES)
 
 
-def _refreshed(spark: SparkSession, data_dir: str, table: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def _refreshed(
+    spark: SparkSession, data_dir: str, table: str, run_time: datetime = DEFAULT_RUN_TIME, strict: bool = False
+) -> DataFrame:
     warehouse = Storage.fresh(spark).warehouse
-    refresh_table(_source(spark, data_dir), warehouse, table, run_time)
+    refresh_table(_source(spark, data_dir), warehouse, table, run_time, strict)
     return read_model(warehouse, table)
 
 
@@ -69,10 +72,12 @@ def schema_snapshot_export(spark: SparkSession, data_dir: str, run_time: datetim
     return receipts.column_counts(staging)
 
 
-def warehouse_refresh(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def warehouse_refresh(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, strict: bool = False
+) -> DataFrame:
     """Rebuild and export the seven warehouse tables, and count the rows and nulls in them."""
     storage = Storage.fresh(spark)
-    refresh_warehouse(_source(spark, data_dir), storage, run_time)
+    refresh_warehouse(_source(spark, data_dir), storage, run_time, strict)
     return receipts.column_counts(storage.warehouse)
 
 
@@ -100,9 +105,9 @@ def dim_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed(spark, data_dir, "dim_department")
 
 
-def dim_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_candidate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load the candidate dimension, without contact details and with the application date parsed."""
-    return _refreshed(spark, data_dir, "dim_candidate")
+    return _refreshed(spark, data_dir, "dim_candidate", strict=strict)
 
 
 def fact_candidate_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +120,9 @@ def fact_pic_tracking(spark: SparkSession, data_dir: str, run_time: datetime = D
     return _refreshed(spark, data_dir, "fact_pic_tracking", run_time)
 
 
-def query_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_log_load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load the query log, with its time text parsed."""
-    return _refreshed(spark, data_dir, "query_log")
+    return _refreshed(spark, data_dir, "query_log", strict=strict)
 
 
 def fact_candidate_log_append(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

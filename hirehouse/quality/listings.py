@@ -4,13 +4,14 @@ Object names are unique within a bucket, so a folder holds one file per table an
 groups here are thus bounded by the calendar or by the tables of a schema, however large a bucket is.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hirehouse.conventions import LOAD_DATE, SOURCE_SCHEMA
-from hirehouse.functions.paths import dated_file_parts, folder_of
+from hirehouse.functions.paths import ENDING, dated_file_parts, folder_of
+from hirehouse.functions.times import month_of
 from hirehouse.operators.frames import lookup
 
 STAGING_PREFIX = "data/staging/"
@@ -21,17 +22,21 @@ def snapshot_files(objects: DataFrame) -> DataFrame:
     """The ``.avro`` objects of the two snapshot layers, with their layer, table and date."""
     name = F.col("object_name")
     layer = F.when(name.startswith(STAGING_PREFIX), "staging").otherwise("dwh")
-    return (
-        objects.where((name.startswith(STAGING_PREFIX) | name.startswith(EXPORT_PREFIX)) & name.endswith(".avro"))
-        .withColumns({"layer": layer, "parts": dated_file_parts(name)})
-        .select("bucket_name", "object_name", "size_bytes", "layer", "parts.*")
-    )
+    in_a_layer = name.startswith(STAGING_PREFIX) | name.startswith(EXPORT_PREFIX)
+    # As a generator, the name is parsed once; as a projection, once more for every filter on its parts.
+    parts = F.inline(F.array(dated_file_parts(name)))
+    files = objects.where(in_a_layer & name.endswith(ENDING))
+    return files.select("bucket_name", "object_name", "size_bytes", layer.alias("layer"), parts)
+
+
+def _same_table(*and_same: Column) -> WindowSpec:
+    return Window.partitionBy("bucket_name", folder_of(F.col("object_name")), "table_name", *and_same)
 
 
 def manifest(objects: DataFrame, run_date: date) -> DataFrame:
     """The snapshot files, marking those of ``run_date`` and the newest of each folder and table."""
     day = F.col(LOAD_DATE)
-    newest = F.max(day).over(Window.partitionBy("bucket_name", folder_of(F.col("object_name")), "table_name"))
+    newest = F.max(day).over(_same_table())
     return snapshot_files(objects).withColumns(
         {"is_run_date": day.eqNullSafe(run_date), "is_newest": F.coalesce(day == newest, F.lit(False))}
     )
@@ -52,3 +57,26 @@ def run_completeness(objects: DataFrame, schema: str = SOURCE_SCHEMA) -> DataFra
     )
     missing = F.nullif(F.array_join(F.sort_array(F.array_except("expected", "found")), ","), F.lit(""))
     return lookup(runs, expected, layer).withColumn("missing_tables", missing).drop("expected", "found")
+
+
+def size_drops(objects: DataFrame, min_ratio: float = 0.5) -> DataFrame:
+    """The snapshots under ``min_ratio`` of the size of their table's last non-empty one before."""
+    earlier = _same_table().orderBy(LOAD_DATE).rowsBetween(Window.unboundedPreceding, -1)
+    size = F.col("size_bytes")
+    return (
+        snapshot_files(objects)
+        .where(F.isnotnull(LOAD_DATE))
+        .withColumn("previous_bytes", F.last(F.when(size > 0, size), ignorenulls=True).over(earlier))
+        .where(size < min_ratio * F.col("previous_bytes"))
+    )
+
+
+def expirable(objects: DataFrame, today: date, keep_days: int = 35) -> DataFrame:
+    """The snapshots older than ``keep_days``, except each table's last non-empty one of every month."""
+    day = F.col(LOAD_DATE)
+    month_end = F.max(F.when(F.col("size_bytes") > 0, day)).over(_same_table(month_of(day)))
+    return (
+        snapshot_files(objects)
+        .withColumn("kept_instead", month_end)
+        .where((day < today - timedelta(days=keep_days)) & ~day.eqNullSafe(F.col("kept_instead")))
+    )

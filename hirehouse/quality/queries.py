@@ -10,7 +10,7 @@ from hirehouse.operators import profiling
 from hirehouse.operators.encoding import encode_for_staging
 from hirehouse.operators.versions import load_dates, snapshot_of
 from hirehouse.periods import last_full_day
-from hirehouse.quality import keys, listings, stages
+from hirehouse.quality import keys, listings, people, stages
 from hirehouse.sources.base import read_all
 from hirehouse.sources.files import ExtractFolder, read_table, read_tables
 
@@ -62,6 +62,16 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.arrival_delays(read_table(spark, data_dir, "applyfor"))
 
 
+def candidate_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates whose status, which the candidate dimension copies, contradicts their applications."""
+    return people.status_conflicts(*read_tables(spark, data_dir, "candidates", "applyfor"))
+
+
+def employment_overlaps(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """People employed twice at once, whom a join on employment dates would count twice."""
+    return people.spell_overlaps(read_table(spark, data_dir, "employee"), run_time.date())
+
+
 def source_ods_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per candidate, the source rows that the newest stored copy lacks and the rows only it holds."""
     source, snapshots = read_tables(spark, data_dir, "candidates", "ods_candidates")
@@ -78,3 +88,13 @@ def snapshot_manifest(spark: SparkSession, data_dir: str, run_time: datetime = D
 def snapshot_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export run in the storage listing, with the tables that it failed to write."""
     return listings.run_completeness(read_table(spark, data_dir, "bucket_objects"))
+
+
+def snapshot_size_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots under half the size of the one before, which were probably cut short."""
+    return listings.size_drops(read_table(spark, data_dir, "bucket_objects"))
+
+
+def snapshot_expiry_list(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Snapshots that can go if five weeks are kept in full and one per month before. Nothing is deleted."""
+    return listings.expirable(read_table(spark, data_dir, "bucket_objects"), run_time.date())

@@ -1,6 +1,7 @@
 -- The ids that have several rows, and how many of those rows differ.
 SELECT * FROM (
-    SELECT 'applyfor' AS table_name, apply_id::VARCHAR AS key_value, count(*) AS row_count, count(DISTINCT t) AS versions
+    SELECT
+        'applyfor' AS table_name, apply_id::VARCHAR AS key_value, count(*) AS row_count, count(DISTINCT t) AS versions
     FROM applyfor AS t GROUP BY apply_id
     UNION ALL
     SELECT 'candidates', candidate_id::VARCHAR, count(*), count(DISTINCT t)

@@ -1,46 +1,30 @@
-"""Finding the candidate ids that belong to one person."""
+"""Grouping the candidate ids that share an email address or a phone number."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirehouse.functions.contacts import (
-    MIN_PHONE_DIGITS,
-    canonical_email,
-    canonical_name,
-    canonical_phone,
-    one_deletion_variants,
-)
+from hirehouse.functions.contacts import MIN_PHONE_DIGITS
 from hirehouse.functions.text import digits_of
 from hirehouse.operators.frames import lookup, union_all
 from hirehouse.operators.graphs import connected_components
-from hirehouse.session import checkpoint
 
 # A contact with more holders than this is an agency's mailbox or a switchboard, not a person's.
 MAX_HOLDERS = 20
 
-# Log-odds that two records are one person: where they start, and what each finding adds.
-PRIOR = -4.0
-SAME_CONTACT = 5.0
-EMAIL_TYPO = 3.0
-WEAK_CONTACT = 1.5
-SAME_NAME = 3.0
-
 CONTACT = ("kind", "contact")
 
 
-def _contacts(records: DataFrame, email: Column, phone: Column, *kept: Column) -> DataFrame:
-    """The distinct emails and phones of each candidate, one per row."""
-    wide = records.where(F.isnotnull("candidate_id")).select(
-        "candidate_id", *kept, email.alias("email"), phone.alias("phone")
-    )
-    long = wide.select(*wide.columns[:-2], F.expr("explode(map('email', email, 'phone', phone))").alias(*CONTACT))
-    return long.where(F.isnotnull("contact")).distinct()
+def contacts_of(candidates: DataFrame, email: Column, phone: Column, *kept: Column) -> DataFrame:
+    """Each candidate's distinct contacts, one per row, with ``kind`` telling emails from phones."""
+    both = F.create_map(F.lit("email"), email, F.lit("phone"), phone)
+    contacts = candidates.select("candidate_id", *kept, F.explode(both).alias(*CONTACT))
+    return contacts.dropna(subset=["candidate_id", "contact"]).distinct()
 
 
 def identity_groups(candidates: DataFrame) -> DataFrame:
     """Each candidate id with the least id, and the number of ids, that shared contacts chain it to."""
     email, phone = F.lower(F.trim("email")), digits_of(F.col("phone"))
-    contacts = _contacts(
+    contacts = contacts_of(
         candidates, F.when(email.contains("@"), email), F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone)
     )
     personal = (
@@ -49,109 +33,10 @@ def identity_groups(candidates: DataFrame) -> DataFrame:
         .where(F.col("holders").between(2, MAX_HOLDERS))
     )
     links = lookup(contacts, personal, CONTACT, "inner").select("candidate_id", "first_holder")
-    members = connected_components(links)
-    sizes = members.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
-    grouped = union_all([lookup(members, sizes, ["root"]), sizes.withColumn("node", F.col("root"))])
-    return (
-        candidates.select("candidate_id")
-        .dropna()
-        .distinct()
-        .join(grouped.withColumnRenamed("node", "candidate_id"), "candidate_id", "left")
-        .selectExpr("candidate_id", "coalesce(root, candidate_id) AS person_id", "coalesce(group_size, 1) AS group_size")
-    )
-
-
-def likely_duplicates(candidates: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Pairs of ids, smaller first, with a ``score`` from 0 to 1 that they are one person, and why.
-
-    Names are compared regardless of case, accents, punctuation and word order. ``email_match`` and
-    ``phone_match`` tell what links the contacts:
-
-    * ``same``: a personal contact is equal but for its formatting. The names then speak for or against.
-    * ``typo``: personal contacts are one slip apart and the names are equal.
-    * ``shared``: equal names use a contact with many holders. Each such id is paired with the least.
-
-    A phone typo and a shared contact count for less the more people bear the name. A name alone is
-    never enough, so these three equi-joins find every pair that can score.
-    """
-    name = canonical_name(F.col("candidate_name")).alias("name")
-    records = checkpoint(_contacts(candidates, canonical_email(F.col("email")), canonical_phone(F.col("phone")), name))
-    holders = records.groupBy(*CONTACT).agg(F.count("*").alias("holders"))
-    namesakes = records.groupBy("name").agg(F.count_distinct("candidate_id").alias("namesakes"))
-    records = checkpoint(lookup(lookup(records, holders, CONTACT), namesakes, ["name"]))
-
-    personal = F.col("holders") <= MAX_HOLDERS
-    findings = union_all(
-        [
-            _same_contact(records.where(personal & (F.col("holders") > 1))),
-            _mistyped_contact(records.where(personal & (F.col("namesakes") > 1))),
-            _shared_contact(records.where(~personal & (F.col("namesakes") > 1))),
-        ]
-    )
-
-    def strongest(kind: str) -> Column:
-        return F.max(F.when(F.col("kind") == kind, F.struct("points", "match"))).alias(kind)
-
-    pairs = findings.groupBy("candidate_id", "other_candidate_id").agg(
-        F.max("name_similarity").alias("name_similarity"), strongest("email"), strongest("phone")
-    )
-    name_points = F.when(F.col("name_similarity") < 0.5, -SAME_NAME).otherwise(SAME_NAME * (4 * F.col("name_similarity") - 3))
-    points = sum((F.coalesce(each, F.lit(0.0)) for each in (name_points, "email.points", "phone.points")), F.lit(PRIOR))
-    scored = pairs.select(
-        "candidate_id",
-        "other_candidate_id",
-        (1 / (1 + F.exp(-points))).alias("score"),
-        "name_similarity",
-        F.col("email.match").alias("email_match"),
-        F.col("phone.match").alias("phone_match"),
+    members = connected_components(links).toDF("candidate_id", "person_id")
+    sizes = members.groupBy("person_id").agg((F.count("*") + 1).alias("group_size"))
+    grouped = union_all([lookup(members, sizes, ["person_id"]), sizes.withColumn("candidate_id", F.col("person_id"))])
+    everyone = candidates.select("candidate_id").dropna().distinct()
+    return everyone.join(grouped, "candidate_id", "left").selectExpr(
+        "candidate_id", "coalesce(person_id, candidate_id) AS person_id", "coalesce(group_size, 1) AS group_size"
     )
-    return scored.where(F.col("score") >= min_score)
-
-
-def _finding(pairs: DataFrame, match: str, points: Column, name_similarity: Column) -> DataFrame:
-    return pairs.where("candidate_id < other_candidate_id").select(
-        "candidate_id",
-        "other_candidate_id",
-        "kind",
-        F.lit(match).alias("match"),
-        points.alias("points"),
-        name_similarity.alias("name_similarity"),
-    )
-
-
-def _weak_points() -> Column:
-    return F.greatest(WEAK_CONTACT - F.log10(F.col("namesakes") - 1), F.lit(0.0))
-
-
-def _same_contact(records: DataFrame) -> DataFrame:
-    """A personal contact has ``MAX_HOLDERS`` rows at most, which bounds the partners of each."""
-    others = records.selectExpr(*CONTACT, "candidate_id AS other_candidate_id", "name AS other_name")
-    similarity = 1 - F.levenshtein("name", "other_name") / F.greatest(F.length("name"), F.length("other_name"))
-    return _finding(records.join(others, list(CONTACT)), "same", F.lit(SAME_CONTACT), similarity)
-
-
-def _mistyped_contact(records: DataFrame) -> DataFrame:
-    """Two texts are one slip apart if deleting at most one character from each makes them equal.
-
-    The digits of an email address must agree, because namesakes tell their addresses apart by number.
-    """
-    is_email = F.col("kind") == "email"
-    variants = records.withColumns(
-        {
-            "digits": F.when(is_email, digits_of(F.col("contact"))).otherwise(""),
-            "variant": F.explode(one_deletion_variants(F.col("contact"))),
-        }
-    )
-    block = ["kind", "name", "digits", "variant"]
-    others = variants.selectExpr(*block, "candidate_id AS other_candidate_id", "contact AS other_contact")
-    pairs = variants.join(others, block).where("contact <> other_contact")
-    return _finding(pairs, "typo", F.when(is_email, EMAIL_TYPO).otherwise(_weak_points()), F.lit(1.0))
-
-
-def _shared_contact(records: DataFrame) -> DataFrame:
-    """Namesakes behind the same contact are not strangers to each other, so only the others weaken it."""
-    block = [*CONTACT, "name"]
-    firsts = records.groupBy(*block).agg(F.min("candidate_id").alias("candidate_id"), F.count("*").alias("alike"))
-    pairs = lookup(records.withColumnRenamed("candidate_id", "other_candidate_id"), firsts, block, "inner")
-    pairs = pairs.withColumn("namesakes", F.col("namesakes") - F.col("alike") + 2)
-    return _finding(pairs, "shared", _weak_points(), F.lit(1.0))

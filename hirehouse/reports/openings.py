@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirehouse.conventions import APPLICATION, CLOSING_STAGES, HIRED, MAIN_STAGES
-from hirehouse.functions.text import null_if_sentinel
+from hirehouse.conventions import APPLICATION, CLOSING_STAGES, HIRED, MAIN_STAGES, OFFERED
+from hirehouse.functions.text import is_filled, null_if_sentinel
 from hirehouse.functions.times import DAY, month_of, time_literal, units_between, within_sla
 from hirehouse.operators.frames import lookup, union_all
 from hirehouse.operators.funnels import steps_reached
@@ -19,6 +19,9 @@ from hirehouse.plans.facts import with_opening_counts
 # The name of the count of applications that reach each of the main stages.
 FUNNEL_COUNTS = ("applied", "screened", "interviewed", "offered", "hired")
 
+# What each opening adds to the totals of a group of openings.
+OPENING_TOTALS = {"openings": "1", "seats": "num_positions", "applicants": "total_uv", "hires": "total_hired"}
+
 # A frequent-items sketch of this size miscounts by less than 0.03% of the rows it has seen.
 TRACKED_OPENINGS = 10_000
 
@@ -44,13 +47,26 @@ def hiring_times(applyfor: DataFrame, jobs: DataFrame) -> DataFrame:
     hires = (
         per_application(entry_rows(applyfor), times)
         .where(hired_at.isNotNull())
-        .select("opening_id", month_of(hired_at).alias("month"), units_between(F.col("started_at"), hired_at, DAY).alias("days"))
-    )
-    described = exact_quantiles(
-        with_department(hires, jobs), ["department_id", "month"], "days", {"median_days": 0.5, "max_days": 1.0}
+        .withColumns({"month": month_of(hired_at), "days": units_between(F.col("started_at"), hired_at, DAY)})
     )
-    return described.select(
-        "department_id", "month", F.col(GROUP_SIZE).alias("hires"), F.col("mean").alias("avg_days"), "median_days", "max_days"
+    levels = {"median_days": 0.5, "max_days": 1.0}
+    described = exact_quantiles(with_department(hires, jobs), ["department_id", "month"], "days", levels)
+    return described.withColumnsRenamed({GROUP_SIZE: "hires", "mean": "avg_days"})
+
+
+def offer_results(applyfor: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per department and month of the first offer, where the applications that got one stand now."""
+    offers = per_application(entry_rows(applyfor), {**progress(), "offered_at": first_time_in(OFFERED)})
+    stage = F.col("current_stage")
+    return (
+        with_department(offers.where(F.isnotnull("offered_at")), jobs)
+        .groupBy("department_id", month_of(F.col("offered_at")).alias("month"))
+        .agg(
+            F.count("*").alias("offers"),
+            *(F.count_if(stage == name).alias(name.lower()) for name in CLOSING_STAGES),
+            F.count_if(~stage.isin(*CLOSING_STAGES)).alias("pending"),
+        )
+        .withColumn("acceptance_rate", F.try_divide("hired", F.col("offers") - F.col("pending")))
     )
 
 
@@ -90,6 +106,10 @@ def overdue(applyfor: DataFrame, jobs: DataFrame, run_time: datetime) -> DataFra
     return running_total(queued, ["opening_id"], ["stage_in_time", "candidate_id"], F.lit(1), "queue_place")
 
 
+def _opening_totals() -> list[Column]:
+    return [F.sum(F.expr(amount)).alias(name) for name, amount in OPENING_TOTALS.items()]
+
+
 def department_totals(jobs: DataFrame, applyfor: DataFrame, departments: DataFrame) -> DataFrame:
     """Openings, seats, applicants and hires by department and status, by department, and in total."""
     openings = (
@@ -98,23 +118,34 @@ def department_totals(jobs: DataFrame, applyfor: DataFrame, departments: DataFra
         .agg(*(F.max(name).alias(name) for name in ("department_id", "status", "num_positions")))
         .withColumn("status", status_label())
     )
-    sums = {"openings": F.lit(1), "seats": "num_positions", "applicants": "total_uv", "hires": "total_hired"}
     level = F.get(F.lit(["status", "department", "total"]), F.grouping("department_id") + F.grouping("status"))
     levels = (
         with_opening_counts(openings, applyfor)
         .rollup("department_id", "status")
-        .agg(level.alias("level"), *(F.sum(amount).alias(name) for name, amount in sums.items()))
+        .agg(level.alias("level"), *_opening_totals())
     )
     # A rollup of no rows has no total row, so an empty one is always added.
     empty_total = jobs.sparkSession.range(1, numPartitions=1).select(F.lit("total").alias("level"))
     totals = (
         union_all([levels, empty_total])
         .groupBy("level", "department_id", "status")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums))
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in OPENING_TOTALS))
     )
     name = F.max(null_if_sentinel(F.col("department_name"))).alias("department_name")
     named = lookup(totals, departments.groupBy("department_id").agg(name), ["department_id"])
-    return named.select("level", "department_id", "status", "department_name", *sums)
+    return named.select("level", "department_id", "status", "department_name", *OPENING_TOTALS)
+
+
+def skill_totals(jobs: DataFrame, applyfor: DataFrame) -> DataFrame:
+    """Per skill, the openings that ask for it with their seats, applicants and hires."""
+    asked = (
+        jobs.select("opening_id", "num_positions", F.explode("skills").alias("skill"))
+        .where(F.isnotnull("opening_id") & is_filled(F.col("skill")))
+        .groupBy("opening_id", "skill")
+        .agg(F.max("num_positions").alias("num_positions"))
+    )
+    totals = with_opening_counts(asked, applyfor).groupBy("skill").agg(*_opening_totals()).fillna(0)
+    return totals.withColumn("applicants_per_seat", F.try_divide("applicants", "seats"))
 
 
 def rivals(applyfor: DataFrame, count: int = 5, min_shared: int = 2) -> DataFrame:

@@ -8,7 +8,7 @@ from hirehouse.conventions import DEFAULT_RUN_TIME
 from hirehouse.periods import month_starts, reported_days
 from hirehouse.plans.facts import opening_counts
 from hirehouse.plans.storage import Storage
-from hirehouse.reports import candidates, identity, openings, paths, recruiters, staff, stages, usage
+from hirehouse.reports import candidates, duplicates, identity, openings, paths, recruiters, staff, stages, usage
 from hirehouse.sources.files import read_table, read_tables
 
 
@@ -67,6 +67,11 @@ def time_to_hire(spark: SparkSession, data_dir: str) -> DataFrame:
     return openings.hiring_times(*read_tables(spark, data_dir, "applyfor", "job_description"))
 
 
+def offer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each department's offers of each month ended, and the share of decided ones that were accepted."""
+    return openings.offer_results(*read_tables(spark, data_dir, "applyfor", "job_description"))
+
+
 def time_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each opening filled its last seat, and how many seats are left."""
     return openings.filling_times(*read_tables(spark, data_dir, "applyfor", "job_description"))
@@ -82,6 +87,11 @@ def department_hiring_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return openings.department_totals(*read_tables(spark, data_dir, "job_description", "applyfor", "department"))
 
 
+def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seats, applicants and hires for each skill that openings ask for, to show which are scarce."""
+    return openings.skill_totals(*read_tables(spark, data_dir, "job_description", "applyfor"))
+
+
 def competing_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each opening, the five others that share the most applicants with it."""
     return openings.rivals(read_table(spark, data_dir, "applyfor"))
@@ -153,7 +163,7 @@ def candidate_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored pairs of candidate ids that are probably one person despite differences in spelling."""
-    return identity.likely_duplicates(read_table(spark, data_dir, "candidates"))
+    return duplicates.likely_duplicates(read_table(spark, data_dir, "candidates"))
 
 
 def query_log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def unstaffed(
     jobs: DataFrame, person_in_charge: DataFrame, employees: DataFrame, applyfor: DataFrame, day: date
 ) -> DataFrame:
     """The open positions none of whose recruiters is employed on ``day``, with their applicants."""
-    staff = employees.where(employed_on(F.lit(day))).select("employee_code", F.lit(True).alias("employed")).distinct()
+    staff = employees.where(employed_on(day)).select("employee_code", F.lit(True).alias("employed")).distinct()
     teams = (
         lookup(distinct_assignments(person_in_charge), staff, ["employee_code"])
         .groupBy("opening_id")

@@ -10,7 +10,8 @@ SELECT
     other.opening_id AS other_opening_id,
     count(*) AS shared,
     shared / (one.applicants + other.applicants - shared) AS overlap
-FROM applied AS one JOIN applied AS other ON one.candidate_id = other.candidate_id AND one.opening_id <> other.opening_id
+FROM applied AS one
+JOIN applied AS other ON one.candidate_id = other.candidate_id AND one.opening_id <> other.opening_id
 GROUP BY one.opening_id, other.opening_id, one.applicants, other.applicants
 HAVING shared >= 2
 QUALIFY place <= 5

@@ -6,7 +6,8 @@ WITH waits AS (
         coalesce(next_time < TIMESTAMP '2024-02-01', false) AS has_ended,
         (epoch_us(least(next_time, TIMESTAMP '2024-02-01')) - epoch_us(stage_in_time)) // 86400000000 AS wait_days
     FROM entries
-    WHERE stage_in_time < TIMESTAMP '2024-02-01' AND stage IN ('Applied', 'Screen', 'Test', 'Interview', 'Offered', 'On Hold')
+    WHERE stage_in_time < TIMESTAMP '2024-02-01'
+        AND stage IN ('Applied', 'Screen', 'Test', 'Interview', 'Offered', 'On Hold')
 ),
 points AS (
     SELECT

@@ -11,11 +11,12 @@ from hirehouse.functions.times import date_array, month_of
 from hirehouse.operators.frames import lookup, union_all
 from hirehouse.operators.graphs import ancestors
 from hirehouse.operators.hierarchy import hierarchy_summary
+from hirehouse.operators.profiling import labelled
 from hirehouse.periods import add_months
 from hirehouse.plans.dimensions import is_open
 
 
-def employed_on(day: Column) -> Column:
+def employed_on(day: date) -> Column:
     """Whether an employee row covers ``day``. The day of quitting is not covered."""
     return (F.col("onboard_date") <= day) & (F.isnull("quit_date") | (F.col("quit_date") > day))
 
@@ -66,13 +67,16 @@ def subtree_totals(departments: DataFrame, employees: DataFrame, jobs: DataFrame
     within = union_all([above.select("node", "ancestor"), units.withColumn("ancestor", F.col("node"))])
 
     members = {
-        "units": departments.select("department_id", F.col("department_id").alias("id")),
-        "staff": _with_code(employees).where(employed_on(F.lit(day))).selectExpr("department_id", "employee_code AS id"),
-        "open_openings": jobs.where(is_open()).selectExpr("department_id", "opening_id AS id"),
+        "units": (departments, "department_id"),
+        "staff": (_with_code(employees).where(employed_on(day)), "employee_code"),
+        "open_openings": (jobs.where(is_open()), "opening_id"),
     }
-    placed = union_all(
-        rows.dropna().select(F.lit(kind).alias("kind"), F.col("id").cast("string"), F.col("department_id").alias("node"))
-        for kind, rows in members.items()
+    placed = labelled(
+        {
+            kind: rows.selectExpr(f"string({key}) AS id", "department_id AS node").dropna()
+            for kind, (rows, key) in members.items()
+        },
+        "kind",
     )
     by_units = (
         lookup(placed, units, ["node"], "left_semi")

@@ -1,19 +1,20 @@
 """Catalog databases of Parquet tables."""
 
 import json
-import re
+import threading
 from collections.abc import Callable, Collection
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirehouse.errors import MissingTableError
+from hirehouse.errors import MissingTableError, SchemaMismatchError, WarehouseError
 from hirehouse.functions.columns import quoted
 from hirehouse.operators.schemas import match_by_name
 from hirehouse.sources.files import Folder
-from hirehouse.sources.names import checked_name
+from hirehouse.sources.names import checked_label, checked_name
 
 # A copy of the table's definition beside its data. Spark skips files that start with an underscore.
 DEFINITION_FILE = "_table.json"
@@ -23,19 +24,26 @@ REWRITE_FOLDER = "_rewrites"
 REWRITE_NOTE = "_due.json"
 
 Matcher = Callable[[DataFrame, T.StructType], DataFrame]
+Partition = str | date
 
 
 class Database:
     """A database whose tables lie in the folders ``{location}/{table}``.
 
-    The first write creates it. Each table keeps its definition beside its data, so a session without
-    a lasting metastore finds the tables of earlier sessions again.
+    The first write creates it; ``location`` can be left out for one that exists. Each table keeps its
+    definition beside its data, so a session without a lasting metastore finds earlier tables again.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = checked_name(name)
-        self.folder = Folder(spark, location)
+        self._creating = threading.Lock()
+        known = unquote(spark.catalog.getDatabase(name).locationUri) if spark.catalog.databaseExists(name) else None
+        if not (location or known):
+            raise WarehouseError(f"Database {name} does not exist and no location is given for it")
+        self.folder = Folder(spark, location or known)
+        if known and Folder(spark, known).path != self.folder.path:
+            raise WarehouseError(f"Database {name} lies in {known}, not in {self.folder.path}")
 
     def qualified(self, table: str) -> str:
         """The name by which SQL refers to ``table``."""
@@ -43,24 +51,19 @@ class Database:
 
     def tables(self) -> list[str]:
         """The base tables as of now, without views."""
-        stored = {name for name in self.folder.names() if self.folder.exists(name, DEFINITION_FILE)}
-        if not self.spark.catalog.databaseExists(self.name):
-            return sorted(stored)
-        tables, views = (
-            {row[1] for row in self.spark.sql(f"SHOW {kind} IN {quoted(self.name)}").collect() if not row.isTemporary}
-            for kind in ("TABLES", "VIEWS")
-        )
-        return sorted(stored | (tables - views))
+        names = {name for name in self.folder.names() if self.folder.exists(name, DEFINITION_FILE)}
+        if self.spark.catalog.databaseExists(self.name):
+            names |= self._listed("TABLES") - self._listed("VIEWS")
+        return sorted(names)
 
     def has(self, table: str) -> bool:
         """Whether ``table`` was ever loaded. One that only storage remembers is registered again."""
         if self.spark.catalog.tableExists(self.qualified(table)):
             return True
-        if not self.folder.exists(table.lower(), DEFINITION_FILE):
-            return False
-        definition = json.loads(self.folder.read_text(table.lower(), DEFINITION_FILE))
-        self._register(table, T.StructType.fromJson(definition["schema"]), definition["partition_by"])
-        return True
+        definition = self._note(_stored_name(table), DEFINITION_FILE)
+        if definition:
+            self._register(table, T.StructType.fromJson(definition["schema"]), definition["partition_by"])
+        return bool(definition)
 
     def read(self, table: str) -> DataFrame:
         """All rows of ``table``."""
@@ -70,126 +73,139 @@ class Database:
 
     def partitions(self, table: str) -> list[str]:
         """The values, as text, of the partitions stored for ``table``."""
-        return [name.partition("=")[2] for name in self.folder.names(table.lower()) if "=" in name]
+        return [name.partition("=")[2] for name in self.folder.names(_stored_name(table)) if "=" in name]
 
     def link(self, table: str, path: str) -> None:
         """Show Parquet files that lie elsewhere as a table, without copying them."""
         self._create_database()
         self.spark.catalog.createTable(self.qualified(table), path=Folder(self.spark, path).path, source="parquet")
 
+    def define(self, table: str, schema: T.StructType, partition_by: str | None = None) -> None:
+        """Create ``table`` empty, or declare further columns for it, which are null in stored rows."""
+        definition = json.dumps({"schema": schema.jsonValue(), "partition_by": partition_by})
+        self.folder.write_text(definition, _stored_name(table), DEFINITION_FILE)
+        self._register(table, schema, partition_by)
+
     def replace(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Create ``table``, or replace both its rows and its schema. ``df`` must not read from it."""
-        self._overwrite(table, df, partition_by)
+        self._unregister(table)
+        self._overwrite(table, df, partition_by, "static")
         self.define(table, df.schema, partition_by)
 
-    def replace_by_partition(self, table: str, df: DataFrame, column: str, value: str | date) -> None:
+    def replace_by_partition(self, table: str, df: DataFrame, column: str, value: Partition) -> None:
         """As :meth:`replace`, with all of ``df`` going to one partition, which saves sorting it."""
-        folder = self._partition_path(table, column, value)
-        stamped = df.withColumn(column, F.lit(value))
-        if self.folder.exists(table.lower()):
-            self._overwrite(table, stamped.limit(0), column)
-        df.write.parquet(folder)
+        path, stamped = self._partition_path(table, column, value), df.withColumn(column, F.lit(value))
+        self._unregister(table)
+        if self.folder.exists(_stored_name(table)):
+            self._overwrite(table, stamped.limit(0), column, "static")
+        df.write.parquet(path)
         self.define(table, stamped.schema, column)
 
-    def define(self, table: str, schema: T.StructType, partition_by: str | None = None) -> None:
-        """Create ``table`` empty, or declare further columns for it, which are null in stored rows."""
-        definition = json.dumps({"schema": schema.jsonValue(), "partition_by": partition_by})
-        self.folder.write_text(definition, checked_name(table).lower(), DEFINITION_FILE)
-        self._register(table, schema, partition_by)
-
     def append(self, table: str, df: DataFrame, match: Matcher = match_by_name) -> None:
         """Add all rows of ``df``, fitted to the table's columns and types by ``match``."""
         match(df, self.read(table).schema).write.insertInto(self.qualified(table))
 
-    def replace_partition(
-        self, table: str, df: DataFrame, column: str, value: str | date, match: Matcher = match_by_name
-    ) -> None:
+    def replace_partition(self, table: str, df: DataFrame, column: str, value: Partition) -> None:
         """Make ``df`` the rows of one partition, even if it has none, and leave the others alone.
 
         The write stays inside the partition's folder, so writes to different partitions can overlap.
         """
-        folder = self._partition_path(table, column, value)
-        if not self.has(table):
-            self.define(table, df.withColumn(column, F.lit(value)).schema, column)
-        stored = match(df, self.read(table).drop(column).schema)
-        stored.write.mode("overwrite").parquet(folder)
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS PARTITION ({column} = '{value}')")
-        self.spark.catalog.refreshTable(self.qualified(table))
+        path, name = self._partition_path(table, column, value), self.qualified(table)
+        self._fitted(table, df.withColumn(column, F.lit(value)), column).drop(column).write.parquet(path, "overwrite")
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({column} = '{value}')")
+        self.spark.catalog.refreshTable(name)
 
-    def replace_partitions(self, table: str, df: DataFrame, column: str, values: Collection[str | date]) -> None:
+    def replace_partitions(self, table: str, df: DataFrame, column: str, values: Collection[Partition]) -> None:
         """Make ``df`` the rows of the listed partitions in one write, and leave the others alone.
 
         A listed partition without rows in ``df`` ends up empty. Finding those takes a second look at
         ``df`` when some of the partitions exist, so checkpoint a costly frame first.
         """
-        existing = set(self.partitions(table)) & set(map(str, values))
-        if not self.has(table):
-            self.define(table, df.schema, column)
-        self._overwrite(table, match_by_name(df, self.read(table).schema), column, "dynamic")
-        if existing:
-            filled = {str(row[0]) for row in df.select(column).distinct().collect()}
-            for value in existing - filled:
-                self.replace_partition(table, df.drop(column).limit(0), column, value)
+        stale = set(self.partitions(table)) & set(map(str, values))
+        self._overwrite(table, self._fitted(table, df, column), column, "dynamic")
+        if stale:
+            stale -= {str(row[0]) for row in df.select(column).distinct().collect()}
+        for value in stale:
+            self.replace_partition(table, df.limit(0), column, value)
         self.spark.catalog.recoverPartitions(self.qualified(table))
 
-    def rewrite(self, table: str, df: DataFrame, column: str, values: Collection[str | date] | None = None) -> None:
+    def rewrite(self, table: str, df: DataFrame, column: str, values: Collection[Partition] | None = None) -> None:
         """Replace a table, or the listed partitions, with rows that are computed from the table itself.
 
         The new rows are stored aside before any old one goes. If the job stops after that,
         :meth:`finish_rewrite` completes it; call that before reading the table to compute ``df``.
         """
-        waiting = (REWRITE_FOLDER, checked_name(table).lower())
-        df.write.mode("overwrite").parquet(self.folder.child(*waiting))
+        aside = (REWRITE_FOLDER, _stored_name(table))
+        df.write.parquet(self.folder.child(*aside), "overwrite")
         note = {"column": column, "values": None if values is None else list(map(str, values))}
-        self.folder.write_text(json.dumps(note), *waiting, REWRITE_NOTE)
+        self.folder.write_text(json.dumps(note), *aside, REWRITE_NOTE)
         self.finish_rewrite(table)
+        self.spark.range(0).write.parquet(self.folder.child(*aside), "overwrite")
 
     def finish_rewrite(self, table: str) -> None:
         """Complete a :meth:`rewrite` of ``table`` that stopped halfway, if there is one."""
-        waiting = (REWRITE_FOLDER, checked_name(table).lower())
-        text = self.folder.read_text(*waiting, REWRITE_NOTE) if self.folder.exists(*waiting, REWRITE_NOTE) else ""
-        if not text:
+        aside = (REWRITE_FOLDER, _stored_name(table))
+        note = self._note(*aside, REWRITE_NOTE)
+        if not note:
             return
-        note, rows = json.loads(text), self.spark.read.parquet(self.folder.child(*waiting))
+        rows = self.spark.read.parquet(self.folder.child(*aside))
         if note["values"] is None:
             self.replace(table, rows, note["column"])
         else:
             self.replace_partitions(table, rows, note["column"], note["values"])
-        self.folder.write_text("", *waiting, REWRITE_NOTE)
-        self.spark.range(0).write.mode("overwrite").parquet(self.folder.child(*waiting))
+        self.folder.write_text("", *aside, REWRITE_NOTE)
+
+    def _note(self, *names: str) -> dict:
+        text = self.folder.read_text(*names) if self.folder.exists(*names) else ""
+        return json.loads(text) if text else {}
+
+    def _listed(self, kind: str) -> set[str]:
+        rows = self.spark.sql(f"SHOW {kind} IN {quoted(self.name)}").collect()
+        return {name for _, name, is_temporary in rows if not is_temporary}
 
-    def _path(self, table: str) -> str:
-        return self.folder.child(checked_name(table).lower())
+    def _partition_path(self, table: str, column: str, value: Partition) -> str:
+        return self.folder.child(_stored_name(table), f"{checked_name(column)}={checked_label(str(value))}")
 
-    def _partition_path(self, table: str, column: str, value: str | date) -> str:
-        if not re.fullmatch(r"[\w.-]+", str(value), re.ASCII):
-            raise ValueError(f"{column} may hold letters, digits, dots, dashes and underscores, not {value!r}")
-        return f"{self._path(table)}/{checked_name(column)}={value}"
+    def _fitted(self, table: str, df: DataFrame, partition_by: str) -> DataFrame:
+        """``df`` in the columns of a table that is partitioned that way, creating it if absent."""
+        if not self.has(table):
+            self.define(table, df.schema, partition_by)
+        elif self._note(_stored_name(table), DEFINITION_FILE).get("partition_by") != partition_by:
+            raise SchemaMismatchError(f"Table {self.name}.{table} is not stored here by {partition_by}")
+        return match_by_name(df, self.read(table).schema)
 
-    def _overwrite(self, table: str, df: DataFrame, partition_by: str | None, mode: str = "static") -> None:
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.parquet(self._path(table), partitionBy=partition_by)
+    def _overwrite(self, table: str, df: DataFrame, partition_by: str | None, mode: str) -> None:
+        writer = df.write.option("partitionOverwriteMode", mode)
+        writer.parquet(self.folder.child(_stored_name(table)), "overwrite", partition_by)
 
     def _create_database(self) -> None:
-        if not self.spark.catalog.databaseExists(self.name):
-            location = _string_literal(self.folder.path)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {location}")
+        with self._creating:
+            if not self.spark.catalog.databaseExists(self.name):
+                location = _string_literal(self.folder.path)
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {location}")
 
-    def _register(self, table: str, schema: T.StructType, partition_by: str | None) -> None:
-        """Enter the table's folder in the catalog as an external table."""
-        self._create_database()
+    def _unregister(self, table: str) -> None:
+        """Take a table out of the catalog, so that nobody reads it half written. Its files stay."""
         name = self.qualified(table)
         if self.spark.catalog.tableExists(name):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table; it will not be replaced")
+                raise WarehouseError(f"{name} is a view or a managed table and will not be replaced")
             self.spark.sql(f"DROP TABLE {name}")
+
+    def _register(self, table: str, schema: T.StructType, partition_by: str | None) -> None:
+        self._create_database()
+        self._unregister(table)
+        name, columns = self.qualified(table), schema.toNullable().toDDL()
         partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        location = _string_literal(self._path(table))
-        columns = schema.toNullable().toDDL()
+        location = _string_literal(self.folder.child(_stored_name(table)))
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
         if partition_by:
             self.spark.catalog.recoverPartitions(name)
 
 
+def _stored_name(table: str) -> str:
+    return checked_name(table).lower()
+
+
 def _string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

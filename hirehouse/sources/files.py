@@ -4,6 +4,8 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirehouse.sources.base import read_all
+
 # Spark writes this file into a folder last, once every task has committed.
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -20,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Several tables from a folder of Parquet extracts, in the order asked for."""
-    return [read_table(spark, data_dir, table) for table in tables]
+    return list(read_all(ExtractFolder(spark, data_dir), tables).values())
 
 
 class Folder:

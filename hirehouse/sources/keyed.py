@@ -1,6 +1,7 @@
 """A Parquet table that takes upserts without being rewritten."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from hirehouse.errors import MissingTableError
 from hirehouse.operators.frames import broadcast_if_small, lookup, union_all
 from hirehouse.sources.files import SUCCESS_MARKER, Folder
+from hirehouse.sources.names import LABEL, checked_label
 
-LABEL = r"[\w.-]+"
 WRITE_FOLDER = rf"(\d{{8}})-(full|changes)-({LABEL})"
 
 
@@ -81,22 +82,26 @@ class KeyedTable:
             self.overwrite(self.read(), label)
 
     def superseded(self) -> list[str]:
-        """Folders whose Parquet files are no longer read and can be left to a retention rule."""
+        """Folders whose Parquet files are no longer read and may expire. Their names hold the labels."""
         writes = self._writes()
         return [write.path for write in writes[: len(writes) - len(_since_full_copy(writes))]]
 
     def _write(self, df: DataFrame, writes: Sequence[_Write], kind: str, label: str) -> None:
-        if not re.fullmatch(LABEL, label, re.ASCII):
-            raise ValueError(f"A label may hold letters, digits, dots, dashes and underscores, not {label!r}")
         number = writes[-1].number + 1 if writes else 0
-        df.write.mode("overwrite").parquet(self._folder.child(f"{number:08d}-{kind}-{label}"))
+        df.write.mode("overwrite").parquet(self._folder.child(f"{number:08d}-{kind}-{checked_label(label)}"))
 
     def _writes(self) -> list[_Write]:
-        matches = (re.fullmatch(WRITE_FOLDER, name, re.ASCII) for name in self._folder.names())
+        """A failed write leaves its number to the next, so only the last and shared numbers are in doubt."""
+        matches = list(filter(None, (re.fullmatch(WRITE_FOLDER, name, re.ASCII) for name in self._folder.names())))
+        attempts = Counter(match[1] for match in matches)
+
+        def finished(match: re.Match) -> bool:
+            in_doubt = match[1] == matches[-1][1] or attempts[match[1]] > 1
+            return not in_doubt or self._folder.exists(match[0], SUCCESS_MARKER)
+
         return [
             _Write(int(match[1]), match[2] == "full", match[3], self._folder.child(match[0]))
-            for match in matches
-            if match and self._folder.exists(match[0], SUCCESS_MARKER)
+            for match in filter(finished, matches)
         ]
 
 

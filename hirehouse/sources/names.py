@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from hirehouse.errors import SchemaMismatchError
 
+LABEL = r"[\w.-]+"
+
 
 def checked_name(name: str) -> str:
     """``name`` itself, provided that it is one plain word and so cannot point outside its folder."""
@@ -16,6 +18,13 @@ def checked_name(name: str) -> str:
     return name
 
 
+def checked_label(label: str) -> str:
+    """``label`` itself, such as a batch id or a date, provided that it can be part of a folder's name."""
+    if not re.fullmatch(LABEL, label, re.ASCII):
+        raise ValueError(f"{label!r} is not a plain label; use letters, digits, dots, dashes and underscores")
+    return label
+
+
 def plain_names(names: Iterable[str]) -> dict[str, str]:
     """Map source names to plain ones: ``Job Offers`` to ``Job_Offers`` and ``2fa`` to ``n2fa``."""
     plain = {name: re.sub(r"^(?=\d)", "n", re.sub(r"\W", "_", name, flags=re.ASCII)) for name in names}

@@ -4,22 +4,28 @@ Stage rows can be weeks late and must still count, so no job sets a watermark. S
 kept for good, on disk in RocksDB and not on the heap.
 """
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Used unless the session sets them. A query keeps the provider that it was first started with.
+from hirehouse.session import session_settings
+
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# Used unless the session names a provider. Join format 3 keeps one store per partition instead of four.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# A query copies the session's settings as it starts, so jobs on several threads start one at a time.
+_STARTING = threading.Lock()
+
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first comes. Needs update mode.
@@ -49,7 +55,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job in the background with a trigger, such as ``processingTime="5 minutes"``."""
-        with _session_defaults(stream.sparkSession, STATE_SETTINGS):
+        session = stream.sparkSession
+        with _STARTING, session_settings(session, {} if session.conf.get(STATE_PROVIDER, None) else STATE_SETTINGS):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
                 for name, writer in self.writers(stream).items()
@@ -64,15 +71,3 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

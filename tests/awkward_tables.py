@@ -119,7 +119,7 @@ class Maker(random.Random):
             yield (
                 self.maybe(self.mostly(number, [5, 6])),
                 self.text("Zentov Berix", "Rệwyn Shutov", "shutov rewyn"),
-                self.text("new", "hired"),
+                self.text("new", "hired", " Active", "rejected"),
                 self.maybe(self.time()),
                 self.text("Referral", " referral ", "Job board", "ÉCOLE"),
                 self.text("user1", "user2", "User2"),

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hirehouse.plans.storage import Storage
-from hirehouse.session import build_session
+from hirehouse.session import build_session, session_settings
 from tests import awkward_tables
-from tests.support import HARSH_SETTINGS, settings
+from tests.support import HARSH_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def harsh(spark) -> Iterator[SparkSession]:
     """The session with tiny slices, no automatic broadcasts and a zone with daylight saving."""
-    with settings(spark, HARSH_SETTINGS):
+    with session_settings(spark, HARSH_SETTINGS):
         yield spark
 
 

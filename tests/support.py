@@ -4,9 +4,9 @@ import itertools
 import math
 import os
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager
 from pathlib import Path
 from unittest import mock
 
@@ -33,22 +33,6 @@ def sample_tables(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``sql`` over the Parquet tables of a folder."""
     with duckdb.connect() as database:

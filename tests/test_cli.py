@@ -11,7 +11,8 @@ from tests.support import assert_rows, sample_tables
 
 def test_a_day_in_the_life_of_a_deployment(spark, storage, capsys):
     data_dir = sample_tables("sf0.001")
-    place, source = ["--root", storage.root, "--name", storage.name], ["--extracts", data_dir, "--tables", *SOURCE_TABLES]
+    place = ["--root", storage.root, "--name", storage.name]
+    source = ["--extracts", data_dir, "--tables", *SOURCE_TABLES]
     candidates = read_table(spark, data_dir, "candidates")
 
     assert main(["append", *place]) == 1

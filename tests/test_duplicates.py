@@ -4,7 +4,7 @@ import itertools
 import random
 
 from hirehouse.reports import queries
-from hirehouse.reports.identity import likely_duplicates
+from hirehouse.reports.duplicates import likely_duplicates
 from tests.support import assert_rows, frame, rows_of, run_sql, sample_tables
 
 COLUMNS = "candidate_id long, candidate_name string, email string, phone string"
@@ -61,7 +61,8 @@ def test_sample_matches_agree_with_shared_contacts(spark):
         """
         WITH contacts AS (
             FROM (
-                SELECT DISTINCT candidate_id, unnest([lower(trim(email)), regexp_replace(phone, '[^0-9]', '', 'g')]) AS contact
+                SELECT DISTINCT
+                    candidate_id, unnest([lower(trim(email)), regexp_replace(phone, '[^0-9]', '', 'g')]) AS contact
                 FROM candidates
             )
             WHERE len(contact) >= 7

@@ -45,14 +45,18 @@ def test_active_candidates(spark, data_dir):
 def test_column_cardinality(spark, data_dir):
     estimates = rows_of(approx_column_cardinality(spark, data_dir))
     assert len(estimates) == 9 + 11 + 4
-    counts = (f"SELECT '{table}', '{name}', count({name}), count(DISTINCT {name}) FROM {table}" for table, name, *_ in estimates)
-    for estimate, exact in zip(sorted(estimates), sorted(run_sql(data_dir, " UNION ALL ".join(counts))[1]), strict=True):
+    count = "SELECT '{0}', '{1}', count({1}), count(DISTINCT {1}) FROM {0}"
+    _, counted = run_sql(data_dir, " UNION ALL ".join(count.format(*estimate) for estimate in estimates))
+    for estimate, exact in zip(sorted(estimates), sorted(counted), strict=True):
         assert estimate[:3] == exact[:3] and estimate[3] <= exact[2] and is_close_count(estimate[3], exact[3])
 
 
 def test_response_quantiles(spark, data_dir):
-    sql = "SELECT stage_in_name, date_trunc('month', stage_in_time)::DATE, list(days ORDER BY days) FROM ({}) GROUP BY ALL"
-    exact = {row[:2]: row[2] for row in run_sql(data_dir, sql.format(shared_sql("moves")))[1]}
+    sql = f"""
+        SELECT stage_in_name, date_trunc('month', stage_in_time)::DATE, list(days ORDER BY days)
+        FROM ({shared_sql("moves")}) GROUP BY ALL
+    """
+    exact = {row[:2]: row[2] for row in run_sql(data_dir, sql)[1]}
     estimates = rows_of(queries.approx_response_quantiles(spark, data_dir))
     assert len(estimates) == len(exact)
     for stage, month, count, *quantiles in estimates:

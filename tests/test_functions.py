@@ -4,8 +4,7 @@ from bisect import bisect_right
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
-from hypothesis import given
-from hypothesis import settings as example_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -13,7 +12,8 @@ from pyspark.sql import functions as F
 from hirehouse.conventions import STATUS_LABELS
 from hirehouse.functions import contacts, paths, text, times
 from hirehouse.periods import add_months, month_starts, reported_days
-from tests.support import HARSH_SETTINGS, frame, settings
+from hirehouse.session import session_settings
+from tests.support import HARSH_SETTINGS, frame
 
 
 def assert_maps(spark, data_type, function, expected):
@@ -43,7 +43,7 @@ def test_time_text_is_read_in_one_exact_form(harsh, ansi):
     }
     # Deliberately broken time text.
     unreadable = ["2023-02-29", "0000-01-01", "2023-1-5", " 2023-01-05", "2023-01-05\n", "2023-01-05 24:00:00", "now"]
-    with settings(harsh, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(harsh, {"spark.sql.ansi.enabled": ansi}):
         assert_maps(harsh, "string", times.parse_time, {**readable, **dict.fromkeys(unreadable)})
 
 
@@ -56,20 +56,20 @@ def test_strict_parsing_accepts_missing_values_and_fails_on_others(spark):
         assert_maps(spark, "string", strict, {"junk": None})
 
 
-@example_settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.datetimes(), max_size=60))
 def test_time_encodings_agree_with_python_in_any_zone(spark, moments):
     moments = [*moments, datetime(2023, 3, 12, 2, 30, 0, 999999), datetime(1969, 12, 31, 23, 59, 59, 1)]
 
     def encodings(time):
-        micros = times.epoch_micros(time)
-        return F.struct(micros, times.from_epoch_micros(micros), times.iso_seconds(time), times.floor_time(time, times.HOUR))
+        micros, hour = times.epoch_micros(time), times.floor_time(time, times.HOUR)
+        return F.struct(micros, times.from_epoch_micros(micros), times.iso_seconds(time), hour)
 
     def expected(time):
         micros = (time - datetime(1970, 1, 1)) // times.MICROSECOND
         return micros, time, time.isoformat(timespec="seconds"), time.replace(minute=0, second=0, microsecond=0)
 
-    with settings(spark, HARSH_SETTINGS):
+    with session_settings(spark, HARSH_SETTINGS):
         assert_maps(spark, "timestamp_ntz", encodings, {time: expected(time) for time in moments})
 
 

@@ -96,5 +96,6 @@ def test_walks_give_the_same_chances_in_rows_and_by_joins(spark, max_in_row):
             (1, "b", "a", 5),
         ],
     )
-    expected = [(None, "a", 4, 1 / 4 + 1 / 8 + 1 / 16), (None, "b", 3, 1 / 4 + 1 / 8), (1, "a", 5, 0.0), (1, "b", 5, 0.0)]
+    expected = [(None, "a", 4, 1 / 4 + 1 / 8 + 1 / 16), (None, "b", 3, 1 / 4 + 1 / 8)]
+    expected += [(1, "a", 5, 0.0), (1, "b", 5, 0.0)]
     assert_rows(goal_chances(transitions, ["team"], "goal", 3, max_in_row), expected)

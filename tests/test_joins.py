@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hirehouse.operators.frames import broadcast_if_small, left_join_many, lookup
 from hirehouse.operators.ranking import top_per_group
-from tests.support import assert_rows, executed_plan, frame, settings
+from hirehouse.session import session_settings
+from tests.support import assert_rows, executed_plan, frame
 
 SKEW_AT_TEST_SIZE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -18,7 +19,7 @@ SKEW_AT_TEST_SIZE = {
 
 @pytest.fixture
 def skewed(spark):
-    with settings(spark, SKEW_AT_TEST_SIZE):
+    with session_settings(spark, SKEW_AT_TEST_SIZE):
         yield spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load")
 
 

@@ -34,7 +34,10 @@ def assert_accurate(predictions, min_auc, max_bias):
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_hire_scores_on_later_applications(spark, size):
     scores = queries.hire_propensity(spark, sample_tables(size))
-    sql = f"SELECT candidate_id, opening_id, hired FROM ({APPLICATIONS}) WHERE began >= '2023-10-01' AND began < '2023-12-01'"
+    sql = f"""
+        SELECT candidate_id, opening_id, hired
+        FROM ({APPLICATIONS}) WHERE began >= '2023-10-01' AND began < '2023-12-01'
+    """
     assert_rows(scores.drop("score"), run_sql(sample_tables(size), sql)[1])
     assert_accurate(scores, min_auc=0.68, max_bias=0.05)
 
@@ -64,7 +67,8 @@ def test_hire_scores_ignore_the_outcomes_that_they_predict(spark, awkward_dir):
 
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([False, False], 0.25)])
 def test_without_both_outcomes_the_smoothed_base_rate_is_predicted(spark, labels, expected):
-    model = fit_probability(frame(spark, "kind string, late boolean", [("a", label) for label in labels]), ["kind"], "late")
+    examples = frame(spark, "kind string, late boolean", [("a", label) for label in labels])
+    model = fit_probability(examples, ["kind"], "late")
     assert_rows(model.predict(frame(spark, "kind string", [(None,)]), "risk"), [(None, expected)])
 
 
@@ -90,7 +94,8 @@ def checked_hit_rate(spark, data_dir):
     visible = {row[:2] for row in applications} - hidden
     suggestions = rows_of(queries.opening_recommendations(spark, data_dir))
     suggested = {(candidate, opening) for candidate, _, opening in suggestions}
-    assert sorted(row[:2] for row in suggestions) == sorted((each, place) for each, _ in hidden for place in range(1, 6))
+    places = [(candidate, place) for candidate, _ in hidden for place in range(1, 6)]
+    assert sorted(row[:2] for row in suggestions) == sorted(places)
     assert len(suggested) == len(suggestions) and not suggested & visible
     assert {opening for _, opening in suggested} <= {opening for _, opening in visible}
     return len(hidden & suggested) / len(hidden)
@@ -107,6 +112,7 @@ def test_suggestions_are_complete_and_ignore_hidden_applications(harsh):
         for candidate, history in histories.items()
         for minute, opening in enumerate(history)
     ]
-    applyfor = frame(harsh, "candidate_id long, opening_id long, stage_in_time timestamp_ntz, stage_in_name string", rows * 2)
+    columns = "candidate_id long, opening_id long, stage_in_time timestamp_ntz, stage_in_name string"
+    applyfor = frame(harsh, columns, rows * 2)
     expected = [(1, 1, 41), (1, 2, 42), *((2, place, place) for place in range(1, 6))]
     assert_rows(recommendations.suggest_held_out(applyfor), expected)

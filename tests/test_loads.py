@@ -88,9 +88,8 @@ def test_stopped_runs_are_repaired_by_running_them_again(spark, storage):
     restarted = Storage(spark, storage.root, f"{storage.name}_restarted")
     for hour in (1, 2):
         append(restarted, hour)
-    appended = {
-        (table, f"20240201T0{hour}"): refreshed[table, "refresh"] for table in hourly_models(RUN_TIME) for hour in (1, 2)
-    }
+    hours = ("20240201T01", "20240201T02")
+    appended = {(table, hour): refreshed[table, "refresh"] for table in hourly_models(RUN_TIME) for hour in hours}
     assert batches(restarted) == refreshed | appended
     employees = restarted.warehouse.read("dim_employee")
     assert "grades" in employees.columns
@@ -145,6 +144,7 @@ def test_a_strict_load_that_fails_keeps_its_target_and_spares_the_others(spark,
     columns = dict.fromkeys(["one", "two"], ["start", "stop"])
     load_strictly(storage.warehouse, {"one": times(("2024-01-01", "nan"))}, columns)
     tables = {"one": times(("soon", "later"), ("2024-01-02", None)), "two": times(("", "2024-01-03"))}
-    assert load_strictly(storage.warehouse, tables, columns) == {"one": UnreadableTimes(1, "later"), "two": UnreadableTimes()}
+    findings = load_strictly(storage.warehouse, tables, columns)
+    assert findings == {"one": UnreadableTimes(1, "later"), "two": UnreadableTimes()}
     assert_rows(storage.warehouse.read("one"), [(datetime(2024, 1, 1), None)])
     assert_rows(storage.warehouse.read("two"), [(None, datetime(2024, 1, 3))])

@@ -11,7 +11,8 @@ from hirehouse.operators import ordered
 from hirehouse.operators.funnels import steps_reached
 from hirehouse.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups
 from hirehouse.operators.ranking import exact_quantiles, running_total, sorted_across_tasks, values_at_ranks
-from tests.support import assert_rows, executed_plan, frame, rows_of, settings
+from hirehouse.session import session_settings
+from tests.support import assert_rows, executed_plan, frame, rows_of
 
 NEXT = {"time": "next_time", "name": "next_name"}
 
@@ -38,7 +39,7 @@ def plain_next(df, time_order):
 @pytest.mark.parametrize("slice_rows", ["16", "40"])
 @pytest.mark.parametrize("nulls_first", [(), ("time",)])
 def test_next_row_is_the_same_when_sliced(spark, events, slice_rows, nulls_first):
-    with settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
+    with session_settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
         groups = OrderedGroups(events, ["key"], ["time"], nulls_first)
     order = F.asc_nulls_first("time") if nulls_first else F.asc_nulls_last("time")
     assert groups.is_sliced
@@ -56,7 +57,7 @@ def test_small_groups_take_one_shuffle_and_one_window(events):
 
 def test_no_slice_is_large_although_a_key_and_a_row_hold_a_third_each(spark):
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 2, id, id % 3) AS key", "IF(id % 3 = 1, 0, hash(id)) AS time")
-    with settings(spark, {SLICE_ROWS_SETTING: "500"}):
+    with session_settings(spark, {SLICE_ROWS_SETTING: "500"}):
         groups = OrderedGroups(rows, ["key"], ["time"])
     assert groups.slices().groupBy(*groups.slice_keys).count().agg(F.max("count")).first()[0] < 1_500
     plain = rows.withColumn("next", F.lead("time").over(Window.partitionBy("key").orderBy("time")))
@@ -119,7 +120,8 @@ def test_ordered_steps_are_chained_across_slices(harsh):
 
 
 def test_sorting_spreads_ties_over_partitions(spark):
-    rows = spark.range(8_000, numPartitions=8).selectExpr("CASE id % 4 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 7 END AS key")
+    half_tied = "CASE id % 4 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 7 END AS key"
+    rows = spark.range(8_000, numPartitions=8).selectExpr(half_tied)
     placed = rows_of(sorted_across_tasks(rows, ["key"], partitions=8).withColumn("part", F.spark_partition_id()))
     keys = [key for key, _ in placed]
     assert keys == sorted(keys, key=lambda key: (key is None, key))

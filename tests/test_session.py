@@ -32,7 +32,8 @@ def test_only_a_single_machine_may_fall_back_to_a_temporary_folder(monkeypatch,
 
 
 def test_concurrent_jobs_keep_their_order_and_raise_the_failure(spark):
-    assert list(run_concurrently(spark, lambda size: spark.range(size).count(), [3, 1, 2]).items()) == [(3, 3), (1, 1), (2, 2)]
+    counts = run_concurrently(spark, lambda size: spark.range(size).count(), [3, 1, 2])
+    assert list(counts.items()) == [(3, 3), (1, 1), (2, 2)]
 
     def fail_early(number):
         if number == 2:

@@ -106,7 +106,13 @@ def test_no_name_can_lead_a_write_out_of_its_folder(spark, storage, table, batch
 @pytest.mark.parametrize("large_bytes", [0, 2**30])
 def test_upserts_replace_all_rows_of_their_keys(harsh, tmp_path, large_bytes):
     table, expected = KeyedTable(harsh, tmp_path, ["key"], max_changes=2, large_bytes=large_bytes), []
-    batches = [[(1, "a"), (1, "a"), (2, "b"), (None, "c")], [(None, "d"), (3, "e")], [(3, "f"), (3, "g")], [], [(1, "h")]]
+    batches = [
+        [(1, "a"), (1, "a"), (2, "b"), (None, "c")],
+        [(None, "d"), (3, "e")],
+        [(3, "f"), (3, "g")],
+        [],
+        [(1, "h")],
+    ]
     for number, batch in enumerate(batches):
         table.upsert(frame(harsh, "key long, value string", batch), f"b{number}")
         expected = [row for row in expected if row[0] not in dict(batch)] + batch

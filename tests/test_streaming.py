@@ -5,11 +5,12 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hirehouse.session import session_settings
 from hirehouse.sources.snapshots import SnapshotFolder
 from hirehouse.streaming.appends import CandidateAppend, EntryIngest, OfferHireMatch
 from hirehouse.streaming.inputs import STAGE_ROW_SCHEMA, STAGED_CANDIDATE_SCHEMA, snapshot_stream, stage_row_stream
 from hirehouse.streaming.upserts import CurrentStages, HourlyStageCounts, OpeningFunnel, ServiceLevelBreaches
-from tests.support import Stop, assert_rows, frame, settings
+from tests.support import Stop, assert_rows, frame
 
 
 def day(number):
@@ -29,7 +30,7 @@ def deliver(spark, tmp_path):
         if rows:
             frame(spark, STAGE_ROW_SCHEMA, rows).coalesce(1).write.mode("append").parquet(landing)
         job = job_type(spark, tmp_path / "job")
-        with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
             job.run(stage_row_stream(spark, landing))
         return job
 
@@ -98,4 +99,5 @@ def test_offers_meet_their_hires_in_either_order(deliver):
     deliver(OfferHireMatch, row(1, "Hired", day(14)), row(2, "Offered", day(0)), row(1, "Offered", day(14)))
     late = [row(1, "Offered", day(0)), row(1, "Hired", day(14)), row(1, "Offered", day(15)), row(2, "Hired", too_late)]
     job = deliver(OfferHireMatch, *late, row(2, "Hired", day(1.5)))
-    assert_rows(job.read(), [(1, 7, day(0), day(14), 14.0), (1, 7, day(14), day(14), 0.0), (2, 7, day(0), day(1.5), 1.5)])
+    expected = [(1, 7, day(0), day(14), 14.0), (1, 7, day(14), day(14), 0.0), (2, 7, day(0), day(1.5), 1.5)]
+    assert_rows(job.read(), expected)
