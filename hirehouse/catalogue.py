@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 
 from hirehouse.history import queries as history
 from hirehouse.learning import queries as learning
-from hirehouse.plans import queries as loads
-from hirehouse.plans import steps
+from hirehouse.plans import queries as loads, steps
 from hirehouse.quality import queries as quality
 from hirehouse.reports import queries as reports
 

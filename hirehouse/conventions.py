@@ -13,6 +13,9 @@ SOURCE_TABLES = (
     "query_log",
 )
 
+# The extracts that hold the earlier copies of a source table.
+STORED_COPIES = {"candidates": "ods_candidates", "job_description": "ods_job_description"}
+
 # Texts that stand for a missing value. Case and white space matter.
 SENTINELS = ("", "nan", "None")
 

@@ -23,6 +23,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+def none_null(*columns: str) -> Column:
+    """Whether all the columns have a value. Unlike ``dropna``, this reaches a Parquet scan as a filter."""
+    return all_of(map(F.isnotnull, columns))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirehouse.functions.columns import none_null
 from hirehouse.functions.times import date_array, dates_up_to
 from hirehouse.plans.applications import per_application
 from hirehouse.plans.facts import funnel_steps
@@ -28,7 +29,7 @@ def counts_as_of(applyfor: DataFrame, days: Collection[date]) -> DataFrame:
         name: F.min(F.when(met, entered if name == "total_uv" else both_known)).cast("date")
         for name, met in steps.items()
     }
-    applications = per_application(applyfor.dropna(subset=["opening_id", "stage_in_time"]), counted_from)
+    applications = per_application(applyfor.where(none_null("opening_id", "stage_in_time")), counted_from)
 
     def gained(name: str) -> Column:
         return F.count(F.when(F.col("step") == name, F.col("candidate_id"))).alias(name)

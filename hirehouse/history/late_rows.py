@@ -1,14 +1,28 @@
 """Keeping the stage log current from new and late rows, instead of rebuilding it."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirehouse.conventions import APPLICATION
+from hirehouse.functions.times import time_literal
 from hirehouse.operators.encoding import clean_text, with_times
 from hirehouse.plans.facts import STAGE_IN, stage_log
 from hirehouse.session import checkpoint
 from hirehouse.sources.keyed import KeyedTable
 
 
+def arrival_batches(stage_rows: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
+    """The rows recorded before each of the ascending ``cutoffs`` in turn, and last all the others."""
+    recorded, remaining, batches = F.col("recorded_at"), stage_rows, []
+    for cutoff in map(time_literal, cutoffs):
+        batches.append(remaining.where(recorded < cutoff))
+        remaining = stage_rows.where(recorded.isNull() | (recorded >= cutoff))
+    return [*batches, remaining]
+
+
 class IncrementalStageLog:
     """A stored stage log that always equals the log of all rows merged so far.
 

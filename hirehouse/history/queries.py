@@ -4,13 +4,51 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirehouse.conventions import APPLICATION, DEFAULT_RUN_TIME, REPORTED_MONTHS
-from hirehouse.history import backfill, candidates, openings
-from hirehouse.periods import add_months
+from hirehouse.conventions import APPLICATION, DEFAULT_RUN_TIME, LOAD_DATE, REPORTED_MONTHS
+from hirehouse.history import backfill, candidates, erasure, openings
+from hirehouse.history.late_rows import IncrementalStageLog, arrival_batches
+from hirehouse.periods import add_months, last_full_day
 from hirehouse.plans.storage import Storage
+from hirehouse.session import new_run_folder
 from hirehouse.sources.files import read_table, read_tables
 
 
+def dim_candidate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the stored copies into one current row per candidate, then replay the oldest, to no effect."""
+    snapshots = read_table(spark, data_dir, "ods_candidates")
+    table = candidates.current_table(spark, new_run_folder(spark))
+    days = candidates.catch_up(table, snapshots, candidates.update_current)
+    candidates.update_current(table, snapshots, min(days, default=DEFAULT_RUN_TIME.date()))
+    return table.read()
+
+
+def dim_candidate_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version the candidates one stored copy at a time, then replay the newest, to no effect."""
+    snapshots = read_table(spark, data_dir, "ods_candidates")
+    table = candidates.history_table(spark, new_run_folder(spark))
+    days = candidates.catch_up(table, snapshots, candidates.update_history)
+    candidates.update_history(table, snapshots, max(days, default=DEFAULT_RUN_TIME.date()))
+    return table.read()
+
+
+def candidate_log_late_merge(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Build the stage log as its rows arrived: up to the last month, up to the last day, and the rest."""
+    log, last_day = IncrementalStageLog(spark, new_run_folder(spark)), last_full_day(run_time)
+    batches = arrival_batches(read_table(spark, data_dir, "applyfor"), [last_day.replace(day=1), last_day])
+    for number, batch in enumerate(batches):
+        log.merge(batch, f"arrival{number}")
+    return log.read()
+
+
+def ods_candidate_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge erased candidates from a copy of the store, and show what that takes from each day."""
+    snapshots, source = read_tables(spark, data_dir, "ods_candidates", "candidates")
+    store = Storage.fresh(spark).store
+    store.replace("candidates", snapshots, LOAD_DATE)
+    erased = erasure.purge_erased(store, "candidates", source, "candidate_id")
+    return erasure.rows_per_day(rows_before=snapshots, rows_after=store.read("candidates"), candidates_removed=erased)
+
+
 def dim_job_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the openings dimension with one row per version and the days between which it held."""
     snapshots = read_table(spark, data_dir, "ods_job_description")

@@ -1,13 +1,13 @@
 """Small operations on whole frames: unions, column checks and lookups."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirehouse.errors import SchemaMismatchError
-from hirehouse.functions.columns import all_of, named
+from hirehouse.functions.columns import all_of, named, none_null
 from hirehouse.session import checkpoint
 
 MAX_BROADCAST_BYTES = 256 * 2**20
@@ -21,6 +21,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def labelled(frames: Mapping[str, DataFrame], column: str = "table_name") -> DataFrame:
+    """The rows of all the frames, each led by its frame's name in ``column``."""
+    return union_all(df.select(F.lit(name).alias(column), "*") for name, df in frames.items())
+
+
+def distinct_values(df: DataFrame, *columns: str) -> DataFrame:
+    """The distinct combinations of ``columns`` that hold no null."""
+    return df.select(*columns).where(none_null(*columns)).distinct()
+
+
 def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> None:
     """Fail, naming ``table`` and every absent column, unless ``df`` has all the columns."""
     present = {name.lower() for name in df.columns}
@@ -55,7 +65,7 @@ def lookup(
     which gives the small side its own shuffle and lets the split happen.
     """
     if not match_nulls:
-        table = table.where(all_of(F.col(key).isNotNull() for key in keys))
+        table = table.where(none_null(*keys))
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

@@ -15,13 +15,15 @@ def sessions(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFram
     """One row per run of events that are at most ``gap`` apart, with its start, end and ``events``.
 
     Events in one slot of length ``gap`` always share a session, so only the slots need ordering.
+    Events without a time are left out.
     """
     slots = events.groupBy(key, floor_time(F.col(time), gap).alias("slot")).agg(
         F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("events")
     )
     window = Window.partitionBy(key).orderBy("slot")
     return (
-        slots.withColumn("after_pause", F.col("first") - F.lag("last").over(window) > interval(gap))
+        slots.where(F.isnotnull("first"))
+        .withColumn("after_pause", F.col("first") - F.lag("last").over(window) > interval(gap))
         .withColumn("session", F.count_if("after_pause").over(window))
         .groupBy(key, "session")
         .agg(

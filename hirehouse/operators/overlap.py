@@ -8,7 +8,7 @@ hubs, and sets with the same list are treated as one class.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirehouse.operators.frames import lookup, union_all
+from hirehouse.operators.frames import distinct_values, lookup, union_all
 from hirehouse.operators.ranking import top_per_group
 from hirehouse.session import checkpoint
 
@@ -24,7 +24,7 @@ def top_overlaps(memberships: DataFrame, count: int, min_shared: int, hub_sets:
     ``memberships`` has two columns, the set and its member. The result has ``item``, ``place``,
     ``other``, ``shared`` and the Jaccard index ``overlap``. Ties go to the smaller ``other``.
     """
-    edges = checkpoint(memberships.toDF("item", "member").dropna().distinct())
+    edges = checkpoint(distinct_values(memberships, *memberships.columns).toDF("item", "member"))
     busiest = edges.groupBy("member").count().where(F.col("count") > hub_sets)
     hubs = checkpoint(busiest.orderBy(F.desc("count"), "member").limit(MAX_HUBS).select("member"))
     if hubs.isEmpty():

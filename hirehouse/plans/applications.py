@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirehouse.conventions import APPLICATION, HIRED, OFFERED
-from hirehouse.functions.columns import all_of
+from hirehouse.functions.columns import none_null
 from hirehouse.functions.text import is_filled
 from hirehouse.functions.times import DAY, units_between, within_sla
 from hirehouse.operators.frames import lookup
@@ -27,7 +27,7 @@ MILESTONES = {"interviewed_at": "Interview", "offered_at": OFFERED, "hired_at":
 
 def is_complete() -> Column:
     """Whether a stage row has everything that makes an entry. Never null."""
-    return all_of(map(F.isnotnull, ENTRY)) & is_filled(F.col("stage_in_name"))
+    return none_null(*ENTRY) & is_filled(F.col("stage_in_name"))
 
 
 def entry_rows(applyfor: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirehouse.conventions import DEFAULT_RUN_TIME, SOURCE_TABLES
-from hirehouse.functions.times import HOUR
+from hirehouse.conventions import DEFAULT_RUN_TIME, SOURCE_TABLES, STORED_COPIES
+from hirehouse.functions.times import DAY, HOUR
 from hirehouse.operators.encoding import encode_for_export, encode_for_staging
-from hirehouse.operators.frames import union_all
-from hirehouse.operators.profiling import labelled, row_count
+from hirehouse.operators.frames import labelled, union_all
+from hirehouse.operators.profiling import row_count
+from hirehouse.periods import last_full_day
 from hirehouse.plans import receipts
 from hirehouse.plans.applications import milestones
 from hirehouse.plans.dimensions import TIME_COLUMNS
@@ -25,10 +26,11 @@ from hirehouse.plans.hourly import append_models, create_empty_tables, run_hourl
 from hirehouse.plans.models import hourly_models, read_model
 from hirehouse.plans.refresh import refresh_table, refresh_warehouse, run_full_refresh
 from hirehouse.plans.storage import Storage
+from hirehouse.plans.store import TEMP_PREFIX, stage_day
 from hirehouse.plans.time_text import QUARANTINE_SUFFIX, load_strictly, load_with_quarantine
 from hirehouse.session import run_concurrently
 from hirehouse.sources.base import read_all
-from hirehouse.sources.files import ExtractFolder, read_table, read_tables
+from hirehouse.sources.files import ExtractFolder, read_table, read_tables, table_path
 
 
 def _source(spark: SparkSession, data_dir: str) -> ExtractFolder:
@@ -90,6 +92,16 @@ def warehouse_append(spark: SparkSession, data_dir: str, run_time: datetime = DE
     return receipts.batch_counts(storage.warehouse)
 
 
+def stage_dated_tables(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Stage the stored copies of the last two days in turn, and return the candidates that are left staged."""
+    storage = Storage.fresh(spark)
+    for table, copies in STORED_COPIES.items():
+        storage.store.link(table, table_path(data_dir, copies))
+    for day in (last_full_day(run_time - DAY), last_full_day(run_time)):
+        stage_day(storage.store, storage.temp, day)
+    return storage.temp.read(TEMP_PREFIX + "candidates")
+
+
 def dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the openings dimension, with decoded status and dates as timestamps."""
     return _refreshed(spark, data_dir, "dim_job")

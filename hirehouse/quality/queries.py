@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirehouse.conventions import DEFAULT_RUN_TIME, SOURCE_TABLES
 from hirehouse.operators import profiling
 from hirehouse.operators.encoding import encode_for_staging
+from hirehouse.operators.frames import labelled
 from hirehouse.operators.versions import load_dates, snapshot_of
 from hirehouse.periods import last_full_day
 from hirehouse.quality import keys, listings, people, stages
@@ -44,7 +45,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that occur more than once and would multiply rows in a join, telling copies from conflicts."""
     tables = _tables(spark, data_dir, list(keys.KEYS))
-    return profiling.labelled({name: keys.repeated_values(tables[name], key) for name, key in keys.KEYS.items()})
+    return labelled({name: keys.repeated_values(tables[name], key) for name, key in keys.KEYS.items()})
 
 
 def next_stage_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirehouse.conventions import APPLICATION
+from hirehouse.functions.columns import none_null
 from hirehouse.functions.times import DAY, HOUR, SECOND, interval, units_between
 from hirehouse.operators.encoding import clean_text, encode_for_staging
 from hirehouse.operators.frames import lookup, union_all
@@ -19,7 +20,7 @@ DELAY_LIMITS = {"over_hour": HOUR, "over_day": DAY, "over_five_days": 5 * DAY}
 def next_stage_problems(applyfor: DataFrame) -> DataFrame:
     """The stage rows whose stored next stage the history does not bear out, with the first ``problem``."""
     rows = clean_text(applyfor.select("apply_id", *STAGE_IN, "next_stage_time", "next_stage_name"))
-    rows = rows.dropna(subset=list(MOMENT))
+    rows = rows.where(none_null(*MOMENT))
     moments = OrderedGroups(rows.select(*MOMENT), APPLICATION, ["stage_in_time"])
     following = moments.distinct_with_next({"stage_in_time": "following_time"}).select(*MOMENT, "following_time")
     recorded = rows.select(*MOMENT, "stage_in_name").distinct().toDF(*STORED_NEXT).withColumn("recorded", F.lit(True))

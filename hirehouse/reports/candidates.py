@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirehouse.conventions import HIRED, OFFERED
+from hirehouse.functions.columns import none_null
 from hirehouse.functions.times import month_of, parse_time
-from hirehouse.operators.frames import lookup
-from hirehouse.operators.profiling import SKETCH_BITS, labelled
+from hirehouse.operators.frames import labelled, lookup
+from hirehouse.operators.profiling import SKETCH_BITS
 from hirehouse.plans.dimensions import channel
 
 
@@ -55,7 +56,7 @@ def cohorts(candidates: DataFrame, applyfor: DataFrame, weeks: int = 12) -> Data
 def daily_activity_sketches(applyfor: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of bounded size per ``day``, over the candidates with a stage row then."""
     return (
-        applyfor.dropna(subset=["candidate_id", "stage_in_time"])
+        applyfor.where(none_null("candidate_id", "stage_in_time"))
         .groupBy(F.col("stage_in_time").cast("date").alias("day"))
         .agg(F.hll_sketch_agg("candidate_id", SKETCH_BITS).alias("sketch"))
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirehouse.functions.columns import none_null
 from hirehouse.functions.contacts import MIN_PHONE_DIGITS
 from hirehouse.functions.text import digits_of
-from hirehouse.operators.frames import lookup, union_all
+from hirehouse.operators.frames import distinct_values, lookup, union_all
 from hirehouse.operators.graphs import connected_components
 
 # A contact with more holders than this is an agency's mailbox or a switchboard, not a person's.
@@ -18,7 +19,7 @@ def contacts_of(candidates: DataFrame, email: Column, phone: Column, *kept: Colu
     """Each candidate's distinct contacts, one per row, with ``kind`` telling emails from phones."""
     both = F.create_map(F.lit("email"), email, F.lit("phone"), phone)
     contacts = candidates.select("candidate_id", *kept, F.explode(both).alias(*CONTACT))
-    return contacts.dropna(subset=["candidate_id", "contact"]).distinct()
+    return contacts.where(none_null("candidate_id", "contact")).distinct()
 
 
 def identity_groups(candidates: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def identity_groups(candidates: DataFrame) -> DataFrame:
     members = connected_components(links).toDF("candidate_id", "person_id")
     sizes = members.groupBy("person_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = union_all([lookup(members, sizes, ["person_id"]), sizes.withColumn("candidate_id", F.col("person_id"))])
-    everyone = candidates.select("candidate_id").dropna().distinct()
+    everyone = distinct_values(candidates, "candidate_id")
     return everyone.join(grouped, "candidate_id", "left").selectExpr(
         "candidate_id", "coalesce(person_id, candidate_id) AS person_id", "coalesce(group_size, 1) AS group_size"
     )

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirehouse.conventions import APPLICATION, CLOSING_STAGES, HIRED, MAIN_STAGES, OFFERED
+from hirehouse.functions.columns import none_null
 from hirehouse.functions.text import is_filled, null_if_sentinel
 from hirehouse.functions.times import DAY, month_of, time_literal, units_between, within_sla
-from hirehouse.operators.frames import lookup, union_all
+from hirehouse.operators.frames import distinct_values, lookup, union_all
 from hirehouse.operators.funnels import steps_reached
 from hirehouse.operators.overlap import top_overlaps
 from hirehouse.operators.ranking import GROUP_SIZE, exact_quantiles, running_total, top_per_group, values_at_ranks
@@ -28,7 +29,7 @@ TRACKED_OPENINGS = 10_000
 
 def open_openings(jobs: DataFrame) -> DataFrame:
     """The ids of the openings that some row marks as open."""
-    return jobs.where(is_open()).select("opening_id").dropna().distinct()
+    return distinct_values(jobs.where(is_open()), "opening_id")
 
 
 def funnel_in_order(applyfor: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def busiest(applyfor: DataFrame, share: float = 0.005) -> DataFrame:
     threshold = 0.75 * share
     frequent = F.expr(f"approx_top_k(opening_id, {int(1 / threshold) + 1}, {TRACKED_OPENINGS})")
     return (
-        applyfor.dropna(subset=["opening_id", "stage_in_time"])
+        applyfor.where(none_null("opening_id", "stage_in_time"))
         .groupBy(month_of(F.col("stage_in_time")).alias("month"))
         .agg(frequent.alias("frequent"), F.count("*").alias("month_rows"))
         .select("month", F.inline("frequent").alias("opening_id", "row_estimate"), "month_rows")
@@ -175,7 +176,7 @@ def audit_sample(applyfor: DataFrame, count: int = 5, seed: int = 0) -> DataFram
 
     The draw is the applications with the least hashes, so it depends on ``seed`` but not on row order.
     """
-    applications = applyfor.select("opening_id", "candidate_id").dropna().distinct()
+    applications = distinct_values(applyfor, "opening_id", "candidate_id")
     lottery = [F.xxhash64(F.lit(seed), "opening_id", "candidate_id"), F.col("candidate_id")]
     drawn = top_per_group(applications, ["opening_id"], lottery, count).drop("place")
     sizes = applications.groupBy("opening_id").agg(F.count("*").alias("applications"))

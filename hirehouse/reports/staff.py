@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from hirehouse.functions.text import is_filled
 from hirehouse.functions.times import date_array, month_of
-from hirehouse.operators.frames import lookup, union_all
+from hirehouse.operators.frames import distinct_values, labelled, lookup, union_all
 from hirehouse.operators.graphs import ancestors
 from hirehouse.operators.hierarchy import hierarchy_summary
-from hirehouse.operators.profiling import labelled
 from hirehouse.periods import add_months
 from hirehouse.plans.dimensions import is_open
 
@@ -61,7 +60,7 @@ def subtree_totals(departments: DataFrame, employees: DataFrame, jobs: DataFrame
     People and openings are first counted by the set of units that they belong to, so only those few
     sets are carried up the tree, and one in several units of a subtree still counts once.
     """
-    units = departments.select(F.col("department_id").alias("node")).dropna().distinct()
+    units = distinct_values(departments, "department_id").toDF("node")
     links = departments.selectExpr("department_id AS node", "parent_department_id AS parent", "1 AS distance")
     above = ancestors(links).join(units.toDF("ancestor"), "ancestor", "left_semi")
     within = union_all([above.select("node", "ancestor"), units.withColumn("ancestor", F.col("node"))])

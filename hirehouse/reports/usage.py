@@ -15,7 +15,7 @@ SESSION_GAP = timedelta(minutes=30)
 def working_sessions(query_log: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each account's stretches of queries without a pause longer than ``gap``."""
     logged = query_log.where(F.isnotnull("user_id")).distinct()
-    timed = logged.select("user_id", parse_time(F.col("query_time")).alias("time")).dropna()
+    timed = logged.select("user_id", parse_time(F.col("query_time")).alias("time"))
     return sessions(timed, "user_id", "time", gap).withColumnRenamed("events", "queries")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hirehouse.conventions import APPLICATION, CLOSING_STAGES, SLA
+from hirehouse.functions.columns import none_null
 from hirehouse.functions.text import null_if_sentinel
 from hirehouse.functions.times import HOUR, floor_time, interval, time_literal
 from hirehouse.plans.applications import ENTRY, entries, entry_rows, per_application, progress
@@ -85,7 +86,7 @@ class OpeningFunnel(UpsertJob):
     def updates(self, stream: DataFrame) -> DataFrame:
         earned = F.array(*(F.when(met, name) for name, met in funnel_steps().items()))
         places = stream.select(*APPLICATION, F.explode(earned).alias("step"))
-        return first_sightings(places.dropna(subset=["opening_id", "step"]))
+        return first_sightings(places.where(none_null("opening_id", "step")))
 
     def changed_rows(self, batch: DataFrame, is_first: bool) -> DataFrame:
         counts = list(funnel_steps())

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from hirehouse.session import session_settings
 from hirehouse.sources.snapshots import SnapshotFolder
 from hirehouse.streaming.appends import CandidateAppend, EntryIngest, OfferHireMatch
-from hirehouse.streaming.inputs import STAGE_ROW_SCHEMA, STAGED_CANDIDATE_SCHEMA, snapshot_stream, stage_row_stream
+from hirehouse.streaming.inputs import STAGED_CANDIDATE_SCHEMA, STAGE_ROW_SCHEMA, snapshot_stream, stage_row_stream
 from hirehouse.streaming.upserts import CurrentStages, HourlyStageCounts, OpeningFunnel, ServiceLevelBreaches
 from tests.support import Stop, assert_rows, frame
 
