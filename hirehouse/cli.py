@@ -89,7 +89,10 @@ def history(spark: SparkSession, args: argparse.Namespace) -> None:
 def purge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Delete candidates that the source no longer has from every day of the store."""
     with _source(spark, args) as source:
-        erased = purge_erased(_storage(spark, args).store, "candidates", source.read("candidates"), "candidate_id")
+        remaining = source.read("candidates")
+        if remaining.isEmpty():
+            raise WarehouseError("The source has no candidates at all, which is more likely a fault than an erasure")
+        erased = purge_erased(_storage(spark, args).store, "candidates", remaining, "candidate_id")
     print(f"Purged {erased.select('candidate_id').distinct().count()} candidates")
 
 

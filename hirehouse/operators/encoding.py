@@ -114,4 +114,7 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
         return F.from_json(value, target, JSON_OPTIONS)
     if isinstance(source, T.StringType) and isinstance(target, T.BinaryType):
         return F.unbase64(value)
+    if isinstance(source, T.DoubleType) and isinstance(target, T.IntegralType):
+        # Exporters whose integers cannot be null write them as doubles, with NaN for a missing one.
+        return F.when(~F.isnan(value), value).cast(target)
     return value.cast(target)

@@ -9,9 +9,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirehouse.errors import MissingTableError
+from hirehouse.functions.columns import named
 from hirehouse.functions.times import as_utc
+from hirehouse.operators.schemas import match_by_name
 from hirehouse.plans.models import BATCH_ID, REFRESH_BATCH, Model, hourly_models, read_model, source_tables
 from hirehouse.plans.store import TEMP_PREFIX, stage_day
 from hirehouse.session import run_concurrently
@@ -30,6 +33,13 @@ def create_empty_tables(source: Source, warehouse: Database, models: Mapping[str
     run_concurrently(warehouse.spark, create, models)
 
 
+def _fitted(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The store keeps columns that the source has since dropped. They are empty now and are left out."""
+    extra = rows.drop(*schema.names).columns
+    counts = rows.agg(*(F.count(named(name)) for name in extra)).first() if extra else ()
+    return match_by_name(rows.drop(*(name for name, count in zip(extra, counts, strict=True) if not count)), schema)
+
+
 def append_models(
     staged: Mapping[str, DataFrame], warehouse: Database, models: Mapping[str, Model], batch_id: str
 ) -> None:
@@ -40,7 +50,7 @@ def append_models(
     def build(table: str) -> DataFrame:
         model = models[table]
         rows = model.build(*(staged[name] for name in model.sources))
-        return model.match(rows, read_model(warehouse, table).schema) if warehouse.has(table) else rows
+        return _fitted(rows, read_model(warehouse, table).schema) if warehouse.has(table) else rows
 
     def append(table: str) -> None:
         warehouse.replace_partition(table, built[table], BATCH_ID, batch_id)

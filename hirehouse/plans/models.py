@@ -7,9 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hirehouse.operators.schemas import match_by_name, match_by_position
 from hirehouse.plans import dimensions, facts
-from hirehouse.sources.catalog import Database, Matcher
+from hirehouse.sources.catalog import Database
 
 # Warehouse tables are partitioned by the run that added their rows.
 BATCH_ID = "batch_id"
@@ -18,20 +17,19 @@ REFRESH_BATCH = "refresh"
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` takes the ``sources`` in order; ``match`` fits its result to the table when appending."""
+    """How one table is made: ``build`` takes the frames of the ``sources`` in order."""
 
     sources: tuple[str, ...]
     build: Callable[..., DataFrame]
-    match: Matcher = match_by_position
 
 
 def refresh_models(run_time: datetime) -> dict[str, Model]:
     """The seven tables of a full refresh."""
     return {
-        "dim_job": Model(("job_description",), dimensions.job_dimension, match_by_name),
+        "dim_job": Model(("job_description",), dimensions.job_dimension),
         "dim_employee": Model(("employee",), dimensions.employee_dimension),
         "dim_department": Model(("department",), dimensions.department_dimension),
-        "dim_candidate": Model(("candidates",), dimensions.candidate_dimension, match_by_name),
+        "dim_candidate": Model(("candidates",), dimensions.candidate_dimension),
         "fact_candidate_log": Model(("applyfor",), facts.stage_log),
         "fact_pic_tracking": Model(
             ("person_in_charge", "applyfor", "job_description"), partial(facts.scorecard, run_time=run_time)

@@ -2,8 +2,10 @@
 
 from collections.abc import Collection
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from hirehouse.errors import MissingTableError
 from hirehouse.sources.base import read_all
 
 # Spark writes this file into a folder last, once every task has committed.
@@ -17,7 +19,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table from a folder of Parquet extracts."""
-    return spark.read.parquet(table_path(data_dir, table))
+    try:
+        return spark.read.parquet(table_path(data_dir, table))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingTableError(f"{data_dir} holds no extract of table {table}") from error
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -13,13 +13,18 @@ from hirehouse.operators.frames import broadcast_if_small, lookup, union_all
 from hirehouse.sources.files import SUCCESS_MARKER, Folder
 from hirehouse.sources.names import LABEL, checked_label
 
-WRITE_FOLDER = rf"(\d{{8}})-(full|changes)-({LABEL})"
+WRITE_FOLDER = rf"(\d{{8}})-(full|folded|changes)-({LABEL})"
+
+# Once the changes have grown to this share of the full copy, a new full copy is worth its cost.
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class _Write:
+    """A ``full`` copy, one set of ``changes``, or all changes since the full copy ``folded`` into one."""
+
     number: int
-    is_full: bool
+    kind: str
     label: str
     path: str
 
@@ -30,8 +35,8 @@ class KeyedTable:
     Each write goes to a new numbered folder and counts only once it has finished, so a job may stop at
     any point without harming the table. A write carries a label, such as a batch id, by which a rerun
     knows that it is done. Changes replace all rows of the keys they hold; a key may have many rows,
-    and null is a key like any other. Every ``max_changes`` upserts a new full copy is written, to
-    keep reads short. Below ``large_bytes``, joins are left to Spark's estimates. One job writes at a time.
+    and null is a key like any other. To keep reads short, ``max_changes`` sets of changes are folded
+    into one. Below ``large_bytes``, joins are left to Spark's estimates. One job writes at a time.
     """
 
     def __init__(
@@ -52,23 +57,10 @@ class KeyedTable:
 
         The full copy is only scanned, not shuffled, as long as the keys involved can be broadcast.
         """
-        writes = _since_full_copy(self._writes())
-        if not writes:
+        in_use = _in_use(self._writes())
+        if not in_use:
             raise MissingTableError(f"Nothing has been written to {self._folder.path}")
-        full_copy, changes = writes[0], writes[1:]
-        is_large = Folder(self.spark, full_copy.path).size() >= self._large_bytes
-
-        def join(rows: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
-            return lookup(rows, broadcast_if_small(keyed) if is_large else keyed, self.keys, how, match_nulls=True)
-
-        rows = self.spark.read.parquet(full_copy.path)
-        if changes:
-            number = F.regexp_extract("_metadata.file_path", rf"/{WRITE_FOLDER}/[^/]+$", 1).cast("int")
-            changed = self.spark.read.schema(rows.schema).parquet(*(write.path for write in changes))
-            changed = changed.withColumn("_write", number)
-            newest = changed.groupBy(*self.keys).agg(F.max("_write").alias("_newest"))
-            rows = join(union_all([rows, changed]), newest, "left").where("_write <=> _newest").select(*rows.columns)
-        return rows if matching is None else join(rows, matching.select(*self.keys).distinct(), "left_semi")
+        return self._newest_rows(in_use, matching)
 
     def overwrite(self, df: DataFrame, label: str) -> None:
         """Make ``df``, which may be computed from this table, its whole content."""
@@ -77,18 +69,43 @@ class KeyedTable:
     def upsert(self, df: DataFrame, label: str) -> None:
         """Replace the rows of every key in ``df`` with its rows there, and add new keys."""
         writes = self._writes()
-        self._write(df, writes, "changes" if writes else "full", label)
-        if len(_since_full_copy(writes)) >= self._max_changes:
-            self.overwrite(self.read(), label)
+        writes.append(self._write(df, writes, "changes" if writes else "full", label))
+        full_copy, *changes = _in_use(writes)
+        if len(changes) < self._max_changes:
+            return
+        if sum(map(self._size, changes)) < REWRITE_SHARE * self._size(full_copy):
+            self._write(self._newest_rows(changes), writes, "folded", label)
+        else:
+            self._write(self._newest_rows([full_copy, *changes]), writes, "full", label)
 
     def superseded(self) -> list[str]:
         """Folders whose Parquet files are no longer read and may expire. Their names hold the labels."""
         writes = self._writes()
-        return [write.path for write in writes[: len(writes) - len(_since_full_copy(writes))]]
+        return sorted(write.path for write in set(writes) - set(_in_use(writes)))
+
+    def _newest_rows(self, writes: Sequence[_Write], matching: DataFrame | None = None) -> DataFrame:
+        oldest, *later = writes
+        is_large = self._size(oldest) >= self._large_bytes
+
+        def join(rows: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+            return lookup(rows, broadcast_if_small(keyed) if is_large else keyed, self.keys, how, match_nulls=True)
+
+        rows = self.spark.read.parquet(oldest.path)
+        if later:
+            reader = self.spark.read.schema(rows.schema)
+            changed = union_all(reader.parquet(write.path).withColumn("_write", F.lit(write.number)) for write in later)
+            newest = changed.groupBy(*self.keys).agg(F.max("_write").alias("_newest"))
+            rows = join(union_all([rows, changed]), newest, "left").where("_write <=> _newest").select(*rows.columns)
+        return rows if matching is None else join(rows, matching.select(*self.keys).distinct(), "left_semi")
+
+    def _size(self, write: _Write) -> int:
+        return Folder(self.spark, write.path).size()
 
-    def _write(self, df: DataFrame, writes: Sequence[_Write], kind: str, label: str) -> None:
+    def _write(self, df: DataFrame, writes: Sequence[_Write], kind: str, label: str) -> _Write:
         number = writes[-1].number + 1 if writes else 0
-        df.write.mode("overwrite").parquet(self._folder.child(f"{number:08d}-{kind}-{checked_label(label)}"))
+        path = self._folder.child(f"{number:08d}-{kind}-{checked_label(label)}")
+        df.write.parquet(path, "overwrite")
+        return _Write(number, kind, label, path)
 
     def _writes(self) -> list[_Write]:
         """A failed write leaves its number to the next, so only the last and shared numbers are in doubt."""
@@ -105,5 +122,10 @@ class KeyedTable:
         ]
 
 
-def _since_full_copy(writes: Sequence[_Write]) -> Sequence[_Write]:
-    return writes[max((index for index, write in enumerate(writes) if write.is_full), default=0) :]
+def _in_use(writes: Sequence[_Write]) -> list[_Write]:
+    """The newest full copy and the writes that hold the changes since."""
+    in_use: list[_Write] = []
+    for write in writes:
+        kept = {"full": 0, "folded": 1}.get(write.kind, len(in_use))
+        in_use = [*in_use[:kept], write]
+    return in_use

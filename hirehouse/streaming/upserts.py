@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,7 +13,7 @@ from hirehouse.conventions import APPLICATION, CLOSING_STAGES, SLA
 from hirehouse.functions.columns import none_null
 from hirehouse.functions.text import null_if_sentinel
 from hirehouse.functions.times import HOUR, floor_time, interval, time_literal
-from hirehouse.plans.applications import ENTRY, entries, entry_rows, per_application, progress
+from hirehouse.plans.applications import ENTRY, ENTRY_ORDER, entry_rows, per_application, progress
 from hirehouse.plans.facts import funnel_steps
 from hirehouse.session import checkpoint
 from hirehouse.sources.keyed import KeyedTable
@@ -103,25 +103,31 @@ class OpeningFunnel(UpsertJob):
 class ServiceLevelBreaches(UpsertJob):
     """The entries that passed the service level without a next step.
 
-    A late row can fill a gap and so withdraw a breach. The table therefore holds all entries of an
-    application, each with its due time and whether it was or still can be missed, and a batch
-    recomputes the applications that it touches. An open wait becomes a breach by the clock alone, so
-    that last comparison is made when the list is read.
+    Time is divided into slots as long as the service level. Only an application's last entry in a slot
+    can be a breach, and the first entry of its next slot resolves it. The table keeps those two per
+    slot, so the calendar bounds an application's rows, and a late row that fills a gap withdraws the
+    breach. An open wait becomes a breach by the clock alone, which is looked at when the list is read.
     """
 
     keys = APPLICATION
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        return entry_rows(stream)
+        return entry_rows(stream).withColumn("first_time", F.col("stage_in_time"))
 
     def changed_rows(self, batch: DataFrame, is_first: bool) -> DataFrame:
         if not is_first:
-            batch = checkpoint(batch.unionByName(self.table.read(matching=batch).select(*ENTRY)))
-        due, resolved = F.col("stage_in_time") + interval(SLA), F.col("stage_out_time")
-        unmet = ~F.col("stage_in_name").isin(*CLOSING_STAGES) & (resolved.isNull() | (resolved > due))
-        return entries(batch).select(*ENTRY, due.alias("due_at"), resolved.alias("resolved_at"), unmet.alias("unmet"))
+            batch = batch.unionByName(self.table.read(matching=batch).select(*batch.columns))
+        slots = (
+            batch.groupBy(*APPLICATION, floor_time(F.col("first_time"), SLA))
+            .agg(F.max(F.struct(*ENTRY_ORDER)).alias("last"), F.min("first_time").alias("first_time"))
+            .select(*APPLICATION, "last.*", "first_time")
+        )
+        due = F.col("stage_in_time") + interval(SLA)
+        resolved = F.lead("first_time").over(Window.partitionBy(*APPLICATION).orderBy("first_time"))
+        unmet = ~F.col("stage_in_name").isin(*CLOSING_STAGES) & F.coalesce(resolved > due, F.lit(True))
+        return slots.withColumns({"due_at": due, "resolved_at": resolved, "unmet": unmet})
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """The breaches as of ``now``, by default the present."""
         overdue = F.isnotnull("resolved_at") | (F.col("due_at") < time_literal(now or datetime.now(UTC)))
-        return self.table.read().where(F.col("unmet") & overdue).drop("unmet")
+        return self.table.read().where(F.col("unmet") & overdue).select(*ENTRY, "due_at", "resolved_at")

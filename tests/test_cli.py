@@ -9,7 +9,7 @@ from hirehouse.streaming.appends import CandidateAppend
 from tests.support import assert_rows, sample_tables
 
 
-def test_a_day_in_the_life_of_a_deployment(spark, storage, capsys):
+def test_a_day_in_the_life_of_a_deployment(spark, storage, empty_dir, capsys):
     data_dir = sample_tables("sf0.001")
     place = ["--root", storage.root, "--name", storage.name]
     source = ["--extracts", data_dir, "--tables", *SOURCE_TABLES]
@@ -27,6 +27,7 @@ def test_a_day_in_the_life_of_a_deployment(spark, storage, capsys):
     current = current_table(spark, f"{storage.root}/tables/history/current").read()
     assert_rows(current.select("candidate_id"), candidates.select("candidate_id").dropna().distinct())
 
+    assert main(["purge", *place, "--extracts", empty_dir]) == 1
     assert main(["purge", *place, *source]) == 0
     assert "Purged 0 candidates" in capsys.readouterr().out
 
@@ -42,3 +43,6 @@ def test_queries_can_be_listed_and_run(spark, tmp_path, capsys):
     output, extracts = str(tmp_path / "result"), sample_tables("sf0.001")
     assert main(["query", "audit_stamp", "--extracts", extracts, "--run-time", "2025-03-04", "--output", output]) == 0
     assert_rows(spark.read.parquet(output).selectExpr("string(snapshot_date)").distinct(), [("2025-03-04",)])
+
+    assert main(["query", "audit_stamp", "--extracts", str(tmp_path)]) == 1
+    assert "no extract of table person_in_charge" in capsys.readouterr().err

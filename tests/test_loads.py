@@ -1,5 +1,6 @@
 """The store load, the refresh and the hourly run: reruns, stops and changing schemas."""
 
+import math
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -11,7 +12,7 @@ from hirehouse.operators.versions import snapshot_of
 from hirehouse.plans import receipts
 from hirehouse.plans.hourly import append_models, run_hourly_append
 from hirehouse.plans.models import hourly_models, read_model
-from hirehouse.plans.refresh import refresh_table, refresh_warehouse, restore_warehouse, run_full_refresh
+from hirehouse.plans.refresh import refresh_table, refresh_warehouse, replace_model, restore_warehouse, run_full_refresh
 from hirehouse.plans.storage import Storage
 from hirehouse.plans.store import load_store, stage_day
 from hirehouse.plans.time_text import UnreadableTimes, load_strictly
@@ -137,6 +138,14 @@ def test_the_hourly_run_checks_before_it_writes(spark, storage):
     assert batches(storage) == {("dim_department", "refresh"): 1}
 
 
+def test_the_hourly_run_copes_with_columns_and_types_left_over_from_earlier_days(spark, storage):
+    model = {"dim_department": hourly_models(RUN_TIME)["dim_department"]}
+    replace_model(storage.warehouse, "dim_department", frame(spark, "id long, name string", []))
+    staged = frame(spark, "name string, dropped string, id double", [("Sales", None, 1.0), ("Data", None, math.nan)])
+    append_models({"department": staged}, storage.warehouse, model, "h01")
+    assert_rows(read_model(storage.warehouse, "dim_department"), [(1, "Sales"), (None, "Data")])
+
+
 def test_a_strict_load_that_fails_keeps_its_target_and_spares_the_others(spark, storage):
     def times(*rows):
         return frame(spark, "start string, stop string", rows)

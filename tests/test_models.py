@@ -3,11 +3,13 @@
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hirehouse.errors import SchemaMismatchError
 from hirehouse.plans import dimensions, facts
 from hirehouse.sources.files import read_table
-from tests.support import assert_rows, executed_plan, frame, sample_tables
+from tests.support import assert_rows, executed_plan, frame, rows_of, sample_tables
 
 
 def january(day, hour=0, micros=0):
@@ -30,13 +32,17 @@ HISTORY = [
 ]
 
 
-@pytest.fixture(scope="module")
-def applyfor(spark):
+def history(spark, rows):
     columns = (
         "apply_id long, candidate_id long, opening_id long, stage_in_name string, stage_in_time timestamp_ntz, "
         "next_stage_name string, next_stage_time timestamp_ntz, note string"
     )
-    return frame(spark, columns, [(*row, None) for row in HISTORY])
+    return frame(spark, columns, [(*row, None) for row in rows])
+
+
+@pytest.fixture(scope="module")
+def applyfor(spark):
+    return history(spark, HISTORY)
 
 
 def assert_log(log, moved_on):
@@ -96,6 +102,21 @@ def test_scorecard(spark, applyfor):
     assert_rows(scorecard.select(*stamps).distinct(), [(date(2024, 3, 5), run_time, run_time)])
 
 
+IDS = st.sampled_from([None, 1, 2])
+NAMES = st.sampled_from([None, "", "Offered", "Hired"])
+TIMES = st.sampled_from([None, january(1), january(6), january(6, micros=1)])
+
+
+@settings(max_examples=10, deadline=None, database=None)
+@given(st.lists(st.tuples(IDS, IDS, IDS, NAMES, TIMES, NAMES, TIMES), max_size=40))
+def test_facts_ignore_row_order_and_counts_ignore_repeats(spark, rows):
+    log, counts = rows_of(facts.stage_log(history(spark, rows))), rows_of(facts.opening_counts(history(spark, rows)))
+    assert len(log) == len(rows)
+    assert all(max(others) <= applicants for _, applicants, *others in counts)
+    assert_rows(facts.stage_log(history(spark, rows[::-1])), log)
+    assert_rows(facts.opening_counts(history(spark, rows[::-1] * 2)), counts)
+
+
 @pytest.mark.parametrize(
     "model, table, column",
     [

@@ -120,8 +120,21 @@ def test_upserts_replace_all_rows_of_their_keys(harsh, tmp_path, large_bytes):
     wanted = table.read(matching=frame(harsh, "key long", [(None,), (1,), (1,), (9,)]))
     assert_rows(wanted, [(None, "d"), (1, "h")])
     assert ("SortMergeJoin" in executed_plan(wanted)) == bool(large_bytes)
-    still_read = {path.name for path in tmp_path.iterdir()} - {Path(path).name for path in table.superseded()}
-    assert still_read == {"00000006-full-b4"}
+
+
+def test_small_changes_are_folded_and_large_ones_lead_to_a_new_full_copy(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], max_changes=2)
+
+    def upsert(count, label):
+        table.upsert(spark.range(count, numPartitions=1).withColumn("label", F.lit(label)), label)
+        return {path.name for path in tmp_path.iterdir()} - {Path(path).name for path in table.superseded()}
+
+    upsert(20_000, "a")
+    upsert(3, "b")
+    assert upsert(2, "c") == {"00000000-full-a", "00000003-folded-c"}
+    assert_rows(table.read().groupBy("label").count(), [("a", 19_997), ("b", 1), ("c", 2)])
+    assert upsert(15_000, "d") == {"00000005-full-d"}
+    assert_rows(table.read().groupBy("label").count(), [("a", 5_000), ("d", 15_000)])
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
@@ -132,5 +145,6 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(SparkRuntimeException):
         table.upsert(spark.range(50).where(F.assert_true(F.col("id") < 49).isNull()), "second")
     assert table.labels() == ["first"]
-    table.upsert(spark.range(1, 3), "second")
+    table.upsert(spark.range(1, 3), "third")
+    assert table.labels() == ["first", "third"]
     assert_rows(table.read(), [(0,), (1,), (2,)])
