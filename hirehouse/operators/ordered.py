@@ -18,7 +18,7 @@ from hirehouse.operators.frames import lookup, total_bytes
 from hirehouse.session import checkpoint
 
 SLICE_ROWS_SETTING = "spark.hirehouse.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 25_000
 
 # Cuts are broadcast, so slices grow until the cuts keep within both bounds.
 MAX_CUTS = 2**18
@@ -47,7 +47,8 @@ class OrderedGroups:
 
     Null is a key like any other. It sorts last, except in the columns named by ``nulls_first``.
     The remaining columns break ties, so results are repeatable. ``df`` is read more than once and
-    must give the same rows each time; checkpoint it first if it is costly to compute.
+    must give the same rows each time; checkpoint it first if it is costly to compute. Select only
+    the columns that are needed, because all of them take part in the order.
     """
 
     def __init__(

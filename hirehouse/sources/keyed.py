@@ -28,6 +28,10 @@ class _Write:
     label: str
     path: str
 
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` marked as coming from this write."""
+        return rows.withColumn("_write", F.lit(self.number))
+
 
 class KeyedTable:
     """The target of a merge: a full copy of the table, followed by the changes made since.
@@ -84,19 +88,28 @@ class KeyedTable:
         return sorted(write.path for write in set(writes) - set(_in_use(writes)))
 
     def _newest_rows(self, writes: Sequence[_Write], matching: DataFrame | None = None) -> DataFrame:
+        """One join tells each row the newest write that has its key, and whether that key is wanted."""
         oldest, *later = writes
-        is_large = self._size(oldest) >= self._large_bytes
-
-        def join(rows: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
-            return lookup(rows, broadcast_if_small(keyed) if is_large else keyed, self.keys, how, match_nulls=True)
-
-        rows = self.spark.read.parquet(oldest.path)
-        if later:
-            reader = self.spark.read.schema(rows.schema)
-            changed = union_all(reader.parquet(write.path).withColumn("_write", F.lit(write.number)) for write in later)
-            newest = changed.groupBy(*self.keys).agg(F.max("_write").alias("_newest"))
-            rows = join(union_all([rows, changed]), newest, "left").where("_write <=> _newest").select(*rows.columns)
-        return rows if matching is None else join(rows, matching.select(*self.keys).distinct(), "left_semi")
+        base = self.spark.read.parquet(oldest.path)
+        reader = self.spark.read.schema(base.schema)
+        parts = [oldest.numbered(base), *(write.numbered(reader.parquet(write.path)) for write in later)]
+
+        mentions = [rows.withColumn("_wanted", F.lit(matching is None)) for rows in parts[1:]]
+        if matching is not None:
+            mentions.append(oldest.numbered(matching.select(*self.keys)).withColumn("_wanted", F.lit(True)))
+        if not mentions:
+            return base
+        newest = (
+            union_all(mentions)
+            .groupBy(*self.keys)
+            .agg(F.max("_write").alias("_newest"), F.bool_or("_wanted").alias("_wanted"))
+            .where("_wanted")
+        )
+        if self._size(oldest) >= self._large_bytes:
+            newest = broadcast_if_small(newest)
+        how = "left" if matching is None else "inner"
+        joined = lookup(union_all(parts), newest, self.keys, how, match_nulls=True)
+        return joined.where("_newest IS NULL OR _write >= _newest").select(*base.columns)
 
     def _size(self, write: _Write) -> int:
         return Folder(self.spark, write.path).size()
@@ -117,7 +130,7 @@ class KeyedTable:
             return not in_doubt or self._folder.exists(match[0], SUCCESS_MARKER)
 
         return [
-            _Write(int(match[1]), match[2] == "full", match[3], self._folder.child(match[0]))
+            _Write(int(match[1]), match[2], match[3], self._folder.child(match[0]))
             for match in filter(finished, matches)
         ]
 
