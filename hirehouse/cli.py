@@ -185,7 +185,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, function in all_queries().items():
             print(f"{name:28}{inspect.getdoc(function)}")
         return 0
-    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("hirehouse").setLevel(logging.INFO)
     try:
         args.action(build_session(), args)
     except WarehouseError as error:

@@ -1,6 +1,7 @@
 """Catalog databases of Parquet tables."""
 
 import json
+import logging
 import threading
 from collections.abc import Callable, Collection
 from datetime import date
@@ -16,6 +17,8 @@ from hirehouse.operators.schemas import match_by_name
 from hirehouse.sources.files import Folder
 from hirehouse.sources.names import checked_label, checked_name
 
+logger = logging.getLogger(__name__)
+
 # A copy of the table's definition beside its data. Spark skips files that start with an underscore.
 DEFINITION_FILE = "_table.json"
 
@@ -91,6 +94,7 @@ class Database:
         self._unregister(table)
         self._overwrite(table, df, partition_by, "static")
         self.define(table, df.schema, partition_by)
+        logger.info("Replaced table %s.%s", self.name, table)
 
     def replace_by_partition(self, table: str, df: DataFrame, column: str, value: Partition) -> None:
         """As :meth:`replace`, with all of ``df`` going to one partition, which saves sorting it."""
@@ -100,6 +104,7 @@ class Database:
             self._overwrite(table, stamped.limit(0), column, "static")
         df.write.parquet(path)
         self.define(table, stamped.schema, column)
+        logger.info("Replaced table %s.%s", self.name, table)
 
     def append(self, table: str, df: DataFrame, match: Matcher = match_by_name) -> None:
         """Add all rows of ``df``, fitted to the table's columns and types by ``match``."""
@@ -114,6 +119,7 @@ class Database:
         self._fitted(table, df.withColumn(column, F.lit(value)), column).drop(column).write.parquet(path, "overwrite")
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({column} = '{value}')")
         self.spark.catalog.refreshTable(name)
+        logger.info("Wrote %s=%s of table %s.%s", column, value, self.name, table)
 
     def replace_partitions(self, table: str, df: DataFrame, column: str, values: Collection[Partition]) -> None:
         """Make ``df`` the rows of the listed partitions in one write, and leave the others alone.

@@ -1,5 +1,6 @@
 """Dated Avro snapshots of tables."""
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -18,6 +19,8 @@ from hirehouse.operators.schemas import match_by_name, merge_schemas
 from hirehouse.sources.files import SUCCESS_MARKER, Folder
 from hirehouse.sources.names import checked_name
 
+logger = logging.getLogger(__name__)
+
 # The short name "avro" is only registered when the separate spark-avro package is installed.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -61,6 +64,7 @@ class SnapshotFolder:
         """Write the day's snapshot of ``table``. A rerun replaces that day and keeps all others."""
         path = f"{self.table_path(table)}/{LOAD_DATE}={load_date.isoformat()}"
         write_avro(df, path, table)
+        logger.info("Wrote snapshot %s", path)
         return Snapshot(table, load_date, path)
 
     def read(self, table: str, load_date: date | None = None) -> DataFrame:
