@@ -1,11 +1,14 @@
-"""Suggesting openings to candidates from where others applied before and after.
+"""Suggesting openings to candidates from where others applied just before and after.
 
-The model is item-based nearest neighbours (Deshpande and Karypis, "Item-based top-N recommendation
-algorithms", 2004). Two openings are neighbours when a candidate applies to them close together in
-their own sequence of applications, so the work grows with the applications and not with their pairs.
+Two openings are linked each time that a candidate applies to one right after the other, so the work
+grows with the applications and not with their pairs. An opening's score for a candidate is its greatest
+share of the links of any opening that they applied to, times the chance that it was still taking
+applications when they were last seen. Ties, such as among openings without a link, go by popularity.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirehouse.conventions import APPLICATION
@@ -14,11 +17,8 @@ from hirehouse.operators.ranking import running_total, top_per_group
 from hirehouse.plans.applications import entry_rows, per_application
 from hirehouse.session import checkpoint
 
-# How many places apart two applications of a candidate may be to make their openings neighbours.
-REACH = 3
-
-# The size of the model: the strongest neighbours kept for each opening.
-NEIGHBOURS = 30
+# Candidates who were last seen within the same period of this many days share their rankings.
+PERIOD = 14
 
 # In days: the least spread assumed for an opening's applications, and how quickly an opening loses
 # weight that only began to draw applications after the candidate was last seen.
@@ -43,64 +43,81 @@ def suggest_held_out(applyfor: DataFrame, count: int = 5, min_applications: int
     """
     active = F.col("total") >= min_applications
     visible = numbered_applications(applyfor).where(~active | (F.col("number") < F.col("total")))
-    return suggest(visible.withColumn("wanted", active), count)
+    return suggest(visible.withColumn("wanted", active).drop("total"), count)
 
 
 def suggest(applications: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` best openings that a candidate has not applied to, with their ``place``.
 
     ``applications`` are :func:`numbered_applications`, with ``wanted`` set on all rows of the candidates
-    to advise. Places that neighbours leave free go to the most popular openings, so a candidate gets
-    fewer only when no more exist.
+    to advise. Someone who has applied n times finds their best openings among the first n + ``count``
+    of each ranking, so reading only those gives the same result as scoring every opening.
     """
     applications = checkpoint(applications)
     openings = checkpoint(_describe_openings(applications))
     history = applications.where("wanted")
-    people = history.groupBy("candidate_id").agg(F.max("day").alias("last_seen"), F.count("*").alias("applied"))
-
-    related = lookup(history, _neighbours(applications), ["opening_id"], "inner")
-    related = related.selectExpr("candidate_id", "neighbour AS opening_id", "affinity")
-    # Whoever has applied n times finds enough new openings among the n + count most popular.
-    beyond = people.selectExpr("candidate_id", f"explode(sequence(applied + 1, applied + {count})) AS number")
-    ranks = union_all([history.select(*beyond.columns), beyond]).withColumnRenamed("number", "popularity_rank")
-    popular = lookup(ranks, openings.select("popularity_rank", "opening_id"), ["popularity_rank"], "inner")
-    taken = history.select(*APPLICATION, F.lit(True).alias("taken"))
+    people = history.groupBy("candidate_id").agg(
+        ((F.floor(F.max("day") / PERIOD) + 0.5) * PERIOD).alias("seen"), (F.count("*") + count).alias("needed")
+    )
+    history = lookup(history.select(*APPLICATION), people, ["candidate_id"])
+    linked = _rank_links(_link_shares(applications), openings, history.select("opening_id", "seen").distinct())
+    popular = openings.selectExpr("other", "popularity", "popularity AS rank", "0F AS score")
 
+    taken = history.selectExpr("candidate_id", "opening_id AS other", "true AS taken")
     options = (
-        union_all([related, popular.select(*APPLICATION), taken])
-        .groupBy(*APPLICATION)
-        .agg(F.coalesce(F.sum("affinity"), F.lit(0.0)).alias("affinity"), F.count("taken").alias("taken"))
-        .where("taken = 0")
+        union_all([_first_ranks(history, linked, ["opening_id", "seen"]), _first_ranks(people, popular, []), taken])
+        .groupBy("candidate_id", "other")
+        .agg(*(F.max(name).alias(name) for name in ("score", "popularity", "taken")))
+        .where(F.isnull("taken"))
     )
-    described = lookup(lookup(options, openings, ["opening_id"]), people, ["candidate_id"])
-    still_open = 1 / (1 + F.exp(NORMAL_SLOPE * (F.col("last_seen") - F.col("mean_day")) / F.col("spread")))
-    soon_open = F.exp(-F.greatest(F.col("first_day") - F.col("last_seen"), F.lit(0)) / PATIENCE)
-    # Cut to single precision, so that the order in which affinities were summed cannot decide a tie.
-    score = (F.col("affinity") * still_open * soon_open).cast("float")
-    best = top_per_group(described, ["candidate_id"], [score.desc(), F.asc("popularity_rank")], count)
-    return best.select("candidate_id", "place", "opening_id")
+    best = top_per_group(options, ["candidate_id"], [F.desc("score"), F.asc("popularity")], count)
+    return best.selectExpr("candidate_id", "place", "other AS opening_id")
 
 
 def _describe_openings(applications: DataFrame) -> DataFrame:
-    """When each opening drew its applications, and its rank by their number."""
-    openings = applications.groupBy("opening_id").agg(
+    """When each opening, as ``other``, drew its applications, and its ``popularity`` rank by their number."""
+    openings = applications.groupBy(F.col("opening_id").alias("other")).agg(
         (-F.count("*")).alias("most_first"),
         F.min("day").alias("first_day"),
         F.avg("day").alias("mean_day"),
         (F.stddev_pop("day") + MIN_SPREAD).alias("spread"),
     )
-    return running_total(openings, [], ["most_first", "opening_id"], F.lit(1), "popularity_rank")
+    return running_total(openings, [], ["most_first", "other"], F.lit(1), "popularity")
 
 
-def _neighbours(applications: DataFrame) -> DataFrame:
-    """Each opening's strongest neighbours, with their share of its links as ``affinity``."""
-    earlier = applications.where("total > 1").selectExpr(
-        *APPLICATION, f"explode(sequence(number + 1, number + {REACH})) AS number"
+def _link_shares(applications: DataFrame) -> DataFrame:
+    """For each opening, the ``share`` of its links that lead to each ``other``."""
+    following = applications.selectExpr("candidate_id", "number - 1 AS number", "opening_id AS other")
+    links = (
+        applications.join(following.where("number > 0"), ["candidate_id", "number"])
+        .selectExpr("inline(array(struct(opening_id, other), struct(other AS opening_id, opening_id AS other)))")
+        .groupBy("opening_id", "other")
+        .count()
+    )
+    totals = links.groupBy("opening_id").agg(F.sum("count").alias("links"))
+    return lookup(links, totals, ["opening_id"]).selectExpr("opening_id", "other", "count / links AS share")
+
+
+def _rank_links(shares: DataFrame, openings: DataFrame, periods: DataFrame) -> DataFrame:
+    """The ``score`` and ``rank`` of each opening's links, for every period that someone asks about."""
+    still_open = 1 / (1 + F.exp(NORMAL_SLOPE * (F.col("seen") - F.col("mean_day")) / F.col("spread")))
+    soon_open = F.exp(-F.greatest(F.col("first_day") - F.col("seen"), F.lit(0)) / PATIENCE)
+    # Cut to single precision, so that the order in which days were summed cannot decide a tie.
+    score = (F.col("share") * still_open * soon_open).cast("float")
+    scored = lookup(lookup(shares, openings, ["other"]), periods, ["opening_id"], "inner").select(
+        "opening_id", "seen", "other", "popularity", score.alias("score"), (-score).alias("best_first")
     )
-    later = applications.where("number > 1").selectExpr("candidate_id", "number", "opening_id AS neighbour")
-    both_ways = "inline(array(struct(opening_id, neighbour), struct(neighbour AS opening_id, opening_id AS neighbour)))"
-    links = earlier.join(later, ["candidate_id", "number"]).selectExpr(both_ways)
-    counted = links.groupBy("opening_id", "neighbour").count()
-    strongest = top_per_group(counted, ["opening_id"], [F.desc("count"), F.asc("neighbour")], NEIGHBOURS)
-    affinity = F.col("count") / F.sum("count").over(Window.partitionBy("opening_id"))
-    return strongest.select("opening_id", "neighbour", affinity.alias("affinity"))
+    return running_total(scored, ["opening_id", "seen"], ["best_first", "popularity"], F.lit(1), "rank")
+
+
+def _first_ranks(askers: DataFrame, ranking: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join each asker to the first ``needed`` ranks of their ranking.
+
+    Ranks are joined by pages of 8, 16, 32..., so a short request never scans a long ranking.
+    """
+
+    def page(rank: Column) -> Column:
+        return F.length(F.bin(rank + 7))
+
+    requests = askers.withColumn("page", F.explode(F.sequence(page(F.lit(1)), page(F.col("needed")))))
+    return requests.join(ranking.withColumn("page", page(F.col("rank"))), [*keys, "page"]).where("rank <= needed")

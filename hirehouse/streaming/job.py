@@ -16,10 +16,11 @@ from hirehouse.session import session_settings
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-# Used unless the session names a provider. Join format 3 keeps one store per partition instead of four.
+# Used unless the session names a provider. Counting the rows in state would cost a lookup per write,
+# and join format 3 keeps one store per partition instead of four.
 STATE_SETTINGS = {
     STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 

@@ -1,7 +1,10 @@
 """The models on held-out data, and that nothing held out reaches them."""
 
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +119,30 @@ def test_suggestions_are_complete_and_ignore_hidden_applications(harsh):
     applyfor = frame(harsh, columns, rows * 2)
     expected = [(1, 1, 41), (1, 2, 42), *((2, place, place) for place in range(1, 6))]
     assert_rows(recommendations.suggest_held_out(applyfor), expected)
+
+
+def test_suggestions_equal_those_from_scoring_every_opening(harsh, awkward_dir):
+    sql = f"SELECT candidate_id, opening_id, began::DATE - DATE '1970-01-01', hidden FROM ({APPLICATIONS})"
+    histories, days, links, advised = defaultdict(dict), defaultdict(list), defaultdict(Counter), set()
+    for candidate, opening, day, hidden in run_sql(awkward_dir, f"{sql} ORDER BY began, opening_id")[1]:
+        if hidden:
+            advised.add(candidate)
+        else:
+            histories[candidate][opening] = day
+            days[opening].append(day)
+    for one, other in (pair for history in histories.values() for pair in pairwise(history)):
+        links[one][other] += 1
+        links[other][one] += 1
+
+    def weakness(history, opening):
+        seen, own = (max(history.values()) // 14 + 0.5) * 14, days[opening]
+        with np.errstate(over="ignore"):
+            still_open = 1 / (1 + np.exp(1.7 * (seen - np.mean(own)) / (np.std(own) + 5)))
+        share = max(links[applied][opening] / links[applied].total() for applied in history)
+        return -np.float32(share * still_open * np.exp(min(seen - min(own), 0) / 60)), -len(own), opening
+
+    expected = []
+    for candidate in advised:
+        ranked = sorted(weakness(histories[candidate], opening) for opening in days.keys() - histories[candidate])
+        expected += [(candidate, place, row[-1]) for place, row in enumerate(ranked[:5], 1)]
+    assert_rows(queries.opening_recommendations(harsh, awkward_dir), expected)

@@ -8,8 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirehouse.errors import MissingTableError, SchemaMismatchError
+from hirehouse.errors import MissingTableError, SchemaMismatchError, WarehouseError
+from hirehouse.operators.frames import union_all
 from hirehouse.operators.schemas import match_by_position
+from hirehouse.sources.base import read_all
 from hirehouse.sources.catalog import Database
 from hirehouse.sources.keyed import KeyedTable
 from hirehouse.sources.snapshots import SnapshotFolder
@@ -89,6 +91,20 @@ def test_tables_are_found_again_when_the_catalog_has_forgotten_them(spark, stora
     assert reopened.read("empty").dtypes == [("n", "bigint"), ("day", "date")]
 
 
+def test_a_database_never_writes_to_or_reads_from_an_unexpected_place(spark, storage, tmp_path):
+    database = storage.store
+    numbers(spark, 1).write.parquet(str(tmp_path / "elsewhere"))
+    database.link("linked", str(tmp_path / "elsewhere"))
+    numbers(spark, 2).write.saveAsTable(database.qualified("managed"))
+    with pytest.raises(SchemaMismatchError, match="not stored here"):
+        database.replace_partition("linked", numbers(spark, 3), "day", MONDAY)
+    with pytest.raises(WarehouseError, match="will not be replaced"):
+        database.replace("managed", numbers(spark, 3))
+    with pytest.raises(WarehouseError, match="lies in"):
+        Database(spark, database.name, tmp_path)
+    assert_rows(union_all(read_all(Database(spark, database.name)).values()), [(1,), (2,)])
+
+
 def test_views_are_not_tables(spark, storage):
     database = storage.store
     database.replace("t", numbers(spark, 1))
