@@ -50,8 +50,8 @@ def _appended(spark: SparkSession, data_dir: str, table: str, run_times: Sequenc
     model = hourly_models(run_times[0])[table]
 
     def stage(name: str) -> DataFrame:
-        storage.staging.write(name, run_times[0].date(), encode_for_staging(source.read(name)))
-        return storage.staging.read(name)
+        storage.temp.replace(TEMP_PREFIX + name, encode_for_staging(source.read(name)))
+        return storage.temp.read(TEMP_PREFIX + name)
 
     staged = run_concurrently(spark, stage, model.sources)
     create_empty_tables(source, storage.warehouse, {table: model})

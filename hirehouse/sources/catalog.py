@@ -81,7 +81,10 @@ class Database:
     def link(self, table: str, path: str) -> None:
         """Show Parquet files that lie elsewhere as a table, without copying them."""
         self._create_database()
-        self.spark.catalog.createTable(self.qualified(table), path=Folder(self.spark, path).path, source="parquet")
+        files = Folder(self.spark, path)
+        self.spark.catalog.createTable(self.qualified(table), path=files.path, source="parquet")
+        if files.has_match("*=*"):
+            self.spark.catalog.recoverPartitions(self.qualified(table))
 
     def define(self, table: str, schema: T.StructType, partition_by: str | None = None) -> None:
         """Create ``table`` empty, or declare further columns for it, which are null in stored rows."""

@@ -57,6 +57,11 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._new_path(self.child(*names)))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether some name in this folder matches a glob pattern."""
+        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(self._system.listStatus(self._new_path(self.path), matching)) > 0
+
     def size(self) -> int:
         """The bytes in all files below this folder."""
         return self._system.getContentSummary(self._new_path(self.path)).getLength()

@@ -1,4 +1,7 @@
-"""The store load, the refresh and the hourly run: reruns, stops and changing schemas."""
+"""The store load, the refresh and the hourly run: reruns, stops and changing schemas.
+
+Unreadable times such as "soon" are made up for the tests.
+"""
 
 import math
 from datetime import date, datetime, timedelta

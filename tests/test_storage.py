@@ -105,6 +105,12 @@ def test_a_database_never_writes_to_or_reads_from_an_unexpected_place(spark, sto
     assert_rows(union_all(read_all(Database(spark, database.name)).values()), [(1,), (2,)])
 
 
+def test_linked_files_may_be_partitioned(spark, storage, tmp_path):
+    frame(spark, "n long, day date", [(1, MONDAY)]).write.parquet(str(tmp_path / "files"), partitionBy="day")
+    storage.store.link("t", str(tmp_path / "files"))
+    assert_rows(storage.store.read("t"), [(1, MONDAY)])
+
+
 def test_views_are_not_tables(spark, storage):
     database = storage.store
     database.replace("t", numbers(spark, 1))
