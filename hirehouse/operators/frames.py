@@ -45,13 +45,18 @@ def total_bytes(df: DataFrame) -> Column:
     return F.coalesce(F.sum(F.octet_length(as_text) + FIELD_OVERHEAD * len(df.columns)), F.lit(0))
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure whether ``df`` is small enough to be broadcast."""
+    return df.agg(total_bytes(df)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute ``df``, measure it, and mark it for broadcast if it is small enough.
 
     Adaptive execution would find that out too, but only after starting to shuffle the other side.
     """
     computed = checkpoint(df)
-    return F.broadcast(computed) if computed.agg(total_bytes(computed)).first()[0] <= max_bytes else computed
+    return F.broadcast(computed) if fits_broadcast(computed) else computed
 
 
 def lookup(

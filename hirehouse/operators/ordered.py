@@ -15,18 +15,13 @@ from pyspark.sql import functions as F
 
 from hirehouse.functions.columns import all_of
 from hirehouse.operators.frames import lookup, total_bytes
-from hirehouse.session import checkpoint
-
-SLICE_ROWS_SETTING = "spark.hirehouse.sliceRows"
-DEFAULT_SLICE_ROWS = 25_000
+from hirehouse.operators.hot_keys import HOT_SAMPLES, SAMPLES_PER_SLICE, least_slice_rows, sampled_counts, thin_sample
+from hirehouse.session import checkpoint, shuffle_partitions
 
 # Cuts are broadcast, so slices grow until the cuts keep within both bounds.
 MAX_CUTS = 2**18
 MAX_CUT_BYTES = 64 * 2**20
 
-SAMPLES_PER_SLICE = 16
-SAMPLE_SEED = 1
-
 # Added to the rows when some group is cut: the number of a row's slice, and whether its group has several.
 SLICE = "_slice"
 IS_CUT = "_is_cut"
@@ -151,13 +146,10 @@ class OrderedGroups:
         return values
 
     def _choose_cuts(self) -> _Cuts | None:
-        setting = self._df.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))
-        slice_rows = max(int(setting), SAMPLES_PER_SLICE)
-        sampled = self._df.select(*self._keys).sample(SAMPLES_PER_SLICE / slice_rows, SAMPLE_SEED)
-        largest, samples = sampled.groupBy(*self._keys).count().agg(F.max("count"), F.sum("count")).first()
-        if (largest or 0) < 2 * SAMPLES_PER_SLICE:
+        largest, samples = sampled_counts(self._df, self._keys).agg(F.max("count"), F.sum("count")).first()
+        if (largest or 0) < HOT_SAMPLES:
             return None
-        slice_rows *= 1 + samples // (SAMPLES_PER_SLICE * MAX_CUTS)
+        slice_rows = least_slice_rows(self._df.sparkSession) * (1 + samples // (SAMPLES_PER_SLICE * MAX_CUTS))
         while True:
             rows = checkpoint(self._sample_cuts(slice_rows))
             count, size, any_crowded = rows.agg(F.count("*"), total_bytes(rows), F.bool_or("_crowded")).first()
@@ -170,7 +162,7 @@ class OrderedGroups:
     def _sample_cuts(self, slice_rows: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._sort_order()))
         return (
-            self._df.sample(SAMPLES_PER_SLICE / slice_rows, SAMPLE_SEED)
+            thin_sample(self._df, slice_rows)
             .withColumn("_place", place)
             .where(F.col("_place") % SAMPLES_PER_SLICE == 0)
             .groupBy(*self._df.columns)
@@ -211,7 +203,7 @@ class OrderedGroups:
     def _further_copies(self) -> DataFrame:
         """The copies that :meth:`slices` leaves out, counted and then made again a slice at a time."""
         columns, size = self._df.columns, self._cuts.slice_rows
-        tasks = int(self._df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(self._df.sparkSession)
         return (
             self._match_crowded("left_semi")
             .groupBy(*columns)

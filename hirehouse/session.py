@@ -52,6 +52,11 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

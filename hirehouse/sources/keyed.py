@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirehouse.errors import MissingTableError
-from hirehouse.operators.frames import broadcast_if_small, lookup, union_all
+from hirehouse.operators.frames import fits_broadcast, lookup, union_all
+from hirehouse.operators.hot_keys import salted_lookup
+from hirehouse.session import checkpoint
 from hirehouse.sources.files import SUCCESS_MARKER, Folder
 from hirehouse.sources.names import LABEL, checked_label
 
@@ -105,10 +107,14 @@ class KeyedTable:
             .agg(F.max("_write").alias("_newest"), F.bool_or("_wanted").alias("_wanted"))
             .where("_wanted")
         )
+        join, how = lookup, "left" if matching is None else "inner"
         if self._size(oldest) >= self._large_bytes:
-            newest = broadcast_if_small(newest)
-        how = "left" if matching is None else "inner"
-        joined = lookup(union_all(parts), newest, self.keys, how, match_nulls=True)
+            newest = checkpoint(newest)
+            if fits_broadcast(newest):
+                newest = F.broadcast(newest)
+            else:
+                join = salted_lookup
+        joined = join(union_all(parts), newest, self.keys, how, match_nulls=True)
         return joined.where("_newest IS NULL OR _write >= _newest").select(*base.columns)
 
     def _size(self, write: _Write) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hirehouse.operators.ordered import SLICE_ROWS_SETTING
+from hirehouse.operators.hot_keys import SLICE_ROWS_SETTING
 from hirehouse.sources.snapshots import write_avro
 
 # Makes small inputs take the paths of large ones, in a zone whose clocks skip an hour.

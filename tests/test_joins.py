@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirehouse.operators.frames import broadcast_if_small, left_join_many, lookup
+from hirehouse.operators.hot_keys import salted_lookup
 from hirehouse.operators.ranking import top_per_group
 from hirehouse.session import session_settings
-from tests.support import assert_rows, executed_plan, frame
+from tests.support import HARSH_SETTINGS, assert_rows, executed_plan, frame, rows_of
 
 SKEW_AT_TEST_SIZE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -44,10 +45,23 @@ def test_left_join_many_splits_a_hot_key_on_the_right(spark, skewed):
     assert "skew=true" in executed_plan(joined)
 
 
-def test_only_a_frame_measured_as_small_is_broadcast(skewed):
+def test_only_a_frame_measured_as_small_is_broadcast(skewed, monkeypatch):
     keys = skewed.select("key").distinct()
     assert "BroadcastHashJoin" in executed_plan(lookup(skewed, broadcast_if_small(keys), ["key"], "left_anti"))
-    assert "Broadcast" not in executed_plan(lookup(skewed, broadcast_if_small(keys, 1_000), ["key"], "left_anti"))
+    monkeypatch.setattr("hirehouse.operators.frames.MAX_BROADCAST_BYTES", 1_000)
+    assert "Broadcast" not in executed_plan(lookup(skewed, broadcast_if_small(keys), ["key"], "left_anti"))
+
+
+@pytest.mark.parametrize("how, match_nulls", [("left", False), ("inner", True)])
+def test_salting_spreads_copies_and_null_keys_without_changing_the_result(spark, how, match_nulls):
+    rows = spark.range(9_000, numPartitions=16).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    table = frame(spark, "key long, label string", [(0, "a"), (0, "b"), (1, "c"), (None, "d")])
+    few_rows_are_hot = {**HARSH_SETTINGS, "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, few_rows_are_hot):
+        joined = salted_lookup(rows, table, ["key"], how, match_nulls)
+        assert_rows(joined, lookup(rows, table, ["key"], how, match_nulls))
+        placed = set(rows_of(joined.select("key", F.spark_partition_id())))
+    assert all(sum(key == hot for key, _ in placed) >= 4 for hot in (0, None))
 
 
 def test_top_rows_are_limited_before_the_shuffle(skewed):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hirehouse.operators import ordered
 from hirehouse.operators.funnels import steps_reached
-from hirehouse.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups
+from hirehouse.operators.hot_keys import SLICE_ROWS_SETTING
+from hirehouse.operators.ordered import OrderedGroups
 from hirehouse.operators.ranking import exact_quantiles, running_total, sorted_across_tasks, values_at_ranks
 from hirehouse.session import session_settings
 from tests.support import assert_rows, executed_plan, frame, rows_of

@@ -125,8 +125,9 @@ def test_no_name_can_lead_a_write_out_of_its_folder(spark, storage, table, batch
         storage.warehouse.replace_partition(table, numbers(spark, 1), "batch_id", batch)
 
 
-@pytest.mark.parametrize("large_bytes", [0, 2**30])
-def test_upserts_replace_all_rows_of_their_keys(harsh, tmp_path, large_bytes):
+@pytest.mark.parametrize("large_bytes, broadcast_bytes", [(0, 2**20), (0, 0), (2**30, 2**20)])
+def test_upserts_replace_all_rows_of_their_keys(harsh, tmp_path, monkeypatch, large_bytes, broadcast_bytes):
+    monkeypatch.setattr("hirehouse.operators.frames.MAX_BROADCAST_BYTES", broadcast_bytes)
     table, expected = KeyedTable(harsh, tmp_path, ["key"], max_changes=2, large_bytes=large_bytes), []
     batches = [
         [(1, "a"), (1, "a"), (2, "b"), (None, "c")],
@@ -141,7 +142,7 @@ def test_upserts_replace_all_rows_of_their_keys(harsh, tmp_path, large_bytes):
         assert_rows(table.read(), expected)
     wanted = table.read(matching=frame(harsh, "key long", [(None,), (1,), (1,), (9,)]))
     assert_rows(wanted, [(None, "d"), (1, "h")])
-    assert ("SortMergeJoin" in executed_plan(wanted)) == bool(large_bytes)
+    assert ("SortMergeJoin" in executed_plan(wanted)) == bool(large_bytes or not broadcast_bytes)
 
 
 def test_small_changes_are_folded_and_large_ones_lead_to_a_new_full_copy(spark, tmp_path):
