@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirehouse.conventions import APPLICATION, HIRED, OFFERED
+from hirehouse.conventions import APPLICATION, CLOSING_STAGES, HIRED, OFFERED
 from hirehouse.functions.columns import none_null
 from hirehouse.functions.text import is_filled
 from hirehouse.functions.times import DAY, units_between, within_sla
@@ -67,6 +67,12 @@ def progress() -> Mapping[str, Column]:
     }
 
 
+def outcome() -> Column:
+    """An aggregate: an application's last stage, where a closing entry beats others of the same time."""
+    name = F.col("stage_in_name")
+    return F.max(F.struct("stage_in_time", name.isin(*CLOSING_STAGES), name))["stage_in_name"]
+
+
 def per_application(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
     """One row per application with the named aggregates."""
     return rows.groupBy(*APPLICATION).agg(*(value.alias(name) for name, value in aggregates.items()))

@@ -9,7 +9,7 @@ from hirehouse.conventions import CLOSING_STAGES, HIRED
 from hirehouse.functions.text import is_filled, lower_ascii
 from hirehouse.operators.frames import lookup
 from hirehouse.operators.intervals import overlap_levels
-from hirehouse.plans.applications import entry_rows, first_time_in, per_application, progress
+from hirehouse.plans.applications import entry_rows, first_time_in, outcome, per_application
 
 LEFT_STATUSES = ("rejected", "withdrawn")
 WAITING_STATUSES = ("active", "on_hold")
@@ -18,10 +18,10 @@ STATUSES = ("new", "hired", *WAITING_STATUSES, *LEFT_STATUSES)
 
 def status_conflicts(candidates: DataFrame, applyfor: DataFrame) -> DataFrame:
     """The candidates whose status their applications contradict, with the first ``problem``."""
-    applications = per_application(entry_rows(applyfor), {**progress(), "hired_at": first_time_in(HIRED)})
+    applications = per_application(entry_rows(applyfor), {"outcome": outcome(), "hired_at": first_time_in(HIRED)})
     histories = applications.groupBy("candidate_id").agg(
         F.count("*").alias("applications"),
-        F.count_if(~F.col("current_stage").isin(*CLOSING_STAGES)).alias("undecided"),
+        F.count_if(~F.col("outcome").isin(*CLOSING_STAGES)).alias("undecided"),
         F.count("hired_at").alias("hires"),
     )
     status, hired, undecided = F.col("status"), F.col("hires") > 0, F.col("undecided") > 0

@@ -13,7 +13,7 @@ from hirehouse.operators.frames import distinct_values, lookup, union_all
 from hirehouse.operators.funnels import steps_reached
 from hirehouse.operators.overlap import top_overlaps
 from hirehouse.operators.ranking import GROUP_SIZE, exact_quantiles, running_total, top_per_group, values_at_ranks
-from hirehouse.plans.applications import entry_rows, first_time_in, per_application, progress, with_department
+from hirehouse.plans.applications import entry_rows, first_time_in, outcome, per_application, progress, with_department
 from hirehouse.plans.dimensions import is_open, status_label
 from hirehouse.plans.facts import with_opening_counts
 
@@ -57,8 +57,8 @@ def hiring_times(applyfor: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def offer_results(applyfor: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per department and month of the first offer, where the applications that got one stand now."""
-    offers = per_application(entry_rows(applyfor), {**progress(), "offered_at": first_time_in(OFFERED)})
-    stage = F.col("current_stage")
+    offers = per_application(entry_rows(applyfor), {"outcome": outcome(), "offered_at": first_time_in(OFFERED)})
+    stage = F.col("outcome")
     return (
         with_department(offers.where(F.isnotnull("offered_at")), jobs)
         .groupBy("department_id", month_of(F.col("offered_at")).alias("month"))

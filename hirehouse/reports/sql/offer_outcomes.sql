@@ -1,5 +1,5 @@
 -- Where the applications with an offer stand, by department and month of the first offer.
--- uses: entries, opening_departments
+-- uses: entries, outcomes, opening_departments
 SELECT
     department_id, date_trunc('month', offered_at)::DATE AS month, count(*) AS offers,
     count(*) FILTER (stage_in_name = 'Hired') AS hired,
@@ -11,6 +11,6 @@ FROM (
     SELECT candidate_id, opening_id, min(stage_in_time) AS offered_at
     FROM entries WHERE stage_in_name = 'Offered' GROUP BY ALL
 )
-JOIN (FROM entries WHERE next_time IS NULL) USING (candidate_id, opening_id)
+JOIN outcomes USING (candidate_id, opening_id)
 LEFT JOIN opening_departments USING (opening_id)
 GROUP BY department_id, month
