@@ -12,12 +12,6 @@ NO_NAME = ("", "a n", "nan", "none", "null", "unknown")
 
 MIN_PHONE_DIGITS = 7
 
-# Digits before the last nine are a country code or trunk prefix, which people add or leave out.
-SUBSCRIBER_DIGITS = 9
-
-# The longest address that mail servers accept.
-MAX_EMAIL_LENGTH = 254
-
 # Letters with a stroke, which Unicode does not decompose.
 STROKED_LETTERS = {"đ": "d", "ł": "l", "ø": "o"}
 
@@ -30,26 +24,31 @@ def _plain_letters() -> dict[str, str]:
 
 
 def canonical_name(name: Column) -> Column:
-    """The words of a name in lower case, without accents and sorted; null for a placeholder."""
+    """The words of a name in lower case and without accents; null for a placeholder."""
     plain = _plain_letters()
     folded = F.translate(F.regexp_replace(F.lower(name), r"\p{M}", ""), "".join(plain), "".join(plain.values()))
     words = F.regexp_extract_all(folded, F.lit(r"([\p{L}\p{N}]+)"))
-    return null_if_sentinel(F.array_join(F.sort_array(words), " "), NO_NAME)
+    return null_if_sentinel(F.array_join(words, " "), NO_NAME)
 
 
 def canonical_email(email: Column) -> Column:
     """An address in lower case without white space or a ``+tag``; null for what is no address."""
     bare = F.regexp_replace(F.lower(email), r"[\s\p{Z}]+|\+[^@]*+(?=@)", "")
-    return F.when(bare.contains("@") & (F.length(bare) <= MAX_EMAIL_LENGTH), bare)
+    return F.when(bare.contains("@"), bare)
+
 
+def canonical_phone(phone: Column, home_country: str | None = None) -> Column:
+    """All digits of a phone number, from its country code on; null for one that is too short to be real.
 
-def canonical_phone(phone: Column) -> Column:
-    """The last digits of a phone number; null for one that is too short to be real."""
-    digits = digits_of(phone)
-    return F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.right(digits, F.lit(SUBSCRIBER_DIGITS)))
+    A number with a single zero in place of a country code gets ``home_country``, if that is given.
+    """
+    digits = F.regexp_replace(digits_of(phone), "^00", "")
+    if home_country:
+        digits = F.regexp_replace(digits, "^0", home_country)
+    return F.when(F.length(digits_of(phone)) >= MIN_PHONE_DIGITS, digits)
 
 
-def one_deletion_variants(text: Column) -> Column:
-    """An array of ``text`` itself and every text that results from deleting one of its characters."""
+def slip_keys(text: Column) -> Column:
+    """Hashes of ``text`` itself and of every text that results from deleting one of its characters."""
     positions = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.array_distinct(F.transform(positions, lambda position: F.overlay(text, F.lit(""), position, 1)))
+    return F.array_distinct(F.transform(positions, lambda at: F.xxhash64(F.overlay(text, F.lit(""), at, 1))))

@@ -1,110 +1,153 @@
 """Scoring pairs of candidate records that are probably one person.
 
-Names are compared regardless of case, accents, punctuation and word order. The contacts of two
-records can be linked in three ways:
+A record has three details: name, email and phone, each compared whole and regardless of formatting. Two
+values are *one slip* apart if deleting at most one character from each makes them equal, which covers a
+character that is replaced, dropped, doubled or swapped. Records are compared if
 
-* ``same``: a personal contact is equal but for its formatting. The names then speak for or against.
-* ``typo``: personal contacts are one slip apart and the names are equal.
-* ``shared``: equal names use a contact with many holders. Each such id is paired with the least.
+* two of their three details are each within one slip, or
+* one of them is the first record with a contact that the other holds too.
 
-A name alone is never enough, so one equi-join for each way finds every pair that can score.
+One rule holds for groups of all sizes. Records that are equal in two details are compared with the first
+of them, which stands for them all, and a contact counts for less the more different names use it. So
+neither a person who was entered very often nor an agency's mailbox is paired all with all.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirehouse.functions.contacts import canonical_email, canonical_name, canonical_phone, one_deletion_variants
+from hirehouse.functions.columns import none_null
+from hirehouse.functions.contacts import canonical_email, canonical_name, canonical_phone, slip_keys
 from hirehouse.functions.text import digits_of
-from hirehouse.operators.frames import lookup, union_all
-from hirehouse.reports.identity import CONTACT, MAX_HOLDERS, contacts_of
-from hirehouse.session import checkpoint
+from hirehouse.operators.frames import distinct_values, lookup, union_all
+from hirehouse.operators.graphs import connected_components
+from hirehouse.operators.hot_keys import salted_lookup
+from hirehouse.session import run_concurrently, write_through
 
-# Log-odds that two records are one person: where they start, and what each finding adds at most.
+# Log-odds that two records are one person: where they start, and what each finding adds.
 PRIOR = -4.0
-SAME_CONTACT = 5.0
-EMAIL_TYPO = 3.0
-WEAK_CONTACT = 1.5
+SAME_CONTACT = 5.5
+EMAIL_TYPO = 4.0
+NUMBER_TYPO = 1.5
+OTHER_CONTACT = -1.0
 SAME_NAME = 3.0
 
-PAIR = ("candidate_id", "other_candidate_id")
-
-
-def likely_duplicates(candidates: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Pairs of ids, smaller first, with a ``score`` from 0 to 1 and the findings that it rests on."""
-    name = canonical_name(F.col("candidate_name")).alias("name")
-    email, phone = canonical_email(F.col("email")), canonical_phone(F.col("phone"))
-    records = checkpoint(contacts_of(candidates, email, phone, name))
-    holders = records.groupBy(*CONTACT).agg(F.count("*").alias("holders"))
-    namesakes = records.groupBy("name").agg(F.count_distinct("candidate_id").alias("namesakes"))
-    records = checkpoint(lookup(lookup(records, holders, CONTACT), namesakes, ["name"]))
-
-    personal = F.col("holders") <= MAX_HOLDERS
-    findings = [
-        _same_contact(records.where(personal & (F.col("holders") > 1))),
-        _mistyped_contact(records.where(personal & (F.col("namesakes") > 1))),
-        _shared_contact(records.where(~personal & (F.col("namesakes") > 1))),
-    ]
-    return _scored(union_all(findings)).where(F.col("score") >= min_score)
+# What a name loses for each tenfold of the ids that bear it with other contacts.
+COMMON_NAME = 2.0
 
+CONTACTS = ("email", "phone")
+DETAILS = (*CONTACTS, "name")
 
-def _scored(findings: DataFrame) -> DataFrame:
-    """Add up each pair's best findings. Names count fully against at half alike and fully for when equal."""
 
-    def strongest(kind: str) -> Column:
-        return F.max(F.when(F.col("kind") == kind, F.struct("points", "match"))).alias(kind)
+def likely_duplicates(candidates: DataFrame, min_score: float = 0.5, home_country: str | None = None) -> DataFrame:
+    """Pairs of ids, smaller first, with a ``score`` from 0 to 1 and the findings that it rests on.
 
-    pairs = findings.groupBy(*PAIR).agg(
-        F.max("name_similarity").alias("name_similarity"), strongest("email"), strongest("phone")
-    )
-    similarity = F.col("name_similarity")
-    name_points = SAME_NAME * F.when(similarity < 0.5, -1.0).otherwise(4 * similarity - 3)
-    parts = (F.coalesce(points, F.lit(0.0)) for points in (name_points, "email.points", "phone.points"))
-    return pairs.select(
-        *PAIR,
-        (1 / (1 + F.exp(-sum(parts, F.lit(PRIOR))))).alias("score"),
-        similarity,
-        F.col("email.match").alias("email_match"),
-        F.col("phone.match").alias("phone_match"),
+    ``home_country`` is the calling code of phone numbers that start with a single zero instead of one.
+    """
+    records = _records(candidates, home_country)
+    finders = [*combinations(DETAILS, 2), *((contact,) for contact in CONTACTS)]
+    pairs = union_all(run_concurrently(records.sparkSession, lambda by: _pairs(records, *by), finders).values())
+    pairs = pairs.selectExpr("least(record, partner) AS one_key", "greatest(record, partner) AS other_key").distinct()
+    for side in ("one", "other"):
+        pairs = lookup(pairs, records.selectExpr(f"record AS {side}_key", f"struct(*) AS {side}"), [f"{side}_key"])
+    return (
+        pairs.where("one.candidate_id < other.candidate_id")
+        .groupBy("one.candidate_id", F.col("other.candidate_id").alias("other_candidate_id"))
+        .agg(F.max(_verdict(F.col("one"), F.col("other"))).alias("best"))
+        .select("candidate_id", "other_candidate_id", "best.*")
+        .where(F.col("score") >= min_score)
     )
 
 
-def _finding(pairs: DataFrame, match: str, points: Column, name_similarity: Column) -> DataFrame:
-    found = {"match": F.lit(match), "points": points, "name_similarity": name_similarity}
-    return pairs.where("candidate_id < other_candidate_id").withColumns(found).select(*PAIR, "kind", *found)
-
-
-def _weak_points(strangers: Column) -> Column:
-    """A weak link counts for less the more other people bear the name, as chance then explains it."""
-    return F.greatest(WEAK_CONTACT - F.log10(strangers + 1), F.lit(0.0))
+def import_matches(imports: DataFrame, candidates: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """Each imported id with the least registered ``candidate_id`` and the ``first_import_id`` of the same person.
 
-
-def _same_contact(records: DataFrame) -> DataFrame:
-    """A personal contact has ``MAX_HOLDERS`` rows at most, which bounds the partners of each."""
-    others = records.selectExpr(*CONTACT, "candidate_id AS other_candidate_id", "name AS other_name")
-    similarity = 1 - F.levenshtein("name", "other_name") / F.greatest(F.length("name"), F.length("other_name"))
-    return _finding(records.join(others, list(CONTACT)), "same", F.lit(SAME_CONTACT), similarity)
-
-
-def _mistyped_contact(records: DataFrame) -> DataFrame:
-    """Two texts are one slip apart if deleting at most one character from each makes them equal.
-
-    The digits of an email address must agree, because namesakes tell their addresses apart by number.
-    Variants are only spelled out for records that have some other contact to be compared with.
+    Records are one person if a chain of likely duplicates joins them. Someone new has no ``candidate_id``.
     """
-    is_email, block = F.col("kind") == "email", ["kind", "name", "digits"]
-    records = records.withColumn("digits", F.when(is_email, digits_of(F.col("contact"))).otherwise(""))
-    mixed = records.groupBy(*block).agg((F.min("contact") < F.max("contact")).alias("mixed")).where("mixed")
-    variants = lookup(records, mixed, block, "inner").withColumn(
-        "variant", F.explode(one_deletion_variants(F.col("contact")))
+
+    def tagged(df: DataFrame, is_import: bool) -> DataFrame:
+        tag = F.struct(F.lit(is_import).alias("is_import"), F.col("candidate_id").alias("id"))
+        return df.where("candidate_id IS NOT NULL").select(tag.alias("candidate_id"), "candidate_name", *CONTACTS)
+
+    imported = tagged(imports, True)
+    pairs = likely_duplicates(imported.union(tagged(candidates, False)), min_score)
+    people = connected_components(pairs.select("candidate_id", "other_candidate_id"))
+    entries = imported.selectExpr("candidate_id AS node").distinct().join(people, "node", "left")
+    entries = entries.selectExpr("node.id AS import_id", "coalesce(root, node) AS person")
+    firsts = entries.groupBy("person").agg(F.min("import_id").alias("first_import_id"))
+    return lookup(entries, firsts, ["person"]).selectExpr(
+        "import_id", "IF(person.is_import, NULL, person.id) AS candidate_id", "first_import_id"
     )
-    others = variants.selectExpr(*block, "variant", "candidate_id AS other_candidate_id", "contact AS other_contact")
-    pairs = variants.join(others, [*block, "variant"]).where("contact <> other_contact")
-    points = F.when(is_email, EMAIL_TYPO).otherwise(_weak_points(F.col("namesakes") - 2))
-    return _finding(pairs, "typo", points, F.lit(1.0))
 
 
-def _shared_contact(records: DataFrame) -> DataFrame:
-    block = [*CONTACT, "name"]
-    firsts = records.groupBy(*block).agg(F.min("candidate_id").alias("candidate_id"), F.count("*").alias("alike"))
-    pairs = lookup(records.withColumnRenamed(*PAIR), firsts, block, "inner")
-    return _finding(pairs, "shared", _weak_points(F.col("namesakes") - F.col("alike")), F.lit(1.0))
+def _records(candidates: DataFrame, home_country: str | None) -> DataFrame:
+    """The distinct records, with a ``record`` key that sorts by id, and how widely each detail is used."""
+    details = candidates.where("candidate_id IS NOT NULL").select(
+        "candidate_id",
+        canonical_name(F.col("candidate_name")).alias("name"),
+        canonical_email(F.col("email")).alias("email"),
+        canonical_phone(F.col("phone"), home_country).alias("phone"),
+    )
+    records = distinct = write_through(details.distinct())
+    spreads = {"email": F.col("name"), "phone": F.col("name"), "name": F.struct(*CONTACTS)}
+    for detail, user in spreads.items():
+        users = distinct.groupBy(detail).agg(F.count_distinct(user).alias(f"{detail}_users"))
+        records = lookup(records, users, [detail])
+    return write_through(records.withColumn("record", F.struct("candidate_id", F.xxhash64(*DETAILS).alias("details"))))
+
+
+def _pairs(records: DataFrame, contact: str, detail: str | None = None) -> DataFrame:
+    """Each ``record`` with the first that equals it in these details, and such firsts that are within a slip."""
+    keys = [contact, detail] if detail else [contact]
+    known = records.where(none_null(*keys)).select("record", *keys)
+    firsts = write_through(known.groupBy(*keys).agg(F.min("record").alias("partner")))
+    copies = salted_lookup(known, firsts, keys, "inner").where("record <> partner").select("record", "partner")
+    if not detail:
+        return copies
+
+    spellings = _spellings(F.col(detail)) if detail == "name" else F.array(detail)
+    slips = F.explode(F.array_distinct(F.flatten(F.transform(spellings, slip_keys)))).alias("slip")
+    near = write_through(_near_contacts(firsts, contact))
+    seeking = lookup(firsts, near, [contact], "inner").select(F.col("partner").alias("record"), "near", slips)
+    sought = lookup(firsts.withColumnRenamed(contact, "near"), distinct_values(near, "near"), ["near"], "left_semi")
+    return copies.union(seeking.join(sought.select("partner", "near", slips), ["near", "slip"]).select(*copies.columns))
+
+
+def _near_contacts(firsts: DataFrame, contact: str) -> DataFrame:
+    """Each contact with the greater ones that are one slip away, and with itself if it has several holders.
+
+    The alphabet and the contact's length bound how many those can be.
+    """
+    holders = firsts.groupBy(contact).count()
+    slips = holders.select(contact, F.explode(slip_keys(F.col(contact))).alias("slip"))
+    others = slips.join(slips.withColumnRenamed(contact, "near"), "slip").where(F.col(contact) < F.col("near"))
+    return others.select(contact, "near").distinct().union(holders.where("count > 1").select(contact, contact))
+
+
+def _spellings(name: Column) -> Column:
+    """A name as it was written, and with its words sorted, in case they were given in another order."""
+    return F.array(name, F.array_join(F.sort_array(F.split(name, " ")), " "))
+
+
+def _verdict(one: Column, other: Column) -> Column:
+    """The ``score`` of two records and their findings. Names count fully for if equal, and against if half alike."""
+    longer = F.greatest(F.length(one["name"]), F.length(other["name"]))
+    distances = F.zip_with(_spellings(one["name"]), _spellings(other["name"]), lambda a, b: F.levenshtein(a, b))
+    similarity = 1 - F.array_min(distances) / longer
+    namesakes = F.greatest(one["name_users"], other["name_users"], F.lit(1))
+    rarity = F.greatest(1 - COMMON_NAME * F.log10(namesakes) / SAME_NAME, F.lit(0.5))
+    agreement = F.when(similarity < 0.5, -1.0).otherwise(4 * similarity - 3)
+    points = F.lit(PRIOR) + F.coalesce(SAME_NAME * F.least(agreement, agreement * rarity), F.lit(0.0))
+
+    matches = []
+    for contact in CONTACTS:
+        own, theirs = one[contact], other[contact]
+        is_same, is_near = own == theirs, F.arrays_overlap(slip_keys(own), slip_keys(theirs))
+        users = F.greatest(one[f"{contact}_users"], other[f"{contact}_users"], F.lit(2))
+        # Different people's numbers, in a phone or an address, are often a digit apart.
+        typo = F.when(digits_of(own) == digits_of(theirs), EMAIL_TYPO).otherwise(NUMBER_TYPO)
+        weight = F.when(is_same, SAME_CONTACT).otherwise(typo) / F.sqrt(F.log2(users))
+        points += F.when(is_near, weight).when(~is_same, OTHER_CONTACT).otherwise(0.0)
+        matches.append(F.when(is_same, "same").when(is_near, "typo").alias(f"{contact}_match"))
+    return F.struct((1 / (1 + F.exp(-points))).alias("score"), similarity.alias("name_similarity"), *matches)

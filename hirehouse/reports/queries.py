@@ -166,6 +166,11 @@ def candidate_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.likely_duplicates(read_table(spark, data_dir, "candidates"))
 
 
+def candidate_import_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hand-typed import, the registered candidate and the first import that are the same person."""
+    return duplicates.import_matches(*read_tables(spark, data_dir, "candidate_imports", "candidates"))
+
+
 def query_log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working sessions of each reporting account, which end after half an hour of quiet."""
     return usage.working_sessions(read_table(spark, data_dir, "query_log"))

@@ -130,6 +130,9 @@ class Maker(random.Random):
                 self.mostly(float(number % 12), [None, float("nan"), float("inf"), -1.0]),
             )
 
+    def candidate_imports(self) -> Iterator[tuple]:
+        return ((*row[:2], *row[8:10]) for row in self.candidates())
+
     def job_description(self) -> Iterator[tuple]:
         for number in [*range(28), 1, 1, 2, None]:
             yield (
@@ -240,6 +243,7 @@ SCHEMAS = {
     "candidates": _columns(
         f"{CANDIDATE} email phone years_experience", last_time_stage=TIME, years_experience=pa.float64()
     ),
+    "candidate_imports": _columns("candidate_id candidate_name email phone"),
     "job_description": _columns(
         f"{JOB} department_id is_remote budget skills salary description created_at",
         status=pa.int32(),

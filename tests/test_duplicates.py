@@ -1,23 +1,28 @@
-"""Fuzzy matching of candidates. All names and contact details are made up for the tests."""
+"""Fuzzy matching of candidates. All names and contact details, and their typos, are made up for the tests."""
 
 import itertools
 import random
+import string
 
-from hirehouse.reports import queries
-from hirehouse.reports.duplicates import likely_duplicates
-from tests.support import assert_rows, frame, rows_of, run_sql, sample_tables
+from hirehouse.reports.duplicates import import_matches, likely_duplicates
+from tests.support import assert_rows, frame, rows_of
 
 COLUMNS = "candidate_id long, candidate_name string, email string, phone string"
 
 
+def pairs_of(spark, people, **options):
+    return {row[:2]: row[2] for row in rows_of(likely_duplicates(frame(spark, COLUMNS, people), **options))}
+
+
 def test_what_counts_as_one_person(spark):
+    long_address = "x" * 300 + "@post.test"
     people = [
         (1, "Rệwyn Shutov", "rewyn@post.test", None),
         (2, "SHUTOV, Rewyn", " Rewyn+jobs@Post.test", "n/a"),
-        (3, "Zentov Berix", None, "+999 123 456 789"),
-        (4, "Zentov Berrix", "", "0123-456-789"),
-        (5, "Narix Dravek", "narix.dravek@post.test", None),
-        (6, "Narix Dravek", "narix.drvaek@post.test", None),
+        (3, "Talmor Quenby", None, "+999 123 456 789"),
+        (4, "Talmor Quennby", "", "0123-456-789"),
+        (5, "Zentov Berix", "zentov.berix@post.test", "+999 555 000 111"),
+        (6, "Zentov Berrix", "zentov.berrix@post.test", "+999 555 000 112"),
         (7, "Gaivek Sendro", "gaivek1@post.test", "0"),
         (8, "Gaivek Sendro", "gaivek2@post.test", "0"),
         (9, "Laizor Brulun", "family@post.test", None),
@@ -25,54 +30,71 @@ def test_what_counts_as_one_person(spark):
         (11, "nan", "lone@post.test", None),
         (12, "Horwyn Gilbex", "lone@post.test", None),
         (None, "Horwyn Gilbex", "lone@post.test", None),
+        (13, "Narix Dravek", None, "+84 912 345 678"),
+        (14, "Narix Dravec", None, "+44 7912 345 678"),
+        (15, "Ulmar Fenwick", long_address, None),
+        (16, "Ulmar Fenwik", long_address, None),
     ]
-    agency = [(100 + number, f"Client {number}", "desk@agency.test", None) for number in range(30)]
-    persistent = [(200 + number, "Dusar Vodro", "dusar@post.test", None) for number in range(30)]
-    pairs = likely_duplicates(frame(spark, COLUMNS, people * 2 + agency + persistent))
-    expected = [(1, 2, "same", None), (3, 4, None, "same"), (5, 6, "typo", None), (11, 12, "same", None)]
-    expected += [(200, other, "shared", None) for other in range(201, 230)]
-    assert_rows(pairs.drop("score", "name_similarity"), expected)
+    pairs = likely_duplicates(frame(spark, COLUMNS, people * 2), home_country="999")
+    expected = [(1, 2, "same", None), (3, 4, None, "same"), (5, 6, "typo", "typo"), (11, 12, "same", None)]
+    assert_rows(pairs.drop("score", "name_similarity"), [*expected, (15, 16, "same", None)])
+
+
+def test_a_misspelt_record_scores_the_same_however_often_the_person_was_entered(harsh):
+    people, sizes = [], {"Dusar Vodro": 20, "Melik Tarun": 21, "Oskel Brint": 2_000}
+    for name, size in sizes.items():
+        address = f"{name.split()[0]}@post.test"
+        people += [(size * 10_000 + at, name + "s" * (at == size - 1), address, None) for at in range(size)]
+    pairs = pairs_of(harsh, people)
+    assert len(pairs) == sum(sizes.values()) - len(sizes)
+    assert len({pairs[size * 10_000, size * 10_001 - 1] for size in sizes.values()}) == 1
+
+
+def test_an_agency_mailbox_is_not_paired_all_with_all_and_counts_for_little(spark):
+    draw = random.Random(1)
+    names = ["".join(draw.choices(string.ascii_lowercase, k=12)) for _ in range(1_000)]
+    people = [(at, name, "desk@agency.test", str(draw.randrange(10**11, 10**12))) for at, name in enumerate(names)]
+    people += [(1_000, names[500] + "x", *people[500][2:]), (1_001, names[600], "desk@agency.test", "999123456789")]
+    pairs = pairs_of(spark, people, min_score=0)
+    assert len(pairs) < 2 * len(people)
+    assert [pair for pair, score in pairs.items() if score >= 0.5] == [(500, 1_000)]
 
 
-def test_the_joins_find_every_pair_that_comparing_all_would(spark):
+def test_the_joins_find_every_pair_with_two_details_within_a_slip(spark):
     draw = random.Random(6)
 
-    def word(letters):
-        return "".join(draw.choices(letters, k=draw.randint(3, 4)))
+    def words(letters):
+        spellings = (word for size in (3, 4, 5) for word in itertools.product(letters, repeat=size))
+        return draw.sample(list(map("".join, spellings)), 150)
 
-    def link(one, other, same_name):
-        near = {one, *(one[:at] + one[at + 1 :] for at in range(len(one)))}
-        slip = any(other[:at] + other[at + 1 :] in near for at in range(len(other) + 1))
-        return "same" if one == other else "typo" if same_name and slip else None
+    def is_near(*texts):
+        return bool(set.intersection(*({text[:at] + text[at + 1 :] for at in range(len(text) + 1)} for text in texts)))
 
-    people = [(number, draw.choice("pqrs"), word("abc") + "@x.test", "99900" + word("123")) for number in range(120)]
-    compared = [
-        (one[0], other[0], *(link(one[field], other[field], one[1] == other[1]) for field in (2, 3)))
-        for one, other in itertools.combinations(people, 2)
-    ]
-    pairs = likely_duplicates(frame(spark, COLUMNS, people), min_score=0)
-    assert_rows(pairs.drop("score", "name_similarity"), [pair for pair in compared if any(pair[2:])])
-
-
-def test_sample_matches_agree_with_shared_contacts(spark):
-    data_dir = sample_tables("sf0.1")
-    _, shared = run_sql(
-        data_dir,
-        """
-        WITH contacts AS (
-            FROM (
-                SELECT DISTINCT
-                    candidate_id, unnest([lower(trim(email)), regexp_replace(phone, '[^0-9]', '', 'g')]) AS contact
-                FROM candidates
-            )
-            WHERE len(contact) >= 7
-            QUALIFY count(*) OVER (PARTITION BY contact) <= 20
-        )
-        SELECT DISTINCT one.candidate_id, other.candidate_id
-        FROM contacts AS one JOIN contacts AS other USING (contact)
-        WHERE one.candidate_id < other.candidate_id
-        """,
-    )
-    found = {row[:2] for row in rows_of(queries.candidate_fuzzy_match(spark, data_dir))}
-    agreed = len(found & set(shared))
-    assert agreed >= 0.95 * len(shared) and agreed >= 0.95 * len(found)
+    details = zip(words("pqr"), words("abc"), words("123"), strict=True)
+    people = [(at, name, f"{email}@x.test", f"99900{phone}") for at, (name, email, phone) in enumerate(details)]
+    compared = itertools.combinations(people, 2)
+    expected = {(one[0], other[0]) for one, other in compared if sum(map(is_near, one[1:], other[1:])) >= 2}
+    assert pairs_of(spark, people, min_score=0).keys() == expected
+
+
+def test_planted_imports_are_matched_with_high_precision_and_recall(spark):
+    draw = random.Random(2)
+    stems = ["".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(80)]
+
+    def person(surname=None):
+        name = f"{draw.choice(stems[:40])} {surname or draw.choice(stems[40:])}"
+        return name, f"{name.replace(' ', '.')}{draw.randrange(10**5)}@post.test", f"+999{draw.randrange(10**5):09}"
+
+    def mistyped(text):
+        at, other = draw.randrange(1, len(text) - 1), draw.choice(text[1:].replace("@", ""))
+        slips = [other + text[at + 1], text[at + 1], text[at] + text[at : at + 2], text[at + 1] + text[at]]
+        return text[:at] + draw.choice(slips) + text[at + 2 :] if draw.random() < 0.45 else text
+
+    known = [person() for _ in range(2_000)]
+    truth = [draw.randrange(len(known)) for _ in range(500)]
+    imports = [tuple(map(mistyped, known[at])) for at in truth] + [person() for _ in range(400)]
+    imports += [(*person(name.split()[1])[:2], phone) for name, _, phone in draw.sample(known, 100)]
+    tables = (frame(spark, COLUMNS, [(at, *row) for at, row in enumerate(rows)]) for rows in (imports, known))
+    found = {row[:2] for row in rows_of(import_matches(*tables).where("candidate_id IS NOT NULL"))}
+    right = len(found & set(enumerate(truth)))
+    assert right >= 0.98 * len(found) and right >= 0.95 * len(truth)
