@@ -3,14 +3,15 @@
 Listing every node with all its ancestors would be quadratic for a long chain. Nearly all nodes have
 one parent, though, so the hierarchy falls into plain trees, each hanging from an *anchor*: a node with
 no parent or several, or one chosen to break a loop. Within the trees, pointer doubling finds depths
-and sizes with one row per node. Only the anchors are listed with their ancestors.
+and sizes with one row per node. Between the trees, reachability is kept as bits.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirehouse.operators.frames import lookup, union_all
-from hirehouse.operators.graphs import ancestors
+from hirehouse.operators.ranking import running_total
+from hirehouse.operators.reach import as_member, descendant_sets, nearest_tops
 from hirehouse.session import write_through
 
 
@@ -23,34 +24,26 @@ def hierarchy_summary(rows: DataFrame) -> DataFrame:
     nodes = rows.select("node").distinct()
     links = write_through(lookup(rows.where("node <> parent").distinct(), nodes.toDF("parent"), ["parent"], "inner"))
     placed, jumps = _find_anchors(nodes, links)
-    anchors = placed.where("steps = 0").select("node", "is_top")
+    anchors = placed.where("steps = 0").select("anchor", "is_top")
+    anchors = write_through(running_total(anchors, [], ["anchor"], F.lit(1), "tree"))
+    placed = write_through(lookup(placed, anchors.drop("is_top"), ["anchor"]))
 
-    # An exit leads from an anchor to its parent in another tree, or through a loop into its own.
-    exits = lookup(links, anchors, ["node"], "left_semi").toDF("origin", "node")
-    exits = lookup(exits, placed, ["node"], "inner")
-    reach = union_all(
-        [
-            ancestors(exits.selectExpr("origin AS node", "anchor AS parent", "steps + 1 AS distance")),
-            anchors.selectExpr("node", "node AS ancestor", "0 AS distance"),
-        ]
-    )
-    nearest_tops = (
-        lookup(reach, anchors.where("is_top").selectExpr("node AS ancestor"), ["ancestor"], "left_semi")
-        .groupBy(F.col("node").alias("anchor"))
-        .agg(F.min(F.struct("distance", "ancestor")).alias("nearest"))
-    )
+    # An exit leads from the tree ``origin`` to its anchor's parent in another tree, or through a loop into its own.
+    exits = lookup(links.select(F.col("node").alias("anchor"), "parent"), anchors, ["anchor"], "inner")
+    exits = write_through(lookup(exits.selectExpr("tree AS origin", "parent AS node"), placed, ["node"], "inner"))
+    tree_links = exits.selectExpr("origin AS node", "tree AS parent", "steps + 1L AS distance")
+    below = descendant_sets(anchors.selectExpr("tree AS node"), tree_links)
+    promise = below.groupBy(F.col("node").alias("parent")).agg(F.sum(F.bit_count("bits")).alias("promise"))
+    tops = anchors.where("is_top")
+    nearest = nearest_tops(tops.selectExpr("tree AS node"), lookup(tree_links, promise, ["parent"]))
+    names = tops.selectExpr("tree AS top_tree", "anchor AS top")
+    nearest = lookup(nearest.toDF("tree", "top_tree", "distance"), names, ["top_tree"])
     children = links.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("children"))
     return (
-        lookup(placed, nearest_tops, ["anchor"])
+        lookup(placed, nearest, ["tree"])
         .join(children, "node", "left")
-        .join(_count_descendants(placed, jumps, exits, reach), "node")
-        .selectExpr(
-            "node",
-            "steps + nearest.distance AS depth",
-            "nearest.ancestor AS top",
-            "coalesce(children, 0) AS children",
-            "descendants",
-        )
+        .join(_count_descendants(placed, jumps, exits, below), "node")
+        .selectExpr("node", "int(steps + distance) AS depth", "top", "coalesce(children, 0) AS children", "descendants")
     )
 
 
@@ -84,31 +77,37 @@ def _find_anchors(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, list[D
         state = doubled.drop("moved")
 
 
-def _count_descendants(placed: DataFrame, jumps: list[DataFrame], exits: DataFrame, reach: DataFrame) -> DataFrame:
+def _count_descendants(placed: DataFrame, jumps: list[DataFrame], exits: DataFrame, below: DataFrame) -> DataFrame:
     """A node has its own subtree below it, and the whole tree of each anchor that reaches into that.
 
     Each node and each exit is a token that is copied up to its anchor, once for every distance, by
     taking or skipping each jump. Tokens that meet are added up at once.
     """
-    tokens = union_all([placed, exits]).select("origin", "node", "anchor", "steps", F.lit(1).alias("size"))
+    tokens = union_all([placed, exits]).select("origin", "node", "tree", "steps", F.lit(1).alias("size"))
     for level, jump in enumerate(jumps):
         both = f"inline(array(struct(node, steps), struct(up AS node, steps - {2**level} AS steps)))"
         tokens = (
             lookup(tokens, jump, ["node"])
-            .selectExpr("origin", both, "anchor", "size")
+            .selectExpr("origin", both, "tree", "size")
             .where("steps >= 0")
-            .groupBy("origin", "node", "anchor", "steps")
+            .groupBy("origin", "node", "tree", "steps")
             .agg(F.sum("size").alias("size"))
         )
     tokens = write_through(tokens)
-    subtrees = tokens.where("origin IS NULL").select("node", "size")
+    subtrees = tokens.where("origin IS NULL")
+    trees = subtrees.where("steps = 0").select(*as_member("tree"), "size")
+    tree_sizes = trees.groupBy("block").agg(F.collect_list(F.struct("bits", "size")).alias("trees"))
     reaching = (
-        reach.selectExpr("node AS tree", "ancestor AS origin")
-        .join(tokens, "origin")
-        .select("tree", "node", "anchor")
-        .distinct()
+        tokens.join(below.withColumnRenamed("node", "origin"), "origin")
+        .groupBy("node", "tree", "block")
+        .agg(F.bit_or("bits").alias("bits"))
+    )
+    reaching = lookup(reaching, tree_sizes, ["block"]).selectExpr(
+        "node",
+        "block = tree DIV 64 AND getbit(bits, int(tree % 64)) = 1 AS has_own_tree",
+        "aggregate(trees, 0L, (total, each) -> IF(each.bits & bits = 0, total, total + each.size)) AS tree_size",
     )
-    parts = union_all([lookup(reaching, subtrees.toDF("tree", "tree_size"), ["tree"]), subtrees])
+    parts = union_all([reaching, subtrees.select("node", "size")])
     # If the node's own tree reaches it through a loop, its subtree is counted with that tree already.
-    own = F.when(F.bool_or(F.col("tree") == F.col("anchor")), 0).otherwise(F.sum("size"))
+    own = F.when(F.bool_or("has_own_tree"), 0).otherwise(F.sum("size"))
     return parts.groupBy("node").agg((own + F.coalesce(F.sum("tree_size"), F.lit(0)) - 1).alias("descendants"))

@@ -1,20 +1,24 @@
 """Exact nearest neighbours of sets by their number of common members.
 
 Counting common members means pairing the sets of each member, which is only affordable for members
-of few sets. A member of very many, a *hub*, is never paired. Instead each set carries the list of its
-hubs, and sets with the same list are treated as one class.
+of few sets. A member of very many, a *hub*, is never paired. Instead each set carries its hubs as
+a bit mask, and sets with the same mask are one class. A class is compared with a whole block of sets at a
+time, in tiles that spread over all tasks, and only its best few of each block are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirehouse.operators.frames import distinct_values, lookup, union_all
-from hirehouse.operators.ranking import top_per_group
-from hirehouse.session import checkpoint
+from hirehouse.operators.hot_keys import salted_lookup
+from hirehouse.operators.ranking import running_total, top_per_group
+from hirehouse.session import checkpoint, shuffle_partitions
 
 HUB_SETS = 200
 
-# Bounds the lists of hubs. Less busy members beyond it are paired like any other, so results stay exact.
+BLOCK_SETS = 512
+
+# Bounds the masks. Less busy members beyond it are paired like any other, so results stay exact.
 MAX_HUBS = 10_000
 
 
@@ -26,13 +30,14 @@ def top_overlaps(memberships: DataFrame, count: int, min_shared: int, hub_sets:
     """
     edges = checkpoint(distinct_values(memberships, *memberships.columns).toDF("item", "member"))
     busiest = edges.groupBy("member").count().where(F.col("count") > hub_sets)
-    hubs = checkpoint(busiest.orderBy(F.desc("count"), "member").limit(MAX_HUBS).select("member"))
-    if hubs.isEmpty():
+    hubs = busiest.orderBy(F.desc("count"), "member").limit(MAX_HUBS).agg(F.collect_list("member").alias("all"))
+    hubs = checkpoint(hubs.select(F.posexplode("all").alias("hub", "member")))
+    if not (hub_count := hubs.count()):
         pairs = _shared_members(edges)
     else:
         hubs = F.broadcast(hubs)
         paired = _shared_members(edges.join(hubs, "member", "left_anti"))
-        pairs = _add_hubs(paired, edges.join(hubs, "member", "left_semi"), count, min_shared)
+        pairs = _add_hubs(paired, edges.join(hubs, "member"), hub_count, count, min_shared)
 
     best = top_per_group(pairs.where(F.col("shared") >= min_shared), ["item"], _best_first(), count)
     sizes = edges.groupBy("item").count()
@@ -51,32 +56,69 @@ def _shared_members(edges: DataFrame) -> DataFrame:
     return counted.selectExpr("inline(array(struct(item, other), struct(other AS item, item AS other)))", "shared")
 
 
-def _add_hubs(paired: DataFrame, hub_edges: DataFrame, count: int, min_shared: int) -> DataFrame:
+def _add_hubs(paired: DataFrame, hub_edges: DataFrame, hubs: int, count: int, min_shared: int) -> DataFrame:
     """Add the common hubs to ``paired``, and the pairs that could win on common hubs alone."""
-    hub_lists = checkpoint(hub_edges.groupBy("item").agg(F.sort_array(F.collect_list("member")).alias("hubs")))
-    by_hubs = _best_by_hubs(hub_lists.where(F.size("hubs") >= min_shared), count + 1)
+    words = (f"bit_or(IF(hub DIV 64 = {word}, shiftleft(1L, hub % 64), 0L))" for word in range(hubs // 64 + 1))
+    hub_masks = checkpoint(hub_edges.groupBy("item").agg(F.array(*map(F.expr, words)).alias("hubs")))
+    with_enough = hub_masks.where(_common_bits("hubs", "hubs") >= min_shared)
+    by_hubs = _best_by_hubs(with_enough, hub_edges, count + 1, min_shared)
     pairs = (
         union_all([paired, by_hubs.where("item <> other").withColumn("shared", F.lit(0))])
         .groupBy("item", "other")
         .agg(F.max("shared").alias("shared"))
     )
-    pairs = lookup(lookup(pairs, hub_lists, ["item"]), hub_lists.toDF("other", "other_hubs"), ["other"])
-    common = F.coalesce(F.array_size(F.array_intersect("hubs", "other_hubs")), F.lit(0))
+    pairs = lookup(lookup(pairs, hub_masks, ["item"]), hub_masks.toDF("other", "other_hubs"), ["other"])
+    common = F.coalesce(_common_bits("hubs", "other_hubs"), F.lit(0))
     return pairs.select("item", "other", (F.col("shared") + common).alias("shared"))
 
 
-def _best_by_hubs(hub_lists: DataFrame, count: int) -> DataFrame:
+def _common_bits(one: str, other: str) -> Column:
+    counts = F.zip_with(one, other, lambda own, theirs: F.bit_count(own.bitwiseAND(theirs)))
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+
+
+def _best_by_hubs(hub_masks: DataFrame, hub_edges: DataFrame, count: int, min_shared: int) -> DataFrame:
     """Each set's ``count`` best matches, itself included, if only hubs counted.
 
     Sets of one class tie against any set, so only the ``count`` smallest of a class can be among them.
     """
-    leaders = top_per_group(hub_lists, ["hubs"], [F.asc("item")], count)
-    classes = leaders.where("place = 1").selectExpr("item AS class", "hubs")
+    leaders = top_per_group(hub_masks, ["hubs"], [F.asc("item")], count)
+    leaders = running_total(leaders, [], ["hubs", "item"], F.lit(1), "number")
+    leaders = checkpoint(leaders.withColumn("block", F.expr(f"number DIV {BLOCK_SETS}")))
+    classes = leaders.where("place = 1").selectExpr("item AS class", "hubs", "block AS tile")
+    blocks = (
+        leaders.groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "hubs"))).alias("sets"))
+        .selectExpr(
+            "block",
+            "sets.item AS items",
+            "transform(sets[0].hubs, (_, word) -> transform(sets, each -> each.hubs[word])) AS words",
+        )
+    )
+    block_hubs = hub_edges.join(leaders, "item").select("hub", "block").distinct()
+    visits = (
+        salted_lookup(hub_edges.join(classes.selectExpr("class AS item"), "item"), block_hubs, ["hub"], "inner")
+        .groupBy(F.col("item").alias("class"), "block")
+        .count()
+        .where(F.col("count") >= min_shared)
+        .join(classes, "class")
+    )
+    visits = checkpoint(visits)
+    tiles = blocks.join(visits.select("block", "tile").distinct(), "block")
+
+    # A set's score is its position in the block, less the size of a block for each common hub.
+    scores = f"""aggregate(
+        filter(sequence(0, size(hubs) - 1), word -> hubs[word] <> 0),
+        sequence(0, size(items) - 1),
+        (so_far, word) -> zip_with(
+            so_far, words[word], (score, bits) -> score - {BLOCK_SETS} * bit_count(bits & hubs[word])
+        )
+    )"""
     matches = (
-        classes.selectExpr("class", "explode(hubs) AS member")
-        .join(leaders.selectExpr("item AS other", "explode(hubs) AS member"), "member")
-        .groupBy("class", "other")
-        .agg(F.count("*").alias("shared"))
+        visits.repartition(shuffle_partitions(visits.sparkSession), "block", "tile")
+        .join(tiles, ["block", "tile"])
+        .selectExpr("class", "items", f"explode(slice(sort_array({scores}), 1, {count})) AS score")
+        .selectExpr("class", f"items[pmod(score, {BLOCK_SETS})] AS other", f"-floor(score / {BLOCK_SETS}) AS shared")
     )
     best = top_per_group(matches, ["class"], _best_first(), count).select("class", "other")
-    return lookup(lookup(hub_lists, classes, ["hubs"], "inner"), best, ["class"], "inner").select("item", "other")
+    return lookup(lookup(hub_masks, classes, ["hubs"], "inner"), best, ["class"], "inner").select("item", "other")

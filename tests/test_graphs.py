@@ -5,10 +5,11 @@ from collections import defaultdict
 
 import pytest
 
-from hirehouse.operators import overlap
+from hirehouse.operators import overlap, reach
 from hirehouse.operators.graphs import connected_components
 from hirehouse.operators.hierarchy import hierarchy_summary
 from hirehouse.operators.walks import goal_chances
+from hirehouse.session import write_through
 from tests.support import assert_rows, frame
 
 
@@ -62,7 +63,16 @@ def test_hierarchy_of_a_long_chain_and_a_long_loop(spark):
     assert_rows(hierarchy_summary(frame(spark, "node long, parent long", chain + loop)), expected)
 
 
-@pytest.mark.parametrize("hub_sets, max_hubs", [(1_000, 100), (8, 100), (2, 5)])
+def test_a_chain_of_people_with_two_managers_stores_no_row_per_pair(spark, monkeypatch):
+    size, stored = 300, []
+    monkeypatch.setattr(reach, "write_through", lambda df: stored.append(write_through(df)) or stored[-1])
+    rows = [(node, node - step) for node in range(size) for step in (1, 2)]
+    expected = [(node, (node + 1) // 2, 0, min(size - 1 - node, 2), size - 1 - node) for node in range(size)]
+    assert_rows(hierarchy_summary(frame(spark, "node long, parent long", rows)), expected)
+    assert max(table.count() for table in stored) < 4 * size
+
+
+@pytest.mark.parametrize("hub_sets, max_hubs", [(1_000, 100), (8, 100), (2, 5), (0, 100)])
 def test_top_overlaps_are_exact_whoever_counts_as_a_hub(spark, monkeypatch, hub_sets, max_hubs):
     draw = random.Random(5)
     sizes = [60, 55, 30, 30, 12, *(draw.randint(1, 4) for _ in range(70))]
@@ -78,6 +88,7 @@ def test_top_overlaps_are_exact_whoever_counts_as_a_hub(spark, monkeypatch, hub_
                 expected.append((item, place, other, -lack, -lack / len(own | sets[other])))
 
     monkeypatch.setattr(overlap, "MAX_HUBS", max_hubs)
+    monkeypatch.setattr(overlap, "BLOCK_SETS", 16)
     memberships = frame(spark, "item long, member long", [*rows, *rows[:20], (None, 1), (1, None), (2, None)])
     assert_rows(overlap.top_overlaps(memberships, 5, 2, hub_sets), expected)
 
