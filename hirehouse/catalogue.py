@@ -38,7 +38,7 @@ def sql_statement(query: Query) -> str | None:
     """DuckDB SQL over the same tables that gives the rows of ``query``, if SQL can state them.
 
     It lies in the ``sql`` folder beside the query's module. A line ``-- uses: a, b`` in it stands for
-    the statements of those names, from the same folder or else this package's own ``sql`` folder.
+    the statements of those names, from the same folder or else from any ``sql`` folder of this package.
     """
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return _with_definitions(path) if path.exists() else None
@@ -46,7 +46,8 @@ def sql_statement(query: Query) -> str | None:
 
 def shared_sql(name: str) -> str:
     """One of the statements that several queries' SQL builds on, such as ``entries`` or ``moves``."""
-    return _with_definitions(SHARED_SQL / f"{name}.sql")
+    found = [*SHARED_SQL.glob(f"{name}.sql"), *SHARED_SQL.parent.glob(f"*/sql/{name}.sql")]
+    return _with_definitions(found[0])
 
 
 def _with_definitions(path: Path) -> str:

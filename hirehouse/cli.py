@@ -17,7 +17,7 @@ from hirehouse.conventions import SOURCE_SCHEMA
 from hirehouse.errors import WarehouseError
 from hirehouse.functions.times import as_utc
 from hirehouse.history import candidates
-from hirehouse.history.erasure import purge_erased
+from hirehouse.history.erasure import erase_everywhere
 from hirehouse.plans import receipts
 from hirehouse.plans.hourly import run_hourly_append
 from hirehouse.plans.refresh import restore_warehouse, run_full_refresh
@@ -62,7 +62,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage the source, load the operational store and rebuild the warehouse."""
     storage = _storage(spark, args)
     with _source(spark, args) as source:
-        run_full_refresh(source, storage, args.run_time, args.strict)
+        run_full_refresh(source, storage, args.run_time, args.strict, args.declare_empty)
     _show(receipts.batch_counts(storage.warehouse))
 
 
@@ -73,7 +73,7 @@ def append(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def restore(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the warehouse tables with their newest exports."""
+    """Replace the warehouse tables with the exports of the newest complete run."""
     storage = _storage(spark, args)
     restore_warehouse(storage.exports, storage.warehouse)
 
@@ -81,19 +81,25 @@ def restore(spark: SparkSession, args: argparse.Namespace) -> None:
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new days of the store into the current and the versioned candidates."""
     storage = _storage(spark, args)
-    copies, folder = storage.store.read("candidates"), f"{storage.root}/tables/history"
-    candidates.catch_up(candidates.current_table(spark, f"{folder}/current"), copies, candidates.update_current)
-    candidates.catch_up(candidates.history_table(spark, f"{folder}/versions"), copies, candidates.update_history)
+    copies = storage.store.read("candidates")
+    for table, update in candidates.kept_tables(storage).values():
+        candidates.catch_up(table, copies, update)
 
 
 def purge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Delete candidates that the source no longer has from every day of the store."""
+    """Delete candidates that the source no longer has from every day, batch and version of every layer."""
     with _source(spark, args) as source:
         remaining = source.read("candidates")
         if remaining.isEmpty():
             raise WarehouseError("The source has no candidates at all, which is more likely a fault than an erasure")
-        erased = purge_erased(_storage(spark, args).store, "candidates", remaining, "candidate_id")
-    print(f"Purged {erased.select('candidate_id').distinct().count()} candidates")
+        _show(erase_everywhere(_storage(spark, args), remaining))
+    print("The erasure is complete once the paths that the superseded command lists are deleted.")
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what replaced and failed writes have left, for deletion while no job is running."""
+    for path in _storage(spark, args).superseded():
+        print(path)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,12 +163,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     own = command(refresh, _add_storage, _add_source, _add_run_time)
     own.add_argument("--strict", action="store_true", help="fail on unreadable time text")
+    own.add_argument("--declare-empty", action="store_true", help="let hourly runs accept tables that never had a row")
 
     own = command(append, _add_storage, _add_run_time)
     own.add_argument("--batch-id", help="a batch that is run again is replaced; default: the hour of the run")
 
     command(restore, _add_storage)
     command(history, _add_storage)
+    command(superseded, _add_storage)
     command(purge, _add_storage, _add_source)
 
     own = command(stream)

@@ -1,7 +1,7 @@
 """Helpers for referring to columns and combining conditions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -26,3 +26,13 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def none_null(*columns: str) -> Column:
     """Whether all the columns have a value. Unlike ``dropna``, this reaches a Parquet scan as a filter."""
     return all_of(map(F.isnotnull, columns))
+
+
+def count_leading(items: Column, count: int, condition: Callable[[Column], Column]) -> Column:
+    """How many of an array's ``count`` items meet a condition that holds for the first ones only, by binary search."""
+    strides = F.lit([2**power for power in reversed(range(count.bit_length()))]).cast("array<int>")
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda found, stride: F.when(condition(F.get(items, found + stride - 1)), found + stride).otherwise(found),
+    )

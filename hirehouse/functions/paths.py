@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 ENDING = ".avro"
 DATED_ENDING = "_YYYYMMDD.avro"
 
-# A snapshot that is many files lies in the folder {table}/load_date={YYYY-MM-DD}.
-DATED_FOLDER = r"([^/]+)/load_date=(\d{4}-\d\d-\d\d)/[^/]*\z"
+# A snapshot that is many files lies in the folder {table}/load_date={YYYY-MM-DD}. Where a day is written
+# again, a folder rerun={n} comes between the two.
+RERUN = "rerun"
+DATED_FOLDER = r"([^/]+)/(?:rerun=\d+/)?load_date=(\d{4}-\d\d-\d\d)/[^/]*\z"
 
 
 def _without_last(text: Column, characters: Column | int) -> Column:
@@ -38,3 +40,8 @@ def snapshot_parts(path: Column) -> Column:
     day = F.regexp_extract(path, DATED_FOLDER, 2).try_cast("date")
     from_folder = F.struct(F.regexp_extract(path, DATED_FOLDER, 1).alias("table_name"), day.alias("load_date"))
     return F.when(day.isNotNull(), from_folder).otherwise(dated_file_parts(path))
+
+
+def folder_date(path: Column) -> Column:
+    """The date of the dated folder that a file lies in. It needs no pattern, so it is cheap enough for every row."""
+    return F.left(F.substring_index(path, "/load_date=", -1), F.lit(len("YYYY-MM-DD"))).try_cast("date")

@@ -102,6 +102,16 @@ def encode_for_export(df: DataFrame) -> DataFrame:
     return df.select(*(encode(field).alias(field.name) for field in df.schema))
 
 
+def without_nan(value: Column) -> Column:
+    """A number, or null in place of NaN."""
+    return F.when(~F.isnan(value), value)
+
+
+def is_whole(value: Column) -> Column:
+    """Whether a double is an integer that a ``bigint`` holds; null for null."""
+    return (value == F.rint(value)) & (value >= -(2.0**63)) & (value < 2.0**63)
+
+
 def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
     """Give a value the ``target`` type, undoing either encoding where it was applied."""
     if source == target:
@@ -116,5 +126,7 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
         return F.unbase64(value)
     if isinstance(source, T.DoubleType) and isinstance(target, T.IntegralType):
         # Exporters whose integers cannot be null write them as doubles, with NaN for a missing one.
-        return F.when(~F.isnan(value), value).cast(target)
+        return without_nan(value).cast(target)
+    if isinstance(source, T.DoubleType) and isinstance(target, T.StringType):
+        return F.when(is_whole(value), value.try_cast("long").cast(target)).otherwise(without_nan(value).cast(target))
     return value.cast(target)

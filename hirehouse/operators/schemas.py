@@ -1,6 +1,6 @@
 """Fitting the columns of a frame to those of a table."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from hirehouse.errors import SchemaMismatchError
 from hirehouse.functions.columns import named
-from hirehouse.operators.encoding import convert
+from hirehouse.operators.encoding import convert, is_whole, without_nan
+from hirehouse.operators.frames import union_all
 
 
 def _fill(target: T.StructField, source: T.StructField | None) -> Column:
@@ -52,3 +53,29 @@ def merge_schemas(schemas: Iterable[T.StructType]) -> T.StructType:
             known = merged.get(field.name.lower(), field)
             merged[field.name.lower()] = T.StructField(known.name, _wider_type(known.dataType, field.dataType))
     return T.StructType(list(merged.values()))
+
+
+def union_settled(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of copies of one table whose columns and types have drifted, matched by name.
+
+    Some exporters write integers as doubles once one is missing, and NaN for that. So NaN becomes null,
+    and a column that mixes integers and doubles is ``bigint`` if all its values are whole. Otherwise types
+    are those of :func:`merge_schemas`. They do not depend on the order of the frames.
+    """
+    frames = [df.withColumns({name: without_nan(named(name)) for name in _names(df, T.DoubleType)}) for df in frames]
+    merged = merge_schemas(df.schema for df in frames)
+    integers = {name.lower() for df in frames for name in _names(df, T.IntegralType)}
+    rows = union_all(match_by_name(df, merged) for df in frames)
+    mixed = {name.lower() for name in _names(rows, T.DoubleType)} & integers
+    if not mixed:
+        return rows
+    for df in frames:
+        if doubles := [name for name in _names(df, T.DoubleType) if name.lower() in mixed]:
+            broken = df.agg(*(F.bool_or(~is_whole(named(name))) for name in doubles)).first()
+            mixed -= {name.lower() for name, is_broken in zip(doubles, broken, strict=True) if is_broken}
+    settled = [T.StructField(field.name, T.LongType()) if field.name.lower() in mixed else field for field in merged]
+    return union_all(match_by_name(df, T.StructType(settled)) for df in frames)
+
+
+def _names(df: DataFrame, kind: type[T.DataType]) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, kind)]

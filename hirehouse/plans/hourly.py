@@ -15,7 +15,7 @@ from hirehouse.errors import MissingTableError
 from hirehouse.functions.columns import named
 from hirehouse.functions.times import as_utc
 from hirehouse.operators.schemas import match_by_name
-from hirehouse.plans.models import BATCH_ID, REFRESH_BATCH, Model, hourly_models, read_model, source_tables
+from hirehouse.plans.models import REFRESH_BATCH, Model, batch_column, hourly_models, read_model, source_tables
 from hirehouse.plans.store import TEMP_PREFIX, stage_day
 from hirehouse.session import run_concurrently
 from hirehouse.sources.base import Source
@@ -28,7 +28,8 @@ def create_empty_tables(source: Source, warehouse: Database, models: Mapping[str
     def create(table: str) -> None:
         if not warehouse.has(table):
             rows = models[table].build(*(source.read(name).limit(0) for name in models[table].sources))
-            warehouse.define(table, rows.withColumn(BATCH_ID, F.lit(REFRESH_BATCH)).schema, BATCH_ID)
+            column = batch_column(rows.columns)
+            warehouse.define(table, rows.withColumn(column, F.lit(REFRESH_BATCH)).schema, column)
 
     run_concurrently(warehouse.spark, create, models)
 
@@ -53,7 +54,7 @@ def append_models(
         return _fitted(rows, read_model(warehouse, table).schema) if warehouse.has(table) else rows
 
     def append(table: str) -> None:
-        warehouse.replace_partition(table, built[table], BATCH_ID, batch_id)
+        warehouse.replace_partition(table, built[table], batch_column(built[table].columns), batch_id)
 
     built = run_concurrently(warehouse.spark, build, models)
     run_concurrently(warehouse.spark, append, built)

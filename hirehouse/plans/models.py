@@ -1,6 +1,6 @@
 """Which warehouse table is built from which source tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -51,6 +51,15 @@ def source_tables(models: dict[str, Model]) -> list[str]:
     return sorted({table for model in models.values() for table in model.sources})
 
 
+def batch_column(columns: Iterable[str]) -> str:
+    """The name of the bookkeeping column beside these: ``batch_id``, led by underscores if the source has that."""
+    taken, name = {column.lower() for column in columns}, BATCH_ID
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def read_model(warehouse: Database, table: str) -> DataFrame:
     """The rows of all batches of a warehouse table, without the bookkeeping column."""
-    return warehouse.read(table).drop(BATCH_ID)
+    rows, column = warehouse.read(table), warehouse.partition_column(table)
+    return rows.drop(column) if column else rows

@@ -7,21 +7,22 @@ from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
+from hirehouse.conventions import DEFAULT_RUN_TIME
+from hirehouse.errors import MissingTableError
 from hirehouse.functions.times import as_utc
 from hirehouse.operators.encoding import clean_text, encode_for_export, with_times
 from hirehouse.operators.schemas import match_by_name
 from hirehouse.plans.dimensions import TIME_COLUMNS
 from hirehouse.plans.export import export_schema
-from hirehouse.plans.models import BATCH_ID, REFRESH_BATCH, Model, refresh_models, source_tables
+from hirehouse.plans.models import REFRESH_BATCH, Model, batch_column, refresh_models, source_tables
 from hirehouse.plans.storage import Storage
 from hirehouse.plans.store import declare_empty_tables, load_store
 from hirehouse.plans.time_text import check_times
 from hirehouse.session import run_concurrently
-from hirehouse.sources.base import Source
+from hirehouse.sources.base import Source, landed
 from hirehouse.sources.catalog import Database
-from hirehouse.sources.names import with_plain_columns
+from hirehouse.sources.jdbc import JdbcSchema
 from hirehouse.sources.snapshots import SnapshotFolder
 
 # The columns of each export that hold microseconds since 1970.
@@ -44,7 +45,7 @@ def build_models(source: Source, models: Mapping[str, Model], strict: bool = Fal
     def read_checked(table: str) -> DataFrame:
         rows = source.read(table)
         check_times(rows, table, TIME_COLUMNS.get(table, ()), strict)
-        return with_plain_columns(rows)
+        return rows
 
     inputs = run_concurrently(source.spark, read_checked, source_tables(models))
 
@@ -56,7 +57,7 @@ def build_models(source: Source, models: Mapping[str, Model], strict: bool = Fal
 
 def replace_model(warehouse: Database, table: str, df: DataFrame) -> None:
     """Make ``df`` the only batch of a warehouse table."""
-    warehouse.replace_by_partition(table, df, BATCH_ID, REFRESH_BATCH)
+    warehouse.replace_by_partition(table, df, batch_column(df.columns), REFRESH_BATCH)
 
 
 def refresh_table(source: Source, warehouse: Database, table: str, run_time: datetime, strict: bool = False) -> None:
@@ -65,25 +66,24 @@ def refresh_table(source: Source, warehouse: Database, table: str, run_time: dat
     replace_model(warehouse, table, built[table])
 
 
-def load_export(
-    exports: SnapshotFolder,
-    warehouse: Database,
-    table: str,
-    load_date: date | None = None,
-    schema: T.StructType | None = None,
-) -> None:
+def load_export(exports: SnapshotFolder, warehouse: Database, table: str, load_date: date | None = None) -> None:
     """Replace a warehouse table with the export of that day, or the newest.
 
-    Columns get their types back from ``schema``; without one, only the known time columns do.
+    Columns get back the types that the export recorded. If another tool wrote it, the known time columns do.
     """
-    rows = exports.read(table, load_date)
-    typed = with_times(rows, EXPORTED_TIMES.get(table, ())) if schema is None else match_by_name(rows, schema)
+    rows, schema = exports.read(table, load_date), exports.decoded_schema(table, load_date)
+    typed = match_by_name(rows, schema) if schema else with_times(rows, EXPORTED_TIMES.get(table, ()))
     replace_model(warehouse, table, typed)
 
 
-def restore_warehouse(exports: SnapshotFolder, warehouse: Database) -> None:
-    """Replace every warehouse table that has an export with the newest one."""
-    run_concurrently(warehouse.spark, lambda table: load_export(exports, warehouse, table), exports.tables())
+def restore_warehouse(exports: SnapshotFolder, warehouse: Database) -> date:
+    """Replace the seven tables with the exports of the newest day that has them all, and return that day."""
+    tables = list(refresh_models(DEFAULT_RUN_TIME))
+    complete = set.intersection(*({each.load_date for each in exports.snapshots(table)} for table in tables))
+    if not complete:
+        raise MissingTableError(f"No day has exports of all of {', '.join(tables)}")
+    run_concurrently(warehouse.spark, lambda table: load_export(exports, warehouse, table, max(complete)), tables)
+    return max(complete)
 
 
 def refresh_warehouse(source: Source, storage: Storage, run_time: datetime, strict: bool = False) -> None:
@@ -96,23 +96,35 @@ def refresh_warehouse(source: Source, storage: Storage, run_time: datetime, stri
     built = build_models(source, refresh_models(run_time), strict)
 
     def export(table: str) -> None:
-        exports.write(table, run_date, encode_for_export(built[table]))
+        exports.write(table, run_date, encode_for_export(built[table]), built[table].schema)
 
     def load(table: str) -> None:
-        load_export(exports, warehouse, table, run_date, built[table].schema)
+        load_export(exports, warehouse, table, run_date)
 
     for step in (export, load):
         run_concurrently(storage.spark, step, built)
 
 
-def refresh_store(source: Source, storage: Storage, run_date: date) -> None:
-    """Stage the source and bring the operational store up to date with all staged snapshots."""
+def refresh_store(source: Source, storage: Storage, run_date: date, declare_empty: bool = False) -> None:
+    """Stage the source and bring the operational store up to date with all staged snapshots.
+
+    A source table that has never had a row is not loaded, which fails the hourly run, unless
+    ``declare_empty`` says that this is to be expected.
+    """
     export_schema(source, storage.staging, run_date)
     load_store(storage.staging, storage.store, reload=[run_date])
-    declare_empty_tables(source, storage.store)
+    if declare_empty:
+        declare_empty_tables(source, storage.store)
 
 
-def run_full_refresh(source: Source, storage: Storage, run_time: datetime, strict: bool = False) -> None:
-    """Stage the source, load the operational store and rebuild the warehouse, all for one run time."""
-    refresh_store(source, storage, as_utc(run_time).date())
+def run_full_refresh(
+    source: Source, storage: Storage, run_time: datetime, strict: bool = False, declare_empty: bool = False
+) -> None:
+    """Stage the source, load the operational store and rebuild the warehouse, all for one run time.
+
+    A database is read only once, and before anything is written to ``storage``.
+    """
+    if isinstance(source, JdbcSchema):
+        source = landed(source)
+    refresh_store(source, storage, as_utc(run_time).date(), declare_empty)
     refresh_warehouse(source, storage, run_time, strict)

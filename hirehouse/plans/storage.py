@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hirehouse.conventions import SOURCE_SCHEMA
 from hirehouse.session import new_run_folder
 from hirehouse.sources.catalog import Database
+from hirehouse.sources.files import Folder
+from hirehouse.sources.keyed import KeyedTable
 from hirehouse.sources.names import checked_name
 from hirehouse.sources.snapshots import SnapshotFolder
 
@@ -56,5 +58,16 @@ class Storage:
         self.warehouse.replace(table, df)
         return self.warehouse.read(table)
 
+    def history_path(self, table: str) -> str:
+        """The folder of a table that merges keep current."""
+        return f"{self.root}/tables/history/{checked_name(table)}"
+
+    def superseded(self) -> list[str]:
+        """What replaced and failed writes have left in all layers. It can be deleted while no job is running."""
+        history = Folder(self.spark, f"{self.root}/tables/history")
+        merged = (KeyedTable(self.spark, history.child(name), keys=()) for name in history.names())
+        layers = (self.staging, self.exports, self.store, self.temp, self.warehouse, *merged)
+        return [path for layer in layers for path in layer.superseded()]
+
     def _database(self, layer: str) -> Database:
         return Database(self.spark, f"{self.name}_{layer}", f"{self.root}/tables/{layer}")

@@ -1,11 +1,13 @@
 """What a job needs from the place that it takes its tables from."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirehouse.session import run_concurrently
+from hirehouse.errors import MissingTableError
+from hirehouse.session import run_concurrently, write_through
 
 
 class Source(Protocol):
@@ -20,6 +22,30 @@ class Source(Protocol):
         """All rows and columns of ``table``."""
 
 
+@dataclass(frozen=True)
+class Frames:
+    """DataFrames by name, as a source."""
+
+    spark: SparkSession
+    frames: Mapping[str, DataFrame]
+
+    def tables(self) -> list[str]:
+        """The names of the frames."""
+        return list(self.frames)
+
+    def read(self, table: str) -> DataFrame:
+        """The frame of that name."""
+        if table not in self.frames:
+            raise MissingTableError(f"The source has no table {table}")
+        return self.frames[table]
+
+
+def landed(source: Source) -> Frames:
+    """Copy every table once, raw and typed, to the shared folder, where it can be read often and never changes."""
+    copies = run_concurrently(source.spark, lambda table: write_through(source.read(table)), source.tables())
+    return Frames(source.spark, copies)
+
+
 def read_all(source: Source, tables: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """The named tables of ``source``, or all of them, by name."""
     return run_concurrently(source.spark, source.read, source.tables() if tables is None else tables)

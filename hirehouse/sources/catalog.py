@@ -1,9 +1,9 @@
-"""Catalog databases of Parquet tables."""
+"""Catalog databases of Parquet tables, whose old rows stay readable until the new ones are complete."""
 
-import json
 import logging
 import threading
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
 from urllib.parse import unquote
 
@@ -15,32 +15,49 @@ from hirehouse.errors import MissingTableError, SchemaMismatchError, WarehouseEr
 from hirehouse.functions.columns import quoted
 from hirehouse.operators.schemas import match_by_name
 from hirehouse.sources.files import Folder
+from hirehouse.sources.journal import NOTES, Journal
 from hirehouse.sources.names import checked_label, checked_name
 
 logger = logging.getLogger(__name__)
 
-# A copy of the table's definition beside its data. Spark skips files that start with an underscore.
-DEFINITION_FILE = "_table.json"
-
-# Where the new rows of a rewrite wait, and the note there that says they are complete and due.
-REWRITE_FOLDER = "_rewrites"
-REWRITE_NOTE = "_due.json"
-
 Matcher = Callable[[DataFrame, T.StructType], DataFrame]
 Partition = str | date
 
+# Stands for the partition value of a table that has no partitions.
+WHOLE = ""
+
+
+@dataclass(frozen=True)
+class _Table:
+    """A table's columns, and the folder that holds the rows of each partition value."""
+
+    schema: T.StructType
+    partition_by: str | None
+    folders: Mapping[str, str] = field(default_factory=dict)
+
+    def with_folders(self, folders: Mapping[str, str]) -> "_Table":
+        """The same table with these partitions added or moved."""
+        return replace(self, folders={**self.folders, **folders})
+
+    def only_extends(self, earlier: "_Table") -> bool:
+        """Whether this has the columns and all the partitions of an earlier state."""
+        is_alike = (self.schema.toNullable(), self.partition_by) == (earlier.schema.toNullable(), earlier.partition_by)
+        return is_alike and self.folders.keys() >= earlier.folders.keys()
+
 
 class Database:
-    """A database whose tables lie in the folders ``{location}/{table}``.
+    """A database whose tables lie below the folders ``{location}/{table}``.
 
-    The first write creates it; ``location`` can be left out for one that exists. Each table keeps its
-    definition beside its data, so a session without a lasting metastore finds earlier tables again.
+    The first write creates it; ``location`` can be left out for one that exists. Each table keeps a
+    :class:`Journal` beside its data. That is what jobs read, so they need no lasting metastore; Spark's
+    catalog is kept in step for those who use SQL.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = checked_name(name)
         self._creating = threading.Lock()
+        self._changing: dict[str, threading.Lock] = {}
         known = unquote(spark.catalog.getDatabase(name).locationUri) if spark.catalog.databaseExists(name) else None
         if not (location or known):
             raise WarehouseError(f"Database {name} does not exist and no location is given for it")
@@ -54,166 +71,201 @@ class Database:
 
     def tables(self) -> list[str]:
         """The base tables as of now, without views."""
-        names = {name for name in self.folder.names() if self.folder.exists(name, DEFINITION_FILE)}
+        names = {name for name in self.folder.names() if self.folder.last_match("*.json", name, NOTES)}
         if self.spark.catalog.databaseExists(self.name):
             names |= self._listed("TABLES") - self._listed("VIEWS")
         return sorted(names)
 
     def has(self, table: str) -> bool:
         """Whether ``table`` was ever loaded. One that only storage remembers is registered again."""
-        if self.spark.catalog.tableExists(self.qualified(table)):
-            return True
-        definition = self._note(_stored_name(table), DEFINITION_FILE)
-        if definition:
-            self._register(table, T.StructType.fromJson(definition["schema"]), definition["partition_by"])
-        return bool(definition)
+        with self._lock(table):
+            if self.spark.catalog.tableExists(self.qualified(table)):
+                return True
+            if stored := self._stored(table):
+                self._register(table, stored)
+            return bool(stored)
 
     def read(self, table: str) -> DataFrame:
-        """All rows of ``table``."""
-        if not self.has(table):
-            raise MissingTableError(f"Table {self.name}.{table} was never loaded")
-        return self.spark.table(self.qualified(table))
+        """All rows of ``table`` as of now. Later writes do not change the frame."""
+        stored = self._stored(table)
+        if not stored:
+            if not self.has(table):
+                raise MissingTableError(f"Table {self.name}.{table} was never loaded")
+            return self.spark.table(self.qualified(table))
+        reader = self.spark.read.schema(stored.schema).option("basePath", self._path(table))
+        rows = reader.parquet(*(self._path(table, folder) for folder in stored.folders.values()))
+        return rows.select(*map(quoted, sorted(stored.schema.names, key=lambda name: name == stored.partition_by)))
+
+    def partition_column(self, table: str) -> str | None:
+        """The column by which ``table`` is stored, if any."""
+        stored = self._stored(table)
+        return stored.partition_by if stored else None
 
     def partitions(self, table: str) -> list[str]:
-        """The values, as text, of the partitions stored for ``table``."""
-        return [name.partition("=")[2] for name in self.folder.names(_stored_name(table)) if "=" in name]
+        """The values, as sorted text, of the partitions stored for ``table``."""
+        stored = self._stored(table)
+        return sorted(stored.folders) if stored and stored.partition_by else []
+
+    def superseded(self) -> list[str]:
+        """What replaced and failed writes have left. It can be deleted while no job is running."""
+        found = []
+        for table in (name for name in self.folder.names() if name.isidentifier()):
+            stored = self._stored(table)
+            found += self._journal(table).superseded(set(stored.folders.values()) if stored else ())
+        return found
 
     def link(self, table: str, path: str) -> None:
         """Show Parquet files that lie elsewhere as a table, without copying them."""
         self._create_database()
         files = Folder(self.spark, path)
         self.spark.catalog.createTable(self.qualified(table), path=files.path, source="parquet")
-        if files.has_match("*=*"):
+        if files.last_match("*=*"):
             self.spark.catalog.recoverPartitions(self.qualified(table))
 
+    def define_view(self, view: str, sql: str) -> None:
+        """Create or replace a view in Spark's catalog."""
+        self._create_database()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {sql}")
+
     def define(self, table: str, schema: T.StructType, partition_by: str | None = None) -> None:
         """Create ``table`` empty, or declare further columns for it, which are null in stored rows."""
-        definition = json.dumps({"schema": schema.jsonValue(), "partition_by": partition_by})
-        self.folder.write_text(definition, _stored_name(table), DEFINITION_FILE)
-        self._register(table, schema, partition_by)
+        if partition_by or self._stored(table):
+            self._commit(table, lambda stored: _Table(schema, partition_by, stored.folders if stored else {}))
+        else:
+            self.replace(table, self.spark.read.schema(schema).parquet())
 
     def replace(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
-        """Create ``table``, or replace both its rows and its schema. ``df`` must not read from it."""
-        self._unregister(table)
-        self._overwrite(table, df, partition_by, "static")
-        self.define(table, df.schema, partition_by)
-        logger.info("Replaced table %s.%s", self.name, table)
+        """Create ``table``, or replace both its rows and its schema. ``df`` may be computed from it."""
+        written = _Table(df.schema, partition_by, self._write(table, df, partition_by))
+        self._commit(table, lambda _: written)
 
     def replace_by_partition(self, table: str, df: DataFrame, column: str, value: Partition) -> None:
         """As :meth:`replace`, with all of ``df`` going to one partition, which saves sorting it."""
-        path, stamped = self._partition_path(table, column, value), df.withColumn(column, F.lit(value))
-        self._unregister(table)
-        if self.folder.exists(_stored_name(table)):
-            self._overwrite(table, stamped.limit(0), column, "static")
-        df.write.parquet(path)
-        self.define(table, stamped.schema, column)
-        logger.info("Replaced table %s.%s", self.name, table)
+        schema = df.withColumn(column, F.lit(value)).schema
+        written = _Table(schema, column, self._write_partition(table, df, column, value))
+        self._commit(table, lambda _: written)
 
     def append(self, table: str, df: DataFrame, match: Matcher = match_by_name) -> None:
-        """Add all rows of ``df``, fitted to the table's columns and types by ``match``."""
-        match(df, self.read(table).schema).write.insertInto(self.qualified(table))
+        """Add all rows of ``df`` to a table without partitions, fitted to its columns and types by ``match``."""
+        rows, stored = match(df, self.read(table).schema), self._target(table, df.schema, None)
+        rows.write.parquet(self._path(table, stored.folders[WHOLE]), "append")
+        self._commit(table, lambda current: current)
 
     def replace_partition(self, table: str, df: DataFrame, column: str, value: Partition) -> None:
-        """Make ``df`` the rows of one partition, even if it has none, and leave the others alone.
-
-        The write stays inside the partition's folder, so writes to different partitions can overlap.
-        """
-        path, name = self._partition_path(table, column, value), self.qualified(table)
-        self._fitted(table, df.withColumn(column, F.lit(value)), column).drop(column).write.parquet(path, "overwrite")
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({column} = '{value}')")
-        self.spark.catalog.refreshTable(name)
-        logger.info("Wrote %s=%s of table %s.%s", column, value, self.name, table)
+        """Make ``df`` the rows of one partition, even if it has none, and leave the others alone."""
+        stamped = df.withColumn(column, F.lit(value))
+        target = self._target(table, stamped.schema, column)
+        folders = self._write_partition(table, match_by_name(stamped, target.schema).drop(column), column, value)
+        self._commit(table, lambda stored: (stored or target).with_folders(folders))
 
     def replace_partitions(self, table: str, df: DataFrame, column: str, values: Collection[Partition]) -> None:
-        """Make ``df`` the rows of the listed partitions in one write, and leave the others alone.
+        """Make ``df`` the rows of the listed partitions, all at once, and leave the others alone.
 
-        A listed partition without rows in ``df`` ends up empty. Finding those takes a second look at
-        ``df`` when some of the partitions exist, so checkpoint a costly frame first.
+        A listed partition without rows in ``df`` ends up empty.
         """
-        stale = set(self.partitions(table)) & set(map(str, values))
-        self._overwrite(table, self._fitted(table, df, column), column, "dynamic")
-        if stale:
-            stale -= {str(row[0]) for row in df.select(column).distinct().collect()}
-        for value in stale:
-            self.replace_partition(table, df.limit(0), column, value)
-        self.spark.catalog.recoverPartitions(self.qualified(table))
-
-    def rewrite(self, table: str, df: DataFrame, column: str, values: Collection[Partition] | None = None) -> None:
-        """Replace a table, or the listed partitions, with rows that are computed from the table itself.
-
-        The new rows are stored aside before any old one goes. If the job stops after that,
-        :meth:`finish_rewrite` completes it; call that before reading the table to compute ``df``.
-        """
-        aside = (REWRITE_FOLDER, _stored_name(table))
-        df.write.parquet(self.folder.child(*aside), "overwrite")
-        note = {"column": column, "values": None if values is None else list(map(str, values))}
-        self.folder.write_text(json.dumps(note), *aside, REWRITE_NOTE)
-        self.finish_rewrite(table)
-        self.spark.range(0).write.parquet(self.folder.child(*aside), "overwrite")
-
-    def finish_rewrite(self, table: str) -> None:
-        """Complete a :meth:`rewrite` of ``table`` that stopped halfway, if there is one."""
-        aside = (REWRITE_FOLDER, _stored_name(table))
-        note = self._note(*aside, REWRITE_NOTE)
-        if not note:
-            return
-        rows = self.spark.read.parquet(self.folder.child(*aside))
-        if note["values"] is None:
-            self.replace(table, rows, note["column"])
-        else:
-            self.replace_partitions(table, rows, note["column"], note["values"])
-        self.folder.write_text("", *aside, REWRITE_NOTE)
-
-    def _note(self, *names: str) -> dict:
-        text = self.folder.read_text(*names) if self.folder.exists(*names) else ""
-        return json.loads(text) if text else {}
+        target = self._target(table, df.schema, column)
+        rows = match_by_name(df, target.schema)
+        folders = self._write(table, rows, column)
+        for value in (target.folders.keys() & set(map(str, values))) - folders.keys():
+            folders |= self._write_partition(table, rows.drop(column).limit(0), column, value)
+        self._commit(table, lambda stored: (stored or target).with_folders(folders))
+
+    def _path(self, table: str, *names: str) -> str:
+        return self.folder.child(checked_name(table).lower(), *names)
+
+    def _journal(self, table: str) -> Journal:
+        return Journal(self.spark, self._path(table))
+
+    def _own_journal(self, table: str) -> Journal:
+        """The journal to write to, provided that the name does not belong to something that Spark manages."""
+        journal, name, catalog = self._journal(table), self.qualified(table), self.spark.catalog
+        is_foreign = not journal.folder.exists(NOTES) and catalog.tableExists(name)
+        if is_foreign and catalog.getTable(name).tableType != "EXTERNAL":
+            raise WarehouseError(f"{name} is a view or a managed table and will not be replaced")
+        return journal
+
+    def _lock(self, table: str) -> threading.Lock:
+        return self._changing.setdefault(table.lower(), threading.Lock())
+
+    def _stored(self, table: str) -> _Table | None:
+        state = self._journal(table).state()
+        return _Table(**state | {"schema": T.StructType.fromJson(state["schema"])}) if state else None
+
+    def _target(self, table: str, schema: T.StructType, partition_by: str | None) -> _Table:
+        """The table, which must be stored here and partitioned that way, or a new one with ``schema``."""
+        stored = self._stored(table)
+        fits = stored.partition_by == partition_by if stored else not self.has(table)
+        if not fits:
+            raise SchemaMismatchError(f"Table {self.name}.{table} is not stored here by {partition_by or 'itself'}")
+        return stored or _Table(schema, partition_by)
+
+    def _write(self, table: str, df: DataFrame, partition_by: str | None) -> dict[str, str]:
+        journal = self._own_journal(table)
+        write = journal.new_write()
+        df.write.parquet(self._path(table, write), partitionBy=partition_by)
+        if not partition_by:
+            return {WHOLE: write}
+        parts = (name for name in journal.folder.names(write) if "=" in name)
+        return {unquote(name.partition("=")[2]): f"{write}/{name}" for name in parts}
+
+    def _write_partition(self, table: str, df: DataFrame, column: str, value: Partition) -> dict[str, str]:
+        folder = f"{self._own_journal(table).new_write()}/{checked_name(column)}={checked_label(str(value))}"
+        df.write.parquet(self._path(table, folder))
+        return {str(value): folder}
+
+    def _commit(self, table: str, change: Callable[[_Table | None], _Table]) -> None:
+        name = self.qualified(table)
+        with self._lock(table):
+            before, is_registered = self._stored(table), self.spark.catalog.tableExists(name)
+            after = change(before)
+            self._own_journal(table).commit(vars(after) | {"schema": after.schema.jsonValue()})
+            if is_registered and before and after.only_extends(before):
+                self._relocate(table, before, after)
+            else:
+                if is_registered:
+                    self.spark.sql(f"DROP TABLE {name}")
+                self._register(table, after)
+        logger.info("Wrote table %s.%s", self.name, table)
 
     def _listed(self, kind: str) -> set[str]:
         rows = self.spark.sql(f"SHOW {kind} IN {quoted(self.name)}").collect()
         return {name for _, name, is_temporary in rows if not is_temporary}
 
-    def _partition_path(self, table: str, column: str, value: Partition) -> str:
-        return self.folder.child(_stored_name(table), f"{checked_name(column)}={checked_label(str(value))}")
-
-    def _fitted(self, table: str, df: DataFrame, partition_by: str) -> DataFrame:
-        """``df`` in the columns of a table that is partitioned that way, creating it if absent."""
-        if not self.has(table):
-            self.define(table, df.schema, partition_by)
-        elif self._note(_stored_name(table), DEFINITION_FILE).get("partition_by") != partition_by:
-            raise SchemaMismatchError(f"Table {self.name}.{table} is not stored here by {partition_by}")
-        return match_by_name(df, self.read(table).schema)
-
-    def _overwrite(self, table: str, df: DataFrame, partition_by: str | None, mode: str) -> None:
-        writer = df.write.option("partitionOverwriteMode", mode)
-        writer.parquet(self.folder.child(_stored_name(table)), "overwrite", partition_by)
-
     def _create_database(self) -> None:
         with self._creating:
             if not self.spark.catalog.databaseExists(self.name):
                 location = _string_literal(self.folder.path)
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {location}")
 
-    def _unregister(self, table: str) -> None:
-        """Take a table out of the catalog, so that nobody reads it half written. Its files stay."""
-        name = self.qualified(table)
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise WarehouseError(f"{name} is a view or a managed table and will not be replaced")
-            self.spark.sql(f"DROP TABLE {name}")
-
-    def _register(self, table: str, schema: T.StructType, partition_by: str | None) -> None:
+    def _register(self, table: str, stored: _Table) -> None:
         self._create_database()
-        self._unregister(table)
-        name, columns = self.qualified(table), schema.toNullable().toDDL()
-        partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        location = _string_literal(self.folder.child(_stored_name(table)))
+        name, columns = self.qualified(table), stored.schema.toNullable().toDDL()
+        partitioning = f"PARTITIONED BY ({quoted(stored.partition_by)})" if stored.partition_by else ""
+        location = _string_literal(self._path(table) if partitioning else self._path(table, stored.folders[WHOLE]))
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+        self._add_partitions(table, stored, stored.folders)
+
+    def _relocate(self, table: str, before: _Table, after: _Table) -> None:
+        """Point the catalog's entry at the new folders, without it ever being absent."""
+        name = self.qualified(table)
+        changed = [value for value, folder in after.folders.items() if before.folders.get(value) != folder]
+        self._add_partitions(table, after, changed)
+        for value in before.folders.keys() & changed:
+            location = self._location(table, after, value)
+            self.spark.sql(f"ALTER TABLE {name} {_partition_clause(after, value)} SET {location}")
+        self.spark.catalog.refreshTable(name)
+
+    def _add_partitions(self, table: str, stored: _Table, values: Collection[str]) -> None:
+        if stored.partition_by and values:
+            located = (f"{_partition_clause(stored, value)} {self._location(table, stored, value)}" for value in values)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {' '.join(located)}")
+
+    def _location(self, table: str, stored: _Table, value: str) -> str:
+        return f"LOCATION {_string_literal(self._path(table, stored.folders[value]))}"
 
 
-def _stored_name(table: str) -> str:
-    return checked_name(table).lower()
+def _partition_clause(stored: _Table, value: str) -> str:
+    return f"PARTITION ({quoted(stored.partition_by)} = {_string_literal(value)})" if stored.partition_by else ""
 
 
 def _string_literal(text: str) -> str:

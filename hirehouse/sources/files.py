@@ -1,11 +1,12 @@
 """Access to Parquet files and folder listings on any file system that Spark can reach."""
 
+import fnmatch
 from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from hirehouse.errors import MissingTableError
+from hirehouse.errors import MissingTableError, WarehouseError
 from hirehouse.sources.base import read_all
 
 # Spark writes this file into a folder last, once every task has committed.
@@ -51,16 +52,24 @@ class Folder:
         if not self.exists(*names):
             return []
         entries = self._system.listStatus(self._new_path(self.child(*names)))
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Joined in the JVM, so that a long listing crosses to Python in one call.
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def exists(self, *names: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._new_path(self.child(*names)))
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether some name in this folder matches a glob pattern."""
-        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return len(self._system.listStatus(self._new_path(self.path), matching)) > 0
+    def last_match(self, pattern: str, *names: str) -> str | None:
+        """The greatest name in this folder, or one below it, that matches a glob pattern."""
+        return max(fnmatch.filter(self.names(*names), pattern), default=None)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give something below this folder a name that is not yet taken."""
+        source, target = (self._new_path(self.child(each)) for each in (name, new_name))
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise WarehouseError(f"Cannot create {self.child(new_name)}; is another job writing there?")
 
     def size(self) -> int:
         """The bytes in all files below this folder."""

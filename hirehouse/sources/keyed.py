@@ -1,150 +1,156 @@
-"""A Parquet table that takes upserts without being rewritten."""
+"""A Parquet table that takes upserts without being rewritten, and looks keys up without being scanned."""
 
-import re
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirehouse.errors import MissingTableError
 from hirehouse.operators.frames import fits_broadcast, lookup, union_all
 from hirehouse.operators.hot_keys import salted_lookup
 from hirehouse.session import checkpoint
-from hirehouse.sources.files import SUCCESS_MARKER, Folder
-from hirehouse.sources.names import LABEL, checked_label
-
-WRITE_FOLDER = rf"(\d{{8}})-(full|folded|changes)-({LABEL})"
+from hirehouse.sources.files import Folder
+from hirehouse.sources.journal import Journal
+from hirehouse.sources.key_ranges import files_holding, write_by_range
 
 # Once the changes have grown to this share of the full copy, a new full copy is worth its cost.
 REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
-class _Write:
-    """A ``full`` copy, one set of ``changes``, or all changes since the full copy ``folded`` into one."""
-
-    number: int
-    kind: str
-    label: str
-    path: str
+class _Version:
+    """The ``writes`` to read, a full copy first, and the ``labels`` of all batches that they hold."""
 
-    def numbered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` marked as coming from this write."""
-        return rows.withColumn("_write", F.lit(self.number))
+    schema: dict | None = None
+    writes: list[str] = field(default_factory=list)
+    labels: list[str] = field(default_factory=list)
+    origin: str | None = None
 
 
 class KeyedTable:
     """The target of a merge: a full copy of the table, followed by the changes made since.
 
-    Each write goes to a new numbered folder and counts only once it has finished, so a job may stop at
-    any point without harming the table. A write carries a label, such as a batch id, by which a rerun
-    knows that it is done. Changes replace all rows of the keys they hold; a key may have many rows,
-    and null is a key like any other. To keep reads short, ``max_changes`` sets of changes are folded
-    into one. Below ``large_bytes``, joins are left to Spark's estimates. One job writes at a time.
+    A batch counts only once its :class:`Journal` note is written, so a job may stop at any point without
+    harming the table. A batch carries a label, by which a rerun knows that it is done. Changes replace all
+    rows of the keys they hold; a key may have many rows, and null is a key like any other. To keep reads
+    short, ``max_changes`` sets of changes are folded into one, and large writes are stored by key range
+    in files of about ``file_bytes``. One job writes at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 24, large_bytes: int = 2**30
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 24, file_bytes: int = 2**24
     ):
         self.spark = spark
         self.keys = list(keys)
-        self._folder = Folder(spark, path)
+        self._journal = Journal(spark, path)
         self._max_changes = max_changes
-        self._large_bytes = large_bytes
+        self._file_bytes = file_bytes
 
     def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first. There are none until the table exists."""
-        return [write.label for write in self._writes()]
+        """The labels of all finished batches, oldest first. There are none until the table exists."""
+        return self._versions()[-1].labels
+
+    def origin(self) -> str | None:
+        """What :meth:`record_origin` said about the last batch."""
+        return self._versions()[-1].origin
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``matching``.
 
-        The full copy is only scanned, not shuffled, as long as the keys involved can be broadcast.
+        Then only files that may hold such a key are read, and they are not shuffled if the keys can be broadcast.
         """
-        in_use = _in_use(self._writes())
-        if not in_use:
-            raise MissingTableError(f"Nothing has been written to {self._folder.path}")
-        return self._newest_rows(in_use, matching)
+        current = self._versions()[-1]
+        if not current.writes:
+            raise MissingTableError(f"Nothing has been written to {self._journal.folder.path}")
+        return self._newest_rows(current.writes, T.StructType.fromJson(current.schema), matching)
 
     def overwrite(self, df: DataFrame, label: str) -> None:
         """Make ``df``, which may be computed from this table, its whole content."""
-        self._write(df, self._writes(), "full", label)
+        current = self._versions()[-1]
+        self._commit(current, _Version(df.schema.jsonValue(), [self._write(df)], [*current.labels, label]))
 
     def upsert(self, df: DataFrame, label: str) -> None:
         """Replace the rows of every key in ``df`` with its rows there, and add new keys."""
-        writes = self._writes()
-        writes.append(self._write(df, writes, "changes" if writes else "full", label))
-        full_copy, *changes = _in_use(writes)
-        if len(changes) < self._max_changes:
-            return
-        if sum(map(self._size, changes)) < REWRITE_SHARE * self._size(full_copy):
-            self._write(self._newest_rows(changes), writes, "folded", label)
-        else:
-            self._write(self._newest_rows([full_copy, *changes]), writes, "full", label)
+        current = self._versions()[-1]
+        schema = T.StructType.fromJson(current.schema) if current.writes else df.schema
+        full_copy, *changes = writes = [*current.writes, self._write(df)]
+        if len(changes) >= self._max_changes:
+            kept = 1 if sum(map(self._size, changes)) < REWRITE_SHARE * self._size(full_copy) else 0
+            writes[kept:] = [self._write(self._newest_rows(writes[kept:], schema))]
+        self._commit(current, _Version(schema.jsonValue(), writes, [*current.labels, label]))
+
+    def record_origin(self, origin: str) -> None:
+        """Note what the last batch was made from, to tell later whether that has changed."""
+        *earlier, current = self._versions()
+        self._commit(*earlier, replace(current, origin=origin))
+
+    def roll_back(self) -> None:
+        """Take back the last batch. Only one earlier version is kept, so a second call does nothing."""
+        self._commit(self._versions()[0])
+
+    def delete_keys(self, remaining: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep only the ``remaining`` rows, which must be chosen by key, in the earlier version too."""
+        versions, rewritten = self._versions(), {}
+        for write in {write for version in versions for write in version.writes}:
+            rewritten[write] = self._write(remaining(self.spark.read.parquet(self._journal.folder.child(write))))
+        self._commit(*(replace(each, writes=[rewritten[write] for write in each.writes]) for each in versions))
+
+    def stored_rows(self) -> DataFrame:
+        """Every row that is still kept, whether or not a later one has replaced it."""
+        writes = {write for version in self._versions() for write in version.writes}
+        return self.spark.read.parquet(*map(self._journal.folder.child, sorted(writes)))
 
     def superseded(self) -> list[str]:
-        """Folders whose Parquet files are no longer read and may expire. Their names hold the labels."""
-        writes = self._writes()
-        return sorted(write.path for write in set(writes) - set(_in_use(writes)))
+        """What is no longer read. It can be deleted while no job is running; no label is lost by that."""
+        return self._journal.superseded({write for version in self._versions() for write in version.writes})
 
-    def _newest_rows(self, writes: Sequence[_Write], matching: DataFrame | None = None) -> DataFrame:
+    def _versions(self) -> list[_Version]:
+        """The current version, after the one before it if that is kept."""
+        state = self._journal.state()
+        return [_Version(**version) for version in state["versions"]] if state else [_Version()]
+
+    def _commit(self, *versions: _Version) -> None:
+        self._journal.commit({"versions": list(map(asdict, versions))})
+
+    def _newest_rows(self, writes: Sequence[str], schema: T.StructType, matching: DataFrame | None = None) -> DataFrame:
         """One join tells each row the newest write that has its key, and whether that key is wanted."""
-        oldest, *later = writes
-        base = self.spark.read.parquet(oldest.path)
-        reader = self.spark.read.schema(base.schema)
-        parts = [oldest.numbered(base), *(write.numbered(reader.parquet(write.path)) for write in later)]
 
+        def scan(number: int, write: str) -> DataFrame:
+            folder = self._folder(write)
+            paths = [folder.path] if matching is None else files_holding(folder, matching.select(*self.keys))
+            return self.spark.read.schema(schema).parquet(*paths).withColumn("_write", F.lit(number))
+
+        parts = [scan(number, write) for number, write in enumerate(writes)]
         mentions = [rows.withColumn("_wanted", F.lit(matching is None)) for rows in parts[1:]]
         if matching is not None:
-            mentions.append(oldest.numbered(matching.select(*self.keys)).withColumn("_wanted", F.lit(True)))
+            mentions.append(matching.select(*self.keys, F.lit(0).alias("_write"), F.lit(True).alias("_wanted")))
         if not mentions:
-            return base
-        newest = (
+            return parts[0].drop("_write")
+        newest = checkpoint(
             union_all(mentions)
             .groupBy(*self.keys)
             .agg(F.max("_write").alias("_newest"), F.bool_or("_wanted").alias("_wanted"))
             .where("_wanted")
         )
-        join, how = lookup, "left" if matching is None else "inner"
-        if self._size(oldest) >= self._large_bytes:
-            newest = checkpoint(newest)
-            if fits_broadcast(newest):
-                newest = F.broadcast(newest)
-            else:
-                join = salted_lookup
-        joined = join(union_all(parts), newest, self.keys, how, match_nulls=True)
-        return joined.where("_newest IS NULL OR _write >= _newest").select(*base.columns)
-
-    def _size(self, write: _Write) -> int:
-        return Folder(self.spark, write.path).size()
-
-    def _write(self, df: DataFrame, writes: Sequence[_Write], kind: str, label: str) -> _Write:
-        number = writes[-1].number + 1 if writes else 0
-        path = self._folder.child(f"{number:08d}-{kind}-{checked_label(label)}")
-        df.write.parquet(path, "overwrite")
-        return _Write(number, kind, label, path)
-
-    def _writes(self) -> list[_Write]:
-        """A failed write leaves its number to the next, so only the last and shared numbers are in doubt."""
-        matches = list(filter(None, (re.fullmatch(WRITE_FOLDER, name, re.ASCII) for name in self._folder.names())))
-        attempts = Counter(match[1] for match in matches)
-
-        def finished(match: re.Match) -> bool:
-            in_doubt = match[1] == matches[-1][1] or attempts[match[1]] > 1
-            return not in_doubt or self._folder.exists(match[0], SUCCESS_MARKER)
-
-        return [
-            _Write(int(match[1]), match[2], match[3], self._folder.child(match[0]))
-            for match in filter(finished, matches)
-        ]
-
-
-def _in_use(writes: Sequence[_Write]) -> list[_Write]:
-    """The newest full copy and the writes that hold the changes since."""
-    in_use: list[_Write] = []
-    for write in writes:
-        kept = {"full": 0, "folded": 1}.get(write.kind, len(in_use))
-        in_use = [*in_use[:kept], write]
-    return in_use
+        join, newest = (lookup, F.broadcast(newest)) if fits_broadcast(newest) else (salted_lookup, newest)
+        joined = join(union_all(parts), newest, self.keys, "left" if matching is None else "inner", match_nulls=True)
+        return joined.where("_newest IS NULL OR _write >= _newest").select(*schema.names)
+
+    def _folder(self, write: str) -> Folder:
+        return Folder(self.spark, self._journal.folder.child(write))
+
+    def _size(self, write: str) -> int:
+        return self._folder(write).size()
+
+    def _write(self, df: DataFrame) -> str:
+        """``df`` is computed once. Only if it turns out large are its stored rows sorted into ranges."""
+        write = self._journal.new_write()
+        df.write.parquet(self._folder(write).path)
+        files = self._size(write) // self._file_bytes
+        if files < 2:
+            return write
+        ranged = self._journal.new_write()
+        write_by_range(self.spark.read.parquet(self._folder(write).path), self.keys, files, self._folder(ranged))
+        return ranged

@@ -27,7 +27,7 @@ def checked_label(label: str) -> str:
 
 def plain_names(names: Iterable[str]) -> dict[str, str]:
     """Map source names to plain ones: ``Job Offers`` to ``Job_Offers`` and ``2fa`` to ``n2fa``."""
-    plain = {name: re.sub(r"^(?=\d)", "n", re.sub(r"\W", "_", name, flags=re.ASCII)) for name in names}
+    plain = {name: _plain(name) for name in names}
     uses = Counter(new.lower() for new in plain.values())
     clashing = [name for name, new in plain.items() if uses[new.lower()] > 1]
     if clashing:
@@ -36,5 +36,14 @@ def plain_names(names: Iterable[str]) -> dict[str, str]:
 
 
 def with_plain_columns(df: DataFrame) -> DataFrame:
-    """``df`` with its columns renamed by :func:`plain_names`."""
-    return df.toDF(*plain_names(df.columns).values())
+    """``df`` with plain column names. Those that would clash with an earlier one get underscores added."""
+    taken: dict[str, str] = {}
+    for name in map(_plain, df.columns):
+        while name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return df.toDF(*taken.values())
+
+
+def _plain(name: str) -> str:
+    return re.sub(r"^(?=\d)", "n", re.sub(r"\W", "_", name, flags=re.ASCII))

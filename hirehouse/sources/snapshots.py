@@ -1,5 +1,6 @@
 """Dated Avro snapshots of tables."""
 
+import json
 import logging
 import re
 from collections import defaultdict
@@ -13,21 +14,24 @@ from pyspark.sql import types as T
 
 from hirehouse.conventions import LOAD_DATE
 from hirehouse.errors import MissingTableError, SchemaMismatchError
-from hirehouse.functions.paths import dated_file_parts, snapshot_parts
-from hirehouse.operators.frames import union_all
-from hirehouse.operators.schemas import match_by_name, merge_schemas
+from hirehouse.functions.paths import ENDING, RERUN, dated_file_parts, snapshot_parts
+from hirehouse.operators.schemas import union_settled
+from hirehouse.session import run_concurrently
 from hirehouse.sources.files import SUCCESS_MARKER, Folder
-from hirehouse.sources.names import checked_name
+from hirehouse.sources.names import checked_name, with_plain_columns
 
 logger = logging.getLogger(__name__)
 
 # The short name "avro" is only registered when the separate spark-avro package is installed.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# Holds what Avro cannot: the real names of the columns, and their types before they were encoded.
+COLUMNS_NOTE = "_columns.json"
+
 
 def write_avro(df: DataFrame, path: str, record_name: str) -> None:
-    """Write ``df`` as a folder of Avro files, replacing an earlier write."""
-    df.write.format(AVRO).option("recordName", record_name).mode("overwrite").save(path)
+    """Add ``df`` to a folder as Avro files."""
+    df.write.format(AVRO).option("recordName", record_name).mode("append").save(path)
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
@@ -37,17 +41,24 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One table as it stood on one day."""
+    """One table as it stood on one day. Of several for a day, the finished one with the highest ``rerun`` counts."""
 
     table: str
     load_date: date
     path: str
+    rerun: int = 0
+
+    @property
+    def is_file(self) -> bool:
+        """Whether it is a single file instead of a folder."""
+        return self.path.endswith(ENDING)
 
 
 class SnapshotFolder:
     """A folder that holds snapshots as ``{table}/load_date={YYYY-MM-DD}/*.avro``.
 
-    A snapshot counts once its write has finished, so the leftovers of a stopped run are never read.
+    A snapshot counts once its write has finished, so the leftovers of a stopped run are never read. A day
+    that is written again goes to ``{table}/rerun={n}/load_date=...``, and the earlier one counts until then.
     Single files named ``{table}/{table}_{YYYYMMDD}.avro``, as single-machine exporters write them,
     are read too; where a day has both forms, the folder wins.
     """
@@ -60,59 +71,74 @@ class SnapshotFolder:
         """The folder with all snapshots of ``table``."""
         return self._folder.child(checked_name(table))
 
-    def write(self, table: str, load_date: date, df: DataFrame) -> Snapshot:
-        """Write the day's snapshot of ``table``. A rerun replaces that day and keeps all others."""
-        path = f"{self.table_path(table)}/{LOAD_DATE}={load_date.isoformat()}"
-        write_avro(df, path, table)
+    def write(self, table: str, load_date: date, df: DataFrame, decoded: T.StructType | None = None) -> Snapshot:
+        """Write the day's snapshot of ``table``. A rerun replaces that day and keeps all others.
+
+        ``decoded`` is the schema that the rows had before they were encoded, for :meth:`decoded_schema`.
+        """
+        rerun = 1 + max((each.rerun for each in self._attempts(table) if each.load_date == load_date), default=-1)
+        parent = f"{self.table_path(table)}/{RERUN}={rerun}" if rerun else self.table_path(table)
+        path = f"{parent}/{LOAD_DATE}={load_date.isoformat()}"
+        note = {"names": df.columns, "decoded": decoded and decoded.jsonValue()}
+        Folder(self.spark, path).write_text(json.dumps(note), COLUMNS_NOTE)
+        write_avro(with_plain_columns(df), path, table)
         logger.info("Wrote snapshot %s", path)
-        return Snapshot(table, load_date, path)
+        return Snapshot(table, load_date, path, rerun)
 
     def read(self, table: str, load_date: date | None = None) -> DataFrame:
         """The snapshot of that day, or the newest one."""
-        found = [each for each in self.snapshots(table) if load_date in (None, each.load_date)]
-        if not found:
-            raise MissingTableError(f"No snapshot of {table} for {load_date or 'any day'} in {self._folder.path}")
-        return read_avro(self.spark, found[-1].path)
+        snapshot = self._find(table, load_date)
+        rows = read_avro(self.spark, snapshot.path)
+        return rows.toDF(*self._note(snapshot).get("names", rows.columns))
+
+    def decoded_schema(self, table: str, load_date: date | None = None) -> T.StructType | None:
+        """The schema that a snapshot's rows had before they were encoded, if its writer recorded that."""
+        decoded = self._note(self._find(table, load_date)).get("decoded")
+        return decoded and T.StructType.fromJson(decoded)
 
     def read_together(self, snapshots: Sequence[Snapshot]) -> DataFrame:
-        """Snapshots of one table as one frame with their ``load_date``, matching columns by name.
+        """Snapshots of one table as one frame with their ``load_date``, with columns as ``union_settled`` gives."""
+        return union_settled(self.scans(snapshots))
+
+    def scans(self, snapshots: Sequence[Snapshot]) -> list[DataFrame]:
+        """Snapshots of one table with their own columns and their ``load_date``.
 
-        Snapshots with equal schemas share a scan, so the plan grows with schema changes, not with days.
+        Those with equal schemas share a scan, so the plan grows with schema changes, not with days.
         """
-        paths = defaultdict(list)
-        for snapshot in snapshots:
-            paths[read_avro(self.spark, snapshot.path).schema].append(snapshot.path)
-        merged = merge_schemas(paths)
-        if LOAD_DATE in map(str.lower, merged.names):
-            raise SchemaMismatchError(f"Table {snapshots[0].table} has a column {LOAD_DATE} of its own")
-        merged.add(LOAD_DATE, T.DateType())
-        table_path = self.table_path(snapshots[0].table)
-
-        def scans(schema: T.StructType) -> Iterator[DataFrame]:
+
+        def layout(snapshot: Snapshot) -> tuple[T.StructType, tuple[str, ...], str | None]:
+            schema = read_avro(self.spark, snapshot.path).schema
+            if LOAD_DATE in map(str.lower, schema.names):
+                raise SchemaMismatchError(f"Table {snapshot.table} has a column {LOAD_DATE} of its own")
+            parent = None if snapshot.is_file else snapshot.path.rpartition("/")[0]
+            return schema, tuple(self._note(snapshot).get("names", schema.names)), parent
+
+        def scan(schema: T.StructType, names: Sequence[str], parent: str | None, paths: list[str]) -> DataFrame:
             reader = self.spark.read.format(AVRO).schema(schema).option("pathGlobFilter", "*.avro")
-            if files := [path for path in paths[schema] if path.endswith(".avro")]:
-                day = dated_file_parts(F.col("_metadata.file_name"))[LOAD_DATE]
-                yield reader.load(files).withColumn(LOAD_DATE, day)
-            if folders := [path for path in paths[schema] if not path.endswith(".avro")]:
-                yield reader.option("basePath", table_path).load(folders)
+            if parent:
+                rows, day = reader.option("basePath", parent).load(paths), F.col(LOAD_DATE).cast("date")
+            else:
+                rows, day = reader.load(paths), dated_file_parts(F.col("_metadata.file_name"))[LOAD_DATE]
+            return rows.withColumn(LOAD_DATE, day).toDF(*names, LOAD_DATE)
 
-        return union_all(match_by_name(scan, merged) for schema in paths for scan in scans(schema))
+        groups = defaultdict(list)
+        for snapshot, shared in run_concurrently(self.spark, layout, snapshots).items():
+            groups[shared].append(snapshot.path)
+        return [scan(*shared, paths) for shared, paths in groups.items()]
 
     def tables(self) -> list[str]:
         """The tables that have a snapshot."""
-        return [name for name in self._folder.names() if self.snapshots(name)]
+        return [name for name in self._folder.names() if any(map(self._is_finished, self._attempts(name)))]
 
     def snapshots(self, table: str) -> list[Snapshot]:
-        """The finished snapshots of ``table``, oldest first."""
-        files, folders = {}, {}
-        for name in self._folder.names(table):
-            if day := _date_in(name, rf"{re.escape(table)}_(\d{{8}})\.avro"):
-                files[day] = name
-            elif day := _date_in(name, rf"{LOAD_DATE}=(\d{{4}}-\d\d-\d\d)"):
-                if self._folder.exists(table, name, SUCCESS_MARKER):
-                    folders[day] = name
-        found = sorted((files | folders).items())
-        return [Snapshot(table, day, self._folder.child(table, name)) for day, name in found]
+        """The finished snapshots of ``table``, one per day, oldest first."""
+        attempts = sorted(self._attempts(table), key=lambda each: (each.load_date, each.rerun))
+        return list({each.load_date: each for each in attempts if self._is_finished(each)}.values())
+
+    def superseded(self) -> list[str]:
+        """What replaced and failed writes have left. It can be deleted while no job is running."""
+        unused = (set(self._attempts(table)) - set(self.snapshots(table)) for table in self._folder.names())
+        return sorted(each.path for attempts in unused for each in attempts)
 
     def files(self) -> DataFrame:
         """A listing of the ``.avro`` files, with the table and date of each. Their content is not read."""
@@ -120,6 +146,33 @@ class SnapshotFolder:
         listing = reader.load(self._folder.path).withColumn("parts", snapshot_parts(F.col("path")))
         return listing.select("path", F.col("length").alias("size_bytes"), "parts.*")
 
+    def _find(self, table: str, load_date: date | None) -> Snapshot:
+        found = [each for each in self.snapshots(table) if load_date in (None, each.load_date)]
+        if not found:
+            raise MissingTableError(f"No snapshot of {table} for {load_date or 'any day'} in {self._folder.path}")
+        return found[-1]
+
+    def _attempts(self, table: str, *below: str, rerun: int = 0) -> Iterator[Snapshot]:
+        """Every write of a snapshot of ``table``, finished or not. A single file ranks below all folders."""
+        for name in self._folder.names(table, *below):
+            path = self._folder.child(table, *below, name)
+            if day := _date_in(name, rf"{re.escape(table)}_(\d{{8}})\.avro"):
+                yield Snapshot(table, day, path, -1)
+            elif day := _date_in(name, rf"{LOAD_DATE}=(\d{{4}}-\d\d-\d\d)"):
+                yield Snapshot(table, day, path, rerun)
+            elif number := re.fullmatch(rf"{RERUN}=(\d+)", name, re.ASCII):
+                yield from self._attempts(table, *below, name, rerun=int(number[1]))
+
+    def _is_finished(self, snapshot: Snapshot) -> bool:
+        return snapshot.is_file or self._folder.exists(self._relative(snapshot), SUCCESS_MARKER)
+
+    def _note(self, snapshot: Snapshot) -> dict:
+        note = self._relative(snapshot), COLUMNS_NOTE
+        return json.loads(self._folder.read_text(*note)) if not snapshot.is_file and self._folder.exists(*note) else {}
+
+    def _relative(self, snapshot: Snapshot) -> str:
+        return snapshot.path.removeprefix(f"{self._folder.path}/")
+
 
 def _date_in(name: str, pattern: str) -> date | None:
     match = re.fullmatch(pattern, name, re.ASCII)

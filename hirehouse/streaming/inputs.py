@@ -1,8 +1,10 @@
 """Landing folders as streams with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirehouse.conventions import LOAD_DATE
+from hirehouse.functions.paths import folder_date
 from hirehouse.sources.snapshots import AVRO
 
 STAGE_ROW_SCHEMA = (
@@ -31,5 +33,6 @@ def snapshot_stream(
 
     Progress is kept by file name. A day that is exported again has new files and so comes again.
     """
-    reader = spark.readStream.format(AVRO).schema(f"{schema}, {LOAD_DATE} date")
-    return reader.options(maxBytesPerTrigger=max_batch_bytes, pathGlobFilter="*.avro").load(path)
+    reader = spark.readStream.format(AVRO).schema(schema).option("recursiveFileLookup", True)
+    rows = reader.options(maxBytesPerTrigger=max_batch_bytes, pathGlobFilter="*.avro").load(path)
+    return rows.withColumn(LOAD_DATE, folder_date(F.col("_metadata.file_path")))

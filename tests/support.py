@@ -3,12 +3,14 @@
 import itertools
 import math
 import os
+import shutil
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -57,6 +59,12 @@ def write_avro_file(df: DataFrame, path: Path) -> None:
         path.write_bytes(next(Path(scratch).rglob("*.avro")).read_bytes())
 
 
+def delete_paths(urls: Iterable[str]) -> None:
+    """Delete files and folders that the test has made, as a retention rule would."""
+    for path in (Path(urlparse(url).path) for url in urls):
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows of a frame as plain tuples."""
     return [tuple(row) for row in df.collect()]

@@ -24,12 +24,16 @@ def test_a_day_in_the_life_of_a_deployment(spark, storage, empty_dir, capsys):
     assert_rows(batches, [("refresh", candidates.count()), ("20240201T23", candidates.count())])
 
     assert main(["history", *place]) == 0
-    current = current_table(spark, f"{storage.root}/tables/history/current").read()
+    current = current_table(spark, storage.history_path("dim_candidate_upsert")).read()
     assert_rows(current.select("candidate_id"), candidates.select("candidate_id").dropna().distinct())
 
     assert main(["purge", *place, "--extracts", empty_dir]) == 1
     assert main(["purge", *place, *source]) == 0
-    assert "Purged 0 candidates" in capsys.readouterr().out
+    assert "temp_applyfor" in capsys.readouterr().out
+    log = spark.table(f"{storage.name}_warehouse.fact_candidate_log").dropna(subset="candidate_id")
+    assert log.join(candidates, "candidate_id", "left_anti").isEmpty()
+    assert main(["superseded", *place]) == 0
+    assert capsys.readouterr().out.splitlines() == storage.superseded() != []
 
     folder = f"{storage.root}/streams/candidates"
     assert main(["stream", "candidates", "--input", storage.staging.table_path("candidates"), "--folder", folder]) == 0

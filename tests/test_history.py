@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from hirehouse.errors import WarehouseError
 from hirehouse.history import candidates
 from hirehouse.history.backfill import HISTORY_TABLE, backfill_scorecard, counts_as_of
-from hirehouse.history.erasure import purge_erased
+from hirehouse.history.erasure import erase_everywhere, purge_erased
 from hirehouse.history.late_rows import IncrementalStageLog
 from hirehouse.history.merges import merge_current, merge_versions
 from hirehouse.operators.encoding import clean_text
-from hirehouse.operators.versions import greatest_rows, load_dates, versions
+from hirehouse.operators.versions import greatest_rows, load_dates, snapshot_of, versions
 from hirehouse.plans.facts import stage_log
+from hirehouse.plans.storage import Storage
+from hirehouse.plans.store import load_store, stage_day
 from hirehouse.sources.catalog import Database
 from hirehouse.sources.files import read_table
+from hirehouse.sources.journal import Journal
 from hirehouse.sources.keyed import KeyedTable
-from tests.support import Stop, assert_rows, frame, stop_at
+from hirehouse.sources.snapshots import AVRO
+from tests.support import Stop, assert_rows, delete_paths, frame, stop_at
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
 SNAPSHOTS = {
@@ -71,25 +75,77 @@ def test_the_stage_log_does_not_depend_on_how_rows_are_batched(spark, awkward_di
         log.merge(applyfor.where(F.pmod(F.hash("apply_id"), 3) == batch), f"b{batch}")
     assert_rows(log.read(), clean_text(stage_log(applyfor)))
 
+    earlier_files = set(log.table.stored_rows().inputFiles())
     log.merge(applyfor.where("candidate_id = 2 AND opening_id = 39"), "one_pair")
-    written = spark.read.parquet(str(next(tmp_path.glob("*one_pair"))))
+    written = spark.read.parquet(*set(log.table.stored_rows().inputFiles()) - earlier_files)
     assert_rows(written.select("candidate_id", "opening_id").distinct(), [(2, 39)])
 
 
-def test_a_purge_that_stopped_after_losing_a_day_is_completed_by_the_next(spark, storage, tmp_path):
+def test_a_replay_adds_nothing_after_superseded_files_are_deleted(spark, awkward_dir, tmp_path):
+    applyfor, log = read_table(spark, awkward_dir, "applyfor"), IncrementalStageLog(spark, tmp_path)
+    log.table = KeyedTable(spark, tmp_path, log.table.keys, max_changes=1)
+    for batch in (0, 1, 2, 0, 1):
+        log.merge(applyfor.where(F.pmod(F.hash("apply_id"), 3) == batch), f"b{batch}")
+        delete_paths(log.table.superseded())
+    assert log.read().count() == applyfor.count()
+
+
+def test_a_day_that_is_loaded_again_is_merged_again(spark, awkward_dir, storage, tmp_path):
+    copies = read_table(spark, awkward_dir, "ods_candidates").where("load_date > '2024-01-01'")
+    last = load_dates(copies)[-1]
+    mistaken = F.when(F.col("load_date") == last, F.hash("candidate_id") % 50).otherwise(F.col("candidate_id"))
+    for name, (table, update) in candidates.kept_tables(storage).items():
+        storage.store.replace("candidates", copies.withColumn("candidate_id", mistaken), "load_date")
+        candidates.catch_up(table, storage.store.read("candidates"), update)
+        storage.store.replace_partition("candidates", snapshot_of(copies, last), "load_date", last)
+        assert [candidates.catch_up(table, storage.store.read("candidates"), update) for _ in range(2)] == [[last], []]
+
+        expected = KeyedTable(spark, tmp_path / name, table.keys)
+        candidates.catch_up(expected, copies, update)
+        assert_rows(table.read(), expected.read())
+
+
+def test_a_purge_that_stopped_loses_nothing_and_rewrites_only_days_with_erased_rows(spark, storage, tmp_path):
     store, source = Database(spark, storage.name, tmp_path), frame(spark, "id long", [(1,), (1,), (None,)])
-    kept = [(1, MONDAY), (1, MONDAY), (None, MONDAY), (1, WEDNESDAY)]
-    store.replace("people", frame(spark, "id long, load_date date", [*kept, (2, MONDAY), (2, TUESDAY)]), "load_date")
-    untouched = set(tmp_path.glob("people/*01-03/*"))
+    kept, erased = [(1, MONDAY), (1, MONDAY), (None, MONDAY), (1, WEDNESDAY)], [(2, MONDAY), (2, TUESDAY)]
+    store.replace("people", frame(spark, "id long, load_date date", kept + erased), "load_date")
+    untouched = {path for path in store.read("people").inputFiles() if "01-03" in path}
 
-    with stop_at(store, "replace_partitions"), pytest.raises(Stop):
+    with stop_at(Journal, "commit"), pytest.raises(Stop):
         purge_erased(store, "people", source, "id")
-    store.replace_partition("people", source.limit(0), "load_date", MONDAY)
+    assert_rows(store.read("people"), kept + erased)
 
-    assert purge_erased(store, "people", source, "id").isEmpty()
+    assert_rows(purge_erased(store, "people", source, "id"), erased)
     assert_rows(store.read("people"), kept)
-    assert set(tmp_path.glob("people/*01-03/*")) == untouched
-    assert store.tables() == ["people"]
+    assert untouched <= set(store.read("people").inputFiles())
+
+
+def test_an_erasure_reaches_every_file_that_is_still_in_use(spark, tmp_path, storage):
+    storage = Storage(spark, tmp_path, storage.name)
+    people = frame(spark, "candidate_id long, `họ tên` string", [(1, "a"), (2, "b"), (2, "b"), (None, "c")])
+    for day in (MONDAY, TUESDAY, TUESDAY):
+        storage.staging.write("people", day, people)
+        load_store(storage.staging, storage.store)
+    stage_day(storage.store, storage.temp, MONDAY)
+    storage.exports.write("dim", MONDAY, people, people.schema)
+    storage.warehouse.replace_partition("dim", people, "batch_id", "h01")
+    storage.warehouse.replace("unrelated", spark.range(3))
+    merged, _ = candidates.kept_tables(storage)["dim_candidate_upsert"]
+    for label in "abc":
+        merged.overwrite(people.toDF("candidate_id", "name"), label)
+
+    remaining = people.where("candidate_id = 1")
+    expected = [("staging", 8, 4, 1), ("ods", 8, 4, 1)]
+    expected += [(layer, 4, 2, 1) for layer in ("temp", "export", "warehouse", "history")]
+    assert_rows(erase_everywhere(storage, remaining).drop("table_name"), expected)
+    delete_paths(storage.superseded())
+
+    for ending, kind in {"parquet": "parquet", "avro": AVRO}.items():
+        files = [str(path) for path in tmp_path.rglob(f"*.{ending}")]
+        stored = spark.read.format(kind).schema("candidate_id long").load(files)
+        assert_rows(stored.distinct(), [(1,), (None,)])
+    assert storage.exports.decoded_schema("dim") == people.schema
+    assert erase_everywhere(storage, remaining).where("keys_removed > 0 OR rows_after <> rows_before").isEmpty()
 
 
 def test_a_backfill_replaces_its_days_and_keeps_the_others(spark, storage, awkward_dir):

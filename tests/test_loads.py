@@ -15,10 +15,18 @@ from hirehouse.operators.versions import snapshot_of
 from hirehouse.plans import receipts
 from hirehouse.plans.hourly import append_models, run_hourly_append
 from hirehouse.plans.models import hourly_models, read_model
-from hirehouse.plans.refresh import refresh_table, refresh_warehouse, replace_model, restore_warehouse, run_full_refresh
+from hirehouse.plans.refresh import (
+    refresh_store,
+    refresh_table,
+    refresh_warehouse,
+    replace_model,
+    restore_warehouse,
+    run_full_refresh,
+)
 from hirehouse.plans.storage import Storage
-from hirehouse.plans.store import load_store, stage_day
+from hirehouse.plans.store import CurrentCopies, load_store, stage_day
 from hirehouse.plans.time_text import UnreadableTimes, load_strictly
+from hirehouse.sources.base import read_all
 from hirehouse.sources.files import ExtractFolder
 from hirehouse.sources.snapshots import SnapshotFolder
 from tests.support import Stop, assert_rows, executed_plan, frame, rows_of, sample_tables, stop_at
@@ -80,7 +88,7 @@ def test_a_daily_load_takes_its_own_day_and_missing_ones_and_staging_takes_one_d
 def test_stopped_runs_are_repaired_by_running_them_again(spark, storage):
     source = ChangedSource(spark, "employee", lambda rows: rows.withColumn("grades", F.array(F.lit(1))))
     run_full_refresh(source, storage, RUN_TIME)
-    refreshed, log = batches(storage), rows_of(read_model(storage.warehouse, "fact_candidate_log"))
+    refreshed, tables = batches(storage), read_all(storage.warehouse)
 
     def append(deployment, hour):
         run_hourly_append(deployment.store, deployment.temp, deployment.warehouse, RUN_TIME + timedelta(hours=hour))
@@ -103,7 +111,52 @@ def test_stopped_runs_are_repaired_by_running_them_again(spark, storage):
         refresh_warehouse(source, restarted, RUN_TIME)
     restore_warehouse(restarted.exports, restarted.warehouse)
     assert batches(restarted) == refreshed
-    assert_rows(read_model(restarted.warehouse, "fact_candidate_log"), log)
+    for name, restored in read_all(restarted.warehouse).items():
+        assert restored.dtypes == tables[name].dtypes
+        assert_rows(restored, tables[name])
+
+
+def test_further_columns_keep_their_names_through_a_refresh_and_an_append(spark, storage):
+    further = {name: F.lit(f"own {name}") for name in ("batch_id", "cost centre", "họ_tên", "hồ_tên", "a.b")}
+    run_full_refresh(ChangedSource(spark, "department", lambda rows: rows.withColumns(further)), storage, RUN_TIME)
+    run_hourly_append(storage.store, storage.temp, storage.warehouse, RUN_TIME, "h00")
+    departments = read_model(storage.warehouse, "dim_department")
+    assert departments.columns[3:] == list(further)
+    assert {row[3:] for row in rows_of(departments)} == {tuple(f"own {name}" for name in further)}
+    assert batches(storage)["dim_department", "h00"] == departments.count() / 2
+
+
+def test_an_input_that_never_had_rows_stops_the_hourly_run_unless_it_is_declared(spark, storage):
+    source = ChangedSource(spark, "applyfor", lambda rows: rows.limit(0))
+    refresh_store(source, storage, RUN_TIME.date())
+    with pytest.raises(MissingTableError, match="never loaded .*: applyfor"):
+        run_hourly_append(storage.store, storage.temp, storage.warehouse, RUN_TIME)
+    assert storage.temp.tables() == storage.warehouse.tables() == []
+    refresh_store(source, storage, RUN_TIME.date(), declare_empty=True)
+    run_hourly_append(storage.store, storage.temp, storage.warehouse, RUN_TIME)
+    assert storage.warehouse.read("fact_candidate_log").isEmpty()
+
+
+def test_the_current_copy_is_the_newest_day_whatever_was_loaded_last(spark, storage):
+    for day, value in ((TUESDAY, 1), (WEDNESDAY, 2), (MONDAY, 3)):
+        storage.staging.write("t", day, frame(spark, "n long", [(value,)]))
+        load_store(storage.staging, storage.store, reload=[day])
+    assert_rows(spark.table(f"{storage.name}_store_current.t"), [(2,)])
+    assert_rows(CurrentCopies(Storage(spark, storage.root, f"{storage.name}_restarted").store).read("t"), [(2,)])
+
+
+@pytest.mark.parametrize("order", [(MONDAY, TUESDAY, WEDNESDAY), (WEDNESDAY, TUESDAY, MONDAY)])
+def test_changed_types_settle_the_same_way_in_any_order(spark, storage, order):
+    snapshots = {
+        MONDAY: frame(spark, "whole long, broken long, huge long, code long", [(2**62 + 1, 1, 1, 7)]),
+        TUESDAY: frame(spark, "whole double, broken double, huge double, code double", [(math.nan, 0.5, 1e19, 10.0)]),
+        WEDNESDAY: frame(spark, "whole double, code string", [(3.0, "x")]),
+    }
+    for day in order:
+        storage.staging.write("t", day, snapshots[day])
+        load_store(storage.staging, storage.store, reload=[day])
+    expected = [(2**62 + 1, 1.0, 1.0, "7"), (None, 0.5, 1e19, "10"), (3, None, None, "x")]
+    assert_rows(storage.store.read("t").select(*snapshots[MONDAY].columns), expected)
 
 
 def test_a_failed_check_or_export_leaves_the_warehouse_alone(spark, storage):
@@ -115,6 +168,8 @@ def test_a_failed_check_or_export_leaves_the_warehouse_alone(spark, storage):
     assert storage.exports.tables() == []
     with stop_at(storage.exports, "write", call=7), pytest.raises(Stop):
         refresh_warehouse(unreadable, storage, RUN_TIME)
+    with pytest.raises(MissingTableError, match="No day has exports"):
+        restore_warehouse(storage.exports, storage.warehouse)
     assert storage.warehouse.tables() == []
 
 

@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 from hirehouse.errors import MissingTableError, SchemaMismatchError, WarehouseError
 from hirehouse.operators.frames import union_all
 from hirehouse.operators.schemas import match_by_position
+from hirehouse.plans.storage import Storage
 from hirehouse.sources.base import read_all
 from hirehouse.sources.catalog import Database
 from hirehouse.sources.keyed import KeyedTable
 from hirehouse.sources.snapshots import SnapshotFolder
-from tests.support import assert_rows, executed_plan, frame, write_avro_file
+from tests.support import assert_rows, delete_paths, executed_plan, frame, write_avro_file
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
 
@@ -125,10 +126,10 @@ def test_no_name_can_lead_a_write_out_of_its_folder(spark, storage, table, batch
         storage.warehouse.replace_partition(table, numbers(spark, 1), "batch_id", batch)
 
 
-@pytest.mark.parametrize("large_bytes, broadcast_bytes", [(0, 2**20), (0, 0), (2**30, 2**20)])
-def test_upserts_replace_all_rows_of_their_keys(harsh, tmp_path, monkeypatch, large_bytes, broadcast_bytes):
+@pytest.mark.parametrize("file_bytes, broadcast_bytes", [(800, 2**20), (2**24, 0)])
+def test_upserts_replace_all_rows_of_their_keys(harsh, tmp_path, monkeypatch, file_bytes, broadcast_bytes):
     monkeypatch.setattr("hirehouse.operators.frames.MAX_BROADCAST_BYTES", broadcast_bytes)
-    table, expected = KeyedTable(harsh, tmp_path, ["key"], max_changes=2, large_bytes=large_bytes), []
+    table, expected = KeyedTable(harsh, tmp_path, ["key"], max_changes=2, file_bytes=file_bytes), []
     batches = [
         [(1, "a"), (1, "a"), (2, "b"), (None, "c")],
         [(None, "d"), (3, "e")],
@@ -142,7 +143,7 @@ def test_upserts_replace_all_rows_of_their_keys(harsh, tmp_path, monkeypatch, la
         assert_rows(table.read(), expected)
     wanted = table.read(matching=frame(harsh, "key long", [(None,), (1,), (1,), (9,)]))
     assert_rows(wanted, [(None, "d"), (1, "h")])
-    assert ("SortMergeJoin" in executed_plan(wanted)) == bool(large_bytes or not broadcast_bytes)
+    assert ("SortMergeJoin" in executed_plan(wanted)) == (not broadcast_bytes)
 
 
 def test_small_changes_are_folded_and_large_ones_lead_to_a_new_full_copy(spark, tmp_path):
@@ -150,13 +151,15 @@ def test_small_changes_are_folded_and_large_ones_lead_to_a_new_full_copy(spark,
 
     def upsert(count, label):
         table.upsert(spark.range(count, numPartitions=1).withColumn("label", F.lit(label)), label)
-        return {path.name for path in tmp_path.iterdir()} - {Path(path).name for path in table.superseded()}
+        return {Path(path).parent for path in table.read().inputFiles()}
 
-    upsert(20_000, "a")
+    full_copy = upsert(20_000, "a")
     upsert(3, "b")
-    assert upsert(2, "c") == {"00000000-full-a", "00000003-folded-c"}
+    folded = upsert(2, "c")
+    assert len(folded) == 2 and full_copy < folded
     assert_rows(table.read().groupBy("label").count(), [("a", 19_997), ("b", 1), ("c", 2)])
-    assert upsert(15_000, "d") == {"00000005-full-d"}
+    rewritten = upsert(15_000, "d")
+    assert len(rewritten) == 1 and rewritten != full_copy
     assert_rows(table.read().groupBy("label").count(), [("a", 5_000), ("d", 15_000)])
 
 
@@ -171,3 +174,48 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table.upsert(spark.range(1, 3), "third")
     assert table.labels() == ["first", "third"]
     assert_rows(table.read(), [(0,), (1,), (2,)])
+
+
+def test_a_lookup_reads_only_the_files_that_hold_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key", "at"], file_bytes=20_000)
+    rows = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS key", "TIMESTAMP_NTZ '2024-01-01 00:00:00.000001' AS at", "md5(string(id)) AS text"
+    )
+    table.upsert(rows, "all")
+    files = len(table.read().inputFiles())
+    for condition, share in {"key = 20000": 0.05, "key IS NULL": 0.45, "key % 10000 = 1": 0.1, "key < 0": 0}.items():
+        found = table.read(matching=rows.where(condition))
+        assert_rows(found, rows.where(condition))
+        assert len(found.inputFiles()) <= share * files
+
+
+WRITERS = {
+    "snapshot": lambda storage, rows: storage.staging.write("t", MONDAY, rows),
+    "table": lambda storage, rows: storage.store.replace("t", rows),
+    "only_batch": lambda storage, rows: storage.store.replace_by_partition("t", rows, "day", MONDAY),
+    "batch": lambda storage, rows: storage.store.replace_partition("t", rows, "day", MONDAY),
+    "days": lambda storage, rows: storage.store.replace_partitions(
+        "t", rows.withColumn("day", F.lit(MONDAY)), "day", [MONDAY]
+    ),
+}
+
+
+@pytest.mark.parametrize("target", WRITERS)
+def test_old_rows_stay_readable_until_a_replacement_is_complete(spark, storage, target):
+    def assert_ids(restart, count):
+        for deployment in (storage, Storage(spark, storage.root, f"{storage.name}_{restart}")):
+            layer = deployment.staging if target == "snapshot" else deployment.store
+            assert_rows(layer.read("t").select("id"), spark.range(count))
+            if deployment.store.has("t"):
+                assert_rows(spark.table(layer.qualified("t")).select("id"), spark.range(count))
+        return layer.read("t")
+
+    WRITERS[target](storage, spark.range(3))
+    with pytest.raises(SparkRuntimeException):
+        WRITERS[target](storage, spark.range(500).where(F.assert_true(F.col("id") < 499).isNull()))
+    earlier_reader = assert_ids("failed", 3)
+    WRITERS[target](storage, spark.range(5))
+    assert earlier_reader.count() == 3
+    delete_paths(storage.superseded())
+    assert_ids("retried", 5)
+    assert storage.superseded() == []
