@@ -15,7 +15,7 @@ from hirehouse.conventions import APPLICATION
 from hirehouse.operators.frames import lookup, union_all
 from hirehouse.operators.ranking import running_total, top_per_group
 from hirehouse.plans.applications import entry_rows, per_application
-from hirehouse.session import checkpoint
+from hirehouse.session import checkpoint, shuffle_partitions
 
 # Candidates who were last seen within the same period of this many days share their rankings.
 PERIOD = 14
@@ -28,6 +28,8 @@ PATIENCE = 60.0
 # Makes the logistic curve a close match for the normal distribution function.
 NORMAL_SLOPE = 1.7
 
+SALTS_PER_TASK = 4
+
 
 def numbered_applications(applyfor: DataFrame) -> DataFrame:
     """Each application with the ``day`` it began, its ``number`` for the candidate and their ``total``."""
@@ -65,7 +67,7 @@ def suggest(applications: DataFrame, count: int = 5) -> DataFrame:
 
     taken = history.selectExpr("candidate_id", "opening_id AS other", "true AS taken")
     options = (
-        union_all([_first_ranks(history, linked, ["opening_id", "seen"]), _first_ranks(people, popular, []), taken])
+        union_all([first_ranks(history, linked, ["opening_id", "seen"]), first_ranks(people, popular, []), taken])
         .groupBy("candidate_id", "other")
         .agg(*(F.max(name).alias(name) for name in ("score", "popularity", "taken")))
         .where(F.isnull("taken"))
@@ -110,14 +112,19 @@ def _rank_links(shares: DataFrame, openings: DataFrame, periods: DataFrame) -> D
     return running_total(scored, ["opening_id", "seen"], ["best_first", "popularity"], F.lit(1), "rank")
 
 
-def _first_ranks(askers: DataFrame, ranking: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_ranks(askers: DataFrame, ranking: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join each asker to the first ``needed`` ranks of their ranking.
 
-    Ranks are joined by pages of 8, 16, 32..., so a short request never scans a long ranking.
+    Ranks are joined by pages of 8, 16, 32..., so a short request never scans a long ranking. Everyone may
+    ask for the same page, so askers are salted, and a page is copied for each salt that asks for it.
     """
+    salts = SALTS_PER_TASK * shuffle_partitions(askers.sparkSession)
 
     def page(rank: Column) -> Column:
         return F.length(F.bin(rank + 7))
 
     requests = askers.withColumn("page", F.explode(F.sequence(page(F.lit(1)), page(F.col("needed")))))
-    return requests.join(ranking.withColumn("page", page(F.col("rank"))), [*keys, "page"]).where("rank <= needed")
+    requests = requests.withColumn("salt", F.pmod(F.hash("candidate_id"), salts))
+    asked = requests.select(*keys, "page", "salt").distinct()
+    copies = lookup(ranking.withColumn("page", page(F.col("rank"))), asked, [*keys, "page"], "inner")
+    return requests.join(copies, [*keys, "page", "salt"]).where("rank <= needed")

@@ -8,6 +8,7 @@ from hirehouse.functions.columns import none_null
 from hirehouse.functions.times import DAY, HOUR, SECOND, interval, units_between
 from hirehouse.operators.encoding import clean_text, encode_for_staging
 from hirehouse.operators.frames import lookup, union_all
+from hirehouse.operators.hot_keys import salted_lookup
 from hirehouse.operators.ordered import OrderedGroups
 from hirehouse.plans.facts import STAGE_IN, hourly_stage_log, stage_log
 
@@ -33,8 +34,11 @@ def next_stage_problems(applyfor: DataFrame) -> DataFrame:
         .when(F.isnull("recorded"), "no_such_entry")
         .when(F.col("following_time") < F.col("next_stage_time"), "skips_entry")
     )
-    checked = lookup(lookup(rows, following, MOMENT), recorded, STORED_NEXT)
-    return checked.select("apply_id", *MOMENT, problem.alias("problem")).where(F.isnotnull("problem"))
+    # Each distinct claim is judged once, and only the few with a problem are joined back to their rows.
+    claim = [*MOMENT, "next_stage_time", "next_stage_name"]
+    checked = lookup(lookup(rows.select(*claim).distinct(), following, MOMENT), recorded, STORED_NEXT)
+    problems = checked.select(*claim, problem.alias("problem")).where(F.isnotnull("problem"))
+    return salted_lookup(rows, problems, claim, "inner", match_nulls=True).select("apply_id", *MOMENT, "problem")
 
 
 def log_drift(applyfor: DataFrame) -> DataFrame:

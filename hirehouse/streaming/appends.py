@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from hirehouse.operators.encoding import clean_text
 from hirehouse.plans.applications import entry_rows, is_complete
 from hirehouse.plans.dimensions import candidate_dimension
 from hirehouse.plans.models import BATCH_ID
+from hirehouse.session import checkpoint
+from hirehouse.sources.keyed import KeyedTable
 from hirehouse.streaming.job import StreamJob, first_sightings
 
 ACCEPTANCE_PERIOD = timedelta(days=14)
@@ -23,6 +26,11 @@ def _file_sink(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Give a batch its own partition, which a replay of that batch writes again."""
+    rows.write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}")
+
+
 class SnapshotAppend(StreamJob):
     """Appends each newly landed snapshot file to a dimension, through a row-by-row ``model``."""
 
@@ -49,7 +57,7 @@ class EntryIngest(StreamJob):
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         def append(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{self.folder}/table/{BATCH_ID}={batch_id}")
+            _write_batch(batch, f"{self.folder}/table", batch_id)
 
         return {
             "table": first_sightings(entry_rows(stream)).writeStream.outputMode("update").foreachBatch(append),
@@ -69,23 +77,42 @@ class OfferHireMatch(StreamJob):
 
     Time is divided into slots of that length. A hire can only follow an offer of its own slot or the
     one before, so the slot joins the key and spreads an application with very many entries.
+    Copies of an entry are folded before any shuffle.
     """
 
+    @cached_property
+    def _entries(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/entries", [*APPLICATION, "slot"])
+
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
-        def entries_into(stage: str, time: str) -> DataFrame:
-            rows = entry_rows(stream).where(F.col("stage_in_name") == stage)
-            return rows.select(*APPLICATION, F.col("stage_in_time").alias(time)).dropDuplicates()
-
-        offered, hired, period = F.col("offered_at"), F.col("hired_at"), interval(ACCEPTANCE_PERIOD)
-        own_slot = floor_time(hired, ACCEPTANCE_PERIOD)
-        offers = entries_into(OFFERED, "offered_at").withColumn("slot", floor_time(offered, ACCEPTANCE_PERIOD))
-        hires = entries_into(HIRED, "hired_at").withColumn("slot", F.explode(F.array(own_slot, own_slot - period)))
+        own_slot, is_hire = floor_time(F.col("stage_in_time"), ACCEPTANCE_PERIOD), F.col("stage_in_name") == HIRED
+        slots = F.array_compact(F.array(own_slot, F.when(is_hire, own_slot - interval(ACCEPTANCE_PERIOD))))
+        entries = entry_rows(stream).where(F.col("stage_in_name").isin(OFFERED, HIRED))
+        return {"table": entries.withColumn("slot", F.explode(slots)).writeStream.foreachBatch(self.match_batch)}
+
+    def match_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's entries, and append the pairs whose later entry it brought. A replay does the same."""
+        label, stored, keys = f"batch{batch_id}", self._entries.labels(), self._entries.keys
+        entries = checkpoint(batch.distinct().withColumn("arrival", F.lit(batch_id).cast("long")))
+        if stored:
+            both = entries.unionByName(self._entries.read(matching=entries))
+            entries = checkpoint(both.groupBy(*batch.columns).agg(F.min("arrival").alias("arrival")))
+        if label not in stored:
+            self._entries.upsert(entries, label)
+
+        def into(stage: str, time: str) -> DataFrame:
+            rows = entries.where(F.col("stage_in_name") == stage)
+            return rows.selectExpr(*keys, f"stage_in_time AS {time}", f"arrival = {batch_id} AS new_{time}")
+
+        offered, hired = F.col("offered_at"), F.col("hired_at")
         pairs = (
-            offers.join(hires, [*APPLICATION, "slot"])
-            .where(hired.between(offered, offered + period))
+            into(OFFERED, "offered_at")
+            .join(into(HIRED, "hired_at"), keys)
+            .where("new_offered_at OR new_hired_at")
+            .where(hired.between(offered, offered + interval(ACCEPTANCE_PERIOD)))
             .select(*APPLICATION, offered, hired, units_between(offered, hired, DAY).alias("days_to_accept"))
         )
-        return {"table": _file_sink(pairs, f"{self.folder}/table")}
+        _write_batch(pairs, f"{self.folder}/table", batch_id)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/table")
+        return self.spark.read.parquet(f"{self.folder}/table").drop(BATCH_ID)
