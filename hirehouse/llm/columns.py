@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirehouse.functions.columns import named
+from hirehouse.functions.columns import count_leading, named
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -56,9 +56,4 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
 
 def edges_up_to(value: Column, edges: Column, count: int) -> Column:
     """How many of ``count`` ascending ``edges`` are at most ``value``, by binary search; 0 for null."""
-    strides = F.lit([2**power for power in reversed(range(count.bit_length()))]).cast("array<int>")
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(edges, found + stride - 1) <= value, found + stride).otherwise(found),
-    )
+    return count_leading(edges, count, lambda edge: edge <= value)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hirehouse.functions.columns import named
 from hirehouse.llm.columns import edges_up_to, spare_name
+from hirehouse.operators.encoding import JSON_OPTIONS
 from hirehouse.operators.ranking import running_total
 from hirehouse.session import run_concurrently
 
@@ -15,8 +16,8 @@ from hirehouse.session import run_concurrently
 def sorted_constant(df: DataFrame) -> tuple[Column, int]:
     """The rows of a frame of bounded size as a constant array of structs in ascending order, and their number."""
     rows = F.sort_array(F.collect_list(F.struct(*df.columns)))
-    as_json, count = df.agg(F.to_json(rows), F.count("*")).first()
-    return F.from_json(F.lit(as_json), f"array<{df.schema.simpleString()}>"), count
+    as_json, count = df.agg(F.to_json(rows, JSON_OPTIONS), F.count("*")).first()
+    return F.from_json(F.lit(as_json), f"array<{df.schema.simpleString()}>", JSON_OPTIONS), count
 
 
 @dataclass(frozen=True)

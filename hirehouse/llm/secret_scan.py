@@ -63,7 +63,7 @@ def find_secrets(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Every row with its ``secrets``: the ``kind``, ``start`` and ``end`` of each match, and its ``secret_start``.
+    """Every row with its ``secrets``: the ``kind``, ``start`` and ``end`` of each, without the words around it.
 
     Positions count code points from 0, ends are exclusive, and spans come by start and then in the order
     of the rules. Texts of any length are read whole, and a null or empty one has no secrets. Null and
@@ -71,10 +71,7 @@ def find_secrets(
     table stays empty. ``index`` is a stored ``build_index`` of the same rows; by default one is built.
     """
     marked, mark, spans = _scan(docs, rules, index, id_column, text_column, F.length)
-    secrets = F.transform(
-        F.sort_array(spans),
-        lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "secret_start"))),
-    )
+    secrets = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     return marked.withColumn("secrets", secrets).drop(mark)
 
 
@@ -92,11 +89,8 @@ def redact_secrets(
     texts and all other columns stay as they are.
     """
     marked, mark, spans = _scan(docs, rules, index, id_column, text_column, F.octet_length)
-    cuts = F.transform(spans, lambda span: F.struct(span["secret_start"].alias("start"), span["end"].alias("end")))
     text = named(text_column)
-    redacted = let(
-        F.sort_array(cuts), lambda cuts: F.when(F.size(cuts) > 0, _replace(text, cuts, placeholder)).otherwise(text)
-    )
+    redacted = let(spans, lambda cuts: F.when(F.size(cuts) > 0, _replace(text, cuts, placeholder)).otherwise(text))
     return marked.withColumn(text_column, redacted).drop(mark)
 
 
@@ -108,7 +102,7 @@ def _scan(
     text_column: str,
     length: Callable[[Column], Column],
 ) -> tuple[DataFrame, str, Column]:
-    """The rows with a column of their segment's candidates, that column's name, and the verified spans."""
+    """The rows with a column of their segment's candidates, that column's name, and the verified spans in order."""
     if not rules:
         raise ValueError("A scan needs at least one rule")
     queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern)) != ANY_TEXT}
@@ -127,7 +121,7 @@ def _scan(
             is_candidate = F.col(mark)[list(queries).index(rule)].bitwiseAND(bit) != 0
             found = F.when(is_candidate, found)
         spans.append(found)
-    return marked, mark, F.flatten(F.array_compact(F.array(*spans)))
+    return marked, mark, F.sort_array(F.flatten(F.array_compact(F.array(*spans))))
 
 
 def _spans(text: Column, rule: SecretRule, order: int, length: Callable[[Column], Column]) -> Column:
@@ -138,14 +132,13 @@ def _spans(text: Column, rule: SecretRule, order: int, length: Callable[[Column]
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = running(F.zip_with(gaps, matches, lambda gap, match: length(gap) + length(match)))
         secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-        hits = F.arrays_zip(matches, secrets, ends).cast("array<struct<match: string, secret: string, end: int>>")
+        hits = F.arrays_zip(secrets, ends).cast("array<struct<secret: string, end: int>>")
         return F.transform(
             F.filter(hits, lambda hit: F.length(hit["secret"]) >= rule.min_length),
             lambda hit: F.struct(
-                (hit["end"] - length(hit["match"])).alias("start"),
+                (hit["end"] - length(hit["secret"])).alias("start"),
                 F.lit(order).alias("order"),
                 F.lit(rule.kind).alias("kind"),
-                (hit["end"] - length(hit["secret"])).alias("secret_start"),
                 hit["end"].alias("end"),
             ),
         )

@@ -48,9 +48,9 @@ def test_every_document_gets_one_row(on_samples, name):
 
 def test_spans_are_listed_and_digested(spark, tmp_path):
     data_dir = folder_of(frame(spark, DOCUMENTS, [(1, f"é {SECRET} db://me:made-up@host", "en", "a", 0)]), tmp_path)
-    basic = "assign:2:51,hex:11:51"
+    basic = "assign:11:51,hex:11:51"
     digest = hashlib.sha256(basic.encode()).hexdigest()
-    assert_rows(queries.secret_spans(spark, data_dir), [(1, 1, 0, 1, digest, f"{basic},url_password:55:68")])
+    assert_rows(queries.secret_spans(spark, data_dir), [(1, 1, 0, 1, digest, f"{basic},url_password:61:68")])
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):

@@ -24,12 +24,12 @@ MADE_UP_KEY = "-----BEGIN TEST " + "PRIVATE KEY-----\nAAAA\n-----END TEST " + "P
 
 def brute_force(text):
     spans = (
-        (match.start(), order, rule.kind, match.end(), match.start(rule.group))
+        (match.start(rule.group), order, rule.kind, match.end(rule.group))
         for order, rule in enumerate(RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
     )
-    return [(kind, start, end, secret) for start, _, kind, end, secret in sorted(spans)]
+    return [(kind, start, end) for start, _, kind, end in sorted(spans)]
 
 
 def holds(query, text):
@@ -97,7 +97,7 @@ def test_redaction_replaces_secrets_and_nothing_else(spark):
 
 def test_rules_that_all_scan_fully_text_ids_and_an_empty_table(spark):
     docs = frame(spark, "doc_id string, text string", [("a", "pin 1234")])
-    assert list(map(tuple, find_secrets(docs, [SecretRule("pin", r"\d{4}")]).first().secrets)) == [("pin", 4, 8, 4)]
+    assert list(map(tuple, find_secrets(docs, [SecretRule("pin", r"\d{4}")]).first().secrets)) == [("pin", 4, 8)]
     assert_rows(find_secrets(documents(spark, [])), [])
 
 
