@@ -17,19 +17,21 @@ from pyspark.sql import functions as F
 
 from hirehouse.functions.columns import named
 from hirehouse.llm import tiles
-from hirehouse.llm.columns import spare_name
 from hirehouse.llm.shingles import Similarity, shingle_set
 from hirehouse.llm.size_aware import SUBSET_SIZE, candidate_blocks
 from hirehouse.operators.frames import broadcast_if_small, lookup
 from hirehouse.operators.graphs import connected_components
 from hirehouse.operators.hot_keys import salted_lookup
-from hirehouse.session import write_through
+from hirehouse.session import session_settings, write_through
 
 # The screening looks at one more shingle for every so many, so that a stray shared line does not pass it.
 SHINGLES_PER_WITNESS = 20
 
 SET_KEY = ["digest", "check"]
 
+# Spark otherwise keeps the shuffle files of a stored step until some later garbage collection.
+FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -63,7 +65,7 @@ def drop_near_duplicates(
     Rows with the same id and text count as one document, of which one row stays. Apart from that,
     texts without words all stay.
     """
-    key, stays = spare_name(docs, "_document"), F.col("row_key") == F.col("first.row_key")
+    key, stays = "document", F.col("row_key") == F.col("first.row_key")
     affected = write_through(
         _grouped_rows(docs, similarity, id_column, text_column)
         .groupBy(F.struct("id", "row_key").alias(key), stays.alias("stays"))
@@ -99,7 +101,8 @@ def _grouped_rows(
         .agg(F.count("*").alias("copies"), F.min(itself).alias("first"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    cores = write_through(_cores(texts, write_through(_suspects(texts, sets, similarity)), similarity))
+    with session_settings(docs.sparkSession, FREEING_SHUFFLES):
+        cores = write_through(_cores(texts, write_through(_suspects(texts, sets, similarity)), similarity))
     near = _near_copies(cores, similarity, boundary)
     linked = (
         sets.join(near, "node", "left")
@@ -182,7 +185,7 @@ def _near_copies(cores: DataFrame, similarity: Similarity, boundary: int | None)
     placed = lookup(placed.drop("first"), firsts, ["root"], "inner")
     family_links = similarity.links(F.col("core_size").cast("long"), F.col("size"), F.col("size"))
     inside = F.when(family_links, F.col("weight") - F.col("copies")).otherwise(0)
-    members = cores.join(placed, "family").withColumn("partners", inside + F.col("outside"))
+    members = salted_lookup(cores, placed, ["family"], "inner").withColumn("partners", inside + F.col("outside"))
     return members.where("partners > 0").select("node", "component_first", "partners")
 
 
