@@ -94,7 +94,8 @@ def _keyed(docs: DataFrame, layout: Layout, curve: Curve, payload: Column) -> Da
 def _cut(docs: DataFrame, layout: Layout, curve: Curve) -> DataFrame:
     """Each row's sort keys and ``size``, and the ``shard`` in whose share of all bytes its middle lies."""
     size = F.octet_length(text_of(layout.text_column)).cast("long") + 1
-    keyed = _keyed(docs, layout, curve, size.alias("size"))
+    # Repeats of a row get different numbers, so that slices can divide them.
+    keyed = _keyed(docs, layout, curve, size.alias("size")).withColumn("number", F.monotonically_increasing_id())
     summed = running_total(keyed, [], ORDER, F.col("size"), "through", "total")
     shard = F.expr(f"int(CAST(2 * through - size AS DECIMAL(20)) * {layout.shards} DIV (2 * total))")
-    return summed.select(*ORDER, "size", shard.alias("shard"))
+    return summed.select(*ORDER, "size", "number", shard.alias("shard"))
