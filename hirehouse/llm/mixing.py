@@ -69,11 +69,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, mix: Mix = Mi
 
 
 def _inputs(size: Column, mix: Mix) -> list[Column]:
-    return [
-        named(mix.id_column).alias("id"),
-        named(mix.source_column).alias("source"),
-        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-    ]
+    id_, size = named(mix.id_column), F.greatest(size.cast("long"), F.lit(0))
+    hashed = F.xxhash64(F.lit(mix.seed), id_, F.when(id_.isNull(), size))
+    draw = F.shiftrightunsigned(hashed, 64 - DRAW_BITS) / 2**DRAW_BITS
+    return [id_.alias("id"), named(mix.source_column).alias("source"), size.alias("size"), draw.alias("draw")]
 
 
 def _with_copies(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
@@ -82,10 +81,8 @@ def _with_copies(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         rated = lookup(sized, F.broadcast(rates), ["source"], match_nulls=True)
     else:
         rated = salted_lookup(sized, rates, ["source"], match_nulls=True)
-    hashed = F.xxhash64(F.lit(mix.seed), "id", F.when(F.isnull("id"), F.col("size")))
-    draw = F.shiftrightunsigned(hashed, 64 - DRAW_BITS) / 2**DRAW_BITS
     whole = F.floor("rate")
-    return rated.withColumn("copies", whole + (draw < F.col("rate") - whole).cast("long"))
+    return rated.withColumn("copies", whole + (F.col("draw") < F.col("rate") - whole).cast("long"))
 
 
 def _source_rates(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
