@@ -1,9 +1,17 @@
 """From raw documents to token ids for training: filter, deduplicate, redact, mix and tokenize.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents, further ones included, whatever they are called.
+
+Every stage reads whole texts and turns an empty table into an empty table. A null or empty text fails the
+quality rules; given to a later stage, it links to nothing, holds no secret, has size 0 and gets no tokens.
+Repeated rows pass the rules alike and are then reduced to one. Null is an id and a source like any other.
+
+Run it with ``spark-submit corpus_pipeline.py INPUT_FOLDER NEW_OUTPUT_FOLDER``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +22,7 @@ from hirehouse.llm.piece_model import load_model
 from hirehouse.llm.quality import drop_low_quality
 from hirehouse.llm.secret_scan import redact_secrets
 from hirehouse.llm.tokenizing import encode
-from hirehouse.session import write_through
+from hirehouse.session import build_session, write_through
 from hirehouse.sources.files import read_table
 
 
@@ -60,3 +68,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_through(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    input_folder, output_folder = sys.argv[1:]
+    run(build_session(), input_folder).write.parquet(output_folder)
