@@ -92,9 +92,14 @@ class Database:
             if not self.has(table):
                 raise MissingTableError(f"Table {self.name}.{table} was never loaded")
             return self.spark.table(self.qualified(table))
-        reader = self.spark.read.schema(stored.schema).option("basePath", self._path(table))
-        rows = reader.parquet(*(self._path(table, folder) for folder in stored.folders.values()))
-        return rows.select(*map(quoted, sorted(stored.schema.names, key=lambda name: name == stored.partition_by)))
+        return self._scan(table, stored, stored.folders)
+
+    def read_partition(self, table: str, column: str, value: Partition) -> DataFrame:
+        """The rows of one partition, without its column. The files of the others are not even listed."""
+        stored = self._stored(table)
+        is_stored_so = stored and stored.partition_by == column
+        rows = self._scan(table, stored, stored.folders.keys() & {str(value)}) if is_stored_so else self.read(table)
+        return rows.where(F.col(column) == F.lit(value)).drop(column)
 
     def partition_column(self, table: str) -> str | None:
         """The column by which ``table`` is stored, if any."""
@@ -170,6 +175,11 @@ class Database:
             folders |= self._write_partition(table, rows.drop(column).limit(0), column, value)
         self._commit(table, lambda stored: (stored or target).with_folders(folders))
 
+    def _scan(self, table: str, stored: _Table, values: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(stored.schema).option("basePath", self._path(table))
+        rows = reader.parquet(*(self._path(table, stored.folders[value]) for value in values))
+        return rows.select(*map(quoted, sorted(stored.schema.names, key=lambda name: name == stored.partition_by)))
+
     def _path(self, table: str, *names: str) -> str:
         return self.folder.child(checked_name(table).lower(), *names)
 

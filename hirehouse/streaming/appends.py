@@ -1,5 +1,6 @@
 """Streaming jobs whose tables only grow."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 from functools import cached_property
@@ -15,8 +16,9 @@ from hirehouse.plans.applications import entry_rows, is_complete
 from hirehouse.plans.dimensions import candidate_dimension
 from hirehouse.plans.models import BATCH_ID
 from hirehouse.session import checkpoint
+from hirehouse.sources.files import Folder
 from hirehouse.sources.keyed import KeyedTable
-from hirehouse.streaming.job import StreamJob, first_sightings
+from hirehouse.streaming.job import StreamJob, consume, first_sightings
 
 ACCEPTANCE_PERIOD = timedelta(days=14)
 
@@ -27,8 +29,13 @@ def _file_sink(stream: DataFrame, path: str) -> DataStreamWriter:
 
 
 def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Give a batch its own partition, which a replay of that batch writes again."""
-    rows.write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}")
+    """Give a batch its own partition, which appears once it is complete. A replay leaves it as it is."""
+    table, partition, draft = Folder(rows.sparkSession, path), f"{BATCH_ID}={batch_id}", f"_{uuid.uuid4().hex}"
+    if table.exists(partition):
+        consume(rows)
+    else:
+        rows.write.parquet(table.child(draft))
+        table.rename(draft, partition)
 
 
 class SnapshotAppend(StreamJob):

@@ -39,6 +39,11 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return seen.where("_new").drop("_new")
 
 
+def consume(batch: DataFrame) -> None:
+    """Run a batch whose result is stored already. Spark only saves its state if its rows are consumed."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in ``folder``, and resumes from there."""
 

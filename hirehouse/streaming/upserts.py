@@ -17,7 +17,7 @@ from hirehouse.plans.applications import ENTRY, ENTRY_ORDER, entry_rows, per_app
 from hirehouse.plans.facts import funnel_steps
 from hirehouse.session import checkpoint
 from hirehouse.sources.keyed import KeyedTable
-from hirehouse.streaming.job import StreamJob, first_sightings
+from hirehouse.streaming.job import StreamJob, consume, first_sightings
 
 
 class UpsertJob(StreamJob):
@@ -42,8 +42,7 @@ class UpsertJob(StreamJob):
         """Upsert one batch of updates, unless the table has it from before a stop."""
         label, stored = f"batch{batch_id}", self.table.labels()
         if label in stored:
-            # Spark only saves the state of a replayed batch if its rows are consumed.
-            batch.write.format("noop").mode("overwrite").save()
+            consume(batch)
         else:
             self.table.upsert(self.changed_rows(batch, is_first=not stored), label)
 
