@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from hirehouse.llm.columns import text_of
@@ -25,6 +25,10 @@ Kernel = Callable[[pa.Array], pa.Array]
 # A kernel's working arrays are many times its input, so it is given this much text at a time.
 CHUNK_BYTES = 2**19
 
+# A batch and its result lie in the JVM and in Python at once. Unless the session has its own limit, it gets this.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -44,12 +48,15 @@ def map_chunks(values: Column, kernel: Kernel, returns: str, size: Kernel, chunk
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(chunk) for chunk in _chunks(batch, size(batch).to_numpy(), chunk_size)])
 
+    settings = SparkSession.active().conf
+    if not settings.get(BATCH_BYTES_SETTING, None):
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     # Catalyst would otherwise copy the call into every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
 
 def _chunks(batch: pa.Array, sizes: np.ndarray, chunk_size: int) -> Iterator[pa.Array]:
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // chunk_size)) + 1
+    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // chunk_size)) + 1
     return (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
 
 
