@@ -149,9 +149,10 @@ def _suspects(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
 
 def _cores(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The suspects whose ``core`` is large enough for a link, with the key of their ``family``."""
-    wanted = broadcast_if_small(suspects.selectExpr("first.row_key", "node", "digest AS expected"))
+    wanted = broadcast_if_small(suspects.selectExpr("first.row_key", "node", "copies", "digest AS expected"))
     contents = _with_sets(texts.join(wanted, "row_key"), similarity).where("digest = expected")
-    contents = write_through(contents.select("node", "shingles").dropDuplicates(["node"]))
+    contents = write_through(contents.select("node", "copies", "shingles"))
+    contents = contents.where("copies = 1").union(contents.where("copies > 1").dropDuplicates(["node"]))
     postings = contents.select("node", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").count().where("count > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
