@@ -12,8 +12,6 @@ of them, which stands for them all, and a contact counts for less the more diffe
 neither a person who was entered very often nor an agency's mailbox is paired all with all.
 """
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +37,9 @@ COMMON_NAME = 2.0
 CONTACTS = ("email", "phone")
 DETAILS = (*CONTACTS, "name")
 
+# The details by which pairs are found. A phone never leads, as numbers have the most neighbours.
+SEARCHES = (("email", "name"), ("email", "phone"), ("name", "phone"), ("email",), ("phone",))
+
 
 def likely_duplicates(candidates: DataFrame, min_score: float = 0.5, home_country: str | None = None) -> DataFrame:
     """Pairs of ids, smaller first, with a ``score`` from 0 to 1 and the findings that it rests on.
@@ -46,8 +47,7 @@ def likely_duplicates(candidates: DataFrame, min_score: float = 0.5, home_countr
     ``home_country`` is the calling code of phone numbers that start with a single zero instead of one.
     """
     records = _records(candidates, home_country)
-    finders = [*combinations(DETAILS, 2), *((contact,) for contact in CONTACTS)]
-    pairs = union_all(run_concurrently(records.sparkSession, lambda by: _pairs(records, *by), finders).values())
+    pairs = union_all(run_concurrently(records.sparkSession, lambda by: _pairs(records, *by), SEARCHES).values())
     pairs = pairs.selectExpr("least(record, partner) AS one_key", "greatest(record, partner) AS other_key").distinct()
     for side in ("one", "other"):
         pairs = lookup(pairs, records.selectExpr(f"record AS {side}_key", f"struct(*) AS {side}"), [f"{side}_key"])
@@ -97,32 +97,35 @@ def _records(candidates: DataFrame, home_country: str | None) -> DataFrame:
     return write_through(records.withColumn("record", F.struct("candidate_id", F.xxhash64(*DETAILS).alias("details"))))
 
 
-def _pairs(records: DataFrame, contact: str, detail: str | None = None) -> DataFrame:
+def _pairs(records: DataFrame, lead: str, second: str | None = None) -> DataFrame:
     """Each ``record`` with the first that equals it in these details, and such firsts that are within a slip."""
-    keys = [contact, detail] if detail else [contact]
+    keys = [lead, second] if second else [lead]
     known = records.where(none_null(*keys)).select("record", *keys)
-    firsts = write_through(known.groupBy(*keys).agg(F.min("record").alias("partner")))
+    firsts = known.groupBy(*keys).agg(F.min("record").alias("partner"))
     copies = salted_lookup(known, firsts, keys, "inner").where("record <> partner").select("record", "partner")
-    if not detail:
+    if not second:
         return copies
 
-    spellings = _spellings(F.col(detail)) if detail == "name" else F.array(detail)
-    slips = F.explode(F.array_distinct(F.flatten(F.transform(spellings, slip_keys)))).alias("slip")
-    near = write_through(_near_contacts(firsts, contact))
-    seeking = lookup(firsts, near, [contact], "inner").select(F.col("partner").alias("record"), "near", slips)
-    sought = lookup(firsts.withColumnRenamed(contact, "near"), distinct_values(near, "near"), ["near"], "left_semi")
+    near, slips = write_through(_near_values(firsts, lead)), _slips(second)
+    seeking = lookup(firsts, near, [lead], "inner").select(F.col("partner").alias("record"), "near", slips)
+    sought = lookup(firsts.withColumnRenamed(lead, "near"), distinct_values(near, "near"), ["near"], "left_semi")
     return copies.union(seeking.join(sought.select("partner", "near", slips), ["near", "slip"]).select(*copies.columns))
 
 
-def _near_contacts(firsts: DataFrame, contact: str) -> DataFrame:
-    """Each contact with the greater ones that are one slip away, and with itself if it has several holders.
+def _near_values(firsts: DataFrame, detail: str) -> DataFrame:
+    """Each value of a detail with the greater ones that are one slip away, and with itself if it is repeated.
 
-    The alphabet and the contact's length bound how many those can be.
+    The alphabet and the value's length bound how many those can be.
     """
-    holders = firsts.groupBy(contact).count()
-    slips = holders.select(contact, F.explode(slip_keys(F.col(contact))).alias("slip"))
-    others = slips.join(slips.withColumnRenamed(contact, "near"), "slip").where(F.col(contact) < F.col("near"))
-    return others.select(contact, "near").distinct().union(holders.where("count > 1").select(contact, contact))
+    holders = firsts.groupBy(detail).count()
+    slips = holders.select(detail, _slips(detail))
+    others = slips.join(slips.withColumnRenamed(detail, "near"), "slip").where(F.col(detail) < F.col("near"))
+    return others.select(detail, "near").distinct().union(holders.where("count > 1").select(detail, detail))
+
+
+def _slips(detail: str) -> Column:
+    spellings = _spellings(F.col(detail)) if detail == "name" else F.array(detail)
+    return F.explode(F.array_distinct(F.flatten(F.transform(spellings, slip_keys)))).alias("slip")
 
 
 def _spellings(name: Column) -> Column:
