@@ -38,9 +38,17 @@ _GRANT = (
 _GPL = "(?:general public license|gpl)"
 _VERSION = "(?: license)?(?: as published by the free software foundation)?(?: either)?"
 _COMMONS = "(?:cc by|creative commons attribution)"
-_NON_COMMERCIAL = "(?:nc|non ?commercial)"
-_NO_DERIVATIVES = "(?:nd|no ?deriv[a-z]*)"
-_SHARE_ALIKE = "(?:sa|share ?alike)"
+_TERMS = {"NC": "(?:nc|non ?commercial)", "ND": "(?:nd|no ?deriv[a-z]*)", "SA": "(?:sa|share ?alike)"}
+
+# The combinations of Creative Commons terms besides attribution, with their category.
+_COMMONS_KINDS = {
+    (): "permissive",
+    ("NC",): "restricted",
+    ("NC", "ND"): "restricted",
+    ("NC", "SA"): "restricted",
+    ("ND",): "restricted",
+    ("SA",): "copyleft",
+}
 
 # Licences that one sentence grants by name: SPDX identifier, category and the pattern of the name.
 _NAMED = (
@@ -49,12 +57,11 @@ _NAMED = (
     ("BSD-2-Clause", "permissive", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
     ("BSD-3-Clause", "permissive", "(?:bsd 3 clause|3 clause bsd|new bsd)"),
     ("BSL-1.0", "permissive", "(?:boost software license|bsl) 1 0"),
-    ("CC-BY-4.0", "permissive", f"{_COMMONS} 4"),
-    ("CC-BY-NC-4.0", "restricted", f"{_COMMONS} {_NON_COMMERCIAL} 4"),
-    ("CC-BY-NC-ND-4.0", "restricted", f"{_COMMONS} {_NON_COMMERCIAL} {_NO_DERIVATIVES} 4"),
-    ("CC-BY-NC-SA-4.0", "restricted", f"{_COMMONS} {_NON_COMMERCIAL} {_SHARE_ALIKE} 4"),
-    ("CC-BY-ND-4.0", "restricted", f"{_COMMONS} {_NO_DERIVATIVES} 4"),
-    ("CC-BY-SA-4.0", "copyleft", f"{_COMMONS} {_SHARE_ALIKE} 4"),
+    *(
+        ("-".join(["CC-BY", *terms, f"{version}.0"]), category, " ".join([_COMMONS, *map(_TERMS.get, terms), version]))
+        for terms, category in _COMMONS_KINDS.items()
+        for version in ("3", "4")
+    ),
     ("CC0-1.0", "public_domain", "(?:creative commons zero|cc0)"),
     ("EPL-2.0", "copyleft", "(?:eclipse public license|epl) 2"),
     ("GPL-2.0", "copyleft", f"(?:gnu )?{_GPL}{_VERSION} 2"),

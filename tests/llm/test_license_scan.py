@@ -37,6 +37,7 @@ NOTICES = {
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
     "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
     "Licensed under a Creative Commons Attribution-ShareAlike 4.0 licence.": ["CC-BY-SA-4.0"],
+    "Text is available under CC BY-NC-ND 3.0.": ["CC-BY-NC-ND-3.0"],
     "All rights reserved. All rights reserved.": ["All-Rights-Reserved"],
     "This is not licensed under the MIT License.": [],
     "They studied at MIT, hold a driving licence and published under Mitchell.": [],
