@@ -16,7 +16,7 @@ from hirehouse.functions.columns import quoted
 from hirehouse.operators.schemas import match_by_name
 from hirehouse.sources.files import Folder
 from hirehouse.sources.journal import NOTES, Journal
-from hirehouse.sources.names import checked_label, checked_name
+from hirehouse.sources.names import checked_label, checked_name, is_plain
 
 logger = logging.getLogger(__name__)
 
@@ -114,7 +114,7 @@ class Database:
     def superseded(self) -> list[str]:
         """What replaced and failed writes have left. It can be deleted while no job is running."""
         found = []
-        for table in (name for name in self.folder.names() if name.isidentifier()):
+        for table in filter(is_plain, self.folder.names()):
             stored = self._stored(table)
             found += self._journal(table).superseded(set(stored.folders.values()) if stored else ())
         return found

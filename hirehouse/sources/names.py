@@ -11,9 +11,14 @@ from hirehouse.errors import SchemaMismatchError
 LABEL = r"[\w.-]+"
 
 
+def is_plain(name: str) -> bool:
+    """Whether ``name`` is one word of ASCII letters, digits and underscores."""
+    return bool(re.fullmatch(r"\w+", name, re.ASCII))
+
+
 def checked_name(name: str) -> str:
     """``name`` itself, provided that it is one plain word and so cannot point outside its folder."""
-    if not re.fullmatch(r"\w+", name, re.ASCII):
+    if not is_plain(name):
         raise ValueError(f"{name!r} is not a plain name; use letters, digits and underscores")
     return name
 
