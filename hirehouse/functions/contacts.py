@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirehouse.functions.text import digits_of, null_if_sentinel
 
 # What is left of the placeholders that people enter for a name.
-NO_NAME = ("", "a n", "nan", "none", "null", "unknown")
+NO_NAME = ("", "n a", "nan", "none", "null", "unknown")
 
 MIN_PHONE_DIGITS = 7
 

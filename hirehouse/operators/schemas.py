@@ -55,6 +55,12 @@ def merge_schemas(schemas: Iterable[T.StructType]) -> T.StructType:
     return T.StructType(list(merged.values()))
 
 
+def union_widened(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of the frames in the columns and types of :func:`merge_schemas`."""
+    merged = merge_schemas(df.schema for df in frames)
+    return union_all(match_by_name(df, merged) for df in frames)
+
+
 def union_settled(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of copies of one table whose columns and types have drifted, matched by name.
 
@@ -63,9 +69,8 @@ def union_settled(frames: Sequence[DataFrame]) -> DataFrame:
     are those of :func:`merge_schemas`. They do not depend on the order of the frames.
     """
     frames = [df.withColumns({name: without_nan(named(name)) for name in _names(df, T.DoubleType)}) for df in frames]
-    merged = merge_schemas(df.schema for df in frames)
     integers = {name.lower() for df in frames for name in _names(df, T.IntegralType)}
-    rows = union_all(match_by_name(df, merged) for df in frames)
+    rows = union_widened(frames)
     mixed = {name.lower() for name in _names(rows, T.DoubleType)} & integers
     if not mixed:
         return rows
@@ -73,7 +78,7 @@ def union_settled(frames: Sequence[DataFrame]) -> DataFrame:
         if doubles := [name for name in _names(df, T.DoubleType) if name.lower() in mixed]:
             broken = df.agg(*(F.bool_or(~is_whole(named(name))) for name in doubles)).first()
             mixed -= {name.lower() for name, is_broken in zip(doubles, broken, strict=True) if is_broken}
-    settled = [T.StructField(field.name, T.LongType()) if field.name.lower() in mixed else field for field in merged]
+    settled = [T.StructField(each.name, T.LongType()) if each.name.lower() in mixed else each for each in rows.schema]
     return union_all(match_by_name(df, T.StructType(settled)) for df in frames)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from hirehouse.conventions import LOAD_DATE
 from hirehouse.errors import MissingTableError, SchemaMismatchError
 from hirehouse.functions.paths import ENDING, RERUN, dated_file_parts, snapshot_parts
-from hirehouse.operators.schemas import union_settled
+from hirehouse.operators.schemas import union_widened
 from hirehouse.session import run_concurrently
 from hirehouse.sources.files import SUCCESS_MARKER, Folder
 from hirehouse.sources.names import checked_name, with_plain_columns
@@ -97,8 +97,8 @@ class SnapshotFolder:
         return decoded and T.StructType.fromJson(decoded)
 
     def read_together(self, snapshots: Sequence[Snapshot]) -> DataFrame:
-        """Snapshots of one table as one frame with their ``load_date``, with columns as ``union_settled`` gives."""
-        return union_settled(self.scans(snapshots))
+        """Snapshots of one table as one frame with their ``load_date``, matching columns by name."""
+        return union_widened(self.scans(snapshots))
 
     def scans(self, snapshots: Sequence[Snapshot]) -> list[DataFrame]:
         """Snapshots of one table with their own columns and their ``load_date``.

@@ -118,13 +118,15 @@ def test_snapshot_names_give_table_and_date(spark):
 
 
 def test_names_and_contacts_lose_their_spelling(spark):
-    names = dict.fromkeys(["Rệwyn Đasar", " DASAR,  rewyn", "Rệwyn Dasar"], "dasar rewyn")
+    names = dict.fromkeys(["Rệwyn Đasar", " REWYN,  dasar", "Rệwyn Dasar"], "rewyn dasar")
     assert_maps(spark, "string", contacts.canonical_name, {**names, "N/A": None, "NaN": None, " ": None})
     emails = {" A.B+jobs@Post.test ": "a.b@post.test", "n/a": None}
     assert_maps(spark, "string", contacts.canonical_email, emails)
-    phones = {"+999 123 456 789": "123456789", "0123-456.789": "123456789", "0": None}
-    assert_maps(spark, "string", contacts.canonical_phone, phones)
-    assert_maps(spark, "string", contacts.one_deletion_variants, {"aab": ["ab", "aa", "aab"]})
+    phones = dict.fromkeys(["+999 123 456 789", "00999123456789", "0123-456.789"], "999123456789")
+    phones |= {"+44 123 456 789": "44123456789", "0": None}
+    assert_maps(spark, "string", lambda phone: contacts.canonical_phone(phone, home_country="999"), phones)
+    variants = F.array(*(F.xxhash64(F.lit(variant)) for variant in ("ab", "aa", "aab")))
+    assert_maps(spark, "string", lambda value: contacts.slip_keys(value) == variants, {"aab": True, "abb": False})
 
 
 def test_reported_periods():
