@@ -1,22 +1,23 @@
 """Cutting a corpus into shards of equal size along a Hilbert curve through its metadata.
 
 Rows that are close on the curve are close in every dimension, so a filter on any of them skips most
-shards, files and row groups. Only keys and sizes are sorted to find the cuts, in parallel slices that
+shards, files and row groups. Only keys and sizes are sorted to find the cuts, in parallel runs that
 split a crowded cell like any other. Texts are shuffled once, if they are written.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirehouse.functions.columns import named
 from hirehouse.llm.columns import edges_up_to, spare_name, text_of
 from hirehouse.llm.hilbert import Curve, fit_curve, sorted_constant
-from hirehouse.operators.ranking import running_total, sorted_across_tasks
+from hirehouse.operators.ranking import sorted_across_tasks
+from hirehouse.session import write_through
 
-# The cells of a dimension and the cuts between shards are constants of the plan, within these bounds.
+# The cells of a dimension and the cuts between shards go to every task, within these bounds.
 MAX_BITS = 16
 MAX_SHARDS = 2**20
 
@@ -47,11 +48,12 @@ def assign_shards(docs: DataFrame, layout: Layout) -> DataFrame:
     dimension takes the lowest cell, a null id sorts last, and repeated rows get a slot each. Other columns
     are ignored, and an empty table gives no rows.
     """
-    sharded = _cut(docs, layout, fit_curve(docs, layout.dimensions, layout.bits))
-    return running_total(sharded, ["shard"], ORDER, F.lit(1), "place").select(
+    sharded = write_through(_cut(docs, layout, fit_curve(docs, layout.dimensions, layout.bits)))
+    firsts = sharded.groupBy("shard").agg(F.min("rank").alias("first_rank"))
+    return sharded.join(F.broadcast(firsts), "shard").select(
         F.col("id").alias(layout.id_column),
         *("size", "text_crc32", "curve_index", "shard"),
-        (F.col("place") - 1).alias("slot"),
+        (F.col("rank") - F.col("first_rank")).alias("slot"),
     )
 
 
@@ -92,10 +94,29 @@ def _keyed(docs: DataFrame, layout: Layout, curve: Curve, payload: Column) -> Da
 
 
 def _cut(docs: DataFrame, layout: Layout, curve: Curve) -> DataFrame:
-    """Each row's sort keys and ``size``, and the ``shard`` in whose share of all bytes its middle lies."""
+    """Each row's sort keys, ``size`` and ``rank``, and the ``shard`` in whose share of all bytes its middle lies.
+
+    Every task sorts one *run* of the curve. The totals of the runs, a row per task, tell where each starts.
+    """
     size = F.octet_length(text_of(layout.text_column)).cast("long") + 1
-    # Repeats of a row get different numbers, so that slices can divide them.
-    keyed = _keyed(docs, layout, curve, size.alias("size")).withColumn("number", F.monotonically_increasing_id())
-    summed = running_total(keyed, [], ORDER, F.col("size"), "through", "total")
+    ordered = sorted_across_tasks(write_through(_keyed(docs, layout, curve, size.alias("size"))), ORDER)
+    runs = write_through(ordered.withColumns({"run": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    starts = (
+        runs.groupBy("run")
+        .agg(F.sum("size").alias("bytes"), F.count("*").alias("n_rows"))
+        .selectExpr(
+            "run",
+            "sum(bytes) OVER (ORDER BY run) - bytes AS bytes_before",
+            "sum(n_rows) OVER (ORDER BY run) - n_rows AS rows_before",
+            "sum(bytes) OVER () AS total",
+        )
+    )
+    within_run = Window.partitionBy("run").orderBy("place")
+    summed = runs.join(F.broadcast(starts), "run").withColumns(
+        {
+            "through": F.col("bytes_before") + F.sum("size").over(within_run),
+            "rank": F.col("rows_before") + F.row_number().over(within_run),
+        }
+    )
     shard = F.expr(f"int(CAST(2 * through - size AS DECIMAL(20)) * {layout.shards} DIV (2 * total))")
-    return summed.select(*ORDER, "size", "number", shard.alias("shard"))
+    return summed.select(*ORDER, "size", "rank", shard.alias("shard"))
