@@ -6,7 +6,8 @@
 3. The others keep their *core*: the shingles that another set has too, rarest first. Sets with the same
    size and core, such as pages of one template, are folded into a *family*.
 4. Linked sets share two shingles within short prefixes of their cores. The size-aware heavy-light join of
-   :mod:`size_aware` finds those, and :mod:`tiles` verifies them on whole cores.
+   :mod:`size_aware` finds those, and :mod:`tiles` verifies them on whole cores. It skips the pairs within
+   a large crowd of near copies that :mod:`crowds` has proven to link.
 5. Links are closed into components.
 
 No step loses a link. Shingles are compared by 64-bit hashes. Every step is stored in the shared folder.
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hirehouse.functions.columns import named
 from hirehouse.llm import tiles
+from hirehouse.llm.crowds import settle_crowds
 from hirehouse.llm.shingles import Similarity, shingle_set
 from hirehouse.llm.size_aware import SUBSET_SIZE, candidate_blocks
 from hirehouse.operators.frames import broadcast_if_small, lookup
@@ -48,7 +50,7 @@ def near_duplicate_groups(
     a component without any id has a null ``component_id``. An empty table gives no rows.
     ``boundary`` overrides the choice by cost between small and large sets.
     """
-    rows = _grouped_rows(docs, similarity, id_column, text_column, boundary)
+    rows = _grouped_rows(docs, similarity, id_column, text_column, count_links=True, boundary=boundary)
     return rows.select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
@@ -67,7 +69,7 @@ def drop_near_duplicates(
     """
     key, stays = "document", F.col("row_key") == F.col("first.row_key")
     affected = write_through(
-        _grouped_rows(docs, similarity, id_column, text_column)
+        _grouped_rows(docs, similarity, id_column, text_column, count_links=False)
         .groupBy(F.struct("id", "row_key").alias(key), stays.alias("stays"))
         .count()
         .where("count > 1 OR NOT stays")
@@ -87,9 +89,17 @@ def _row_key(id_column: str, text_column: str) -> Column:
 
 
 def _grouped_rows(
-    docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, boundary: int | None = None
+    docs: DataFrame,
+    similarity: Similarity,
+    id_column: str,
+    text_column: str,
+    count_links: bool,
+    boundary: int | None = None,
 ) -> DataFrame:
-    """Each row's ``id``, ``row_key``, ``size`` and ``n_links``, and the ``first`` row of its component."""
+    """Each row's ``id``, ``row_key``, ``size`` and ``n_links``, and the ``first`` row of its component.
+
+    Unless asked to ``count_links``, ``n_links`` may include rows that are linked only by way of a third.
+    """
     texts = docs.select(
         named(id_column).alias("id"), _row_key(id_column, text_column), named(text_column).alias("text")
     )
@@ -103,7 +113,7 @@ def _grouped_rows(
     )
     with session_settings(docs.sparkSession, FREEING_SHUFFLES):
         cores = write_through(_cores(texts, write_through(_suspects(texts, sets, similarity)), similarity))
-    near = _near_copies(cores, similarity, boundary)
+    near = _near_copies(cores, similarity, count_links, boundary)
     linked = (
         sets.join(near, "node", "left")
         .select(
@@ -167,7 +177,7 @@ def _cores(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> Dat
     )
 
 
-def _near_copies(cores: DataFrame, similarity: Similarity, boundary: int | None) -> DataFrame:
+def _near_copies(cores: DataFrame, similarity: Similarity, count_links: bool, boundary: int | None) -> DataFrame:
     """Each ``node`` with ``partners`` among the rows of other sets: their number, and its ``component_first``."""
     # The filler is a second common element for sets so small that one common shingle links them.
     filled = F.array_append("core", F.lit(0).cast("long"))
@@ -176,7 +186,10 @@ def _near_copies(cores: DataFrame, similarity: Similarity, boundary: int | None)
         .groupBy("family", "size", "core_size", "prefix", F.array_min("core").alias("anchor"))
         .agg(F.min("node").alias("node"), F.sum("copies").alias("weight"), F.min("first").alias("first"))
     )
-    links = write_through(_link_families(families, cores, similarity, boundary))
+    sets = cores.select("node", "size", "core").join(families.select("node", "weight"), "node")
+    settled = write_through(settle_crowds(sets, similarity, count_links))
+    crowded = families.join(settled.select("node", "crowd"), "node", "left")
+    links = write_through(_link_families(crowded, sets, similarity, boundary).unionByName(settled.drop("crowd")))
     placed = write_through(
         families.join(links.groupBy("node").agg(F.sum("partners").alias("outside")), "node", "left")
         .join(connected_components(links.select("node", "root")), "node", "left")
@@ -194,16 +207,19 @@ def _prefix_length(overlap: Column) -> Column:
     return (F.col("core_size") - overlap + SUBSET_SIZE).cast("int")
 
 
-def _link_families(families: DataFrame, cores: DataFrame, similarity: Similarity, boundary: int | None) -> DataFrame:
-    """The verified links between families. The smaller of a pair is indexed, for which a shorter prefix does."""
+def _link_families(families: DataFrame, sets: DataFrame, similarity: Similarity, boundary: int | None) -> DataFrame:
+    """The verified links between families that are not of one ``crowd``.
+
+    The smaller of a pair is indexed, for which a shorter prefix does. A crowd has blocks of its own.
+    """
     overlap = similarity.least_overlap_upwards(F.col("size"))
     length = F.size("prefix").alias("length")
+    indexed = families.where(F.col("core_size") >= overlap).withColumn("anchor", F.coalesce("crowd", "anchor"))
     residents = write_through(
-        tiles.with_blocks(families.where(F.col("core_size") >= overlap)).select(
-            "node", "block", length, F.slice("prefix", 1, _prefix_length(overlap)).alias("elements")
+        tiles.with_blocks(indexed).select(
+            "node", "crowd", "block", length, F.slice("prefix", 1, _prefix_length(overlap)).alias("elements")
         )
     )
-    probes = families.select("node", length, F.col("prefix").alias("elements"))
+    probes = families.select("node", "crowd", length, F.col("prefix").alias("elements"))
     visits = candidate_blocks(probes, residents, boundary).join(families.select("node", "core_size"), "node")
-    sets = cores.select("node", "size", "core").join(families.select("node", "weight"), "node")
     return tiles.verify(write_through(visits.distinct()), residents, sets, similarity)

@@ -25,7 +25,11 @@ class Similarity:
 
     def links(self, overlap, one_size, other_size):
         """Whether sets of these sizes link, for columns or arrays."""
-        return 100 * overlap >= self.percent * (one_size + other_size - overlap)
+        return self.margin(overlap, one_size, other_size) >= 0
+
+    def margin(self, overlap, one_size, other_size):
+        """By how many hundredths of a shingle the overlap exceeds its required share of the union."""
+        return 100 * overlap - self.percent * (one_size + other_size - overlap)
 
     def least_overlap(self, size: Column) -> Column:
         """What a set shares with any set that it links to."""

@@ -6,7 +6,8 @@ and they are selective even where every single element is frequent. A pair with
 scanning the inverted list of each element and counting. The size that divides the two is the one with
 the least cost; it changes the work, never the links that are found.
 
-Lists name blocks of sets, not the sets themselves, so a crowd of similar sets is a short list.
+Lists name blocks of sets, not the sets themselves, so many similar sets make a short list. Sets of one
+settled crowd are known to link, and pass over each other's entries without reading them.
 """
 
 from itertools import accumulate
@@ -23,21 +24,22 @@ CLASSES_PER_DOUBLING = 4
 
 
 def candidate_blocks(probes: DataFrame, indexed: DataFrame, boundary: int | None = None) -> DataFrame:
-    """Each probing ``node`` with every ``block`` in which some set shares two of its ``elements``.
+    """Each probing ``node`` with every ``block`` outside its crowd in which a set shares two of its ``elements``.
 
     ``probes`` holds ``node`` and ``indexed`` holds ``block``. Both hold ``elements``, in one global order,
-    and the ``length`` by which a set is small (at most ``boundary``) or large. The result may repeat a
-    row and name further blocks.
+    the ``length`` by which a set is small (at most ``boundary``) or large, and a ``crowd`` that may be null.
+    The result may repeat a row and name further blocks.
     """
     if boundary is None:
-        boundary = cheapest_boundary(probes, indexed)
+        boundary = cheapest_boundary(probes, indexed.withColumn("block", F.coalesce("crowd", "block")))
     is_large = F.col("length") > boundary
 
-    subset_lists = _subsets(indexed.where(~is_large), "block").distinct()
-    by_subsets = lookup(_subsets(probes.where(~is_large), "node"), subset_lists, ["subset"], "inner")
+    subset_lists = _subsets(indexed.where(~is_large), "block", "crowd").distinct()
+    by_subsets = _probe(_subsets(probes.where(~is_large), "node", "crowd"), subset_lists, "subset")
 
-    lists = _postings(indexed, "block").groupBy("element", "block").agg(F.bool_or(is_large).alias("has_large"))
-    scanned = lookup(_postings(probes, "node"), lists, ["element"], "inner").where(is_large | F.col("has_large"))
+    entries = _postings(indexed, "block", "crowd")
+    lists = entries.groupBy("element", "block", "crowd").agg(F.bool_or(is_large).alias("has_large"))
+    scanned = _probe(_postings(probes, "node", "crowd"), lists, "element").where(is_large | F.col("has_large"))
     by_scanning = scanned.groupBy("node", "block").count().where(F.col("count") >= SUBSET_SIZE)
 
     return by_subsets.select("node", "block").union(by_scanning.select("node", "block"))
@@ -65,13 +67,19 @@ def cheapest_boundary(probes: DataFrame, indexed: DataFrame) -> int:
     return lengths[savings.index(max(savings))]
 
 
-def _postings(sets: DataFrame, owner: str) -> DataFrame:
-    return sets.select(owner, "length", F.explode("elements").alias("element"))
+def _probe(probes: DataFrame, lists: DataFrame, key: str) -> DataFrame:
+    """Each probe with the entries for its ``key``. Lists are opened crowd by crowd, so that its own stays shut."""
+    sections = lookup(probes.withColumnRenamed("crowd", "own"), lists.select(key, "crowd").distinct(), [key], "inner")
+    return lookup(sections.where("(own = crowd) IS NOT TRUE"), lists, [key, "crowd"], "inner", match_nulls=True)
 
 
-def _subsets(sets: DataFrame, owner: str) -> DataFrame:
+def _postings(sets: DataFrame, *owner: str) -> DataFrame:
+    return sets.select(*owner, "length", F.explode("elements").alias("element"))
+
+
+def _subsets(sets: DataFrame, *owner: str) -> DataFrame:
     return (
-        sets.selectExpr(owner, "elements", "posexplode(elements) AS (place, later)")
-        .selectExpr(owner, "later", "explode(slice(elements, 1, place)) AS earlier")
-        .select(owner, F.xxhash64("earlier", "later").alias("subset"))
+        sets.selectExpr(*owner, "elements", "posexplode(elements) AS (place, later)")
+        .selectExpr(*owner, "later", "explode(slice(elements, 1, place)) AS earlier")
+        .select(*owner, F.xxhash64("earlier", "later").alias("subset"))
     )

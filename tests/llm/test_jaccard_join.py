@@ -3,7 +3,7 @@ import string
 
 import pytest
 
-from hirehouse.llm import tiles
+from hirehouse.llm import crowds, tiles
 from hirehouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from hirehouse.llm.shingles import Similarity
 from hirehouse.llm.size_aware import cheapest_boundary
@@ -81,6 +81,45 @@ def test_a_crowd_of_near_copies_is_verified_in_small_tiles(harsh, monkeypatch):
     assert_rows(near_duplicate_groups(documents(harsh, texts)), brute_force(texts, Similarity()))
 
 
+def crowd_of(count, length, edits):
+    """A text and ``count`` copies of it, each with ``edits`` words replaced by common ones."""
+    dice = random.Random(edits)
+    versions = [made_up_words(dice, length)]
+    for _ in range(count):
+        replaced = {at: dice.choice(["the", "of"]) for at in dice.sample(range(length), edits)}
+        versions.append([replaced.get(at, word) for at, word in enumerate(versions[0])])
+    return list(map(" ".join, versions))
+
+
+@pytest.fixture
+def without_tiles(monkeypatch):
+    def refuse(tile, similarity):
+        raise ValueError("Members of the crowd were compared with each other")
+
+    monkeypatch.setattr(tiles, "_links_in_tile", refuse)
+
+
+def test_the_links_of_a_tight_crowd_are_counted_without_comparing_its_members(harsh, without_tiles):
+    texts = crowd_of(400, length=200, edits=2)
+    assert_rows(near_duplicate_groups(documents(harsh, texts)), brute_force(texts, Similarity()))
+
+
+def test_a_wider_crowd_is_reduced_to_one_without_comparing_its_members(spark, without_tiles):
+    texts = crowd_of(400, length=200, edits=4)
+    assert min(n_links for *_, n_links in brute_force(texts, Similarity())) < 10
+    assert_rows(drop_near_duplicates(documents(spark, texts)).select("doc_id"), [(0,)])
+
+
+@pytest.mark.parametrize(("similarity", "boundary"), [(Similarity(4, 85), 0), (Similarity(2, 60), 10**6)])
+def test_settling_even_the_smallest_crowds_changes_no_result(spark, monkeypatch, similarity, boundary):
+    monkeypatch.setattr(crowds, "MIN_CROWD", 2)
+    texts = edited_corpus(11) + crowd_of(60, length=70, edits=1) + crowd_of(60, length=40, edits=3)
+    docs, expected = documents(spark, texts), brute_force(texts, similarity)
+    assert_rows(near_duplicate_groups(docs, similarity, boundary=boundary), expected)
+    firsts = {(component,) for _, _, component, _ in expected}
+    assert_rows(drop_near_duplicates(docs, similarity).select("doc_id"), list(firsts))
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     words, long = [f"w{at}" for at in range(23)], prose(3, 60_000)
     texts = [" ".join(words), " ".join(words[:20]), " ".join(words[4:]), long, long + " end", long + prose(4, 30_000)]
