@@ -22,6 +22,9 @@ UNKNOWN_PENALTY = 10.0
 # A task remembers its verdicts on neighbouring pieces in 2 to this power slots.
 MEMO_BITS = 20
 
+# A directory by this many leading bits of the sorted keys settles most probes without a binary search.
+DIRECTORY_BITS = 18
+
 
 def code_points(text: str) -> np.ndarray:
     """The characters of a text as numbers."""
@@ -48,13 +51,18 @@ class Lattice:
         self.hashes = np.zeros(self.nothing + 1, np.uint64)
         self.hashes[normal] = _prefix_hashes(padded)[self.lengths[normal], np.arange(len(normal))]
         order = normal[np.argsort(self.hashes[normal])]
-        self._sorted_keys, self._sorted_ids = self.hashes[order], np.append(order, self.nothing)
+        self._sorted_keys = np.append(self.hashes[order], ~np.uint64(0))
+        self._sorted_ids = np.append(order, self.nothing)
+        least_keys = np.arange(2**DIRECTORY_BITS, dtype=np.uint64) << 64 - DIRECTORY_BITS
+        self._directory = self._sorted_keys.searchsorted(least_keys).astype(np.min_scalar_type(len(order)))
         self._merges = _MergeOrder(self, ids) if model.is_bpe else None
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The piece with each hash, or :attr:`nothing`."""
-        nearest = self._sorted_ids[self._sorted_keys.searchsorted(hashes)]
-        return np.where(self.hashes[nearest] == hashes, nearest, self.nothing)
+        at = self._directory[(hashes >> 64 - DIRECTORY_BITS).view(np.int64)].astype(np.intp)
+        lies_further = self._sorted_keys[at] < hashes
+        at[lies_further] = self._sorted_keys.searchsorted(hashes[lies_further])
+        return np.where(self._sorted_keys[at] == hashes, self._sorted_ids[at], self.nothing)
 
     def best_paths(self, words: np.ndarray) -> np.ndarray:
         """For a matrix of code points, a word per row: the id of the piece that ends at each, or :attr:`nothing`."""

@@ -3,12 +3,14 @@ import random
 from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from hirehouse.llm.piece_model import DEFAULT_MODEL, Kind, PieceModel, load_model, parse_model
 from hirehouse.llm.tokenizing import Codec, decode, encode
+from hirehouse.llm.viterbi import Lattice
 from hirehouse.sources.files import read_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_extra_columns
 from tests.support import assert_rows, frame, sample_tables
@@ -67,6 +69,13 @@ def test_unigram_paths_score_as_well_as_those_of_sentencepiece(model_file):
     ]
 
 
+def test_probes_find_every_piece_and_nothing_beside_it(model):
+    lattice = Lattice(model)
+    ids = {int(lattice.hashes[id_]): id_ for id_, kind in enumerate(model.kinds) if kind == Kind.NORMAL}
+    probes = [0, 2**64 - 1, *(key + step for key in ids for step in (-1, 0, 1))]
+    assert lattice.find(np.array(probes, np.uint64)).tolist() == [ids.get(key, lattice.nothing) for key in probes]
+
+
 def best_split(text, scores):
     splits = ([text[:cut], *best_split(text[cut:], scores)] for cut in range(1, len(text) + 1) if text[:cut] in scores)
     return max(splits, key=lambda pieces: sum(map(scores.get, pieces)), default=[])
