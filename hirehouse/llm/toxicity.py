@@ -1,27 +1,29 @@
 """Grading toxicity with cumulative-link ordinal regression on sparse word features.
 
-The model is fitted on a bounded sample of labelled documents. Spark picks the words that go with toxic
-labels and counts them; only those counts are collected. Scoring is a projection in the JVM over whole
-texts. Words can only add severity, so harmless padding does not hide abuse.
+The model is fitted on a bounded sample of labelled documents, in which near copies count as one example.
+Spark picks the words that go with toxic labels and counts them; only those counts are collected. Scoring is
+a projection in the JVM over whole texts. Words can only add severity, so harmless padding does not hide abuse.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+import zlib
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirehouse.functions.columns import named
 from hirehouse.llm.columns import let, spare_name, text_of
+from hirehouse.llm.jaccard_join import FREEING_SHUFFLES, near_duplicate_groups
 from hirehouse.llm.ordinal import SparseExamples, fit_ordinal
-from hirehouse.session import write_through
+from hirehouse.operators.frames import broadcast_if_small
+from hirehouse.session import session_settings, write_through
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
 MAX_EXAMPLES = 50_000
-MAX_WORDS = 1_000
 MAX_GRADE = 100
 
 # The likelihood-ratio statistic that a word unrelated to the labels exceeds once in a thousand times.
@@ -52,11 +54,11 @@ class SeverityModel:
         empty text scores like any other without a weighted word. Rows are scored one by one, so repeated
         rows agree and an empty table stays empty. Columns with these four names are replaced.
         """
-        weights = F.lit(list(self.weights.values())).cast("array<double>")
+        weight_of = _finder(self.weights)
         score = F.aggregate(
-            _word_counts(text_of(text_column), list(self.weights)),
+            _tally(F.filter(_tokens(text_of(text_column)), lambda feature: weight_of(feature).isNotNull())),
             F.lit(0.0),
-            lambda total, word: total + F.get(weights, word["feature"]) * (1 + F.log(word["count"])),
+            lambda total, hit: total + weight_of(hit["feature"]) * hit["value"],
         )
         beyond = spare_name(docs, "_beyond")
         thresholds = F.lit(list(self.thresholds))
@@ -76,7 +78,6 @@ def fit_severity(
     label_column: str,
     abuse_steps: Sequence[int] = (),
     max_examples: int = MAX_EXAMPLES,
-    max_words: int = MAX_WORDS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> SeverityModel:
@@ -85,28 +86,27 @@ def fit_severity(
     Where labels are only flags, pass ``abuse_steps``: a flagged text then has grade 1, and one more for each
     step that its number of abusive words reaches.
 
-    At most ``max_examples`` whole texts are used, chosen by a hash of the id, and ``max_words`` words.
+    At most ``max_examples`` whole texts are used, chosen by a hash of the id. The number of words has no bound.
     Labels with a null id, or a grade that is null or out of range, are ignored. Equal texts are one
-    example, and of conflicting grades the highest counts. Without examples everything scores as clean.
+    example, and of conflicting grades the highest counts. Near copies with one grade are one example too:
+    their average. Without examples everything scores as clean.
     """
     texts = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
     graded = labels.select(named(id_column).alias("id"), named(label_column).try_cast("int").alias("grade"))
-    sample = _sample(texts, graded, max_examples)
-    vocabulary = _telling_words(sample, max_words)
-    words = [entry.word for entry in vocabulary]
-
-    table = sample.select("key", "grade", _word_counts(F.col("text"), words).alias("counts")).toArrow().sort_by("key")
-    lists, grades = table["counts"].combine_chunks(), table["grade"].to_numpy()
-    rows = pc.list_parent_indices(lists).to_numpy()
-    columns, counts = (field.to_numpy() for field in lists.flatten().flatten())
-    if abuse_steps:
-        is_abusive = np.array([entry.share >= ABUSIVE_SHARE for entry in vocabulary], bool)
-        abuse = np.bincount(rows, counts * is_abusive[columns], len(grades))
-        grades = np.where(grades > 0, 1 + np.searchsorted(abuse_steps, abuse, "right"), 0)
-
-    examples = SparseExamples(rows, columns, 1 + np.log(counts), grades)
-    weights, thresholds = fit_ordinal(examples, len(words), grades.max(initial=1))
-    weighted = {word: weight for word, weight in zip(words, weights.tolist(), strict=True) if weight > 0}
+    sample = _with_examples(_sample(texts, graded, max_examples))
+    vocabulary = write_through(_telling_features(sample))
+    known = vocabulary.toArrow().sort_by("key")
+    features = known["feature"].to_pylist()
+
+    abusive = known["feature"].filter(known["is_abusive"]).to_pylist()
+    labelled = _grades(sample, abusive, abuse_steps).toArrow().sort_by("example")
+    cells = _cells(sample, vocabulary).toArrow().sort_by([("example", "ascending"), ("key", "ascending")])
+    rows = np.searchsorted(labelled["example"].to_numpy(), cells["example"].to_numpy())
+    columns = np.searchsorted(known["key"].to_numpy(), cells["key"].to_numpy())
+
+    examples = SparseExamples(rows, columns, cells["value"].to_numpy(), labelled["grade"].to_numpy())
+    weights, thresholds = fit_ordinal(examples, len(features), examples.grades.max(initial=1))
+    weighted = {feature: weight for feature, weight in zip(features, weights.tolist(), strict=True) if weight > 0}
     return SeverityModel(weighted, thresholds.tolist())
 
 
@@ -114,16 +114,27 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
 
 
-def _word_counts(text: Column, words: list[str]) -> Column:
-    """For each of the words that the text holds, its position in ``words`` as ``feature``, and its ``count``."""
-    known = F.lit(words).cast("array<string>")
+def _finder(values: Mapping[str, float]) -> Callable[[Column], Column]:
+    """Looks up a feature's value, or null. Spark searches a map from end to end, so it is split by a hash."""
+    buckets = [{} for _ in range(2 * len(values) + 1)]
+    for feature, value in values.items():
+        buckets[zlib.crc32(feature.encode()) % len(buckets)][feature] = value
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, double>>")
+    return lambda feature: F.get(table, (F.crc32(feature) % len(buckets)).cast("int"))[feature]
 
-    def tally(hits: Column, word: Column) -> Column:
-        feature = (F.array_position(known, word) - 1).cast("int")
-        return F.struct(feature.alias("feature"), (F.size(hits) - F.size(F.array_remove(hits, word))).alias("count"))
 
-    found = F.filter(_tokens(text), lambda token: token.isin(words))
-    return let(found, lambda hits: F.transform(F.array_distinct(hits), lambda word: tally(hits, word)))
+def _tally(features: Column) -> Column:
+    """Each distinct ``feature`` of an array with its ``value``: one more than the logarithm of its count."""
+
+    def runs(ordered: Column) -> Column:
+        def run(ends: Column, end: Column, at: Column) -> Column:
+            count = end - F.coalesce(F.get(ends, at - 1), F.lit(-1))
+            return F.struct(F.get(ordered, end).alias("feature"), (1 + F.log(count)).alias("value"))
+
+        lasts = F.transform(ordered, lambda feature, at: F.when(~feature.eqNullSafe(F.get(ordered, at + 1)), at))
+        return let(F.array_compact(lasts), lambda ends: F.transform(ends, lambda end, at: run(ends, end, at)))
+
+    return let(F.sort_array(features), runs)
 
 
 def _sample(texts: DataFrame, graded: DataFrame, size: int) -> DataFrame:
@@ -132,15 +143,32 @@ def _sample(texts: DataFrame, graded: DataFrame, size: int) -> DataFrame:
     valid = graded.where(F.isnotnull("id") & F.col("grade").between(0, MAX_GRADE))
     chosen = valid.groupBy("id").agg(highest).orderBy(F.xxhash64("id"), "id").limit(size)
     distinct = texts.join(F.broadcast(chosen), "id").groupBy("text").agg(highest)
-    sample = write_through(distinct.withColumn("key", F.xxhash64("text")))
+    with session_settings(texts.sparkSession, FREEING_SHUFFLES):
+        sample = write_through(distinct.withColumn("key", F.xxhash64("text")))
     # Several texts may carry one id, so the bound is applied to the texts as well.
+    if sample.count() <= size:
+        return sample
     return sample.join(F.broadcast(sample.select("key").orderBy("key").limit(size)), "key", "left_semi")
 
 
-def _telling_words(sample: DataFrame, count: int) -> list[Row]:
-    """The words most clearly commoner in toxic examples, each with the toxic ``share`` of its examples."""
-    tallies = F.count_if(F.col("grade") > 0).alias("toxic"), F.count_if(F.col("grade") == 0).alias("clean")
-    all_toxic, all_clean = (F.lit(total).cast("long") for total in sample.agg(*tallies).first())
+def _with_examples(sample: DataFrame) -> DataFrame:
+    """Each ``text`` and ``grade`` with the ``example`` that it is part of, and that example's number of ``copies``."""
+    groups = near_duplicate_groups(sample, id_column="key").join(sample.select("key", "grade"), "key")
+    members = groups.groupBy("component_id", "grade").agg(F.collect_list("key").alias("keys"))
+    members = members.selectExpr("array_min(keys) AS example", "size(keys) AS copies", "keys")
+    members = write_through(members.select("example", "copies", F.explode("keys").alias("key")))
+    return sample.join(F.broadcast(members), "key").drop("key")
+
+
+def _total(value: Column) -> Column:
+    """A sum in which the copies of an example count as one. It is rounded so that their order does not matter."""
+    return F.round(F.coalesce(F.sum(value.cast("double") / F.col("copies")), F.lit(0.0)), 7)
+
+
+def _telling_features(sample: DataFrame) -> DataFrame:
+    """Every ``feature`` that is clearly commoner in toxic examples, with a ``key`` and whether it ``is_abusive``."""
+    tallies = _total(F.col("grade") > 0).alias("toxic"), _total(F.col("grade") == 0).alias("clean")
+    all_toxic, all_clean = map(F.lit, sample.agg(*tallies).first())
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def log_likelihood(*counts: Column) -> Column:
@@ -148,13 +176,33 @@ def _telling_words(sample: DataFrame, count: int) -> list[Row]:
 
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
     evidence = 2 * (apart - log_likelihood(all_toxic, all_clean))
+    is_abusive = toxic / (toxic + clean) >= ABUSIVE_SHARE
     return (
-        sample.select("grade", F.explode(F.array_distinct(_tokens(F.col("text")))).alias("word"))
-        .groupBy("word")
+        sample.select("grade", "copies", F.explode(F.array_distinct(_tokens(F.col("text")))).alias("feature"))
+        .groupBy("feature")
         .agg(*tallies)
         .where(toxic * all_clean > MIN_LIFT * clean * all_toxic)
-        .select("word", (toxic / (toxic + clean)).alias("share"), evidence.alias("evidence"))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "word")
-        .take(count)
+        .where(evidence >= MIN_EVIDENCE)
+        .select("feature", F.xxhash64("feature").alias("key"), is_abusive.alias("is_abusive"))
+    )
+
+
+def _grades(sample: DataFrame, abusive: Sequence[str], abuse_steps: Sequence[int]) -> DataFrame:
+    """Each ``example`` with its given ``grade``, or with the one that its number of abusive words reaches."""
+    if not abuse_steps:
+        return sample.select("example", "grade").distinct()
+    find, is_flagged = _finder(dict.fromkeys(abusive, 1.0)), F.col("grade") > 0
+    words = F.filter(_tokens(F.col("text")), lambda word: find(word).isNotNull())
+    counted = sample.groupBy("example", "grade").agg(F.avg(F.when(is_flagged, F.size(words))).alias("abuse"))
+    steps = sum((F.col("abuse") >= step).cast("int") for step in abuse_steps)
+    return counted.select("example", F.when(is_flagged, 1 + steps).otherwise(0).alias("grade"))
+
+
+def _cells(sample: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The sparse matrix: each ``example`` with the ``key`` and the average ``value`` of its features."""
+    return (
+        sample.select("example", "copies", F.inline(_tally(_tokens(F.col("text")))))
+        .join(broadcast_if_small(vocabulary.select("feature", "key")), "feature")
+        .groupBy("example", "key")
+        .agg(_total(F.col("value")).alias("value"))
     )

@@ -64,6 +64,32 @@ def test_flags_become_grades_with_high_held_out_accuracy(spark):
     assert len(model.thresholds) == 3 and both / found > 0.97 and both / flagged > 0.95
 
 
+def fitted_on(spark, toxic, clean):
+    flags = frame(spark, "doc_id long, toxic int", enumerate([1] * len(toxic) + [0] * len(clean)))
+    return fit_severity(documents(spark, toxic + clean), flags, "toxic", ABUSE_STEPS)
+
+
+def verdicts(spark, model, texts):
+    return [row.toxic for row in by_id(model.score(documents(spark, texts)))]
+
+
+def test_every_abusive_word_counts_however_many_there_are(spark):
+    # Single characters that are made up to be insults for this test.
+    insults = [chr(0x4E00 + at) for at in range(1_200)]
+    toxic = [f"{insult} {filler}" for insult in insults for filler in "abcd"]
+    model = fitted_on(spark, toxic, [f"{at} {filler}" for at in range(4_000) for filler in "abcd"])
+    assert verdicts(spark, model, [*insults, "a b c d"]) == [True] * len(insults) + [False]
+
+
+def test_a_crowd_of_near_copies_is_one_example(spark):
+    # A made-up long text with one insult, and copies of it that differ in their last word.
+    ordinary = " ".join(f"w{at}" for at in range(1_500))
+    crowd = [f"{INSULTS[1]} {ordinary} c{at}" for at in range(50)]
+    others = [f"{prose(at, 40)} {INSULTS[1 + at % 3]}" for at in range(45)]
+    model = fitted_on(spark, crowd + others, [prose(at, 40) for at in range(100, 400)])
+    assert verdicts(spark, model, [*INSULTS[1:], ordinary]) == [True, True, True, False]
+
+
 def test_without_labels_everything_is_clean(spark):
     nothing = documents(spark, [])
     model = fit_severity(nothing, frame(spark, "doc_id long, toxic int", []), "toxic", ABUSE_STEPS)
