@@ -1,8 +1,9 @@
-"""Grading toxicity with cumulative-link ordinal regression on sparse word features.
+"""Grading toxicity with cumulative-link ordinal regression on words and their character n-grams.
 
 The model is fitted on a bounded sample of labelled documents, in which near copies count as one example.
-Spark picks the words that go with toxic labels and counts them; only those counts are collected. Scoring is
-a projection in the JVM over whole texts. Words can only add severity, so harmless padding does not hide abuse.
+Spark picks the features that go with toxic labels, however rare, and counts them; only those counts are
+collected, and the fit's penalty decides which keep a weight. Scoring is a projection in the JVM over whole
+texts. Features can only add severity, so harmless padding does not hide abuse.
 """
 
 import json
@@ -11,10 +12,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirehouse.functions.columns import named
+from hirehouse.llm.batches import as_lists, as_struct, map_chunks, offsets_of
 from hirehouse.llm.columns import let, spare_name, text_of
 from hirehouse.llm.jaccard_join import FREEING_SHUFFLES, near_duplicate_groups
 from hirehouse.llm.ordinal import SparseExamples, fit_ordinal
@@ -26,15 +30,20 @@ TOKEN = r"[\p{L}\p{M}\p{N}]+"
 MAX_EXAMPLES = 50_000
 MAX_GRADE = 100
 
-# The likelihood-ratio statistic that a word unrelated to the labels exceeds once in a thousand times.
-MIN_EVIDENCE = 10.83
+# Forms of one word share evidence through runs of this many characters.
+GRAM_LENGTH = 5
+
+# The features of about this many words are counted at a time.
+CHUNK_WORDS = 2**17
 
-# A word must also be this many times commoner in toxic examples. Mere hints of a language or topic are not,
+# A feature must be this many times commoner in toxic examples. Mere hints of a language or topic are not,
 # and would add up in long texts.
 MIN_LIFT = 4
 
-# A word is abusive if at least this share of the examples that hold it are flagged.
+# Where flags are turned into grades, a word is abusive if it has a feature whose examples are flagged at this
+# share, with a likelihood-ratio statistic that an unrelated feature exceeds once in a thousand times.
 ABUSIVE_SHARE = 0.9
+MIN_EVIDENCE = 10.83
 
 # A flagged text is mild, or moderate and then severe from so many abusive words on.
 ABUSE_STEPS = (4, 10)
@@ -42,7 +51,7 @@ ABUSE_STEPS = (4, 10)
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """A weight per word, shared by the ascending thresholds between neighbouring grades."""
+    """A weight per word or ``#``-led n-gram, shared by the ascending thresholds between neighbouring grades."""
 
     weights: Mapping[str, float]
     thresholds: Sequence[float]
@@ -51,12 +60,12 @@ class SeverityModel:
         """Every row with ``toxic``, ``toxic_probability``, ``expected_severity`` and ``severity_grade``.
 
         Toxic means a grade above 0, and ``severity_grade`` is the median of the predicted grades. A null or
-        empty text scores like any other without a weighted word. Rows are scored one by one, so repeated
+        empty text scores like any other without a weighted feature. Rows are scored one by one, so repeated
         rows agree and an empty table stays empty. Columns with these four names are replaced.
         """
         weight_of = _finder(self.weights)
         score = F.aggregate(
-            _tally(F.filter(_tokens(text_of(text_column)), lambda feature: weight_of(feature).isNotNull())),
+            _tally(_occurrences(_tokens(text_of(text_column)), self.weights)),
             F.lit(0.0),
             lambda total, hit: total + weight_of(hit["feature"]) * hit["value"],
         )
@@ -86,7 +95,7 @@ def fit_severity(
     Where labels are only flags, pass ``abuse_steps``: a flagged text then has grade 1, and one more for each
     step that its number of abusive words reaches.
 
-    At most ``max_examples`` whole texts are used, chosen by a hash of the id. The number of words has no bound.
+    At most ``max_examples`` whole texts are used, chosen by a hash of the id. Features have no such bound.
     Labels with a null id, or a grade that is null or out of range, are ignored. Equal texts are one
     example, and of conflicting grades the highest counts. Near copies with one grade are one example too:
     their average. Without examples everything scores as clean.
@@ -114,6 +123,54 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
 
 
+def _word_features(word: str) -> list[str]:
+    """A word and its n-grams, in which spaces mark its ends. A word too short for two has none."""
+    padded = f" {word} "
+    count = len(padded) - GRAM_LENGTH + 1
+    return [word] + ["#" + padded[at : at + GRAM_LENGTH] for at in range(count)] if count > 1 else [word]
+
+
+def _count_features(tokens: pa.Array) -> pa.Array:
+    words = tokens.flatten().dictionary_encode()
+    of_word = pa.array(list(map(_word_features, words.dictionary.to_pylist())), pa.list_(pa.string()))
+    features = of_word.flatten().dictionary_encode()
+    of_token = as_lists(features.indices, of_word.offsets.to_numpy()).take(words.indices)
+    rows = np.arange(len(tokens)).repeat(tokens.value_lengths()).repeat(of_token.value_lengths())
+    cells, counts = np.unique(rows * 2**32 + of_token.flatten().to_numpy(), return_counts=True)
+    rows, columns = np.divmod(cells, 2**32)
+    found = as_struct(feature=features.dictionary.take(columns), value=1 + np.log(counts))
+    return as_lists(found, offsets_of(np.bincount(rows, minlength=len(tokens))))
+
+
+def _with_features(sample: DataFrame) -> DataFrame:
+    """In place of each text, a row for each distinct ``feature`` of it, with its ``value``."""
+    returns = "array<struct<feature: string, value: double>>"
+    found = map_chunks(_tokens(F.col("text")), _count_features, returns, pc.list_value_length, CHUNK_WORDS)
+    return sample.withColumn("found", found).select("example", "grade", "copies", F.inline("found"))
+
+
+def _occurrences(tokens: Column, features: Mapping[str, float]) -> Column:
+    """The ``features`` among the words and their n-grams, as often as they occur.
+
+    In UTF-32 each character has four bytes, so an n-gram is cut out and hashed without walking the text.
+    """
+    find = _finder(features)
+    hashes = [zlib.crc32(feature[1:].encode("utf-32-be")) for feature in features if feature.startswith("#")]
+
+    def grams(data: Column) -> Column:
+        def gram(at: Column) -> Column:
+            return data.substr(at, F.lit(4 * GRAM_LENGTH))
+
+        starts = F.filter(F.sequence(F.lit(1), F.length(data), F.lit(4)), lambda at: F.crc32(gram(at)).isin(hashes))
+        return F.transform(starts, lambda at: F.concat(F.lit("#"), F.decode(gram(at), "UTF-32")))
+
+    def candidates(words: Column) -> Column:
+        padded = F.concat(F.lit(" "), F.concat_ws(" ", words), F.lit(" "))
+        return F.concat(words, let(F.encode(padded, "UTF-32"), grams))
+
+    return F.filter(let(tokens, candidates), lambda feature: find(feature).isNotNull())
+
+
 def _finder(values: Mapping[str, float]) -> Callable[[Column], Column]:
     """Looks up a feature's value, or null. Spark searches a map from end to end, so it is split by a hash."""
     buckets = [{} for _ in range(2 * len(values) + 1)]
@@ -166,7 +223,7 @@ def _total(value: Column) -> Column:
 
 
 def _telling_features(sample: DataFrame) -> DataFrame:
-    """Every ``feature`` that is clearly commoner in toxic examples, with a ``key`` and whether it ``is_abusive``."""
+    """Every ``feature`` that is much commoner in toxic examples, with a ``key`` and whether it ``is_abusive``."""
     tallies = _total(F.col("grade") > 0).alias("toxic"), _total(F.col("grade") == 0).alias("clean")
     all_toxic, all_clean = map(F.lit, sample.agg(*tallies).first())
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -176,13 +233,12 @@ def _telling_features(sample: DataFrame) -> DataFrame:
 
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
     evidence = 2 * (apart - log_likelihood(all_toxic, all_clean))
-    is_abusive = toxic / (toxic + clean) >= ABUSIVE_SHARE
+    is_abusive = (toxic / (toxic + clean) >= ABUSIVE_SHARE) & (evidence >= MIN_EVIDENCE)
     return (
-        sample.select("grade", "copies", F.explode(F.array_distinct(_tokens(F.col("text")))).alias("feature"))
+        _with_features(sample)
         .groupBy("feature")
         .agg(*tallies)
         .where(toxic * all_clean > MIN_LIFT * clean * all_toxic)
-        .where(evidence >= MIN_EVIDENCE)
         .select("feature", F.xxhash64("feature").alias("key"), is_abusive.alias("is_abusive"))
     )
 
@@ -191,8 +247,8 @@ def _grades(sample: DataFrame, abusive: Sequence[str], abuse_steps: Sequence[int
     """Each ``example`` with its given ``grade``, or with the one that its number of abusive words reaches."""
     if not abuse_steps:
         return sample.select("example", "grade").distinct()
-    find, is_flagged = _finder(dict.fromkeys(abusive, 1.0)), F.col("grade") > 0
-    words = F.filter(_tokens(F.col("text")), lambda word: find(word).isNotNull())
+    known, is_flagged = dict.fromkeys(abusive, 1.0), F.col("grade") > 0
+    words = F.filter(_tokens(F.col("text")), lambda word: F.size(_occurrences(F.array(word), known)) > 0)
     counted = sample.groupBy("example", "grade").agg(F.avg(F.when(is_flagged, F.size(words))).alias("abuse"))
     steps = sum((F.col("abuse") >= step).cast("int") for step in abuse_steps)
     return counted.select("example", F.when(is_flagged, 1 + steps).otherwise(0).alias("grade"))
@@ -201,7 +257,7 @@ def _grades(sample: DataFrame, abusive: Sequence[str], abuse_steps: Sequence[int
 def _cells(sample: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The sparse matrix: each ``example`` with the ``key`` and the average ``value`` of its features."""
     return (
-        sample.select("example", "copies", F.inline(_tally(_tokens(F.col("text")))))
+        _with_features(sample)
         .join(broadcast_if_small(vocabulary.select("feature", "key")), "feature")
         .groupBy("example", "key")
         .agg(_total(F.col("value")).alias("value"))

@@ -90,6 +90,15 @@ def test_a_crowd_of_near_copies_is_one_example(spark):
     assert verdicts(spark, model, [*INSULTS[1:], ordinary]) == [True, True, True, False]
 
 
+def test_rare_insults_and_their_unseen_forms_are_found(spark):
+    # Made-up insults: one that is seen twice, and one with another ending each time.
+    insults = ["zyx", "zyx", *(f"vexwort{ending}" for ending in ("a", "en", "ig", "os"))]
+    clean = [prose(at, 10) for at in range(40)]
+    toxic = [f"{text} {insult}" for text, insult in zip(clean, insults + [INSULTS[1]] * 10, strict=False)]
+    model = fitted_on(spark, toxic, clean)
+    assert verdicts(spark, model, ["zyx", "vexwortung", prose(1_000)]) == [True, True, False]
+
+
 def test_without_labels_everything_is_clean(spark):
     nothing = documents(spark, [])
     model = fit_severity(nothing, frame(spark, "doc_id long, toxic int", []), "toxic", ABUSE_STEPS)
