@@ -4,7 +4,8 @@ A record has three details: name, email and phone, each compared whole and regar
 values are *one slip* apart if deleting at most one character from each makes them equal, which covers a
 character that is replaced, dropped, doubled or swapped. Records are compared if
 
-* two of their three details are each within one slip, or
+* two of their three details are each within one slip,
+* they hold the same contact, and their names are alike enough for the wanted score or one is missing, or
 * one of them is the first record with a contact that the other holds too.
 
 One rule holds for groups of all sizes. Records that are equal in two details are compared with the first
@@ -12,12 +13,16 @@ of them, which stands for them all, and a contact counts for less the more diffe
 neither a person who was entered very often nor an agency's mailbox is paired all with all.
 """
 
+import math
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirehouse.functions.columns import none_null
 from hirehouse.functions.contacts import canonical_email, canonical_name, canonical_phone, slip_keys
 from hirehouse.functions.text import digits_of
+from hirehouse.operators.edit_distance import alike_texts
 from hirehouse.operators.frames import distinct_values, lookup, union_all
 from hirehouse.operators.graphs import connected_components
 from hirehouse.operators.hot_keys import salted_lookup
@@ -34,6 +39,9 @@ SAME_NAME = 3.0
 # What a name loses for each tenfold of the ids that bear it with other contacts.
 COMMON_NAME = 2.0
 
+# Names that are less alike than this are different names, however much less.
+HALF_ALIKE = 0.5
+
 CONTACTS = ("email", "phone")
 DETAILS = (*CONTACTS, "name")
 
@@ -44,15 +52,20 @@ SEARCHES = (("email", "name"), ("email", "phone"), ("name", "phone"), ("email",)
 def likely_duplicates(candidates: DataFrame, min_score: float = 0.5, home_country: str | None = None) -> DataFrame:
     """Pairs of ids, smaller first, with a ``score`` from 0 to 1 and the findings that it rests on.
 
+    Holders of one contact who reach ``min_score`` are listed, or joined by way of the first records with their
+    names. Different names with only one contact in common score under 0.19 and are no likely duplicates; an even
+    lower ``min_score`` shows them beside the contact's first holder only.
+
     ``home_country`` is the calling code of phone numbers that start with a single zero instead of one.
     """
     records = _records(candidates, home_country)
-    pairs = union_all(run_concurrently(records.sparkSession, lambda by: _pairs(records, *by), SEARCHES).values())
-    pairs = pairs.selectExpr("least(record, partner) AS one_key", "greatest(record, partner) AS other_key").distinct()
-    for side in ("one", "other"):
-        pairs = lookup(pairs, records.selectExpr(f"record AS {side}_key", f"struct(*) AS {side}"), [f"{side}_key"])
+    found = run_concurrently(records.sparkSession, lambda by: _pairs(records, *by), SEARCHES)
+    found[CONTACTS] = write_through(found[CONTACTS])
+    copies = write_through(_with_first_copy(records.where(F.coalesce(*CONTACTS).isNotNull())))
+    by_name = _pairs_by_name(_circles(copies.where("record = partner"), found[CONTACTS]), min_score)
     return (
-        pairs.where("one.candidate_id < other.candidate_id")
+        _side_by_side(union_all([*found.values(), copies.select("record", "partner"), by_name]), records)
+        .where("one.candidate_id < other.candidate_id")
         .groupBy("one.candidate_id", F.col("other.candidate_id").alias("other_candidate_id"))
         .agg(F.max(_verdict(F.col("one"), F.col("other"))).alias("best"))
         .select("candidate_id", "other_candidate_id", "best.*")
@@ -112,6 +125,73 @@ def _pairs(records: DataFrame, lead: str, second: str | None = None) -> DataFram
     return copies.union(seeking.join(sought.select("partner", "near", slips), ["near", "slip"]).select(*copies.columns))
 
 
+def _side_by_side(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Each pair of different records once, with all that is known of the lesser ``one`` and the ``other``."""
+    ordered = "least(record, partner) AS one_key", "greatest(record, partner) AS other_key"
+    pairs = pairs.where("record <> partner").selectExpr(*ordered).distinct()
+    for side in ("one", "other"):
+        known = records.selectExpr(f"record AS {side}_key", f"struct(*) AS {side}")
+        pairs = lookup(pairs, known, [f"{side}_key"], "inner")
+    return pairs
+
+
+def _with_first_copy(records: DataFrame) -> DataFrame:
+    """Each record with the first that equals it in all details as ``partner``."""
+    firsts = records.groupBy(*DETAILS).agg(F.min("record").alias("partner"))
+    return salted_lookup(records, firsts, DETAILS, "inner", match_nulls=True)
+
+
+def _circles(records: DataFrame, near_in_both: DataFrame) -> DataFrame:
+    """The records of each ``circle``: the holders of one contact, or of emails and phones both within a slip.
+
+    A circle's contacts give the ``points``. Records with the same name and ``side`` can stand for each other in it.
+    """
+
+    def holders(contact: str, second: str) -> DataFrame:
+        points = _diluted(F.lit(SAME_CONTACT), F.col(f"{contact}_users"))
+        columns = {"circle": F.col(contact), "side": F.isnull(second), "points": points}
+        return records.where(none_null(contact)).withColumns(columns)
+
+    one, other = F.col("one"), F.col("other")
+    own, theirs = ([record[contact].alias(contact) for contact in CONTACTS] for record in (one, other))
+    differ = F.struct(*own) != F.struct(*theirs)
+    ends = F.array(F.struct(*own, F.lit(False).alias("side")), F.struct(*theirs, differ.alias("side")))
+    couples = _side_by_side(near_in_both, records).select(
+        F.concat_ws(" ", *own, *theirs).alias("circle"),
+        sum(_contact_finding(one, other, contact)[0] for contact in CONTACTS).alias("points"),
+        F.inline(ends),
+    )
+    parts = [lookup(records, couples.distinct(), CONTACTS, "inner"), *(holders(*by) for by in permutations(CONTACTS))]
+    return union_all(part.select("circle", "points", "side", "name", "record") for part in parts)
+
+
+def _pairs_by_name(circles: DataFrame, min_score: float) -> DataFrame:
+    """Each ``record`` with the firsts of all names in its circles with which it can reach ``min_score``."""
+    shared = circles.groupBy("circle").count().where("count > 1").select("circle")
+    members = write_through(lookup(circles, shared, ["circle"], "left_semi"))
+    wanted = math.log(min_score / (1 - min_score)) if 0 < min_score < 1 else math.copysign(math.inf, min_score - 0.5)
+    agreement = (wanted - PRIOR - F.col("points")) / SAME_NAME
+    names = members.select("circle", "name", agreement.alias("needed")).distinct()
+
+    spelt = names.where(none_null("name")).select("*", F.posexplode(_spellings(F.col("name"))).alias("way", "text"))
+    texts = spelt.select(
+        F.struct("circle", "way").alias("block"),
+        F.col("name").alias("id"),
+        "text",
+        F.greatest((F.col("needed") + 3) / 4, F.lit(HALF_ALIKE)).alias("least"),
+    )
+    alike = alike_texts(texts).selectExpr("block.circle", "id AS name", "other_id AS near")
+    # A missing name counts neither for nor against, so it goes with every name where the contacts are enough.
+    lenient = names.where("round(needed, 9) <= 0")
+    nameless = lenient.where("name IS NULL").selectExpr("circle", "name AS near")
+    near = alike.union(lookup(lenient, nameless, ["circle"], "inner").select(*alike.columns))
+    near = near.selectExpr("circle", "stack(2, name, near, near, name) AS (name, near)").distinct()
+
+    firsts = members.groupBy("circle", F.col("name").alias("near"), "side").agg(F.min("record").alias("partner"))
+    partners = lookup(near, firsts.drop("side"), ["circle", "near"], "inner", match_nulls=True)
+    return lookup(members, partners, ["circle", "name"], "inner", match_nulls=True).select("record", "partner")
+
+
 def _near_values(firsts: DataFrame, detail: str) -> DataFrame:
     """Each value of a detail with the greater ones that are one slip away, and with itself if it is repeated.
 
@@ -140,17 +220,28 @@ def _verdict(one: Column, other: Column) -> Column:
     similarity = 1 - F.array_min(distances) / longer
     namesakes = F.greatest(one["name_users"], other["name_users"], F.lit(1))
     rarity = F.greatest(1 - COMMON_NAME * F.log10(namesakes) / SAME_NAME, F.lit(0.5))
-    agreement = F.when(similarity < 0.5, -1.0).otherwise(4 * similarity - 3)
+    agreement = F.when(similarity < HALF_ALIKE, -1.0).otherwise(4 * similarity - 3)
     points = F.lit(PRIOR) + F.coalesce(SAME_NAME * F.least(agreement, agreement * rarity), F.lit(0.0))
 
     matches = []
     for contact in CONTACTS:
-        own, theirs = one[contact], other[contact]
-        is_same, is_near = own == theirs, F.arrays_overlap(slip_keys(own), slip_keys(theirs))
-        users = F.greatest(one[f"{contact}_users"], other[f"{contact}_users"], F.lit(2))
-        # Different people's numbers, in a phone or an address, are often a digit apart.
-        typo = F.when(digits_of(own) == digits_of(theirs), EMAIL_TYPO).otherwise(NUMBER_TYPO)
-        weight = F.when(is_same, SAME_CONTACT).otherwise(typo) / F.sqrt(F.log2(users))
-        points += F.when(is_near, weight).when(~is_same, OTHER_CONTACT).otherwise(0.0)
-        matches.append(F.when(is_same, "same").when(is_near, "typo").alias(f"{contact}_match"))
+        gain, match = _contact_finding(one, other, contact)
+        points += gain
+        matches.append(match.alias(f"{contact}_match"))
     return F.struct((1 / (1 + F.exp(-points))).alias("score"), similarity.alias("name_similarity"), *matches)
+
+
+def _contact_finding(one: Column, other: Column, contact: str) -> tuple[Column, Column]:
+    """The points that two records get for a contact, and how it matches."""
+    own, theirs = one[contact], other[contact]
+    is_same, is_near = own == theirs, F.arrays_overlap(slip_keys(own), slip_keys(theirs))
+    users = F.greatest(one[f"{contact}_users"], other[f"{contact}_users"])
+    # Different people's numbers, in a phone or an address, are often a digit apart.
+    typo = F.when(digits_of(own) == digits_of(theirs), EMAIL_TYPO).otherwise(NUMBER_TYPO)
+    weight = _diluted(F.when(is_same, SAME_CONTACT).otherwise(typo), users)
+    points = F.when(is_near, weight).when(~is_same, OTHER_CONTACT).otherwise(0.0)
+    return points, F.when(is_same, "same").when(is_near, "typo")
+
+
+def _diluted(weight: Column, users: Column) -> Column:
+    return weight / F.sqrt(F.log2(F.greatest(users, F.lit(2))))

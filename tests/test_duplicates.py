@@ -4,6 +4,9 @@ import itertools
 import random
 import string
 
+import pytest
+
+from hirehouse.operators.edit_distance import alike_texts
 from hirehouse.reports.duplicates import import_matches, likely_duplicates
 from tests.support import assert_rows, frame, rows_of
 
@@ -60,6 +63,40 @@ def test_an_agency_mailbox_is_not_paired_all_with_all_and_counts_for_little(spar
     assert [pair for pair, score in pairs.items() if score >= 0.5] == [(500, 1_000)]
 
 
+@pytest.mark.parametrize("contacts", [("family@post.test", None), (None, "+999 123 456 789")])
+def test_later_holders_of_a_relatives_contact_are_compared(spark, contacts):
+    known = frame(spark, COLUMNS, [(1, "Quimith Pasko", *contacts), (2, "Laizor Brulan", *contacts)])
+    imports = frame(spark, COLUMNS, [(7, "Leizor Brulun", *contacts)])
+    assert_rows(import_matches(imports, known), [(7, 2, 7)])
+
+
+def test_no_first_holder_hides_a_pair(spark):
+    draw = random.Random(3)
+    desk = "desk@agency.test", "999000111222"
+    people = [(at, "".join(draw.choices(string.ascii_lowercase, k=12)), *desk) for at in range(100)]
+    people += [(100, "Laizor Brulan", *desk), (101, "Leizor Brulun", *desk)]
+    people += [(102, "Laizer Brulan", desk[0], "999000111223")]
+    people += [(at, name, "home@post.test", None) for at, name in enumerate(["Oskel Brint", "Melik Tarun", None], 200)]
+    people += [
+        (300, "Quimith Pasko", "family@post.test", None),
+        (301, "Talmor Quenby", "family@post.test", "999111111111"),
+        (302, "Talmor Quenby", "family@post.test", None),
+        (303, "Tolmar Quenbi", "family@post.test", "999777777777"),
+    ]
+    assert pairs_of(spark, people).keys() == {(100, 101), (100, 102), (200, 202), (201, 202), (301, 302), (302, 303)}
+
+
+def test_the_segment_join_equals_comparing_all_texts(spark):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("ab𝔘", k=draw.randint(1, 12))) for _ in range(200)]
+    rows = [(least, at, word, least) for least in (0.5, 0.75, 0.8, 0.9, 1.0, 1.1) for at, word in enumerate(words)]
+    texts = frame(spark, "block double, id int, text string, least double", rows)
+    expected = texts.join(texts.selectExpr("block", "id AS other_id", "text AS other"), "block").where(
+        "length(other) <= length(text) AND round(1 - levenshtein(text, other) / length(text), 9) >= least"
+    )
+    assert_rows(alike_texts(texts).distinct(), expected.select("block", "id", "other_id"))
+
+
 def test_the_joins_find_every_pair_with_two_details_within_a_slip(spark):
     draw = random.Random(6)
 
