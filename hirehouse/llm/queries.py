@@ -1,5 +1,7 @@
 """The corpus operators with their usual settings, over a folder that holds ``documents`` and ``labels``."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from hirehouse.llm.license_scan import find_licenses
 from hirehouse.llm.mixing import cyclic_weights, plan_mix
 from hirehouse.llm.piece_model import load_model
 from hirehouse.llm.quality import score_quality
-from hirehouse.llm.secret_scan import BASE_RULES, find_secrets
+from hirehouse.llm.secret_scan import BASE_RULES, RULES, find_secrets
 from hirehouse.llm.sharding import Layout, assign_shards
 from hirehouse.llm.shingles import Similarity
 from hirehouse.llm.tokenizing import encode
@@ -38,7 +40,10 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials, with counts and a digest of those of the three basic kinds."""
+    """Where each document holds credentials, with counts and a digest of those of the three basic kinds.
+
+    A basic span is the whole match, so that of an assignment starts at its keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -47,7 +52,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     basic = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    rules = [replace(rule, whole_match=rule in BASE_RULES) for rule in RULES]
+    return find_secrets(read_table(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in basic),
         F.sha2(listed(of_kinds(*basic)), 256).alias("base_sha256"),

@@ -25,13 +25,15 @@ class SecretRule:
     """Leftmost, non-overlapping matches of a Java ``pattern``, which must not match empty text.
 
     The secret itself is the capturing ``group``, which must end the match; 0 is the whole match.
-    A match whose secret is shorter than ``min_length`` is dropped.
+    A match whose secret is shorter than ``min_length`` is dropped. A span covers the secret alone, or with
+    ``whole_match`` also what leads up to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -63,7 +65,7 @@ def find_secrets(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Every row with its ``secrets``: the ``kind``, ``start`` and ``end`` of each, without the words around it.
+    """Every row with its ``secrets``: the ``kind``, ``start`` and ``end`` of each span that a rule finds.
 
     Positions count code points from 0, ends are exclusive, and spans come by start and then in the order
     of the rules. Texts of any length are read whole, and a null or empty one has no secrets. Null and
@@ -132,11 +134,11 @@ def _spans(text: Column, rule: SecretRule, order: int, length: Callable[[Column]
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = running(F.zip_with(gaps, matches, lambda gap, match: length(gap) + length(match)))
         secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-        hits = F.arrays_zip(secrets, ends).cast("array<struct<secret: string, end: int>>")
+        hits = F.arrays_zip(matches, secrets, ends).cast("array<struct<whole: string, secret: string, end: int>>")
         return F.transform(
             F.filter(hits, lambda hit: F.length(hit["secret"]) >= rule.min_length),
             lambda hit: F.struct(
-                (hit["end"] - length(hit["secret"])).alias("start"),
+                (hit["end"] - length(hit["whole" if rule.whole_match else "secret"])).alias("start"),
                 F.lit(order).alias("order"),
                 F.lit(rule.kind).alias("kind"),
                 hit["end"].alias("end"),

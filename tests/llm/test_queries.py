@@ -48,11 +48,20 @@ def test_every_document_gets_one_row(on_samples, name):
 
 def test_spans_are_listed_and_digested(spark, tmp_path):
     data_dir = folder_of(frame(spark, DOCUMENTS, [(1, f"é {SECRET} db://me:made-up@host", "en", "a", 0)]), tmp_path)
-    basic = "assign:11:51,hex:11:51"
+    basic = "assign:2:51,hex:11:51"
     digest = hashlib.sha256(basic.encode()).hexdigest()
     assert_rows(queries.secret_spans(spark, data_dir), [(1, 1, 0, 1, digest, f"{basic},url_password:61:68")])
 
 
+def test_an_assignment_starts_at_its_keyword_but_only_its_value_must_be_long(spark, tmp_path):
+    # Credentials that are made up for the test.
+    text = f"😀 password = 1234567 API_KEY:AKIA{'X' * 12}"
+    data_dir = folder_of(frame(spark, DOCUMENTS, [(1, text, "en", "a", 0)]), tmp_path)
+    spans = "assign:21:45,access:29:45"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert_rows(queries.secret_spans(spark, data_dir), [(1, 1, 1, 0, digest, spans)])
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     texts = [prose(0), f"{prose(1)} {SECRET}", prose(2, 30_000), prose(3), prose(0), prose(3) + " End."]
     texts += ["### ".join(prose(4).split()), *ODD_TEXTS]
