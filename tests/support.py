@@ -29,6 +29,9 @@ HARSH_SETTINGS = {
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 
+# Spark still chooses to broadcast small tables, but fails wherever it does.
+FAILING_BROADCASTS = {"spark.sql.maxBroadcastTableSize": "1b"}
+
 
 def sample_tables(size: str) -> str:
     """The folder with the sample tables of one size."""

@@ -8,7 +8,8 @@ import pytest
 
 from hirehouse.operators.edit_distance import alike_texts
 from hirehouse.reports.duplicates import import_matches, likely_duplicates
-from tests.support import assert_rows, frame, rows_of
+from hirehouse.session import session_settings
+from tests.support import FAILING_BROADCASTS, assert_rows, frame, rows_of
 
 COLUMNS = "candidate_id long, candidate_name string, email string, phone string"
 
@@ -70,6 +71,12 @@ def test_later_holders_of_a_relatives_contact_are_compared(spark, contacts):
     assert_rows(import_matches(imports, known), [(7, 2, 7)])
 
 
+def test_scoring_broadcasts_no_table_however_small_it_looks(spark):
+    people = [(1, "Zentov Berix", "berix@post.test", "9990001"), (2, "Zentov Berrix", "berrix@post.test", "9990001")]
+    with session_settings(spark, FAILING_BROADCASTS):
+        assert pairs_of(spark, people).keys() == {(1, 2)}
+
+
 def test_no_first_holder_hides_a_pair(spark):
     draw = random.Random(3)
     desk = "desk@agency.test", "999000111222"
@@ -114,6 +121,14 @@ def test_the_joins_find_every_pair_with_two_details_within_a_slip(spark):
     assert pairs_of(spark, people, min_score=0).keys() == expected
 
 
+def test_a_mistyped_phone_is_found_among_few_and_many_namesakes(spark):
+    draw = random.Random(7)
+    names = ["Dusar Vodro"] * 100 + ["Melik Tarun"] * 3
+    people = [(at, name, None, str(draw.randrange(10**11, 10**12))) for at, name in enumerate(names)]
+    people += [(200 + at, names[at] + "s" * (at > 0), None, people[at][3][:-1]) for at in (0, 50, 101)]
+    assert pairs_of(spark, people, min_score=0).keys() == {(0, 200), (50, 250), (101, 301)}
+
+
 def test_planted_imports_are_matched_with_high_precision_and_recall(spark):
     draw = random.Random(2)
     stems = ["".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(80)]
