@@ -7,7 +7,7 @@ pass in the shared folder, so a lost executor costs one pass at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirehouse.operators.frames import lookup
+from hirehouse.operators.frames import shuffled_lookup
 from hirehouse.session import write_through
 
 
@@ -55,12 +55,12 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _join_larger_neighbours(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to the least of its neighbourhood."""
     least = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return lookup(edges, least, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
+    return shuffled_lookup(edges, least, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _join_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
-    with_least = lookup(edges, _least_neighbours(edges), ["node"], "inner")
+    with_least = shuffled_lookup(edges, _least_neighbours(edges), ["node"], "inner")
     return with_least.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
 
 

@@ -77,6 +77,14 @@ def test_scoring_broadcasts_no_table_however_small_it_looks(spark):
         assert pairs_of(spark, people).keys() == {(1, 2)}
 
 
+def test_a_chain_of_imports_is_followed_without_a_broadcast(spark):
+    name, email, phone = "Talmor Quenby", "talmor@post.test", "999000111"
+    known = frame(spark, COLUMNS, [(1, name, email, None)])
+    imports = frame(spark, COLUMNS, [(7, name, email, phone), (8, name, None, phone), (9, "Oskel Brint", None, None)])
+    with session_settings(spark, FAILING_BROADCASTS):
+        assert_rows(import_matches(imports, known), [(7, 1, 7), (8, 1, 7), (9, None, 9)])
+
+
 def test_no_first_holder_hides_a_pair(spark):
     draw = random.Random(3)
     desk = "desk@agency.test", "999000111222"
