@@ -16,12 +16,13 @@ from hirehouse.operators.versions import greatest_rows, load_dates, snapshot_of,
 from hirehouse.plans.facts import stage_log
 from hirehouse.plans.storage import Storage
 from hirehouse.plans.store import load_store, stage_day
+from hirehouse.session import session_settings
 from hirehouse.sources.catalog import Database
 from hirehouse.sources.files import read_table
 from hirehouse.sources.journal import Journal
 from hirehouse.sources.keyed import KeyedTable
 from hirehouse.sources.snapshots import AVRO
-from tests.support import Stop, assert_rows, delete_paths, frame, stop_at
+from tests.support import FAILING_BROADCASTS, Stop, assert_rows, delete_paths, frame, stop_at
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
 SNAPSHOTS = {
@@ -148,6 +149,17 @@ def test_an_erasure_reaches_every_file_that_is_still_in_use(spark, tmp_path, sto
     assert erase_everywhere(storage, remaining).where("keys_removed > 0 OR rows_after <> rows_before").isEmpty()
 
 
+def test_a_large_erasure_broadcasts_neither_remaining_nor_erased_nor_changed_keys(spark, storage):
+    people = spark.range(400_000).toDF("candidate_id")
+    storage.store.replace("people", people)
+    merged, _ = candidates.kept_tables(storage)["dim_candidate_upsert"]
+    for label in "ab":
+        merged.upsert(people, label)
+    with session_settings(spark, FAILING_BROADCASTS):
+        receipt = erase_everywhere(storage, people.where("candidate_id % 4 = 0")).drop("table_name")
+        assert_rows(receipt, [(layer, 400_000, 100_000, 300_000) for layer in ("ods", "history")])
+
+
 def test_a_backfill_replaces_its_days_and_keeps_the_others(spark, storage, awkward_dir):
     applyfor, days = read_table(spark, awkward_dir, "applyfor"), [date(2023, 3, 1), date(2023, 6, 1), date(2023, 9, 1)]
     corrected = applyfor.where("stage_in_time >= '2023-07-01'")
