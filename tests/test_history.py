@@ -44,6 +44,29 @@ def test_the_current_table_does_not_depend_on_the_order_of_days(spark, tmp_path)
     assert_rows(table.read(), [*present, (2, "b", MONDAY, TUESDAY, True)])
 
 
+@pytest.mark.parametrize("copies, writes", [(2, 1), (200_000, 2)])
+def test_a_large_current_table_is_written_once_and_by_range_unless_a_key_is_hot(spark, tmp_path, copies, writes):
+    def people(start, end, day):
+        return spark.range(start, end).selectExpr("id", f"md5(concat(id, '{day}')) AS value")
+
+    def seen(rows, first, last):
+        return rows.select("*", F.lit(first), F.lit(last), F.lit(last < TUESDAY))
+
+    table = KeyedTable(spark, tmp_path, ["id"], file_bytes=20_000)
+    merge_current(table, people(0, 5_000, MONDAY), MONDAY)
+    earlier = set(tmp_path.iterdir())
+    repeats = spark.range(copies).selectExpr("2000L AS id", "string(NULL) AS value")
+    merge_current(table, people(1_000, 6_000, TUESDAY).union(repeats), TUESDAY)
+    assert len(set(tmp_path.iterdir()) - earlier) == writes
+
+    kept = seen(people(1_000, 5_000, TUESDAY), MONDAY, TUESDAY)
+    gone, new = seen(people(0, 1_000, MONDAY), MONDAY, MONDAY), seen(people(5_000, 6_000, TUESDAY), TUESDAY, TUESDAY)
+    assert_rows(table.read(), kept.union(gone).union(new))
+    found = table.read(matching=spark.range(2_000, 2_001))
+    assert_rows(found, kept.where("id = 2000"))
+    assert len(found.inputFiles()) == 1 < len(table.read().inputFiles())
+
+
 def test_versions_close_on_change_or_absence(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id", "valid_from"])
     for day in (MONDAY, TUESDAY, TUESDAY, WEDNESDAY, MONDAY):
